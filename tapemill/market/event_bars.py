@@ -1,0 +1,84 @@
+"""Bars cut by activity instead of the clock: by equal volume, and by net buying or selling."""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tapemill.functions.clock import utc_day, whole_quotient
+from tapemill.functions.numeric import round_to, sum_if
+from tapemill.functions.sides import is_buy, signed
+from tapemill.operators.bars import market_bars
+from tapemill.operators.series import Series, running_totals
+from tapemill.operators.trades import MARKET, notional
+
+_MARKET_DAY = (*MARKET, "day")
+# Exact to 8 decimals, with digits to spare for multiplying by the number of slices.
+_EXACT_AMOUNT = "decimal(32, 8)"
+_DELTA_DECIMALS = 6
+
+
+def volume_slices(trades: DataFrame, slices: int = 50) -> DataFrame:
+    """Cut each market's day into ``slices`` of equal volume, with the share bought in each.
+
+    A millisecond's trades stay together in the slice where they begin, so a large one may skip numbers.
+    Amounts are added as decimals, since the last bit of a double sum could move a bar across an edge.
+    """
+    extra = [
+        F.sum(F.col("amount").cast(_EXACT_AMOUNT)).alias("exact_size"),
+        F.min("timestamp").alias("first_us"),
+        F.max("timestamp").alias("last_us"),
+        sum_if(is_buy(), "amount").alias("bought"),
+    ]
+    bars = market_bars(trades, extra).withColumn("day", utc_day("time_us"))
+    bars = running_totals(bars, Series(_MARKET_DAY), {"so_far": "exact_size"}, final={"whole": "so_far"})
+    so_far, own, whole = (F.col(name).cast(_EXACT_AMOUNT) for name in ("so_far", "exact_size", "whole"))
+    slice_no = F.when(whole > 0, F.least(whole_quotient((so_far - own) * slices, whole), F.lit(slices - 1)))
+    return bars.groupBy(*_MARKET_DAY, slice_no.otherwise(0).cast("int").alias("slice_no")).agg(
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.sum("sum_size").alias("volume"),
+        (F.sum("sum_size_usd") / F.sum("sum_size")).alias("vwap"),
+        (F.sum("bought") / F.sum("sum_size")).alias("buy_share"),
+    )
+
+
+def _number_delta_bars(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
+    reach = limit - 0.5 * 10.0**-_DELTA_DECIMALS
+    last_key, bar_no, total = None, 1, 0.0
+    for batch in batches:
+        keys = batch.select(_MARKET_DAY)
+        begins = np.zeros(batch.num_rows, dtype=bool)
+        for column in keys.columns:
+            begins[1:] |= pa.compute.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        begins[0], last_key = keys[:1].to_pylist() != last_key, keys[-1:].to_pylist()
+        numbers = []
+        for is_first, delta in zip(begins.tolist(), batch["delta"].to_numpy().tolist()):
+            if is_first:
+                bar_no, total = 1, 0.0
+            numbers.append(bar_no)
+            total += delta
+            if not -reach < total < reach:
+                bar_no, total = bar_no + 1, 0.0
+        yield batch.append_column("bar_no", pa.array(numbers, pa.int64()))
+
+
+def net_flow_bars(trades: DataFrame, limit: float = 25_000.0) -> DataFrame:
+    bars = market_bars(trades, [F.sum(signed(notional())).alias("delta")])
+    bars = bars.select(*MARKET, utc_day("time_us").alias("day"), "time_us", "trade_count", "sum_size", "delta")
+    ordered = bars.repartition(*_MARKET_DAY).sortWithinPartitions(*_MARKET_DAY, "time_us")
+    schema = StructType(list(bars.schema.fields)).add("bar_no", "long")
+    numbered = ordered.mapInArrow(partial(_number_delta_bars, limit=limit), schema)
+    delta = round_to(F.sum("delta"), _DELTA_DECIMALS)
+    return numbered.groupBy(*_MARKET_DAY, "bar_no").agg(
+        F.min("time_us").alias("first_us"),
+        F.max("time_us").alias("last_us"),
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("sum_size").alias("volume"),
+        delta.alias("delta"),
+        (F.abs(delta) >= limit).alias("closed"),
+    )

@@ -1,0 +1,46 @@
+"""Running a live job so that every batch counts exactly once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tapemill.sources.store import TableStore
+from tapemill.sources.tables import SCHEMAS
+
+BatchStep = Callable[[TableStore, DataFrame], None]
+
+_CHANGE = "stream batch"
+
+
+def watch_table_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the Parquet files of the named table that arrive below the folder, however old they are."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+
+
+def apply_once(step: BatchStep, batch: DataFrame, batch_id: int, location: str) -> None:
+    """Apply a batch to the tables at ``location``, unless it is already in.
+
+    After a stop Spark delivers the last batch again. Its number is committed together with its changes,
+    so it is either skipped or done from the state before it.
+    """
+    store = TableStore(batch.sparkSession, location)
+    if not store.has_applied(_CHANGE, batch_id):
+        step(store, batch)
+        store.commit(_CHANGE, batch_id)
+
+
+def start(feed: DataFrame, step: BatchStep, location: str, **trigger: str | bool) -> StreamingQuery:
+    """Start or resume a job that applies ``step`` to each batch of ``feed``; ``trigger`` is as in Spark.
+
+    The stream's checkpoint lies beside the tables at ``location``, since neither is valid without the other.
+    """
+    writer = feed.writeStream.foreachBatch(lambda batch, batch_id: apply_once(step, batch, batch_id, location))
+    writer = writer.option("checkpointLocation", f"{location}/_checkpoint")
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def catch_up(feed: DataFrame, step: BatchStep, location: str) -> None:
+    """Process all that has arrived since the last run, then stop."""
+    start(feed, step, location, availableNow=True).awaitTermination()
