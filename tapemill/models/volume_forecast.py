@@ -18,7 +18,8 @@ def _every_hour(hourly: DataFrame, scored_from: int, training_days: int) -> Data
     hour = F.col("hour_us")
     recent = hourly.where(hour >= scored_from - training_days * DAY)
     (first_hour,) = recent.agg(F.least(F.min(hour), F.lit(scored_from))).first()
-    hours = F.sequence(*[F.lit(value).cast("long") for value in (first_hour, scored_from + DAY - HOUR, HOUR)])
+    last_hour = F.try_add(F.lit(scored_from), F.lit(DAY - HOUR))
+    hours = F.sequence(F.lit(first_hour).cast("long"), last_hour, F.lit(HOUR))
     known = hourly.where(hour < scored_from).select(*MARKET).distinct()
     grid = known.withColumn("hour_us", F.explode(hours)).join(recent, [*MARKET, "hour_us"], "left")
     return grid.withColumn("log_volume", or_zero("log_volume"))

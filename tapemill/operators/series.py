@@ -17,6 +17,7 @@ from tapemill.functions.clock import HOUR, period_index
 from tapemill.functions.numeric import as_column
 
 SEGMENT = "_segment"
+_OFFSET = "_offset"
 
 
 @dataclass(frozen=True)
@@ -131,12 +132,13 @@ def with_surroundings(
     first = own - (offset < ahead).cast("long")
     last = own + (offset >= series.span - behind).cast("long")
     lent = rows.withColumn(SEGMENT, F.explode(F.sequence(first, last)))
-    return lent.withColumns(dict(columns)).where(F.col(SEGMENT) == own)
+    lent = lent.withColumn(_OFFSET, offset + (own - F.col(SEGMENT)) * series.span)
+    return lent.withColumns(dict(columns)).where(F.col(SEGMENT) == own).drop(_OFFSET)
 
 
 def through(series: Series, ahead: int) -> WindowSpec:
-    """The rows of the segment up to ``ahead`` past this row's position.
+    """A frame for ``with_surroundings``: the rows of the segment up to ``ahead`` past this row's position.
 
     A frame that only grows costs one step per row, whereas Spark adds up a sliding frame anew each time.
     """
-    return series.in_segment.rangeBetween(Window.unboundedPreceding, ahead)
+    return series.in_segment.orderBy(_OFFSET).rangeBetween(Window.unboundedPreceding, ahead)

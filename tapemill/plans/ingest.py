@@ -116,10 +116,10 @@ def load_tape_folder(
     while commits != max_commits:
         pending = listing.join(store.read(LOADED_FILES, like=listing), "path", "left_anti")
         paths = [path for (path,) in pending.orderBy("path").take(files_per_commit)]
-        if paths:
+        if paths or not store.has_table(LOADED_FILES):
             trades = parse_trades(read_tape_folder(spark, folder, paths))
             store.append(LOADED_TRADES, trades.where(F.col("timestamp").isNotNull()))
-            store.append(LOADED_FILES, pending.where(F.col("path") <= paths[-1]).hint("rebalance"))
+            store.append(LOADED_FILES, pending.where(F.col("path") <= max(paths, default="")).hint("rebalance"))
             store.commit()
         loaded, commits = loaded + len(paths), commits + 1
         if len(paths) < files_per_commit:

@@ -45,7 +45,7 @@ def count_answers(events: DataFrame) -> DataFrame:
     has_updates = F.col("bid_updates") + F.col("ask_updates") > 0
     later = Window.partitionBy(SEGMENT, *MARKET).orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, -1)
     answers = {
-        name: F.sum(name).over(through(_MINUTES, REACTION_TIME)) - F.sum(name).over(_MINUTES.in_segment)
+        name: F.sum(name).over(through(_MINUTES, REACTION_TIME)) - F.sum(name).over(through(_MINUTES, 0))
         for name in _COUNTS
     }
     answers["first_delay_us"] = F.min(F.when(has_updates, F.col("timestamp"))).over(later) - F.col("timestamp")

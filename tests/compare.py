@@ -51,13 +51,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _columns(table: pa.Table) -> dict[str, pa.ChunkedArray]:
-    columns = {name: table[name] for name in sorted(table.column_names)}
-    return {n: c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for n, c in columns.items()}
+def _types(table: pa.Table) -> dict[str, pa.DataType]:
+    return {f.name: pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema}
+
+
+def _rows(table: pa.Table) -> Iterable[tuple]:
+    """The rows with columns in name order. Times become numbers, as broken clocks exceed Python's years."""
+    columns = [table[name] for name in sorted(table.column_names)]
+    return zip(*[(c.cast(f"int{c.type.bit_width}") if pa.types.is_temporal(c.type) else c).to_pylist() for c in columns])
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the statement."""
-    actual, expected = _columns(result.toArrow()), _columns(run_sql(sql, data_dir))
-    assert {n: c.type for n, c in actual.items()} == {n: c.type for n, c in expected.items()}
-    assert_rows(*(zip(*[column.to_pylist() for column in side.values()]) for side in (actual, expected)))
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert _types(actual) == _types(expected)
+    assert_rows(_rows(actual), _rows(expected))
