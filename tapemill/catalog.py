@@ -4,6 +4,7 @@ import importlib
 import inspect
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +13,21 @@ Query = Callable[[SparkSession, str], DataFrame]
 _PACKAGES = ("plans", "quality", "flow", "market", "book", "models", "surveillance")
 
 
-def all_queries() -> dict[str, Query]:
-    """Every function of a session and a data folder that the packages offer in their ``queries`` module."""
-    modules = [importlib.import_module(f"tapemill.{package}.queries") for package in _PACKAGES]
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a ``queries`` module defines, by name."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """Every function of a session and a data folder that the packages offer in their ``queries`` module."""
+    modules = [importlib.import_module(f"tapemill.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
 def plain_sql(query: Query) -> str | None:
     """The DuckDB statement kept beside the query under the same name, if SQL can state its result.
 
