@@ -10,7 +10,8 @@ from tapemill.functions.numeric import round_to, sum_if
 from tapemill.functions.tiers import SIZE_TIERS
 from tapemill.operators.bars import market_bars, only_tiered
 from tapemill.operators.scores import scored_totals
-from tapemill.operators.series import Series, through, with_surroundings
+from tapemill.operators.series import Series
+from tapemill.operators.surroundings import through, with_surroundings
 from tapemill.operators.trades import MARKET, tape_position
 
 TIER_FLOWS = tuple(f"flow_{tier}" for tier in SIZE_TIERS.numbers)
@@ -32,18 +33,17 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 60, 300)) -> Dat
 
     A tier whose markouts are positive is informed: the price goes on the way its orders went.
     """
-    bars = only_tiered(with_later_prices(market_bars(trades), horizons_s)).where(F.col("direction") != 0)
-    per_horizon = [
-        F.struct(
+
+    def at_horizon(horizon: int) -> Column:
+        move = 1e4 * F.log(F.col(f"price_after_{horizon}") / F.col("mean_price"))
+        return F.struct(
             F.lit(horizon).alias("horizon_s"),
             F.count("*").alias("bar_count"),
-            F.avg(F.col("direction") * 1e4 * F.log(F.col(f"price_after_{horizon}") / F.col("mean_price"))).alias(
-                "mean_markout"
-            ),
+            F.avg(F.col("direction") * move).alias("mean_markout"),
         )
-        for horizon in horizons_s
-    ]
-    measured = bars.groupBy(*MARKET, "tier").agg(F.array(*per_horizon).alias("horizons"))
+
+    bars = only_tiered(with_later_prices(market_bars(trades), horizons_s)).where(F.col("direction") != 0)
+    measured = bars.groupBy(*MARKET, "tier").agg(F.array(*map(at_horizon, horizons_s)).alias("horizons"))
     return measured.select(*MARKET, "tier", F.inline("horizons"))
 
 

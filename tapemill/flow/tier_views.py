@@ -55,7 +55,7 @@ def normalized_minute_grid(trades: DataFrame, tiers: Tiers = SIZE_TIERS) -> Data
     series = Series(["tier"], span=MINUTE)
     profiles = profile_segments(series.cut(tier_bars(trades, tiers)), series, "flow")
     scaled = accumulate_profiles(profiles, series, "flow").withColumns(scale_over(series.all_segments))
-    z = z_score("level_close", "level_mean", "level_deviation")
+    z = z_score("level_close")
     closes = materialize(scaled.select("tier", series.segment_start().alias("minute_us"), z.alias("z")))
 
     days = closes.select(floor_time("minute_us", DAY).alias("day_us")).distinct()

@@ -8,7 +8,7 @@ from tapemill.functions.sides import signed
 from tapemill.functions.tiers import DOLLAR_TIERS, Tiers
 from tapemill.operators.bars import market_bars
 from tapemill.operators.series import Series, running_totals
-from tapemill.operators.trades import DOLLAR, MARKET, listed_trades, notional
+from tapemill.operators.trades import DOLLAR, MARKET, MARKET_DAY, listed_trades, notional
 
 
 def dollar_tier_cvd(trades: DataFrame, instruments: DataFrame, tiers: Tiers = DOLLAR_TIERS) -> DataFrame:
@@ -45,7 +45,7 @@ def session_totals(trades: DataFrame) -> DataFrame:
     """For every bar, its market's volume, volume-weighted price and CVD since UTC midnight."""
     bars = market_bars(trades, [F.sum(signed("amount")).alias("delta")]).withColumn("day", utc_day("time_us"))
     totals = {"session_volume": "sum_size", "session_notional": "sum_size_usd", "session_cvd": "delta"}
-    return running_totals(bars, Series([*MARKET, "day"]), totals).select(
+    return running_totals(bars, Series(MARKET_DAY), totals).select(
         *MARKET,
         "time_us",
         "session_volume",

@@ -35,6 +35,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(as_column(value), F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the total of each named column, under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """Aggregate: the total of ``value`` over the rows that meet ``condition``, 0 if there are none."""
     return F.sum(F.when(condition, as_column(value)).otherwise(0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MINUTE, SECOND, floor_time, utc_day
 from tapemill.functions.sides import is_buy
-from tapemill.operators.trades import MARKET, notional, tape_position, usable_trades
+from tapemill.operators.trades import MARKET, MARKET_DAY, notional, tape_position, usable_trades
 
 # The parts of a candle, each with the aggregate that merges it.
 _MERGES = {
@@ -28,9 +28,9 @@ def merge_candles(candles: DataFrame, keys: Sequence[str] = ("start_us", *MARKET
     return candles.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in _MERGES.items()])
 
 
-def mergeable_candles(trades: DataFrame, width: int) -> DataFrame:
-    """Each market's candles of ``width``, keeping the place on the tape of their first and last trade."""
-    single_trades = usable_trades(trades).withColumns(
+def single_trade_candles(trades: DataFrame, width: int) -> DataFrame:
+    """Each usable trade as a candle of ``width`` that keeps its place on the tape, ready to be merged."""
+    return usable_trades(trades).withColumns(
         {
             "start_us": floor_time("timestamp", width),
             "first_trade": tape_position(),
@@ -43,7 +43,6 @@ def mergeable_candles(trades: DataFrame, width: int) -> DataFrame:
             "notional": notional(),
         }
     )
-    return merge_candles(single_trades)
 
 
 def finish_candles(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +62,7 @@ def finish_candles(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def candles(trades: DataFrame, widths_s: Sequence[int] = (60, 3600, 86400)) -> DataFrame:
     """Each market's candles at several widths. The tape is aggregated once; wider candles merge narrow ones."""
-    narrow = mergeable_candles(trades, gcd(*widths_s) * SECOND)
+    narrow = merge_candles(single_trade_candles(trades, gcd(*widths_s) * SECOND))
     starts = [
         F.struct(F.lit(width).alias("width_s"), floor_time("start_us", width * SECOND).alias("start_us"))
         for width in widths_s
@@ -77,10 +76,10 @@ def daily_volatility(trades: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
 
     Intervals without a trade are skipped, and no return crosses midnight.
     """
-    closes = mergeable_candles(trades, width).withColumn("day", utc_day("start_us"))
+    closes = merge_candles(single_trade_candles(trades, width)).withColumn("day", utc_day("start_us"))
     close = F.col("last_trade.price")
-    previous = F.lag(close).over(Window.partitionBy(*MARKET, "day").orderBy("start_us"))
-    return closes.withColumn("move", F.log(close / previous)).groupBy(*MARKET, "day").agg(
+    previous = F.lag(close).over(Window.partitionBy(*MARKET_DAY).orderBy("start_us"))
+    return closes.withColumn("move", F.log(close / previous)).groupBy(*MARKET_DAY).agg(
         F.count("move").alias("return_count"),
         F.sqrt(F.sum(F.col("move") * F.col("move"))).alias("volatility"),
         F.max(F.abs("move")).alias("largest_move"),

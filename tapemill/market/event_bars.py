@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,9 +15,8 @@ from tapemill.functions.numeric import round_to, sum_if
 from tapemill.functions.sides import is_buy, signed
 from tapemill.operators.bars import market_bars
 from tapemill.operators.series import Series, running_totals
-from tapemill.operators.trades import MARKET, notional
+from tapemill.operators.trades import MARKET, MARKET_DAY, notional
 
-_MARKET_DAY = (*MARKET, "day")
 # Exact to 8 decimals, with digits to spare for multiplying by the number of slices.
 _EXACT_AMOUNT = "decimal(32, 8)"
 _DELTA_DECIMALS = 6
@@ -35,10 +35,10 @@ def volume_slices(trades: DataFrame, slices: int = 50) -> DataFrame:
         sum_if(is_buy(), "amount").alias("bought"),
     ]
     bars = market_bars(trades, extra).withColumn("day", utc_day("time_us"))
-    bars = running_totals(bars, Series(_MARKET_DAY), {"so_far": "exact_size"}, final={"whole": "so_far"})
+    bars = running_totals(bars, Series(MARKET_DAY), {"so_far": "exact_size"}, final={"whole": "so_far"})
     so_far, own, whole = (F.col(name).cast(_EXACT_AMOUNT) for name in ("so_far", "exact_size", "whole"))
     slice_no = F.when(whole > 0, F.least(whole_quotient((so_far - own) * slices, whole), F.lit(slices - 1)))
-    return bars.groupBy(*_MARKET_DAY, slice_no.otherwise(0).cast("int").alias("slice_no")).agg(
+    return bars.groupBy(*MARKET_DAY, slice_no.otherwise(0).cast("int").alias("slice_no")).agg(
         F.min("first_us").alias("first_us"),
         F.max("last_us").alias("last_us"),
         F.sum("sum_size").alias("volume"),
@@ -47,34 +47,50 @@ def volume_slices(trades: DataFrame, slices: int = 50) -> DataFrame:
     )
 
 
+def _begins_market_day(batch: pa.RecordBatch, previous: pa.RecordBatch | None) -> np.ndarray:
+    """For each of the sorted rows, whether it is the first of its market and day."""
+    keys = batch.select(MARKET_DAY)
+    begins = np.zeros(batch.num_rows, dtype=bool)
+    begins[0] = previous is None or not keys[:1].equals(previous.select(MARKET_DAY)[-1:])
+    for column in keys.columns:
+        begins[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return begins
+
+
 def _number_delta_bars(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
-    reach = limit - 0.5 * 10.0**-_DELTA_DECIMALS
-    last_key, bar_no, total = None, 1, 0.0
+    """Add ``bar_no`` to sorted milliseconds as they stream by, remembering only the bar that is open."""
+    rounds_to_limit = limit - 0.5 * 10.0**-_DELTA_DECIMALS
+    previous, bar_no, total = None, 1, 0.0
     for batch in batches:
-        keys = batch.select(_MARKET_DAY)
-        begins = np.zeros(batch.num_rows, dtype=bool)
-        for column in keys.columns:
-            begins[1:] |= pa.compute.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-        begins[0], last_key = keys[:1].to_pylist() != last_key, keys[-1:].to_pylist()
         numbers = []
-        for is_first, delta in zip(begins.tolist(), batch["delta"].to_numpy().tolist()):
-            if is_first:
+        for begins, delta in zip(_begins_market_day(batch, previous).tolist(), batch["delta"].to_numpy().tolist()):
+            if begins:
                 bar_no, total = 1, 0.0
             numbers.append(bar_no)
             total += delta
-            if not -reach < total < reach:
+            if abs(total) >= rounds_to_limit:
                 bar_no, total = bar_no + 1, 0.0
+        previous = batch
         yield batch.append_column("bar_no", pa.array(numbers, pa.int64()))
 
 
 def net_flow_bars(trades: DataFrame, limit: float = 25_000.0) -> DataFrame:
+    """Cut each market's day into bars that close once their signed notional reaches ``limit`` either way.
+
+    A millisecond's trades stay together, and nothing is carried into the next bar. ``closed`` is false
+    only for a day's last bar, if it fell short.
+
+    Where a bar ends depends on where the last one did, which no window can express. So the trades are
+    first totalled per millisecond across the cluster, and only those totals are walked in order: at most
+    86.4 million for a market's day, however many trades it has.
+    """
     bars = market_bars(trades, [F.sum(signed(notional())).alias("delta")])
     bars = bars.select(*MARKET, utc_day("time_us").alias("day"), "time_us", "trade_count", "sum_size", "delta")
-    ordered = bars.repartition(*_MARKET_DAY).sortWithinPartitions(*_MARKET_DAY, "time_us")
+    ordered = bars.repartition(*MARKET_DAY).sortWithinPartitions(*MARKET_DAY, "time_us")
     schema = StructType(list(bars.schema.fields)).add("bar_no", "long")
     numbered = ordered.mapInArrow(partial(_number_delta_bars, limit=limit), schema)
     delta = round_to(F.sum("delta"), _DELTA_DECIMALS)
-    return numbered.groupBy(*_MARKET_DAY, "bar_no").agg(
+    return numbered.groupBy(*MARKET_DAY, "bar_no").agg(
         F.min("time_us").alias("first_us"),
         F.max("time_us").alias("last_us"),
         F.sum("trade_count").alias("trade_count"),

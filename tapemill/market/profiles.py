@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import hour_of_day, utc_day, whole_quotient
-from tapemill.functions.numeric import round_to, sum_if
+from tapemill.functions.numeric import round_to, sum_if, sums
 from tapemill.functions.sides import is_buy
 from tapemill.functions.tiers import SIZE_TIERS
 from tapemill.operators.bars import market_bars, only_tiered
 from tapemill.operators.ranking import top_rows
-from tapemill.operators.trades import MARKET, notional, usable_trades
+from tapemill.operators.trades import MARKET, MARKET_DAY, notional, usable_trades
 
-_MARKET_DAY = [*MARKET, "day"]
 _EXACT_PRICE = "decimal(36, 18)"
 
 
@@ -34,13 +33,11 @@ def price_bands(trades: DataFrame, instruments: DataFrame, band_ticks: int = 100
     )
     ticks = instruments.where(F.col("tick_size") > 0).select(*MARKET, "tick_size")
     banded = prices.join(ticks, list(MARKET)).withColumn("band", whole_quotient(_whole_ticks(), band_ticks))
-    bands = banded.groupBy(*_MARKET_DAY, "band", "tick_size").agg(
-        F.sum("buy_volume").alias("buy_volume"), F.sum("other_volume").alias("other_volume")
-    )
+    bands = banded.groupBy(*MARKET_DAY, "band", "tick_size").agg(*sums("buy_volume", "other_volume"))
     busiest_first = [round_to(F.col("buy_volume") + F.col("other_volume"), 6).desc(), "band"]
-    peaks = top_rows(bands, _MARKET_DAY, busiest_first, 1).select(*_MARKET_DAY, F.col("band").alias("peak"))
-    return bands.join(peaks, _MARKET_DAY).select(
-        *_MARKET_DAY,
+    peaks = top_rows(bands, MARKET_DAY, busiest_first, 1).select(*MARKET_DAY, F.col("band").alias("peak"))
+    return bands.join(peaks, list(MARKET_DAY)).select(
+        *MARKET_DAY,
         "band",
         (F.col("band") * float(band_ticks) * F.col("tick_size")).alias("band_price"),
         "buy_volume",
@@ -68,11 +65,12 @@ def turnover_with_subtotals(trades: DataFrame) -> DataFrame:
     each trade is aggregated once.
     """
     levels = ["day", *MARKET]
-    measures = {"trade_count": F.count("*"), "notional": F.sum(notional()), "buy_notional": sum_if(is_buy(), notional())}
+    value = notional()
+    measures = {"trade_count": F.count("*"), "notional": F.sum(value), "buy_notional": sum_if(is_buy(), value)}
     dated = usable_trades(trades).withColumn("day", utc_day("timestamp"))
-    finest = dated.groupBy(*levels).agg(*[value.alias(name) for name, value in measures.items()])
+    finest = dated.groupBy(*levels).agg(*[measure.alias(name) for name, measure in measures.items()])
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    lines = finest.rollup(*levels).agg(depth, *[F.sum(name).alias(name) for name in measures])
+    lines = finest.rollup(*levels).agg(depth, *sums(*measures))
     parent = [F.when(F.col("depth") > own, F.col(name)) for own, name in enumerate(levels[:-1], start=1)]
     share = F.try_divide("notional", F.sum("notional").over(Window.partitionBy("depth", *parent)))
     return lines.where(F.col("trade_count") > 0).select(

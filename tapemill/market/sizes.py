@@ -4,27 +4,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import utc_day
-from tapemill.functions.numeric import approx_quantiles
+from tapemill.functions.numeric import approx_quantiles, sums
 from tapemill.operators.bars import market_bars
 from tapemill.operators.ranking import top_rows
-from tapemill.operators.trades import MARKET, usable_trades
+from tapemill.operators.trades import MARKET, MARKET_DAY, usable_trades
 
 
 def daily_largest_bars(trades: DataFrame, count: int = 10) -> DataFrame:
     """Each market's ``count`` largest bars per day, with their price range and share of the day's amount."""
-    market_day = [*MARKET, "day"]
-    merges = {"trade_count": F.sum, "buy_count": F.sum, "low_price": F.min, "high_price": F.max}
     bars = market_bars(trades, [F.min("price").alias("low_price"), F.max("price").alias("high_price")])
-    bars = bars.select(*MARKET, utc_day("time_us").alias("day"), "time_us", "size", "sum_size", *merges)
+    bars = bars.withColumn("day", utc_day("time_us"))
 
-    # The whole day is summed up with the same measures as a bar, so that both read one shuffle of bars.
-    days = bars.groupBy(*market_day).agg(
-        F.sum("sum_size").alias("day_size"), *[merge(name).alias(name) for name, merge in merges.items()]
-    )
-    largest = top_rows(bars, market_day, [F.desc("size"), "time_us"], count)
-    share = F.col("size") / F.max("day_size").over(Window.partitionBy(*market_day))
+    # A day is summed up with every measure of a bar, so that the days and the ranking read one shuffle of bars.
+    price_range = [F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price")]
+    days = bars.groupBy(*MARKET_DAY).agg(*sums("trade_count", "buy_count", "sum_size"), *price_range)
+    largest = top_rows(bars, MARKET_DAY, [F.desc("size"), "time_us"], count)
+    share = F.col("size") / F.max("sum_size").over(Window.partitionBy(*MARKET_DAY))
     both = largest.unionByName(days, allowMissingColumns=True).withColumn("day_share", share)
-    return both.where(F.col("place").isNotNull()).select(*market_day, "place", "time_us", "size", *merges, "day_share")
+    return both.where(F.col("place").isNotNull()).select(
+        *MARKET_DAY, "place", "time_us", "size", "trade_count", "buy_count", "low_price", "high_price", "day_share"
+    )
 
 
 def bar_size_quantiles(trades: DataFrame) -> DataFrame:

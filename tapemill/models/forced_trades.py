@@ -1,13 +1,13 @@
 """Learning to recognize liquidations from the older tape, which has the flag that newer tapes lack."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import SECOND
 from tapemill.models.linear import fit_probability, latest_day_start, squashed_move
 from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows_densely
-from tapemill.operators.series import with_surroundings
 from tapemill.operators.staging import materialize
+from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
 from tapemill.sources.history import usable_history
 
 _NEIGHBOURS = (-2, -1, 1, 2)
@@ -16,21 +16,20 @@ _CASCADE_PACE = 5 * SECOND
 _TYPICAL_MOVE = 10e-4
 
 
-def _features(in_order: WindowSpec) -> list[Column]:
+def _features() -> list[Column]:
     """Forced trades are large, stand alone in their instant, push the price, and follow each other closely."""
-    log_size, direction = F.log("size"), F.col("direction")
-    usual_size = F.avg(log_size).over(in_order.rowsBetween(-_CONTEXT_ROWS, _CONTEXT_ROWS))
-    features = [F.tanh((log_size - usual_size) / 3)]
-    for offset in _NEIGHBOURS:
-        other = {name: F.lead(name, offset).over(in_order) for name in ("time_us", "direction", "price", "size")}
-        distance = F.abs(other["time_us"] - F.col("time_us"))
-        in_step = ((distance > 0) & (other["direction"] == direction)).cast("int") * F.exp(-distance / _CASCADE_PACE)
-        features += [
-            distance == 0,
-            in_step,
-            in_step * F.tanh((F.log(other["size"]) - usual_size) / 3),
-            direction * squashed_move(F.col("price"), other["price"], _TYPICAL_MOVE),
-        ]
+
+    def unusual_size(step: int) -> Column:
+        return F.tanh((F.log(neighbour("size", step)) - F.col("usual_log_size")) / 3)
+
+    direction = F.col("direction")
+    features = [unusual_size(0)]
+    for step in _NEIGHBOURS:
+        distance = F.abs(neighbour("time_us", step) - F.col("time_us"))
+        follows = (distance > 0) & (neighbour("direction", step) == direction)
+        in_step = follows.cast("int") * F.exp(-distance / _CASCADE_PACE)
+        push = direction * squashed_move(F.col("price"), neighbour("price", step), _TYPICAL_MOVE)
+        features += [distance == 0, in_step, in_step * unusual_size(step), push]
     return features
 
 
@@ -42,9 +41,11 @@ def score_forced_trades(history: DataFrame, segment_rows: int = SEGMENT_ROWS) ->
     order = ["market", "time_us", "id", "direction", "price", "size"]
     numbered, _ = number_rows_densely(usable_history(history), order)
     series = by_row_number(["market"], segment_rows)
-    features = {f"feature_{index}": feature for index, feature in enumerate(_features(series.in_segment))}
-    trades = with_surroundings(numbered, series, features, behind=_CONTEXT_ROWS, ahead=_CONTEXT_ROWS)
-    trades = materialize(trades.select("market", "id", "time_us", "forced", *features))
+    context = neighbour_columns(series, ["time_us", "direction", "price", "size"], _NEIGHBOURS)
+    context["usual_log_size"] = F.avg(F.log("size")).over(series.in_segment.rowsBetween(-_CONTEXT_ROWS, _CONTEXT_ROWS))
+    features = {f"feature_{index}": feature for index, feature in enumerate(_features())}
+    trades = with_surroundings(numbered, series, context, behind=_CONTEXT_ROWS, ahead=_CONTEXT_ROWS)
+    trades = materialize(trades.withColumns(features).select("market", "id", "time_us", "forced", *features))
 
     is_scored, forced = F.col("time_us") >= latest_day_start(trades, "time_us"), F.col("forced")
     p_forced = fit_probability(trades.where(~is_scored), [F.col(name) for name in features], forced, ~forced)

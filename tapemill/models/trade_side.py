@@ -4,45 +4,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MILLISECOND, MINUTE, floor_time
+from tapemill.functions.numeric import sums
 from tapemill.functions.sides import SELL
 from tapemill.models.linear import fit_probability, latest_day_start, squashed_move
 from tapemill.operators.bars import market_bars
-from tapemill.operators.series import Series, with_surroundings
+from tapemill.operators.series import Series
 from tapemill.operators.staging import materialize
+from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
 from tapemill.operators.trades import MARKET, tape_position, usable_trades
 
 _SERIES = Series(MARKET)
 _NEIGHBOURS = (-2, -1, 1, 2)
 _REACH = 5 * MINUTE
 _TYPICAL_SPREAD = 3e-4
+# A feature is rounded to so many levels on each side of 0.
+_LEVELS = 5
 
 
-def _above_neighbour(offset: int) -> Column:
+def _above_neighbour(step: int) -> Column:
     """How far a bar opens above a neighbouring one, fading to nothing as that gets ``_REACH`` away."""
-    opening = F.col("first.price")
-    distance = F.abs(F.lead("time_us", offset).over(_SERIES.in_segment) - F.col("time_us"))
+    distance = F.abs(neighbour("time_us", step) - F.col("time_us"))
     nearness = F.greatest(1 - F.sqrt(distance / _REACH), F.lit(0.0))
-    return nearness * squashed_move(opening, F.lead(opening, offset).over(_SERIES.in_segment), _TYPICAL_SPREAD)
+    above = nearness * squashed_move(F.col("open_price"), neighbour("open_price", step), _TYPICAL_SPREAD)
+    return F.rint(above * _LEVELS) / _LEVELS
 
 
 def score_trade_sides(trades: DataFrame) -> DataFrame:
     """Every usable trade of the latest day with ``p_buy``, learned from the plain sides of earlier days.
 
     The unit is the millisecond bar, whose fills belong to one order. A buy walks up the book and starts
-    at the ask, above the sells around it. No side is among the features.
+    at the ask, above the sells around it. No side is among the features. These have few levels, so all
+    training trades are counted into a table of fixed size, and the fit iterates over that table only.
     """
     extra = [
-        F.min(tape_position()).alias("first"),
-        F.max(tape_position()).alias("last"),
+        F.min(tape_position())["price"].alias("open_price"),
+        F.max(tape_position())["price"].alias("close_price"),
         F.count_if(F.col("side") == SELL).alias("sell_count"),
     ]
-    expressions = [F.signum(F.col("last.price") - F.col("first.price")), *map(_above_neighbour, _NEIGHBOURS)]
+    nearby = neighbour_columns(_SERIES, ["time_us", "open_price"], _NEIGHBOURS)
+    bars = with_surroundings(market_bars(trades, extra), _SERIES, nearby, behind=_REACH, ahead=_REACH)
+    expressions = [F.signum(F.col("close_price") - F.col("open_price")), *map(_above_neighbour, _NEIGHBOURS)]
     features = {f"feature_{index}": expression for index, expression in enumerate(expressions)}
-    bars = with_surroundings(market_bars(trades, extra), _SERIES, features)
-    bars = materialize(bars.select(*MARKET, "time_us", "buy_count", "sell_count", *features))
+    bars = materialize(bars.withColumns(features).select(*MARKET, "time_us", "buy_count", "sell_count", *features))
 
     scored_from = latest_day_start(bars, "time_us")
-    training = bars.where(F.col("time_us") < scored_from)
+    training = bars.where(F.col("time_us") < scored_from).groupBy(*features)
+    training = materialize(training.agg(*sums("buy_count", "sell_count")))
     p_buy = fit_probability(training, [F.col(name) for name in features], F.col("buy_count"), F.col("sell_count"))
     scores = bars.where(F.col("time_us") >= scored_from).select(*MARKET, "time_us", p_buy.alias("p_buy"))
     latest = usable_trades(trades).where(F.col("timestamp") >= scored_from)

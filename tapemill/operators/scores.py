@@ -10,12 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.functions.numeric import as_column, or_zero
+from tapemill.functions.numeric import as_column, or_zero, sums
 from tapemill.operators.series import Series
 
 # Besides the sum of its values, a profile holds the number of rows and, of their running total, the
 # mean, the summed squared distances from that mean, and the extremes.
 MOMENTS = ("row_count", "level_mean", "level_squares", "level_low", "level_high")
+# What a z-score is measured against.
+SCALE = ("level_mean", "level_deviation")
 
 
 def profile_segments(rows: DataFrame, series: Series, value: str, *extra: Column) -> DataFrame:
@@ -68,14 +70,14 @@ def accumulate_profiles(profiles: DataFrame, series: Series, value: str) -> Data
     return merged.withColumn("level_deviation", F.when(count > 1, deviation)).drop("_between")
 
 
-def z_score(level: Column | str, mean: Column | str, deviation: Column | str) -> Column:
-    """The distance from the mean in deviations; null if the deviation is zero or null."""
-    return F.try_divide(as_column(level) - as_column(mean), as_column(deviation))
+def z_score(level: Column | str) -> Column:
+    """The distance from ``level_mean`` in units of ``level_deviation``; null if that is zero or null."""
+    return F.try_divide(as_column(level) - F.col("level_mean"), "level_deviation")
 
 
 def scale_over(frame: WindowSpec) -> dict[str, Column]:
     """``level_mean`` and ``level_deviation`` as they stand at the frame's last accumulated profile."""
-    return {name: F.last(name).over(frame) for name in ("level_mean", "level_deviation")}
+    return {name: F.last(name).over(frame) for name in SCALE}
 
 
 def resume_scored(
@@ -90,16 +92,14 @@ def resume_scored(
         {name: F.sum(name).over(series.earlier_segments) for name in totals} | scale_over(frame)
     )
     running = {name: F.sum(name).over(series.in_segment) for name in totals}
-    mean, deviation = (F.first(name).over(series.in_segment) for name in ("level_mean", "level_deviation"))
-    return series.resume(rows, openings, running | {"z": z_score(running[scored], mean, deviation)})
+    scale = {name: F.first(name).over(series.in_segment) for name in SCALE}
+    return series.resume(rows, openings, running | scale).withColumn("z", z_score(scored)).drop(*SCALE)
 
 
-def scored_totals(
-    rows: DataFrame, series: Series, totals: Mapping[str, Column | str], scored: str
-) -> DataFrame:
+def scored_totals(rows: DataFrame, series: Series, totals: Mapping[str, Column | str], scored: str) -> DataFrame:
     """Add running ``totals`` and ``z``, the z-score of the total named ``scored`` over its whole series."""
     rows = series.cut(rows).withColumns({name: as_column(value) for name, value in totals.items()})
-    other_sums = [F.sum(name).alias(name) for name in totals if name != scored]
+    other_sums = sums(*[name for name in totals if name != scored])
     profiles = profile_segments(rows, series, scored, *other_sums, *series.fillers(rows, list(totals)))
     profiles = accumulate_profiles(profiles, series, scored)
     return resume_scored(rows, series, profiles, list(totals), scored, series.all_segments)

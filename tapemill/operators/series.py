@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tapemill.functions.clock import HOUR, period_index
-from tapemill.functions.numeric import as_column
+from tapemill.functions.numeric import as_column, sums
 
 SEGMENT = "_segment"
-_OFFSET = "_offset"
 
 
 @dataclass(frozen=True)
@@ -104,9 +103,7 @@ def running_totals(
     """
     final = final or {}
     rows = series.cut(rows).withColumns({name: as_column(value) for name, value in totals.items()})
-    summaries = series.summarize(
-        rows, *[F.sum(name).alias(name) for name in totals], *series.fillers(rows, besides=list(totals))
-    )
+    summaries = series.summarize(rows, *sums(*totals), *series.fillers(rows, besides=list(totals)))
     openings = summaries.withColumns(
         {name: F.sum(name).over(series.earlier_segments) for name in totals}
         | {name: F.sum(total).over(series.all_segments) for name, total in final.items()}
@@ -117,28 +114,3 @@ def running_totals(
         {name: F.sum(name).over(series.in_segment) for name in totals}
         | {name: F.first(name).over(series.in_segment) for name in final},
     )
-
-
-def with_surroundings(
-    rows: DataFrame, series: Series, columns: Mapping[str, Column], *, behind: int = 0, ahead: int = 0
-) -> DataFrame:
-    """Add ``columns`` over ``series.in_segment`` that look at most so far ``behind`` and ``ahead``.
-
-    Rows within that reach of a segment's edge are lent to the neighbouring segment for the window.
-    """
-    if max(behind, ahead) > series.span:
-        raise ValueError("a window cannot reach further than one segment")
-    own, offset = series.segment(), F.pmod(series.position, F.lit(series.span))
-    first = own - (offset < ahead).cast("long")
-    last = own + (offset >= series.span - behind).cast("long")
-    lent = rows.withColumn(SEGMENT, F.explode(F.sequence(first, last)))
-    lent = lent.withColumn(_OFFSET, offset + (own - F.col(SEGMENT)) * series.span)
-    return lent.withColumns(dict(columns)).where(F.col(SEGMENT) == own).drop(_OFFSET)
-
-
-def through(series: Series, ahead: int) -> WindowSpec:
-    """A frame for ``with_surroundings``: the rows of the segment up to ``ahead`` past this row's position.
-
-    A frame that only grows costs one step per row, whereas Spark adds up a sliding frame anew each time.
-    """
-    return series.in_segment.orderBy(_OFFSET).rangeBetween(Window.unboundedPreceding, ahead)

@@ -17,14 +17,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether a flat table is within ``limit_bytes``. It is read for this, so it should be stored or materialized."""
+    text_bytes = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(text_bytes, F.lit(16 * len(rows.columns)).cast("long"))
+    (size,) = rows.agg(or_zero(F.sum(row_bytes))).first()
+    return size <= limit_bytes
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a flat lookup table and mark it for broadcast only if it is within ``limit_bytes``.
+    """Measure a lookup table and mark it for broadcast only if it is within ``limit_bytes``.
 
     Deciding before the join spares the other side its shuffle, which adaptive execution would start
-    before it knows the size. A larger table gets a sort-merge join, whose hot keys Spark splits. The
-    rows are read once more for this, so they should be stored or materialized.
+    before it knows the size. A larger table gets a sort-merge join, whose hot keys Spark splits.
     """
-    text_bytes = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(16 * len(rows.columns)).cast("long"))
-    (size,) = rows.agg(or_zero(F.sum(row_bytes))).first()
-    return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows.hint("merge")

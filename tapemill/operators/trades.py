@@ -8,6 +8,7 @@ from tapemill.functions.parsing import parse_double, parse_staged_time
 from tapemill.functions.sides import is_buy
 
 MARKET = ("exchange", "symbol")
+MARKET_DAY = (*MARKET, "day")
 TRADE_KEY = (*MARKET, "id")
 DOLLAR = "USD"
 LATE_AFTER = 10 * SECOND

@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import DAY, day_start, millisecond_text
+from tapemill.functions.clock import DAY, day_start, floor_time, millisecond_text
 from tapemill.functions.numeric import or_zero
 from tapemill.operators.trades import typed_trades
 from tapemill.sources.csv_files import write_csv
 from tapemill.sources.history import typed_history
 from tapemill.sources.store import Table, TableStore
-from tapemill.sources.tables import write_table
+from tapemill.sources.tables import gather_by_hour, write_table
 from tapemill.sources.tape_files import (
     TAPE_FIELDS,
     TAPE_HEADER,
@@ -46,13 +46,13 @@ def archive_trades(trades: DataFrame, output: str, days: Collection[date] | None
     """Write typed trades to ``<output>/archive.parquet``, divided by day, and return the whole archive.
 
     Only the days that occur in ``trades``, or the given ``days`` among them, are replaced. Trades without
-    a time are kept in a division of their own. Nothing is shuffled, so a busy day takes many tasks.
+    a time are kept in a division of their own.
     """
-    typed = typed_trades(trades)
     if days is not None:
         starts = [day_start(day) for day in days]
         in_reach = F.col("timestamp").between(min(starts, default=0), max(starts, default=0) + DAY - 1)
-        typed = typed.where(in_reach & F.unix_date("day").isin([start // DAY for start in starts]))
+        trades = trades.where(in_reach & floor_time("timestamp", DAY).isin(starts))
+    typed = typed_trades(gather_by_hour(trades, "timestamp"))
     return write_table(typed, output, "archive", ["day"], keep_other_partitions=True)
 
 

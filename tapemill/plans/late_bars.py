@@ -6,6 +6,7 @@ The table holds only sums and counts, so a merge adds to them and never needs th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.functions.numeric import sums
 from tapemill.functions.tiers import SIZE_TIERS
 from tapemill.operators.bars import millisecond_bars
 from tapemill.sources.store import Table, TableStore
@@ -26,7 +27,7 @@ def _bar_sums(trades: DataFrame, late: Column) -> DataFrame:
 
 
 def _add_up(bars: DataFrame) -> DataFrame:
-    return bars.groupBy("time_us").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    return bars.groupBy("time_us").agg(*sums(*_SUMS))
 
 
 def store_bars(on_time_trades: DataFrame, location: str) -> None:

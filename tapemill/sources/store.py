@@ -10,6 +10,7 @@ does not list can be left to the storage's own clean-up.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -19,9 +20,15 @@ from pyspark.sql.types import StructType
 
 from tapemill.functions.clock import DAY, period_index
 from tapemill.sources import folders
+from tapemill.sources.tables import gather_by_hour
 
 Period = int | None
 
+# A change to more periods than this gathers its rows by time before it writes them.
+_FEW_PERIODS = 16
+# A period that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PERIOD = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -88,12 +95,18 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add the rows to the table."""
-        return self.replace(table, rows, periods=())
+        added = self.replace(table, rows, periods=())
+        folder_counts = Counter(period for period, _ in self._folders(table))
+        if crowded := {period for period, count in folder_counts.items() if count > MAX_FOLDERS_PER_PERIOD}:
+            self.replace(table, self.read(table, crowded), crowded)
+        return added
 
     def replace(self, table: Table, rows: DataFrame, periods: Collection[Period] | None = None) -> Written:
         """Put the rows in place of the given periods, or of the whole table."""
         folder = f"{table.name}/{self._commit_count + 1:08d}-{uuid.uuid4().hex[:8]}"
         target = f"{self._location}/{folder}"
+        if table.clock and (periods is None or len(periods) > _FEW_PERIODS):
+            rows = gather_by_hour(rows, table.clock)
         period_name = F.coalesce(table.period().cast("string"), F.lit("null"))
         rows.withColumn("period", period_name).write.partitionBy("period").parquet(target)
         added = [
@@ -117,13 +130,9 @@ class TableStore:
 
         A caller that already knows those ``periods`` saves the pass that finds them.
         """
-        if periods is not None:
-            return self.replace(table, combine(self.read(table, periods, like=rows).unionByName(rows)), periods)
-        rows.persist()
-        try:
-            return self.merge(table, rows, combine, table.periods_of(rows))
-        finally:
-            rows.unpersist()
+        if periods is None:
+            periods = table.periods_of(rows)
+        return self.replace(table, combine(self.read(table, periods, like=rows).unionByName(rows)), periods)
 
     def commit(self, change: str | None = None, number: int = 0) -> None:
         """Publish all changes at once, and record that the named change is in."""

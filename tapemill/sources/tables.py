@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemill.functions.clock import HOUR, period_index
 from tapemill.sources.folders import literal_path
 
 _TRADE_FIELDS = (
@@ -33,6 +34,9 @@ SCHEMAS = {
     ),
 }
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -44,6 +48,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def watch_table_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the Parquet files of the named table that arrive below the folder."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def gather_by_hour(rows: DataFrame, clock: str) -> DataFrame:
+    """Bring the rows of each hour together before they are written to a table divided by time.
+
+    Otherwise every task writes a small file into every division. Spark splits a busy hour over many
+    tasks and joins quiet ones, so the files come out in even sizes.
+    """
+    return rows.withColumn("_hour", period_index(clock, HOUR)).hint("rebalance", "_hour").drop("_hour")
+
+
 def write_table(
     rows: DataFrame,
     output: str,

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tapemill.functions.parsing import parse_finite, parse_integer
 from tapemill.sources.folders import literal_path, qualified_uri
+from tapemill.sources.tables import FILES_OF_ANY_AGE
 
 # The fields of a daily file, in file order.
 TAPE_SCHEMA = StructType(
@@ -78,10 +79,9 @@ def read_tape_files(
 
 
 def watch_tape_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of each ``line`` of the daily files that arrive below the folder, however old they are."""
-    reader = spark.readStream.options(**_WHOLE_FOLDER, **_NO_SKIPPED_FILES)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.text(folder).withColumnRenamed("value", "line")
+    """A stream of each ``line`` of the daily files that arrive below the folder."""
+    reader = spark.readStream.options(**_WHOLE_FOLDER, **_NO_SKIPPED_FILES, **FILES_OF_ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch).text(folder).withColumnRenamed("value", "line")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

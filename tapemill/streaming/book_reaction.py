@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tapemill.book.history import ASK, BID, usable_updates
 from tapemill.functions.clock import MINUTE, SECOND, period_index
-from tapemill.operators.series import SEGMENT, Series, through, with_surroundings
+from tapemill.operators.series import SEGMENT, Series
+from tapemill.operators.surroundings import through, with_surroundings
 from tapemill.operators.trades import MARKET, all_present
 from tapemill.sources.store import Table, TableStore
 

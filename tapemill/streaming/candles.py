@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tapemill.functions.clock import MINUTE
-from tapemill.market.candles import finish_candles, merge_candles, mergeable_candles
+from tapemill.market.candles import finish_candles, merge_candles, single_trade_candles
 from tapemill.operators.trades import MARKET
 from tapemill.sources.store import Table, TableStore
 
@@ -12,7 +12,7 @@ CANDLES = Table("candles", clock="start_us")
 
 def add_trades(store: TableStore, trades: DataFrame) -> None:
     """Upsert the batch's candles. Open and close go by the place on the tape, not by arrival."""
-    store.merge(CANDLES, mergeable_candles(trades, MINUTE), merge_candles)
+    store.merge(CANDLES, single_trade_candles(trades, MINUTE), merge_candles)
 
 
 def current_candles(store: TableStore) -> DataFrame:

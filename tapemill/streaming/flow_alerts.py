@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MINUTE, floor_time
-from tapemill.functions.numeric import round_to
+from tapemill.functions.numeric import round_to, sums
 from tapemill.functions.sides import signed
 from tapemill.operators.trades import MARKET, usable_trades
 from tapemill.sources.store import Table, TableStore
@@ -12,11 +12,9 @@ from tapemill.sources.store import Table, TableStore
 MINUTE_FLOWS = Table("minute_flows", clock="minute_us")
 ALERTS = Table("alerts", clock="last_minute_us")
 
-_SUMS = ("trade_count", "volume", "delta")
-
 
 def _add_up(rows: DataFrame, clock: str = "minute_us") -> DataFrame:
-    return rows.groupBy(clock, *MARKET).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    return rows.groupBy(clock, *MARKET).agg(*sums("trade_count", "volume", "delta"))
 
 
 def add_trades(
@@ -35,7 +33,7 @@ def add_trades(
             "delta": signed("amount"),
         }
     )
-    changed = store.merge(MINUTE_FLOWS, _add_up(single_trades.dropna(subset="minute_us")), _add_up).periods
+    changed = store.merge(MINUTE_FLOWS, single_trades.dropna(subset="minute_us"), _add_up).periods
     judged = changed | {period + 1 for period in changed}
     flows = store.read(MINUTE_FLOWS, judged | {period - 1 for period in changed})
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import utc_day
+from tapemill.functions.numeric import sums
 from tapemill.functions.sides import is_buy
 from tapemill.operators.trades import MARKET, all_present, notional
 from tapemill.sources.store import Table, TableStore
@@ -12,12 +13,10 @@ from tapemill.sources.tape_files import parse_trades
 TRADES = Table("trades", clock="timestamp")
 DAILY_TOTALS = Table("daily_totals", clock="timestamp")
 
-_SUMS = ("trade_count", "buy_count", "volume", "notional")
-
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _SUMS]
-    return rows.groupBy(*MARKET, "day").agg(*sums, F.min("timestamp").alias("timestamp"))
+    totals = sums("trade_count", "buy_count", "volume", "notional")
+    return rows.groupBy(*MARKET, "day").agg(*totals, F.min("timestamp").alias("timestamp"))
 
 
 def load_lines(store: TableStore, lines: DataFrame) -> None:
@@ -32,7 +31,7 @@ def load_lines(store: TableStore, lines: DataFrame) -> None:
             "notional": notional(),
         }
     )
-    store.merge(DAILY_TOTALS, _add_up(single_trades), _add_up, added.periods)
+    store.merge(DAILY_TOTALS, single_trades, _add_up, added.periods)
 
 
 def daily_totals(store: TableStore) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MINUTE, floor_time
+from tapemill.functions.numeric import sums
 from tapemill.operators.bars import millisecond_bars, only_tiered, with_flow
 from tapemill.sources.store import Table, TableStore
 
@@ -14,7 +15,7 @@ _PARTS = ("trade_count", "buy_count", "sum_size")
 
 
 def _minute_totals(parts: DataFrame) -> DataFrame:
-    bars = parts.groupBy("time_us", "minute_us").agg(*[F.sum(name).alias(name) for name in _PARTS])
+    bars = parts.groupBy("time_us", "minute_us").agg(*sums(*_PARTS))
     return only_tiered(with_flow(bars)).groupBy("tier", "minute_us").agg(
         F.count("*").alias("bar_count"),
         F.sum("size").alias("volume"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.operators.staging import fits_broadcast
 from tapemill.sources.store import Table, TableStore
 
 UNIQUE_TRADES = Table("unique_trades", clock="timestamp")
@@ -14,15 +15,16 @@ def add_trades(store: TableStore, trades: DataFrame) -> None:
     """Append the trades not seen before. Rows without an id cannot be recognized, and all pass.
 
     Copies agree in everything but their arrival time. So they share the trade's own time, and only the
-    stored days that the batch falls in are searched, however long ago the first copy came.
+    stored days that the batch falls in are searched, however long ago the first copy came. If the batch
+    is small, as in live running, only the stored trades with one of its ids are shuffled.
     """
-    trades = trades.select(*_IDENTITY)
-    has_id = F.col("id").isNotNull()
-    seen = store.read(UNIQUE_TRADES, UNIQUE_TRADES.periods_of(trades), like=trades).where(has_id).alias("seen")
-    same = [F.col("new.id") == F.col("seen.id")]
-    same += [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in _IDENTITY if name != "id"]
-    unseen = trades.where(has_id).distinct().alias("new").join(seen, same, "left_anti")
-    store.append(UNIQUE_TRADES, unseen.unionByName(trades.where(~has_id)))
+    trades, has_id = trades.select(*_IDENTITY), F.col("id").isNotNull()
+    stored = store.read(UNIQUE_TRADES, UNIQUE_TRADES.periods_of(trades), like=trades)
+    if store.has_table(UNIQUE_TRADES) and fits_broadcast(ids := trades.select("id")):
+        stored = stored.join(F.broadcast(ids), "id", "left_semi")
+    both = trades.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))
+    sightings = both.where(has_id).groupBy(*_IDENTITY).agg(F.bool_or("seen").alias("seen"))
+    store.append(UNIQUE_TRADES, sightings.where(~F.col("seen")).drop("seen").unionByName(trades.where(~has_id)))
 
 
 def passed_trades(store: TableStore) -> DataFrame:

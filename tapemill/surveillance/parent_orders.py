@@ -5,9 +5,7 @@ low tier, so the tier series credit small traders with the flow of a large one.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +14,11 @@ from tapemill.functions.clock import HOUR, MILLISECOND, MINUTE, SECOND, floor_ti
 from tapemill.functions.sides import has_plain_side, signed
 from tapemill.functions.tiers import SIZE_TIERS
 from tapemill.operators.runs import Runs
-from tapemill.operators.series import Series, with_surroundings
+from tapemill.operators.series import Series
+from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
 from tapemill.operators.trades import MARKET, usable_trades
 
 _ALIKE = ("amount", *MARKET, "side")
-_NEIGHBOURS = 3
 
 
 @dataclass(frozen=True)
@@ -28,7 +26,9 @@ class Pacing:
     """What counts as a sliced order.
 
     The pace lies between ``fastest`` and ``slowest``. Two pauses are equal if they differ by at most
-    ``jitter`` plus the share ``drift``. Up to ``max_missed`` slices in a row may be lost from the tape.
+    ``jitter`` plus the share ``drift``. Up to ``max_missed`` slices in a row may be lost from the tape, and
+    up to ``max_strangers`` unrelated trades of the same amount and side may lie between two slices. Where
+    an amount is more common than that, even spacing arises by chance and proves nothing.
     """
 
     fastest: int = 2 * SECOND
@@ -36,6 +36,7 @@ class Pacing:
     jitter: int = 300 * MILLISECOND
     drift: float = 0.01
     max_missed: int = 2
+    max_strangers: int = 2
     min_slices: int = 6
 
     def fits(self, pause: Column, pace: Column, beats: int = 1) -> Column:
@@ -48,20 +49,25 @@ class Pacing:
         return Series(_ALIKE, span=max(HOUR, 8 * reach))
 
 
+def _pause(since: int, until: int) -> Column:
+    """The time between two of a print's neighbours, each given by its distance in rows."""
+    return neighbour("time_us", until).cast("double") - neighbour("time_us", since)
+
+
 def _on_a_beat(prints: DataFrame, pacing: Pacing) -> DataFrame:
     """The prints that are one of three evenly spaced ones. This sheds strangers of the same amount."""
     reach = 3 * pacing.slowest + pacing.jitter
-    series = pacing.alike(reach)
-    offsets = range(-_NEIGHBOURS, _NEIGHBOURS + 1)
-    time = {offset: F.col(f"time_{offset + _NEIGHBOURS}") for offset in offsets}
-    times = {f"time_{offset + _NEIGHBOURS}": F.lead("time_us", offset).over(series.in_segment) for offset in offsets}
-    is_even = [
-        pacing.fits(time[last] - time[middle], time[middle] - time[first])
-        for first, middle, last in combinations(offsets, 3)
+    series, around = pacing.alike(reach), range(-pacing.max_strangers - 1, pacing.max_strangers + 2)
+    times = neighbour_columns(series, ["time_us"], around)
+    placed = with_surroundings(prints, series, times, behind=reach, ahead=reach)
+    triples = [
+        F.struct(_pause(first, middle).alias("pace"), _pause(middle, last).alias("pause"))
+        for first, middle, last in combinations(around, 3)
         if 0 in (first, middle, last)
     ]
-    placed = with_surroundings(prints, series, times, behind=reach, ahead=reach)
-    return placed.where(reduce(or_, is_even)).select(*prints.columns)
+    is_even = F.exists(F.array(*triples), lambda triple: pacing.fits(triple["pause"], triple["pace"]))
+    has_company = F.least(_pause(-1, 0), _pause(0, 1)) <= reach
+    return placed.where(has_company & is_even).select(*prints.columns)
 
 
 def _steps(slices: DataFrame, pacing: Pacing, longest: int) -> DataFrame:
@@ -70,21 +76,23 @@ def _steps(slices: DataFrame, pacing: Pacing, longest: int) -> DataFrame:
     A step of several ``beats`` passes over lost slices, and must have that pace on both sides.
     """
     series = pacing.alike(2 * longest)
-    time = {offset: F.lead("time_us", offset).over(series.in_segment) for offset in (-2, -1, 0, 1)}
-    before, own, after = (time[offset] - time[offset - 1] for offset in (-1, 0, 1))
+    nearby = neighbour_columns(series, ["time_us"], (-2, -1, 1)) | neighbour_columns(series, ["price"], [-1])
+    placed = with_surroundings(slices, series, nearby, behind=2 * longest, ahead=longest)
+
+    before, own, after = _pause(-2, -1), _pause(-1, 0), _pause(0, 1)
     beats = F.when(pacing.fits(before, own) | pacing.fits(after, own), 1)
     for count in range(2, pacing.max_missed + 2):
         beats = beats.when(pacing.fits(own, before, count) & pacing.fits(own, after, count), count)
-    columns = {"start_us": time[-1], "start_price": F.lag("price").over(series.in_segment), "beats": beats}
-    return with_surroundings(slices, series, columns, behind=2 * longest, ahead=longest).dropna(subset="beats")
+    step = {"start_us": neighbour("time_us", -1), "start_price": neighbour("price", -1), "beats": beats}
+    return placed.withColumns(step).dropna(subset="beats")
 
 
 def find_parent_orders(trades: DataFrame, pacing: Pacing = Pacing()) -> DataFrame:
     """One row per sliced order: its span, pace, slices, total amount and price move.
 
     ``slice_tier`` is the tier in which its slices were counted and ``order_tier`` the one of the whole.
-    ``price_move_bps`` is how far the price went against it from first slice to last. A trade is compared
-    only with a few neighbours of the same amount, so the work is linear in the tape.
+    ``price_move_bps`` is how far the price went against it from first slice to last. The pattern is
+    read off the sorted trades of each amount, so no trades are paired and the work is linear in the tape.
     """
     sided = usable_trades(trades).where(has_plain_side())
     prints = sided.groupBy(floor_time("timestamp", MILLISECOND).alias("time_us"), *_ALIKE)

@@ -5,16 +5,23 @@ same price, or the other way round. Equal amounts also meet by chance, round lot
 is at least as likely to repeat the side as to reverse it, so the repeats are the yardstick.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import HOUR, MINUTE, SECOND, floor_time
-from tapemill.functions.numeric import or_zero, sum_if
+from tapemill.functions.clock import HOUR, MINUTE, SECOND, floor_time, utc_day
+from tapemill.functions.numeric import sum_if
 from tapemill.functions.sides import direction, has_plain_side
-from tapemill.operators.series import Series, with_surroundings
+from tapemill.operators.series import Series
+from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
 from tapemill.operators.trades import MARKET, usable_trades
 
 
+def _surprise(count: Column, expected: Column) -> Column:
+    """By how many standard deviations a Poisson count exceeds its expectation: the root of its deviance."""
+    deviance = 2 * (count * F.log(count / expected) - (count - expected))
+    return F.when(count > expected, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
+
+
 def score_wash_trading(
     trades: DataFrame,
     width: int = HOUR,
@@ -26,9 +33,10 @@ def score_wash_trading(
 
     Two consecutive prints of one amount are a pair if they are within ``max_delay`` and their prices
     within the share ``max_price_gap``. ``round_trips`` counts the pairs that reverse the side and
-    ``repeats`` those that keep it. ``score`` is the sign test between the two, in standard deviations,
-    and a period is ``suspicious`` from ``alarm`` on. ``wash_volume`` is the volume of round trips that
-    cancels out, and ``wash_share`` its part of all volume.
+    ``repeats`` those that keep it. ``by_chance`` is how many round trips to expect: the period's repeats,
+    or its share of the day's if that is more. ``score`` is the excess over that in standard deviations,
+    and a period is ``suspicious`` from ``alarm`` on, unless a single pair is all the evidence.
+    ``wash_volume`` is the volume of round trips that cancels out, and ``wash_share`` its part of all volume.
     """
     prints = usable_trades(trades).groupBy("timestamp", "amount", *MARKET).agg(
         F.count("*").alias("trade_count"),
@@ -36,16 +44,16 @@ def score_wash_trading(
         F.min("price").alias("price"),
     )
     series = Series(["amount", *MARKET], "timestamp", max(MINUTE, max_delay))
+    nearby = neighbour_columns(series, ["timestamp", "price", "direction"], (-1, 1))
+    placed = with_surroundings(prints, series, nearby, behind=max_delay, ahead=max_delay)
 
-    def agreement(offset: int) -> Column:
+    def agreement(step: int) -> Column:
         """1 if the print pairs with a neighbour of its own side, -1 with one of the other side."""
-        other = {name: F.lead(name, offset).over(series.in_segment) for name in ("timestamp", "price", "direction")}
-        is_prompt = F.abs(other["timestamp"] - F.col("timestamp")) <= max_delay
-        is_level = F.abs(F.log(other["price"]) - F.log("price")) <= max_price_gap
-        return F.when(is_prompt & is_level, other["direction"] * F.col("direction"))
+        is_prompt = F.abs(neighbour("timestamp", step) - F.col("timestamp")) <= max_delay
+        is_level = F.abs(F.log(neighbour("price", step)) - F.log("price")) <= max_price_gap
+        return F.when(is_prompt & is_level, neighbour("direction", step) * F.col("direction"))
 
-    neighbours = {"with_previous": agreement(-1), "with_next": agreement(1)}
-    paired = with_surroundings(prints, series, neighbours, behind=max_delay, ahead=max_delay)
+    paired = placed.withColumns({"with_previous": agreement(-1), "with_next": agreement(1)})
     is_leg = F.least("with_previous", "with_next") == -1
     leg_volumes = [sum_if(is_leg & (F.col("direction") == side), "amount") for side in (1, -1)]
     periods = paired.groupBy(*MARKET, floor_time("timestamp", width).alias("start_us")).agg(
@@ -55,8 +63,16 @@ def score_wash_trading(
         F.count_if(F.col("with_previous") == 1).alias("repeats"),
         (2 * F.least(*leg_volumes)).alias("wash_volume"),
     )
-    round_trips, repeats = F.col("round_trips"), F.col("repeats")
-    score = or_zero(F.try_divide(round_trips - repeats, F.sqrt(round_trips + repeats)))
+
+    # Half a repeat is added, so that a day without any does not make chance impossible.
+    day = Window.partitionBy(*MARKET, utc_day("start_us"))
+    repeat_rate = (F.sum("repeats").over(day) + 0.5) / F.sum("trade_count").over(day)
+    periods = periods.withColumn("by_chance", F.greatest("repeats", repeat_rate * F.col("trade_count")))
+    score = _surprise(F.col("round_trips"), F.col("by_chance"))
     return periods.withColumns(
-        {"wash_share": F.col("wash_volume") / F.col("volume"), "score": score, "suspicious": score >= alarm}
+        {
+            "wash_share": F.col("wash_volume") / F.col("volume"),
+            "score": score,
+            "suspicious": (score >= alarm) & (F.col("round_trips") > 1),
+        }
     )
