@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.book import depth, quotes
+from tapemill.book import depth, quote_changes, quotes
 from tapemill.sources.tables import read_table
 
 
@@ -25,3 +25,13 @@ def book_depth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_liquidity_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resting volume added and removed per minute and side, with its running balance."""
     return depth.liquidity_delta(read_table(spark, data_dir, "book_updates"))
+
+
+def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying less selling pressure at the top of the book every five minutes, with the mid price's move."""
+    return quote_changes.flow_imbalance(read_table(spark, data_dir, "book_updates"))
+
+
+def book_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crossed and one-sided books and pauses of the level-2 feed, per market and hour."""
+    return quote_changes.feed_health(read_table(spark, data_dir, "book_updates"))

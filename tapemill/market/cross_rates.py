@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.clock import HOUR, MINUTE, floor_time, is_more_than_after, utc_day
 from tapemill.functions.numeric import sum_if
+from tapemill.functions.sides import signed
 from tapemill.operators.asof import KNOWN_AT, carry_forward
 from tapemill.operators.series import Series
 from tapemill.operators.staging import materialize
@@ -74,3 +75,19 @@ def dollar_rates(trades: DataFrame, instruments: DataFrame) -> DataFrame:
         if newest.isEmpty():
             return rates
         rates = rates.unionByName(newest)
+
+
+def turnover_in_dollars(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each listed market's daily notional and volume delta in dollars, whatever it is quoted in.
+
+    The dollar values are null on a day when no chain of spot markets leads from the quote asset to the dollar.
+    """
+    listed = listed_trades(trades, instruments.select(*MARKET, "quote_asset"))
+    daily = listed.groupBy(*MARKET, utc_day("timestamp").alias("day"), "quote_asset").agg(
+        F.sum(notional()).alias("notional"), F.sum(signed(notional())).alias("delta")
+    )
+    rates = dollar_rates(trades, instruments).select("day", F.col("asset").alias("quote_asset"), "usd_rate")
+    rate = F.when(F.col("quote_asset") == DOLLAR, 1.0).otherwise(F.col("usd_rate"))
+    return daily.join(rates, ["day", "quote_asset"], "left").select(
+        *daily.columns, *[(F.col(name) * rate).alias(f"usd_{name}") for name in ("notional", "delta")]
+    )

@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,23 @@ def volume_slices(trades: DataFrame, slices: int = 50) -> DataFrame:
     )
 
 
+def informed_trading_share(trades: DataFrame, slices: int = 50) -> DataFrame:
+    """After each volume slice, ``vpin``: the one-sided part of the volume in the market's latest ``slices``.
+
+    This is the flow toxicity measure of Easley, López de Prado and O'Hara, with the recorded sides. It is
+    near 1 when every slice is all buying or all selling, even if the CVD ends where it began.
+    """
+    latest = Window.partitionBy(*MARKET).orderBy("first_us").rowsBetween(1 - slices, Window.currentRow)
+    one_sided = F.abs(2 * F.col("buy_share") - 1) * F.col("volume")
+    return volume_slices(trades, slices).select(
+        *MARKET_DAY,
+        "slice_no",
+        "last_us",
+        F.count("*").over(latest).alias("window_slices"),
+        (F.sum(one_sided).over(latest) / F.sum("volume").over(latest)).alias("vpin"),
+    )
+
+
 def _begins_market_day(batch: pa.RecordBatch, previous: pa.RecordBatch | None) -> np.ndarray:
     """For each of the sorted rows, whether it is the first of its market and day."""
     keys = batch.select(MARKET_DAY)

@@ -21,6 +21,11 @@ def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_bars.volume_slices(read_table(spark, data_dir, "trades"))
 
 
+def flow_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How one-sided each market's latest fifty volume slices were, a sign of informed trading."""
+    return event_bars.informed_trading_share(read_table(spark, data_dir, "trades"))
+
+
 def delta_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's day in bars that close when net buying or selling reaches 25,000."""
     return event_bars.net_flow_bars(read_table(spark, data_dir, "trades"))
@@ -66,3 +71,9 @@ def usd_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's daily dollar rate through chains of spot markets."""
     trades = read_table(spark, data_dir, "trades")
     return cross_rates.dollar_rates(trades, read_table(spark, data_dir, "instruments"))
+
+
+def dollar_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's daily notional and volume delta converted to dollars, also where it is quoted in other assets."""
+    trades = read_table(spark, data_dir, "trades")
+    return cross_rates.turnover_in_dollars(trades, read_table(spark, data_dir, "instruments"))

@@ -41,3 +41,12 @@ def join_latest_before(rows: DataFrame, facts: DataFrame, series: Series) -> Dat
     )
     joined = carry_forward(both, series, F.col("_is_fact"), values)
     return joined.where(~F.col("_is_fact")).drop("_is_fact", KNOWN_AT, SEGMENT)
+
+
+def with_previous(rows: DataFrame, series: Series, names: Sequence[str]) -> DataFrame:
+    """Add ``previous_<name>``: the value in the series' row before, however far back. Positions are distinct."""
+    previous = {f"previous_{name}": F.col(name) for name in names}
+    rows = series.cut(rows).withColumns(previous)
+    closings = series.summarize(rows, *[F.max_by(name, series.position).alias(name) for name in previous])
+    openings = closings.withColumns({name: F.lag(name).over(series.over_segments) for name in previous})
+    return series.resume(rows, openings, {name: F.lag(name).over(series.in_segment) for name in previous})

@@ -84,11 +84,13 @@ def run_on_staged_csv(
     """Analyse a staged CSV tape and write the folders ``<output>/vol_tier_<n>``, in the published layout.
 
     Times are rebuilt from the text field ``time``. The layout calls the bar's time ``time2`` and has a
-    constant column ``tempCol``; an empty tier gets only a header. ``layout`` is passed on to
-    ``read_staged_tape``. A rerun replaces the folders. Returns the rows as read back, with their tier.
+    constant column ``tempCol``. A tier's files follow each other in time; an empty tier gets only a
+    header. ``layout`` is passed on to ``read_staged_tape``. A rerun replaces the folders. Returns the
+    rows as read back, with their tier.
     """
     trades = trades_from_staged_text(read_staged_tape(spark, source, **layout))
-    published = tier_series(trades, settings).select(
+    series = tier_series(trades, settings).orderBy("time_us")
+    published = series.select(
         "tier",
         *settings.keys,
         F.timestamp_micros("time_us").alias("time2"),

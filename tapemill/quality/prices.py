@@ -14,13 +14,13 @@ from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.trades import MARKET, usable_trades
 
 
-def far_off_prints(
+def mark_far_off_prints(
     trades: DataFrame, tolerance: float = 0.05, width: int = 15 * MINUTE, min_trades: int = 5
 ) -> DataFrame:
-    """The trades whose price deviates by more than ``tolerance`` from their market's exact median price.
+    """The usable trades with ``is_far_off``: whether the price is over ``tolerance`` from the exact median.
 
-    The median is taken per interval of ``width`` with at least ``min_trades``. Only the intervals whose
-    lowest or highest price is that far off are joined back to the tape.
+    The median is taken per market and interval of ``width`` with at least ``min_trades``. It is joined
+    back, as ``median_price`` and ``deviation``, only where the interval's lowest or highest price is far off.
     """
 
     def deviation(price: str) -> Column:
@@ -33,10 +33,15 @@ def far_off_prints(
     used = usable_trades(trades).withColumn("interval", period_index("timestamp", width))
     medians = exact_medians(used, group, "price").withColumnRenamed("median", "median_price")
     suspect = medians.where((F.col("value_count") >= min_trades) & (is_far("lowest") | is_far("highest")))
-    priced = used.join(broadcast_if_small(materialize(suspect.select(*group, "median_price"))), group)
-    return priced.where(is_far("price")).select(
-        *MARKET, "timestamp", "id", "price", "median_price", deviation("price").alias("deviation")
-    )
+    priced = used.join(broadcast_if_small(materialize(suspect.select(*group, "median_price"))), group, "left")
+    marks = {"deviation": deviation("price"), "is_far_off": F.col("median_price").isNotNull() & is_far("price")}
+    return priced.drop("interval").withColumns(marks)
+
+
+def far_off_prints(trades: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """The trades priced far from their market's median, with that median and their deviation from it."""
+    far_off = mark_far_off_prints(trades, tolerance).where("is_far_off")
+    return far_off.select(*MARKET, "timestamp", "id", "price", "median_price", "deviation")
 
 
 def _price_before_last_move(in_order: WindowSpec) -> Column:
@@ -46,7 +51,7 @@ def _price_before_last_move(in_order: WindowSpec) -> Column:
     return F.last(moved_from, ignorenulls=True).over(in_order)
 
 
-def with_prior_price(numbered: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+def _with_prior_price(numbered: DataFrame, segment_rows: int) -> DataFrame:
     """Add ``prior_price`` to numbered trades: the market's nearest earlier price that differs, however far.
 
     All that later trades need from a segment is its last two different prices.
@@ -63,11 +68,15 @@ def with_prior_price(numbered: DataFrame, segment_rows: int = SEGMENT_ROWS) -> D
     return series.resume(rows, openings, {"prior_price": _price_before_last_move(series.in_segment)})
 
 
-def sides_by_tick_rule(trades: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """For trades without a plain side, ``buy`` if the price last moved up and ``sell`` if it moved down."""
-    columns = [*MARKET, "timestamp", "id", "side", "price"]
-    numbered = number_rows(usable_trades(trades).select(columns), [*MARKET, "timestamp", "id", "price"])
+def with_inferred_side(usable: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """Add ``prior_price`` and ``inferred_side``: ``buy`` if the price last moved up, ``sell`` if it moved down."""
+    numbered = number_rows(usable, [*MARKET, "timestamp", "id", "price"])
     price, prior = F.col("price"), F.col("prior_price")
     inferred = F.when(price > prior, BUY).when(price < prior, SELL)
-    unsided = with_prior_price(numbered, segment_rows).where(~has_plain_side())
-    return unsided.select(*columns, prior, inferred.alias("inferred_side"))
+    return _with_prior_price(numbered, segment_rows).select(*usable.columns, prior, inferred.alias("inferred_side"))
+
+
+def sides_by_tick_rule(trades: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """The usable trades without a plain side, with the side that their price suggests."""
+    usable = usable_trades(trades).select(*MARKET, "timestamp", "id", "side", "price")
+    return with_inferred_side(usable, segment_rows).where(~has_plain_side())

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.quality import gaps, prices, reports, text_fields
-from tapemill.sources.tables import read_table
+from tapemill.quality import cleaning, gaps, prices, reports, text_fields
+from tapemill.sources.folders import new_work_folder
+from tapemill.sources.tables import read_table, write_table
 
 
 def tier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,9 @@ def bad_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_rule_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy or sell inferred from the last price move, for trades whose side is unusable."""
     return prices.sides_by_tick_rule(read_table(spark, data_dir, "trades"))
+
+
+def clean_trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tape as a table without repeats and far-off prints, with the backfill merged and sides repaired."""
+    trades, deliveries = (read_table(spark, data_dir, name) for name in ("trades", "backfill_trades"))
+    return write_table(cleaning.clean_trades(trades, deliveries), new_work_folder(spark, "clean_tape"), "trades")

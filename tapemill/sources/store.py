@@ -132,7 +132,8 @@ class TableStore:
         """
         if periods is None:
             periods = table.periods_of(rows)
-        return self.replace(table, combine(self.read(table, periods, like=rows).unionByName(rows)), periods)
+        stored = self.read(table, periods, like=rows)
+        return self.replace(table, combine(stored.unionByName(rows.select(*stored.columns))), periods)
 
     def commit(self, change: str | None = None, number: int = 0) -> None:
         """Publish all changes at once, and record that the named change is in."""

@@ -155,6 +155,20 @@ def awkward_tables(seed: int) -> dict[str, list]:
     }
 
 
+def extreme_tables(seed: int) -> dict[str, list]:
+    """The awkward tables with some numbers pushed to the limits of their types."""
+    random, tables = Random(seed), awkward_tables(seed)
+    integers = (-(2**63), -(2**63) + 808, -(2**63) + DAY, -(2**62), 2**62, 2**63 - 1000, 2**63 - 1)
+    doubles = (5e-324, 1e-200, 1e-9, 1e30, 1e200, 1.7e308)
+    limits = {"timestamp": integers, "local_timestamp": integers, "id": integers, "price": doubles, "amount": doubles}
+
+    def pushed(row):
+        names = [name for name in limits if name in row._fields]
+        return row._replace(**{name: _sometimes(random, getattr(row, name), *limits[name]) for name in names})
+
+    return tables | {name: list(map(pushed, tables[name])) for name in ("trades", "backfill_trades", "book_updates")}
+
+
 def write_data_folder(folder: Path, tables: dict[str, list]) -> str:
     """Write every table of a data folder; those not given are empty."""
     for name, schema in SCHEMAS.items():

@@ -41,6 +41,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert not wrong, f"{len(wrong)} of {len(actual)} rows differ, such as {wrong[:2]}"
 
 
+def assert_quantile(estimate: float, share: float, values: Sequence[float]) -> None:
+    """The estimate is one of the values, at a rank within a thousandth of them, plus 1, of that share."""
+    lowest_rank = 1 + sum(value < estimate for value in values)
+    highest_rank, slack = sum(value <= estimate for value in values), 0.001 * len(values) + 1
+    assert estimate in values and lowest_rank - slack <= share * len(values) <= highest_rank + slack
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -58,7 +65,8 @@ def _types(table: pa.Table) -> dict[str, pa.DataType]:
 def _rows(table: pa.Table) -> Iterable[tuple]:
     """The rows with columns in name order. Times become numbers, as broken clocks exceed Python's years."""
     columns = [table[name] for name in sorted(table.column_names)]
-    return zip(*[(c.cast(f"int{c.type.bit_width}") if pa.types.is_temporal(c.type) else c).to_pylist() for c in columns])
+    columns = [c.cast(f"int{c.type.bit_width}") if pa.types.is_temporal(c.type) else c for c in columns]
+    return zip(*[column.to_pylist() for column in columns])
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -53,3 +53,18 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """In turn the sample tables and tables built to sit on every edge."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes settings of the session until the end of the test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -40,6 +40,11 @@ class Trade(NamedTuple):
     def market(self) -> tuple[str | None, str | None]:
         return self.exchange, self.symbol
 
+    @property
+    def place(self) -> tuple:
+        """The order of a market's usable trades."""
+        return self.timestamp, self.id is not None, self.id or 0, self.price
+
     @property
     def sign(self) -> int:
         return 1 if self.side == "buy" else -1
@@ -99,8 +104,8 @@ def grouped(rows: Iterable, key: Callable) -> dict:
     return dict(sorted(groups.items()))
 
 
-def usable_by(trades: Iterable[Trade], key: Callable) -> dict:
-    return grouped((trade for trade in trades if trade.is_usable), key)
+def usable_by(rows: Iterable[Trade | Update], key: Callable) -> dict:
+    return grouped((row for row in rows if row.is_usable), key)
 
 
 class Bar(NamedTuple):
@@ -110,6 +115,10 @@ class Bar(NamedTuple):
     flow: float
     trades: list[Trade]
 
+    @property
+    def buy_count(self) -> int:
+        return sum(trade.sign > 0 for trade in self.trades)
+
 
 def bars_of(trades: Iterable[Trade]) -> list[Bar]:
     """The millisecond bars of the trades in time order, worked out in plain Python."""
