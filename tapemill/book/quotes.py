@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.book.history import BID, BookHistory, feed_in_segments
-from tapemill.functions.clock import HOUR, MINUTE, floor_time
+from tapemill.functions.clock import HOUR, floor_time
 from tapemill.operators.asof import join_latest_before
 from tapemill.operators.numbering import ROW_NO, SEGMENT_ROWS
-from tapemill.operators.series import SEGMENT, Series
+from tapemill.operators.series import SEGMENT
 from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.trades import MARKET, usable_trades
 
@@ -90,12 +90,11 @@ def hourly_effective_spread(trades: DataFrame, updates: DataFrame) -> DataFrame:
     mids = best_quotes(updates).select(*MARKET, "timestamp", F.when(bid < ask, bid / 2 + ask / 2).alias("mid"))
     mids = materialize(mids)
     with_book = broadcast_if_small(materialize(mids.select(*MARKET).distinct()))
-    fills = usable_trades(trades).join(with_book, list(MARKET), "left_semi").groupBy("timestamp", *MARKET, "price")
-    fills = fills.agg(F.count("*").alias("trade_count"), F.sum("amount").alias("amount"))
+    fills = usable_trades(trades).select(*MARKET, "timestamp", "price", "amount")
+    fills = fills.join(with_book, list(MARKET), "left_semi")
 
-    matched = join_latest_before(fills, mids, Series(MARKET, "timestamp", MINUTE)).dropna(subset="mid")
+    matched = join_latest_before(fills, mids, MARKET, "timestamp").dropna(subset="mid")
     spread = 2e4 * F.abs(F.col("price") - F.col("mid")) / F.col("mid")
     return matched.groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us")).agg(
-        F.sum("trade_count").alias("matched_count"),
-        (F.sum(spread * F.col("amount")) / F.sum("amount")).alias("spread_bps"),
+        F.count("*").alias("matched_count"), (F.sum(spread * F.col("amount")) / F.sum("amount")).alias("spread_bps")
     )

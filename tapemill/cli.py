@@ -1,6 +1,5 @@
 """Order-flow jobs for exchange trade tapes. Paths may be on any file system that Spark can reach."""
 
-import argparse
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
@@ -15,6 +14,15 @@ from tapemill.session import build_session
 from tapemill.sources.tables import write_table
 from tapemill.streaming.jobs import LIVE_JOBS
 
+# How the main job reads its source: recorded trades, the older layout, or what another command wrote.
+_READERS = {
+    "trades": lambda spark, source: spark.read.parquet(source),
+    "history": ingest.read_history,
+    "archive": ingest.read_archive,
+    "loaded": ingest.read_loaded_trades,
+    "stored-tape": backfill.read_tape,
+}
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
@@ -26,14 +34,15 @@ def _cvd_settings(options: Namespace) -> tier_cvd.CvdSettings:
 
 
 def analyse_table(options: Namespace) -> None:
-    """Write the tier series of a Parquet table of trades."""
-    tier_cvd.run_on_table(build_session(), options.source, options.output, _cvd_settings(options))
+    """Write the tier series of a table of trades."""
+    trades = _READERS[options.kind](build_session(), options.source)
+    tier_cvd.write_series(trades, options.output, _cvd_settings(options))
 
 
 def analyse_staged(options: Namespace) -> None:
     """Write the tier series of a staged CSV tape, as vol_tier_1 to vol_tier_4."""
-    layout = {"row_index": options.row_index, "multiline": options.multiline}
-    tier_cvd.run_on_staged_csv(build_session(), options.source, options.output, _cvd_settings(options), **layout)
+    settings = _cvd_settings(options)
+    tier_cvd.run_on_staged_csv(build_session(), options.source, options.output, settings, options.multiline)
 
 
 def analyse_files(options: Namespace) -> None:
@@ -46,6 +55,12 @@ def stage(options: Namespace) -> None:
     ingest.stage_tape_folder(build_session(), options.folder, options.output)
 
 
+def check(options: Namespace) -> None:
+    """Sort the lines of the daily gzip files of a folder into typed trades and a quarantine."""
+    checked = ingest.check_lines(ingest.numbered_lines(build_session(), options.folder), options.output)
+    print(f"{checked.accepted.count()} lines accepted, {checked.quarantined.count()} quarantined")
+
+
 def load(options: Namespace) -> None:
     """Add the daily gzip files not yet loaded to a trade table; safe to restart."""
     print(f"{ingest.load_tape_folder(build_session(), options.folder, options.location)} files loaded")
@@ -99,7 +114,7 @@ def build_parser() -> ArgumentParser:
         for name, choices in choice.items():
             own.add_argument(name, choices=choices, metavar=name, help=", ".join(choices))
         for path in paths:
-            own.add_argument(path, nargs=argparse.ONE_OR_MORE if path == "files" else None)
+            own.add_argument(path, nargs="+" if path == "files" else None)
         return own
 
     def analysis(run: Callable[[Namespace], None], source: str) -> ArgumentParser:
@@ -109,12 +124,13 @@ def build_parser() -> ArgumentParser:
         own.add_argument("--bounds", nargs="+", type=float, help="own tier bounds, which leave no gap")
         return own
 
-    analysis(analyse_table, "source")
+    on_table = analysis(analyse_table, "source")
+    on_table.add_argument("--kind", choices=list(_READERS), default="trades", help="what the source holds")
     staged = analysis(analyse_staged, "source")
-    staged.add_argument("--row-index", action="store_true", help="the files begin with an unnamed row number")
     staged.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     analysis(analyse_files, "files")
     command(stage, "folder", "output")
+    command(check, "folder", "output")
     command(load, "folder", "location")
     archiving = command(archive, "source", "output")
     archiving.add_argument("--days", nargs="+", type=date.fromisoformat, help="only these UTC days")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.numeric import round_to
+from tapemill.functions.numeric import is_finite, round_to
 from tapemill.operators.bars import market_bars, only_tiered
 from tapemill.operators.numbering import SEGMENT_ROWS
 from tapemill.operators.runs import Runs
@@ -22,7 +22,7 @@ def extreme_episodes(trades: DataFrame, beyond: float = 2.0, segment_rows: int =
     bars = only_tiered(market_bars(trades)).select(*MARKET_TIERS.keys, "time_us", "flow")
     scored = scored_totals(bars, MARKET_TIERS, {"cvd": "flow", "bar_no": F.lit(1)}, "cvd")
     z = round_to("z", 6)
-    extreme = scored.where(F.abs(z) > beyond).withColumns(
+    extreme = scored.where(is_finite("z") & (F.abs(z) > beyond)).withColumns(
         {
             "direction": F.signum(z).cast("int"),
             "last_bar_no": F.col("bar_no"),

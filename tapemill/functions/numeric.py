@@ -55,6 +55,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(as_column(value)) < float("inf")
 
 
+def finite_or_zero(value: Column | str) -> Column:
+    """The double, with 0 in place of null, NaN and the infinities."""
+    return F.when(is_finite(value), as_column(value)).otherwise(0.0)
+
+
 def approx_quantiles(value: Column | str, quantiles: Mapping[str, float]) -> list[Column]:
     """Aggregates: the named quantiles, from one mergeable sketch.
 

@@ -19,6 +19,8 @@ from tapemill.operators.trades import MARKET, MARKET_DAY, notional
 
 # Exact to 8 decimals, with digits to spare for multiplying by the number of slices.
 _EXACT_AMOUNT = "decimal(32, 8)"
+# A garbled amount above this is placed as if it were this large, which still outweighs any real day.
+_LARGEST_AMOUNT = 1e20
 _DELTA_DECIMALS = 6
 
 
@@ -29,7 +31,7 @@ def volume_slices(trades: DataFrame, slices: int = 50) -> DataFrame:
     Amounts are added as decimals, since the last bit of a double sum could move a bar across an edge.
     """
     extra = [
-        F.sum(F.col("amount").cast(_EXACT_AMOUNT)).alias("exact_size"),
+        F.sum(F.least("amount", F.lit(_LARGEST_AMOUNT)).cast(_EXACT_AMOUNT)).alias("exact_size"),
         F.min("timestamp").alias("first_us"),
         F.max("timestamp").alias("last_us"),
         sum_if(is_buy(), "amount").alias("bought"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY, floor_time
-from tapemill.functions.numeric import or_zero
+from tapemill.functions.numeric import finite_or_zero
 
 UNDECIDED = 0.5
 
@@ -31,13 +31,17 @@ def squashed_move(price: Column, base: Column, typical: float) -> Column:
     return F.tanh((F.log(price) - F.log(base)) / typical)
 
 
+def _as_numbers(features: Sequence[Column]) -> list[Column]:
+    return [finite_or_zero(feature.cast("double")) for feature in features]
+
+
 def _as_vector(features: Sequence[Column]) -> Column:
-    vector = array_to_vector(F.array(*[or_zero(feature.cast("double")) for feature in features]))
+    vector = array_to_vector(F.array(*_as_numbers(features)))
     return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(features)}})
 
 
 def _as_expression(model, features: Sequence[Column]) -> Column:
-    terms = [or_zero(feature.cast("double")) * float(weight) for feature, weight in zip(features, model.coefficients)]
+    terms = [number * float(weight) for number, weight in zip(_as_numbers(features), model.coefficients)]
     return sum(terms, F.lit(model.intercept))
 
 

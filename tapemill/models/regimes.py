@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import HOUR, floor_time
+from tapemill.functions.numeric import finite_or_zero
 from tapemill.functions.sides import signed
 from tapemill.operators.staging import materialize
 from tapemill.operators.trades import MARKET, usable_trades
 
-_MEASURES = ("activity", "imbalance")
-
 
 def market_hours(trades: DataFrame) -> DataFrame:
     """Per market and hour with a trade: ``trade_count``, ``volume``, and signed volume over it as ``imbalance``."""
     return usable_trades(trades).groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us")).agg(
         F.count("*").alias("trade_count"),
         F.sum("amount").alias("volume"),
-        (F.sum(signed("amount")) / F.sum("amount")).alias("imbalance"),
+        finite_or_zero(F.sum(signed("amount")) / F.sum("amount")).alias("imbalance"),
     )
 
 
@@ -32,10 +31,11 @@ def cluster_market_hours(trades: DataFrame, regimes: int = 4, min_trades: int =
     activity = F.log(F.col("volume") / F.avg("volume").over(Window.partitionBy(*MARKET)))
     hours = materialize(hours.select(*MARKET, "hour_us", activity.alias("activity"), "imbalance"))
 
-    spreads = hours.agg(*[F.stddev_pop(name) for name in _MEASURES]).first()
+    measures = [finite_or_zero("activity"), F.col("imbalance")]
+    spreads = hours.agg(*map(F.stddev_pop, measures)).first()
     if not any(spreads):
         return hours.withColumn("regime", F.lit(1))
-    scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(_MEASURES, spreads)]
+    scaled = [measure / (spread or 1.0) for measure, spread in zip(measures, spreads)]
     points = hours.select(array_to_vector(F.array(*scaled)).alias("features"))
     model = KMeans(k=regimes, seed=seed, maxIter=100, tol=3e-3).fit(points)
 

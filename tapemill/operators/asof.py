@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.series import SEGMENT, Series
+from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows
+from tapemill.operators.series import Series
 
 KNOWN_AT = "known_at"
 
@@ -28,19 +29,20 @@ def carry_forward(rows: DataFrame, series: Series, is_fact: Column, values: Sequ
     return series.resume(rows, openings, {name: latest[name].over(series.in_segment) for name in latest})
 
 
-def join_latest_before(rows: DataFrame, facts: DataFrame, series: Series) -> DataFrame:
-    """Add to each row the values of its series' latest fact at a strictly earlier position, or nulls.
+def join_latest_before(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], clock: str, segment_rows: int = SEGMENT_ROWS
+) -> DataFrame:
+    """Add to each row the values of the latest fact with equal ``keys`` at a strictly earlier time, or nulls.
 
-    ``facts`` holds the keys, the position and the values, once per position.
+    ``facts`` holds the keys, the ``clock`` and the values, once per time. Any number of rows may share a
+    time, so the two are merged in order and cut by count.
     """
-    values = [name for name in facts.columns if name not in (*series.keys, series.position)]
-    in_force = facts.withColumn(series.position, F.try_add(series.position, F.lit(1)))
-    both = rows.withColumn("_is_fact", F.lit(False)).unionByName(
-        in_force.where(F.col(series.position).isNotNull()).withColumn("_is_fact", F.lit(True)),
-        allowMissingColumns=True,
-    )
-    joined = carry_forward(both, series, F.col("_is_fact"), values)
-    return joined.where(~F.col("_is_fact")).drop("_is_fact", KNOWN_AT, SEGMENT)
+    values = [name for name in facts.columns if name not in (*keys, clock)]
+    marked = facts.withColumn("_is_fact", F.lit(True))
+    both = rows.withColumn("_is_fact", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+    merged, is_fact = number_rows(both, [*keys, clock, "_is_fact"]), F.col("_is_fact")
+    joined = carry_forward(merged, by_row_number(keys, segment_rows), is_fact, values)
+    return joined.where(~is_fact).select(*rows.columns, *values)
 
 
 def with_previous(rows: DataFrame, series: Series, names: Sequence[str]) -> DataFrame:

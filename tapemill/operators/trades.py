@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MILLISECOND, SECOND, floor_time, is_more_than_after, utc_day
 from tapemill.functions.parsing import parse_double, parse_staged_time
-from tapemill.functions.sides import is_buy
+from tapemill.functions.sides import BUY, is_buy
 
 MARKET = ("exchange", "symbol")
 MARKET_DAY = (*MARKET, "day")
@@ -69,6 +69,11 @@ def typed_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def trades_from_typed(typed: DataFrame) -> DataFrame:
+    """Typed trades in the form that the analyses take. The flag tells only buys, so other sides are null."""
+    return typed.withColumns({"side": F.when(F.col("side") == 1, BUY), "amount": F.col("size")})
+
+
 def trades_from_staged_text(staged: DataFrame) -> DataFrame:
     """Trades from a staged tape: ``timestamp`` is rebuilt from the text ``time``, ``amount`` is a number."""
     return staged.withColumns({"timestamp": parse_staged_time("time"), "amount": parse_double("amount")})

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY, day_start, floor_time, millisecond_text
 from tapemill.functions.numeric import or_zero
-from tapemill.operators.trades import typed_trades
+from tapemill.operators.staging import broadcast_if_small, materialize
+from tapemill.operators.trades import trades_from_typed, typed_trades
 from tapemill.sources.csv_files import write_csv
 from tapemill.sources.history import typed_history
 from tapemill.sources.store import Table, TableStore
-from tapemill.sources.tables import gather_by_hour, write_table
+from tapemill.sources.tables import gather_by_hour, table_path, write_table
 from tapemill.sources.tape_files import (
     TAPE_FIELDS,
     TAPE_HEADER,
@@ -21,6 +22,7 @@ from tapemill.sources.tape_files import (
     field_value,
     list_tape_folder,
     parse_trades,
+    read_lines_in_order,
     read_tape_folder,
     split_lines,
 )
@@ -56,6 +58,17 @@ def archive_trades(trades: DataFrame, output: str, days: Collection[date] | None
     return write_table(typed, output, "archive", ["day"], keep_other_partitions=True)
 
 
+def read_archive(spark: SparkSession, output: str) -> DataFrame:
+    """The archive in ``output`` as trades to analyse. A filter on ``day`` reads only those days' files."""
+    return trades_from_typed(spark.read.parquet(table_path(output, "archive"))).select(*TAPE_FIELDS, "day")
+
+
+def read_history(spark: SparkSession, source: str) -> DataFrame:
+    """A Parquet table in the older layout as trades for the main job, with ``market`` as a possible key."""
+    typed = typed_history(spark.read.parquet(source))
+    return trades_from_typed(typed).withColumnRenamed("time_us", "timestamp")
+
+
 def load_history(history: DataFrame, output: str) -> DataFrame:
     """Write a tape of the older layout as typed trades to ``<output>/history.parquet`` and read it back."""
     return write_table(typed_history(history), output, "history")
@@ -68,6 +81,14 @@ class CheckedLines(NamedTuple):
     quarantined: DataFrame
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``line_no`` and ``line`` of all daily gzip files below the folder."""
+    lines = materialize(read_lines_in_order(spark, folder))
+    starts = materialize(lines.groupBy("path").agg(F.min("place").alias("start")))
+    line_no = F.col("place") - F.col("start") + 1
+    return lines.join(broadcast_if_small(starts), "path").select("path", line_no.alias("line_no"), "line")
+
+
 def _first_fault() -> Column:
     fault = F.when(F.size("fields") != len(TAPE_FIELDS), "field_count")
     fault = fault.when(F.col("timestamp").isNull(), "timestamp")
@@ -127,6 +148,11 @@ def load_tape_folder(
     return loaded
 
 
+def read_loaded_trades(spark: SparkSession, location: str) -> DataFrame:
+    """The trades of all finished files, each with its file's ``path``."""
+    return TableStore(spark, location).read(LOADED_TRADES)
+
+
 def loaded_file_summary(spark: SparkSession, location: str) -> DataFrame:
     """What the table holds of each finished file: its number of trades, their time range and volume."""
     store = TableStore(spark, location)

@@ -70,25 +70,30 @@ def tier_series(trades: DataFrame, settings: CvdSettings = STANDARD) -> DataFram
     return scored.select(*series.keys, "time_us", *_BAR_COLUMNS, *_SERIES_COLUMNS)
 
 
-def run_on_table(spark: SparkSession, source: str, output: str, settings: CvdSettings = STANDARD) -> DataFrame:
-    """Analyse a Parquet table of trades and write one CSV folder per tier, ``<output>/tiers/tier=<n>``.
+def write_series(trades: DataFrame, output: str, settings: CvdSettings = STANDARD) -> DataFrame:
+    """Write the series of the trades as one CSV folder per tier, ``<output>/tiers/tier=<n>``.
 
     A rerun replaces them all. Returns the rows as read back.
     """
-    return write_csv(tier_series(spark.read.parquet(source), settings), output, "tiers", ["tier"])
+    return write_csv(tier_series(trades, settings), output, "tiers", ["tier"])
+
+
+def run_on_table(spark: SparkSession, source: str, output: str, settings: CvdSettings = STANDARD) -> DataFrame:
+    """Write the series of the Parquet table of trades at ``source``, and return them as read back."""
+    return write_series(spark.read.parquet(source), output, settings)
 
 
 def run_on_staged_csv(
-    spark: SparkSession, source: str, output: str, settings: CvdSettings = STANDARD, **layout: bool
+    spark: SparkSession, source: str, output: str, settings: CvdSettings = STANDARD, multiline: bool = False
 ) -> DataFrame:
     """Analyse a staged CSV tape and write the folders ``<output>/vol_tier_<n>``, in the published layout.
 
     Times are rebuilt from the text field ``time``. The layout calls the bar's time ``time2`` and has a
     constant column ``tempCol``. A tier's files follow each other in time; an empty tier gets only a
-    header. ``layout`` is passed on to ``read_staged_tape``. A rerun replaces the folders. Returns the
+    header. ``multiline`` is passed on to ``read_staged_tape``. A rerun replaces the folders. Returns the
     rows as read back, with their tier.
     """
-    trades = trades_from_staged_text(read_staged_tape(spark, source, **layout))
+    trades = trades_from_staged_text(read_staged_tape(spark, source, multiline))
     series = tier_series(trades, settings).orderBy("time_us")
     published = series.select(
         "tier",

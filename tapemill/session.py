@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every restart of a stream compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond this many rows, a window moves its segment from a plain array to a slower, spillable one.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
 }
 
 

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tapemill.sources.folders import literal_path
 from tapemill.sources.tables import SCHEMAS
@@ -21,7 +21,7 @@ _DIALECT = {
 }
 
 
-def _read_csv(spark: SparkSession, source: str, schema: StructType | str, **options) -> DataFrame:
+def _read_csv(spark: SparkSession, source: str, schema: StructType, **options) -> DataFrame:
     # With a null marker that never occurs, a bare empty field is null and a quoted one is empty text.
     reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex, **options)
     return reader.csv(source, mode="PERMISSIVE")
@@ -41,13 +41,16 @@ def write_csv(rows: DataFrame, output: str, name: str, partition_by: Sequence[st
     return stored.select(*rows.columns)
 
 
-def read_staged_tape(
-    spark: SparkSession, source: str, *, row_index: bool = False, multiline: bool = False
-) -> DataFrame:
-    """A staged CSV tape in its nine declared fields; an unreadable price is null, later fields are ignored.
+def read_staged_tape(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
+    """A staged CSV tape in its nine declared fields; an unreadable price is null.
 
-    Set ``row_index`` for files that begin with an unnamed row number, as those saved from pandas do,
-    and ``multiline`` if quoted fields may hold line breaks.
+    The fields are found by their names in the header, so others, such as the row number that pandas
+    writes, are ignored. A missing field, or a file with another header than the rest, is an error. Set
+    ``multiline`` if quoted fields may hold line breaks.
     """
-    schema = ("row_index string, " if row_index else "") + SCHEMAS["text_trades"]
-    return _read_csv(spark, source, schema, multiLine=multiline).drop("row_index")
+    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["text_trades"])}
+    header = spark.read.options(**_DIALECT).csv(source).columns
+    if missing := [name for name in declared if name not in header]:
+        raise ValueError(f"the staged tape {source} lacks the fields {missing}")
+    schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
+    return _read_csv(spark, source, schema, multiLine=multiline, enforceSchema=False).select(*declared)

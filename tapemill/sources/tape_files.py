@@ -70,9 +70,15 @@ def read_tape_folder(
     return _spread_lines(text, _path_below(spark, folder), large_file_bytes)
 
 
-def read_tape_files(
-    spark: SparkSession, files: Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def read_lines_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``line`` of the gzip files below the folder; ``place`` counts up by 1 within each file."""
+    reader = spark.read.options(**_WHOLE_FOLDER, **_NO_SKIPPED_FILES)
+    text = reader.text(literal_path(folder), pathGlobFilter="*.gz")
+    place = F.monotonically_increasing_id()
+    return text.select(_path_below(spark, folder).alias("path"), place.alias("place"), F.col("value").alias("line"))
+
+
+def read_tape_files(spark: SparkSession, files: Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """``path`` (the file's URI) and ``line`` of the listed files; one listed twice is read once."""
     text = spark.read.options(**_NO_SKIPPED_FILES).text([literal_path(file) for file in sorted(set(files))])
     return _spread_lines(text, F.col("_metadata.file_path"), large_file_bytes)

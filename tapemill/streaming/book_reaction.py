@@ -19,7 +19,7 @@ REACTION_TIME = 2 * SECOND
 EVENTS = Table("events", clock="timestamp")
 REACTIONS = Table("reactions", clock="timestamp")
 
-_MINUTES = Series(MARKET, "timestamp", MINUTE)
+_INSTANTS = Series(MARKET, "timestamp", 5 * REACTION_TIME)
 _COUNTS = ("bid_updates", "ask_updates", "removals")
 
 
@@ -46,11 +46,11 @@ def count_answers(events: DataFrame) -> DataFrame:
     has_updates = F.col("bid_updates") + F.col("ask_updates") > 0
     later = Window.partitionBy(SEGMENT, *MARKET).orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, -1)
     answers = {
-        name: F.sum(name).over(through(_MINUTES, REACTION_TIME)) - F.sum(name).over(through(_MINUTES, 0))
+        name: F.sum(name).over(through(_INSTANTS, REACTION_TIME)) - F.sum(name).over(through(_INSTANTS, 0))
         for name in _COUNTS
     }
     answers["first_delay_us"] = F.min(F.when(has_updates, F.col("timestamp"))).over(later) - F.col("timestamp")
-    answered = with_surroundings(instants, _MINUTES, answers, ahead=REACTION_TIME)
+    answered = with_surroundings(instants, _INSTANTS, answers, ahead=REACTION_TIME)
     return answered.where(F.col("is_shock") & has_updates).select(*MARKET, "timestamp", *answers)
 
 

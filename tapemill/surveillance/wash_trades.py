@@ -8,7 +8,7 @@ is at least as likely to repeat the side as to reverse it, so the repeats are th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import HOUR, MINUTE, SECOND, floor_time, utc_day
+from tapemill.functions.clock import HOUR, SECOND, floor_time, utc_day
 from tapemill.functions.numeric import sum_if
 from tapemill.functions.sides import direction, has_plain_side
 from tapemill.operators.series import Series
@@ -43,7 +43,7 @@ def score_wash_trading(
         F.signum(sum_if(has_plain_side(), direction())).alias("direction"),
         F.min("price").alias("price"),
     )
-    series = Series(["amount", *MARKET], "timestamp", max(MINUTE, max_delay))
+    series = Series(["amount", *MARKET], "timestamp", 10 * max_delay)
     nearby = neighbour_columns(series, ["timestamp", "price", "direction"], (-1, 1))
     placed = with_surroundings(prints, series, nearby, behind=max_delay, ahead=max_delay)
 

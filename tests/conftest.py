@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tapemill.session import build_session
-from tests.awkward_tables import awkward_tables, write_data_folder
+from tests.awkward_tables import awkward_tables, extreme_tables, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -44,6 +45,11 @@ def awkward_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("extreme"), extreme_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})

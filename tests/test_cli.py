@@ -6,7 +6,6 @@ import pytest
 
 from tapemill.catalog import all_queries
 from tapemill.cli import main
-from tapemill.plans import backfill, daily_series
 from tapemill.sources.tables import table_path
 from tapemill.streaming.jobs import LIVE_JOBS
 from tests.awkward_tables import write_data_folder
@@ -23,7 +22,9 @@ def run(spark, monkeypatch):
 @pytest.fixture
 def data(tmp_path):
     trades = [Trade(T0, "buy", 2.0, id=1), Trade(T0 + 1000, "sell", 3.0, id=2)]
-    return write_data_folder(tmp_path, {"trades": trades, "backfill_trades": [Trade(id=3, delivery_id=1)]})
+    history = [("1", "AAA", "100", "8", "buy", "False", "2022-01-02T00:00:00Z")]
+    tables = {"trades": trades, "backfill_trades": [Trade(id=3, delivery_id=1)], "history_trades": history}
+    return write_data_folder(tmp_path, tables)
 
 
 def test_from_daily_files_to_tier_files(spark, run, tmp_path, capsys):
@@ -43,15 +44,36 @@ def test_options_reach_the_main_job(spark, run, data):
     assert_rows(series, [("AAA", 1, "2.0"), ("AAA", 1, "-1.0")])
 
 
-def test_commands_that_keep_tables(spark, run, data):
-    trades = table_path(data, "trades")
-    run("archive", trades, data, "--days", "2022-01-02")
-    run("append-days", trades, f"{data}/series")
-    run("store-tape", trades, f"{data}/tape")
+def test_the_main_job_reads_what_other_commands_wrote(spark, run, data, tmp_path):
+    def volume(source, kind):
+        run("analyse-table", source, data, "--kind", kind)
+        return spark.read.csv(f"{data}/tiers", header=True).selectExpr("sum(double(sum_size))").first()[0]
+
+    run("archive", table_path(data, "trades"), data, "--days", "2022-01-02")
+    run("store-tape", table_path(data, "trades"), f"{data}/tape")
     run("merge-backfill", table_path(data, "backfill_trades"), f"{data}/tape")
-    assert spark.read.parquet(table_path(data, "archive")).count() == 2
-    assert daily_series.read_series(spark, f"{data}/series").count() == 2
-    assert backfill.read_tape(spark, f"{data}/tape").count() == 3
+    write_tape_file(tmp_path / "files" / "day.csv.gz", [tape_line(T0, 7)])
+    run("load", tmp_path / "files", tmp_path / "table")
+    assert volume(data, "archive") == 5.0
+    assert volume(f"{data}/tape", "stored-tape") == 6.0
+    assert volume(tmp_path / "table", "loaded") == 7.0
+    assert volume(table_path(data, "history_trades"), "history") == 8.0
+
+
+def test_days_are_appended_once(run, data, capsys):
+    for _ in range(2):
+        run("append-days", table_path(data, "trades"), f"{data}/series")
+    assert capsys.readouterr().out == "1 days added\n0 days added\n"
+
+
+def test_bad_lines_are_set_aside_with_their_place_in_the_file(spark, run, tmp_path, capsys):
+    # The damaged lines are made up.
+    write_tape_file(tmp_path / "files" / "a.csv.gz", [tape_line(), "cut,off", tape_line()])
+    write_tape_file(tmp_path / "files" / "b.csv.gz", ["", tape_line(), tape_line(amount="n/a")])
+    run("check", tmp_path / "files", tmp_path)
+    assert capsys.readouterr().out == "3 lines accepted, 2 quarantined\n"
+    bad = spark.read.parquet(f"{tmp_path}/checked_lines.parquet/verdict=quarantined")
+    assert_rows(bad.select("path", "line_no", "reason"), [("a.csv.gz", 3, "field_count"), ("b.csv.gz", 4, "amount")])
 
 
 def test_a_live_job_catches_up_and_ends(spark, run, data, tmp_path):

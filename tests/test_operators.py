@@ -79,8 +79,8 @@ def test_a_window_may_not_reach_past_the_next_segment(spark):
         with_surroundings(frame(spark, SCHEMA, []), Series(["key"], span=5), {}, ahead=6)
 
 
-@pytest.mark.parametrize("span", SPANS)
-def test_rows_get_the_latest_strictly_earlier_fact_even_if_it_is_null(spark, span):
+@pytest.mark.parametrize("segment_rows", SPANS)
+def test_rows_get_the_latest_strictly_earlier_fact_even_if_it_is_null(spark, segment_rows):
     facts = [(key, time, value or None) for key, time, value in points(5, 60)]
     rows = [row[:2] for row in points(6) + facts]
 
@@ -89,7 +89,7 @@ def test_rows_get_the_latest_strictly_earlier_fact_even_if_it_is_null(spark, spa
         return max(earlier, key=lambda fact: fact[1])[2] if earlier else None
 
     asked = frame(spark, "key string, time_us bigint", rows)
-    result = join_latest_before(asked, frame(spark, SCHEMA, facts), Series(["key"], span=span))
+    result = join_latest_before(asked, frame(spark, SCHEMA, facts), ["key"], "time_us", segment_rows)
     assert_rows(result, [(*row, latest(*row)) for row in rows])
 
 

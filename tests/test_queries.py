@@ -1,4 +1,4 @@
-"""Every query against the plain SQL beside it, and on tables without rows."""
+"""Every query against the plain SQL beside it, on tables without rows, and on numbers at their limits."""
 
 import pytest
 
@@ -18,3 +18,8 @@ def test_query_returns_what_its_sql_states(spark, data_dir, name):
 def test_empty_tables_give_only_the_rows_that_are_always_there(spark, empty_dir, name):
     always = {"tier_cvd_stats": 4, "tier_flow_lead_lag": 96}
     assert len(QUERIES[name](spark, empty_dir).collect()) == always.get(name, 0)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_numbers_at_the_limits_of_their_types_stop_no_query(spark, extreme_dir, name):
+    QUERIES[name](spark, extreme_dir).write.format("noop").mode("overwrite").save()

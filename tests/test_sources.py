@@ -31,12 +31,18 @@ def test_csv_reads_back_exactly_what_was_written(spark, tmp_path):
     assert sorted(map(tuple, stored.collect()), key=lambda row: row[1]) == rows
 
 
-def test_a_staged_tape_may_begin_with_a_row_index(spark, tmp_path):
-    (tmp_path / "tape.csv").write_text(f",{TAPE_HEADER},time\n0,north,AAA,5,6,7,buy,n/a,2,2022-01-02 00:00:00\n")
-    staged = read_staged_tape(spark, str(tmp_path), row_index=True)
+def test_a_staged_tape_is_read_by_the_names_in_its_header(spark, tmp_path):
+    (tmp_path / "tape.csv").write_text(f",time,{TAPE_HEADER}\n0,2022-01-02 00:00:00,north,AAA,5,6,7,buy,n/a,2\n")
+    staged = read_staged_tape(spark, str(tmp_path))
     assert_rows(staged, [("north", "AAA", "5", "6", "7", "buy", None, "2", "2022-01-02 00:00:00")])
 
 
+def test_a_staged_tape_without_a_declared_field_is_refused(spark, tmp_path):
+    (tmp_path / "tape.csv").write_text(f"{TAPE_HEADER}\n{tape_line()}\n")
+    with pytest.raises(ValueError, match="'time'"):
+        read_staged_tape(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("large_file_bytes", [0, 2**20])
 def test_damaged_lines_cost_only_themselves(spark, tmp_path, large_file_bytes):
     good = tape_line()
