@@ -73,7 +73,8 @@ def archive(options: Namespace) -> None:
 
 def append_days(options: Namespace) -> None:
     """Extend the stored tier series by the whole days in a Parquet table of trades."""
-    print(f"{daily_series.append_days(build_session().read.parquet(options.source), options.location)} days added")
+    trades = build_session().read.parquet(options.source)
+    print(f"{daily_series.append_days(trades, options.location, options.through)} days added")
 
 
 def store_tape(options: Namespace) -> None:
@@ -134,7 +135,8 @@ def build_parser() -> ArgumentParser:
     command(load, "folder", "location")
     archiving = command(archive, "source", "output")
     archiving.add_argument("--days", nargs="+", type=date.fromisoformat, help="only these UTC days")
-    command(append_days, "source", "location")
+    appending = command(append_days, "source", "location")
+    appending.add_argument("--through", type=date.fromisoformat, required=True, help="the last finished UTC day")
     command(store_tape, "source", "location")
     command(merge_backfill, "source", "location")
     watching = command(watch, "inbox", "location", job=list(LIVE_JOBS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.flow import extremes, lead_lag, liquidations, price_response, recent, tier_views, variants
+from tapemill.market.sizes import bar_size_quantiles
 from tapemill.sources.tables import read_table
 
 
@@ -47,6 +48,12 @@ def notional_tier_cvd(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.dollar_tier_cvd(trades, read_table(spark, data_dir, "instruments"))
 
 
+def quantile_tier_cvd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's tier CVD with bounds at the 50th, 90th and 99th percentile of its own bar sizes."""
+    trades = read_table(spark, data_dir, "trades")
+    return variants.own_tier_cvd(trades, bar_size_quantiles(trades).drop("bar_count"))
+
+
 def asset_cvd_across_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's hourly dollar CVD over all venues, with spot, perpetual and dated markets apart."""
     trades = read_table(spark, data_dir, "trades")

@@ -1,4 +1,4 @@
-"""Other ways to add up volume delta: in dollars, across venues, per session and under each side rule."""
+"""Other ways to add up volume delta: in dollars, by own tiers, across venues, per session and by side rule."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,9 @@ from tapemill.functions.clock import HOUR, MINUTE, floor_time, utc_day
 from tapemill.functions.sides import signed
 from tapemill.functions.tiers import DOLLAR_TIERS, Tiers
 from tapemill.operators.bars import market_bars
-from tapemill.operators.series import Series, running_totals
+from tapemill.operators.scores import scored_totals
+from tapemill.operators.series import SEGMENT, Series, running_totals
+from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.trades import DOLLAR, MARKET, MARKET_DAY, listed_trades, notional
 
 
@@ -28,6 +30,18 @@ def dollar_tier_cvd(trades: DataFrame, instruments: DataFrame, tiers: Tiers = DO
     return running_totals(bars, Series(["tier"], span=MINUTE), {"cvd": "flow"}).select(*bars.columns, "cvd")
 
 
+def own_tier_cvd(trades: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each market's signed CVD and its z-score per tier, under the market's own tier bounds.
+
+    ``bounds`` has a row per market, whose other columns are the largest sizes of all tiers but the last.
+    Markets without a row are left out.
+    """
+    exceeded = [(F.col("size") > F.col(name)).cast("int") for name in bounds.columns if name not in MARKET]
+    bars = market_bars(trades).join(broadcast_if_small(materialize(bounds)), list(MARKET))
+    bars = bars.select(*MARKET, sum(exceeded, F.lit(1)).alias("tier"), "time_us", "size", "flow")
+    return scored_totals(bars, Series([*MARKET, "tier"]), {"cvd": "flow"}, "cvd").drop(SEGMENT)
+
+
 def asset_dollar_cvd(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per asset, kind of market and hour: dollar turnover and delta over all venues, and the running CVD."""
     listed = instruments.where((F.col("quote_asset") == DOLLAR) & F.col("base_asset").isNotNull())

@@ -4,7 +4,9 @@ Spark's casts accept more than a tape should hold (``1d``, ``0x1p3``, tabs, date
 each reader checks the shape of the text first.
 """
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MILLISECOND, whole_quotient
@@ -21,6 +23,16 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 
+def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace ``columns``, at the end, so that each is evaluated once per row.
+
+    Spark copies a column's expression into every later filter on it, which for parsed text multiplies
+    the cost of a job. It does not look through a generator, so the columns come from one of a single row.
+    """
+    parsed = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(parsed)))
+
+
 def _is_padded(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A *+(?:{pattern}) *+\z")
 

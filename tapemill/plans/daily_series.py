@@ -4,10 +4,12 @@ Besides the series, the store carries one row per tier: its closing totals and t
 That row is all that a later day needs, so a day's run costs the same however long the history is.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import DAY, period_index, utc_day
+from tapemill.functions.clock import DAY, day_start, period_index, utc_day
 from tapemill.operators.bars import tier_bars
 from tapemill.operators.ranking import top_rows
 from tapemill.operators.scores import MOMENTS, accumulate_profiles, profile_segments, resume_scored
@@ -23,13 +25,18 @@ _TOTALS = ["cum_sum", "cum_sum_cvd"]
 _LAST_MICROSECOND = 2**63 - 1
 
 
-def append_days(trades: DataFrame, location: str) -> int:
+def append_days(trades: DataFrame, location: str, through: date | None = None) -> int:
     """Extend the series at ``location`` by the whole UTC days in ``trades``; return how many were added.
 
     Usually that is one day. Several are caught up in one pass, with the same result as one by one:
     ``z_at_load`` scores a bar against its tier through the end of its own day. Days up to the latest
     stored one are skipped, so a repeated run changes nothing and stored rows are never rewritten.
+
+    For the same reason a scheduled run should name the last finished day as ``through``. Otherwise one
+    trade of the next day, or with a clock far ahead, would close the days up to it.
     """
+    if through is not None:
+        trades = trades.where(F.col("timestamp") < day_start(through) + DAY)
     store = TableStore(trades.sparkSession, location)
     if stored_days := store.periods(SERIES):
         trades = trades.where(F.col("timestamp") > min((max(stored_days) + 1) * DAY - 1, _LAST_MICROSECOND))

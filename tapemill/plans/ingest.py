@@ -19,12 +19,12 @@ from tapemill.sources.tape_files import (
     TAPE_FIELDS,
     TAPE_HEADER,
     field_text,
-    field_value,
     list_tape_folder,
     parse_trades,
     read_lines_in_order,
     read_tape_folder,
     split_lines,
+    with_field_values,
 )
 
 LOADED_TRADES = Table("trades", clock="timestamp")
@@ -105,8 +105,7 @@ def check_lines(lines: DataFrame, output: str) -> CheckedLines:
     The two kinds go to ``<output>/checked_lines.parquet/verdict=accepted`` and ``verdict=quarantined``.
     """
     split = split_lines(lines.where(~F.col("line").isin("", TAPE_HEADER)))
-    judged = split.withColumns({name: field_value(name) for name in TAPE_FIELDS})
-    judged = judged.withColumn("reason", _first_fault())
+    judged = with_field_values(split).withColumn("reason", _first_fault())
     is_bad = F.col("reason").isNotNull()
     sorted_out = judged.drop("fields").withColumns(
         {"line": F.when(is_bad, F.col("line")), "verdict": F.when(is_bad, "quarantined").otherwise("accepted")}

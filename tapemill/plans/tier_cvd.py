@@ -18,6 +18,7 @@ from tapemill.functions.tiers import SIZE_TIERS, Tiers
 from tapemill.operators.bars import millisecond_bars, only_tiered
 from tapemill.operators.scores import scored_totals
 from tapemill.operators.series import Series
+from tapemill.operators.staging import materialize
 from tapemill.operators.trades import trades_from_staged_text
 from tapemill.sources.csv_files import read_staged_tape, write_csv
 from tapemill.sources.tables import write_table
@@ -94,7 +95,7 @@ def run_on_staged_csv(
     rows as read back, with their tier.
     """
     trades = trades_from_staged_text(read_staged_tape(spark, source, multiline))
-    series = tier_series(trades, settings).orderBy("time_us")
+    series = materialize(tier_series(trades, settings).orderBy("time_us"))
     published = series.select(
         "tier",
         *settings.keys,
@@ -108,11 +109,7 @@ def run_on_staged_csv(
         stored = write_csv(published.where(F.col("tier") == tier).drop("tier"), output, f"vol_tier_{tier}")
         return stored.select(F.lit(tier).alias("tier"), "*")
 
-    published.persist()
-    try:
-        return reduce(DataFrame.unionByName, [write_tier(tier) for tier in settings.tiers.numbers])
-    finally:
-        published.unpersist()
+    return reduce(DataFrame.unionByName, map(write_tier, settings.tiers.numbers))
 
 
 def run_per_file(

@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MILLISECOND, floor_time
-from tapemill.functions.parsing import parse_finite, parse_flag, parse_iso_time
+from tapemill.functions.parsing import parse_finite, parse_flag, parse_iso_time, with_parsed
 from tapemill.functions.sides import direction, is_buy
 
 
+def _with_values(history: DataFrame) -> DataFrame:
+    numbers = {name: parse_finite(name) for name in ("price", "size")}
+    return with_parsed(history, numbers | {"time_us": parse_iso_time("time"), "forced": parse_flag("liquidation")})
+
+
 def typed_history(history: DataFrame) -> DataFrame:
     """Every row in the typed trade form: millisecond time, buy flag, numbers, notional and boolean flag."""
-    price, size = parse_finite("price"), parse_finite("size")
-    return history.select(
+    return _with_values(history).select(
         "id",
         "market",
-        floor_time(parse_iso_time("time"), MILLISECOND).alias("time_us"),
+        floor_time("time_us", MILLISECOND).alias("time_us"),
         is_buy().cast("int").alias("side"),
-        price.alias("price"),
-        size.alias("size"),
-        (price * size).alias("size_usd"),
-        parse_flag("liquidation").alias("liquidation"),
+        "price",
+        "size",
+        (F.col("price") * F.col("size")).alias("size_usd"),
+        F.col("forced").alias("liquidation"),
     )
 
 
@@ -28,13 +32,5 @@ def usable_history(history: DataFrame) -> DataFrame:
 
     ``time_us`` keeps its microseconds, and ``forced`` is null where the flag cannot be read.
     """
-    parsed = history.distinct().select(
-        "market",
-        "id",
-        parse_iso_time("time").alias("time_us"),
-        direction().alias("direction"),
-        parse_finite("price").alias("price"),
-        parse_finite("size").alias("size"),
-        parse_flag("liquidation").alias("forced"),
-    )
-    return parsed.where(F.col("market").isNotNull() & F.col("time_us").isNotNull() & (F.col("size") > 0))
+    usable = _with_values(history.distinct()).dropna(subset=["market", "time_us"]).where(F.col("size") > 0)
+    return usable.select("market", "id", "time_us", direction().alias("direction"), "price", "size", "forced")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tapemill.functions.parsing import parse_finite, parse_integer
+from tapemill.functions.parsing import parse_finite, parse_integer, with_parsed
 from tapemill.sources.folders import literal_path, qualified_uri
 from tapemill.sources.tables import FILES_OF_ANY_AGE
 
@@ -84,15 +84,18 @@ def read_tape_files(spark: SparkSession, files: Sequence[str], large_file_bytes:
     return _spread_lines(text, F.col("_metadata.file_path"), large_file_bytes)
 
 
-def watch_tape_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of each ``line`` of the daily files that arrive below the folder."""
+def watch_tape_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """A stream of ``path`` and ``line`` of the daily files that arrive below the folder."""
     reader = spark.readStream.options(**_WHOLE_FOLDER, **_NO_SKIPPED_FILES, **FILES_OF_ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch).text(folder).withColumnRenamed("value", "line")
+    text = reader.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return _spread_lines(text, _path_below(spark, folder), large_file_bytes)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the line cut at every comma."""
-    return lines.withColumn("fields", F.split("line", ","))
+    return with_parsed(lines, {"fields": F.split("line", ",")})
 
 
 def is_trade_line() -> Column:
@@ -105,15 +108,17 @@ def field_text(name: str) -> Column:
     return F.get("fields", TAPE_FIELDS.index(name))
 
 
-def field_value(name: str) -> Column:
-    """The named field of a split line in its declared type; null if it is empty or unreadable."""
+def _field_value(name: str) -> Column:
     text = field_text(name)
     parse = _PARSERS.get(TAPE_SCHEMA[name].dataType)
     return parse(text) if parse else F.when(text != "", text)
 
 
+def with_field_values(split: DataFrame) -> DataFrame:
+    """Add each field of split lines in its declared type; null if it is empty or unreadable."""
+    return with_parsed(split, {name: _field_value(name) for name in TAPE_FIELDS})
+
+
 def parse_trades(lines: DataFrame) -> DataFrame:
     """The typed trade of every trade line, after the other columns of ``lines``."""
-    origin = [name for name in lines.columns if name != "line"]
-    trade_lines = split_lines(lines).where(is_trade_line())
-    return trade_lines.select(*origin, *[field_value(name).alias(name) for name in TAPE_FIELDS])
+    return with_field_values(split_lines(lines).where(is_trade_line())).drop("line", "fields")

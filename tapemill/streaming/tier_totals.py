@@ -1,5 +1,7 @@
 """Each tier's running volume and CVD by the minute, where a late trade can move its bar to another tier."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +41,9 @@ def add_trades(store: TableStore, trades: DataFrame) -> None:
     minutes = kept.unionByName(rebuilt).withColumns(
         {"cum_sum": F.sum("volume").over(over_minutes), "cum_sum_cvd": F.sum("delta").over(over_minutes)}
     )
-    first = min(added.periods, default=None)
-    moved = {period for period in store.periods(TIER_MINUTES) if added.periods and period >= first}
-    store.replace(TIER_MINUTES, minutes.where(TIER_MINUTES.period() >= first), moved)
+    first_day = min(added.periods, default=math.inf)
+    moved = {day for day in store.periods(TIER_MINUTES) if day >= first_day}
+    store.replace(TIER_MINUTES, minutes.where(TIER_MINUTES.period() >= first_day), moved)
 
 
 def current_totals(store: TableStore) -> DataFrame:

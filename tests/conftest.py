@@ -61,6 +61,12 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["medium", "awkward"])
+def dense_dir(request):
+    """In turn sample tables that are dense enough for estimates to err, and the awkward tables."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes settings of the session until the end of the test."""

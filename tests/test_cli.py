@@ -60,10 +60,10 @@ def test_the_main_job_reads_what_other_commands_wrote(spark, run, data, tmp_path
     assert volume(table_path(data, "history_trades"), "history") == 8.0
 
 
-def test_days_are_appended_once(run, data, capsys):
-    for _ in range(2):
-        run("append-days", table_path(data, "trades"), f"{data}/series")
-    assert capsys.readouterr().out == "1 days added\n0 days added\n"
+def test_a_day_is_appended_once_it_is_finished_and_only_once(run, data, capsys):
+    for through in ("2022-01-01", "2022-01-02", "2022-01-02"):
+        run("append-days", table_path(data, "trades"), f"{data}/series", "--through", through)
+    assert capsys.readouterr().out == "0 days added\n1 days added\n0 days added\n"
 
 
 def test_bad_lines_are_set_aside_with_their_place_in_the_file(spark, run, tmp_path, capsys):

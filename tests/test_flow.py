@@ -7,11 +7,11 @@ from random import Random
 import pytest
 
 from tapemill.catalog import plain_sql
-from tapemill.flow import extremes, queries, recent
+from tapemill.flow import extremes, queries, recent, variants
 from tapemill.functions.clock import MILLISECOND, MINUTE, SECOND
 from tapemill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tapes import T0, Trade, bars_of, frame, stored_trades
+from tests.tapes import T0, Trade, bars_of, frame, grouped, stored_trades, usable_by
 
 
 @pytest.mark.parametrize("half_life", [10 * MINUTE, SECOND])
@@ -43,3 +43,23 @@ def test_trailing_scores_keep_their_digits_on_top_of_a_huge_total(spark):
 def test_episodes_are_joined_across_segments(spark, medium_dir):
     episodes = extremes.extreme_episodes(read_table(spark, medium_dir, "trades"), segment_rows=4)
     assert_matches_sql(episodes, plain_sql(queries.cvd_extreme_episodes), medium_dir)
+
+
+def test_each_market_is_tiered_by_its_own_bounds(spark, awkward_dir):
+    bounds = {("north", "AAA"): (1.0, 12.25), ("south", "AAA"): (2.5, 2.5)}
+    markets, expected = usable_by(stored_trades(awkward_dir), lambda trade: trade.market), []
+    for market, (low, high) in bounds.items():
+        tiered = [bar._replace(tier=1 + (bar.size > low) + (bar.size > high)) for bar in bars_of(markets[market])]
+        for tier, bars in grouped(tiered, lambda bar: bar.tier).items():
+            totals = list(accumulate(bar.flow for bar in bars))
+            mean, deviation = statistics.mean(totals), statistics.stdev(totals)
+            for bar, total in zip(bars, totals):
+                expected.append((*market, tier, bar.time_us, bar.size, bar.flow, total, (total - mean) / deviation))
+    table = frame(spark, "exchange string, symbol string, low double, high double", [m + b for m, b in bounds.items()])
+    assert_rows(variants.own_tier_cvd(read_table(spark, awkward_dir, "trades"), table), expected)
+
+
+def test_quantile_tiers_hold_their_shares_of_the_bars(spark, medium_dir):
+    counts = dict(queries.quantile_tier_cvd(spark, medium_dir).groupBy("tier").count().collect())
+    shares = {tier: count / sum(counts.values()) for tier, count in counts.items()}
+    assert shares == pytest.approx({1: 0.5, 2: 0.4, 3: 0.09, 4: 0.01}, abs=0.01)

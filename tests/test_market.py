@@ -9,7 +9,7 @@ from tapemill.functions.clock import DAY
 from tapemill.market import cross_rates, event_bars, queries
 from tapemill.sources.tables import read_table
 from tests.compare import assert_quantile, assert_rows
-from tests.tapes import T0, Trade, bars_of, frame, stored_trades, usable_by
+from tests.tapes import T0, Trade, bars_of, frame, grouped, stored_trades, usable_by
 
 
 def walk_delta_bars(trades: list[Trade], limit: float) -> list[tuple]:
@@ -67,6 +67,21 @@ def test_dollar_rates_take_the_shortest_chains_of_each_day(spark):
     assert_rows(rates, [*[(date(2022, 1, 2), *rate) for rate in first_day], (date(2022, 1, 3), "E", 1, 6.0, 1)])
 
 
+def test_dollar_rates_equal_a_search_hop_by_hop(spark, data_dir):
+    listings = read_table(spark, data_dir, "instruments").where("kind = 'spot'").dropna(subset="base_asset")
+    base, quote = ({row[:2]: row[name] for row in listings.collect()} for name in ("base_asset", "quote_asset"))
+    spot, expected = [trade for trade in stored_trades(data_dir) if trade.market in base], []
+    for day, trades in usable_by(spot, lambda trade: trade.timestamp // DAY).items():
+        rates, hops = {"USD": 1.0}, 0
+        while reached := [t for t in trades if quote[t.market] in rates and base[t.market] not in rates]:
+            hops += 1
+            for asset, own in grouped(reached, lambda trade: base[trade.market]).items():
+                dollars = sum(trade.amount * trade.price * rates[quote[trade.market]] for trade in own)
+                rates[asset] = dollars / sum(trade.amount for trade in own)
+                expected.append((day, asset, hops, rates[asset], len(own)))
+    assert_rows(queries.usd_conversion_rates(spark, data_dir).withColumn("day", F.unix_date("day")), expected)
+
+
 def test_turnover_is_converted_at_the_rate_of_its_day(spark):
     listings = [("north", "A/USD", "spot", "A", "USD"), ("north", "AAA", "perpetual", "B", "A")]
     trades = [Trade(price=4.0, symbol="A/USD"), Trade(), Trade(T0, "sell", 3.0), Trade(T0 + DAY), Trade(symbol="X")]
@@ -75,9 +90,9 @@ def test_turnover_is_converted_at_the_rate_of_its_day(spark):
     assert_rows(turnover.select("symbol", "notional", "usd_notional", "usd_delta"), expected)
 
 
-def test_proposed_bounds_are_sizes_of_the_right_rank(spark, medium_dir):
-    markets = usable_by(stored_trades(medium_dir), lambda trade: trade.market)
-    rows = {(row.exchange, row.symbol): row for row in queries.approx_tier_bounds(spark, medium_dir).collect()}
+def test_proposed_bounds_are_sizes_of_the_right_rank(spark, dense_dir):
+    markets = usable_by(stored_trades(dense_dir), lambda trade: trade.market)
+    rows = {(row.exchange, row.symbol): row for row in queries.approx_tier_bounds(spark, dense_dir).collect()}
     assert rows.keys() == markets.keys()
     for market, row in rows.items():
         sizes = [bar.size for bar in bars_of(markets[market])]

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import DAY, HOUR, MINUTE
+from tapemill.functions.clock import DAY, HOUR, MINUTE, SECOND
 from tapemill.models import queries
 from tapemill.models.common_factor import flow_factor
 from tapemill.models.comovement import comovement_groups
@@ -70,6 +70,17 @@ def test_liquidations_are_learned_without_looking_at_the_scored_days_flags(spark
     assert_rows(blinded.drop("forced"), scored.drop("forced"))
 
 
+def test_each_usable_row_of_the_older_tapes_latest_day_is_scored_once(spark):
+    def row(number, time, flag="False", size="1", market="AAA"):
+        return number, market, "?", size, "buy", flag, time
+
+    midnight = "2022-01-02T00:00:00Z"
+    scored = [row("1", midnight, " YES "), row("1", midnight, " YES "), row(None, "2022-01-01T19:00:01-05:00", "n/a")]
+    others = [row("2", "2022-01-02T05:00:00+05:30"), row("3", ""), row("4", midnight, size="0")]
+    history = frame(spark, "history_trades", [*scored, *others, row("5", midnight, market=None)])
+    assert_rows(score_forced_trades(history), [("AAA", "1", T0, True, 0.5), ("AAA", None, T0 + SECOND, None, 0.5)])
+
+
 def test_price_direction_is_learned_without_looking_ahead(spark, medium_dir):
     trades = read_table(spark, medium_dir, "trades")
     scored = score_price_direction(trades)

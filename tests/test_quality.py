@@ -11,10 +11,10 @@ from tests.compare import assert_matches_sql, assert_quantile, assert_rows
 from tests.tapes import T0, Trade, frame, grouped, stored_trades
 
 
-def test_latency_estimates_are_delays_of_the_right_rank(spark, medium_dir):
-    timed = [t for t in stored_trades(medium_dir) if None not in (t.exchange, t.timestamp, t.local_timestamp)]
+def test_latency_estimates_are_delays_of_the_right_rank(spark, dense_dir):
+    timed = [t for t in stored_trades(dense_dir) if None not in (t.exchange, t.timestamp, t.local_timestamp)]
     hours = grouped(timed, lambda trade: (trade.exchange, trade.local_timestamp // HOUR * HOUR))
-    rows = {(row.exchange, row.hour_us): row for row in queries.approx_feed_latency(spark, medium_dir).collect()}
+    rows = {(row.exchange, row.hour_us): row for row in queries.approx_feed_latency(spark, dense_dir).collect()}
     assert rows.keys() == hours.keys()
     for hour, row in rows.items():
         delays = [trade.local_timestamp - trade.timestamp for trade in hours[hour]]
@@ -28,14 +28,14 @@ def test_a_delay_beyond_64_bits_is_skipped(spark):
     assert_rows(reports.feed_latency(frame(spark, "trades", trades)), [("north", T0, 1, -5, -5, -5)])
 
 
-def test_bar_estimates_are_within_five_percent(spark, medium_dir):
+def test_bar_estimates_are_within_five_percent(spark, dense_dir):
     groups = {}
-    for trade in stored_trades(medium_dir):
+    for trade in stored_trades(dense_dir):
         if None not in (trade.exchange, trade.timestamp):
             for exchange in (trade.exchange, None):
                 for day in (trade.timestamp // DAY, None):
                     groups.setdefault((exchange, day), []).append(trade.timestamp // 1000)
-    rows = queries.approx_bar_counts(spark, medium_dir).withColumn("day", F.unix_date("day")).collect()
+    rows = queries.approx_bar_counts(spark, dense_dir).withColumn("day", F.unix_date("day")).collect()
     assert len(rows) == len(groups)
     for row in rows:
         milliseconds = groups[row.exchange, row.day]

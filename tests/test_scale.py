@@ -10,9 +10,10 @@ from tapemill.flow import extremes, price_response, recent, variants
 from tapemill.functions.clock import HOUR, MINUTE
 from tapemill.market import candles, event_bars, sizes
 from tapemill.operators.staging import broadcast_if_small, materialize
-from tapemill.operators.trades import MARKET
+from tapemill.operators.trades import MARKET, all_present
 from tapemill.plans.tier_cvd import CvdSettings, tier_series
 from tapemill.sources.tables import read_table
+from tapemill.sources.tape_files import parse_trades
 from tests.tapes import T0
 
 
@@ -56,6 +57,12 @@ def test_the_main_job_reads_four_columns_and_aggregates_before_it_shuffles(spark
     assert "partial_sum(amount" in plan.split("FileScan")[0].split("Exchange")[-1]
 
 
+def test_a_line_is_parsed_once_whatever_filters_follow(spark, small_dir, capsys):
+    trades = parse_trades(read_table(spark, small_dir, "tape_lines")).where(all_present(*MARKET, "timestamp"))
+    plan = final_plan(trades, capsys)
+    assert (plan.count("split("), plan.count("RLIKE(")) == (1, 4)
+
+
 def test_a_ranking_is_cut_short_before_the_shuffle(spark, small_dir, capsys):
     plan = final_plan(sizes.daily_largest_bars(read_table(spark, small_dir, "trades")), capsys)
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

@@ -9,7 +9,7 @@ from tapemill.functions.numeric import sums
 from tapemill.sources import folders, store
 from tapemill.sources.csv_files import read_staged_tape, write_csv
 from tapemill.sources.store import Table, TableStore
-from tapemill.sources.tape_files import TAPE_HEADER, parse_trades, read_tape_folder
+from tapemill.sources.tape_files import TAPE_HEADER, parse_trades, read_tape_folder, watch_tape_folder
 from tests.compare import assert_rows
 from tests.tapes import T0, frame, tape_line, write_tape_file
 
@@ -54,6 +54,17 @@ def test_damaged_lines_cost_only_themselves(spark, tmp_path, large_file_bytes):
     assert_rows(trades.select("path").distinct(), [("a%20b/day.csv.gz",)])
 
 
+def test_the_lines_of_a_large_file_are_spread_over_tasks_also_in_a_stream(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    write_tape_file(tmp_path / "files" / "day.csv.gz", [tape_line()] * 999)
+    batch = read_tape_folder(spark, f"{tmp_path}/files", large_file_bytes=0)
+    batch.write.parquet(f"{tmp_path}/batch")
+    stream = watch_tape_folder(spark, f"{tmp_path}/files", large_file_bytes=0).writeStream.trigger(availableNow=True)
+    stream.start(f"{tmp_path}/stream", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    for written in (spark.read.parquet(f"{tmp_path}/{folder}") for folder in ("batch", "stream")):
+        assert (written.count(), len(written.inputFiles())) == (1000, 8)
+
+
 def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert folders.new_work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
