@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.book.history import ASK, BID
-from tapemill.book.quotes import best_quotes
+from tapemill.book.quotes import numbered_quotes
 from tapemill.functions.clock import HOUR, MINUTE, floor_time
 from tapemill.functions.numeric import or_zero, sum_if
 from tapemill.operators.asof import with_previous
-from tapemill.operators.series import Series
+from tapemill.operators.numbering import by_row_number
 from tapemill.operators.staging import materialize
 from tapemill.operators.trades import MARKET
 
@@ -16,7 +16,7 @@ _QUOTE = ("timestamp", "bid_price", "bid_amount", "ask_price", "ask_amount")
 
 
 def _quote_changes(updates: DataFrame) -> DataFrame:
-    return with_previous(materialize(best_quotes(updates)), Series(MARKET, "timestamp", MINUTE), _QUOTE)
+    return with_previous(materialize(numbered_quotes(updates)), by_row_number(MARKET), _QUOTE)
 
 
 def _net_arrivals(side: str) -> Column:

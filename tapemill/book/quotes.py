@@ -14,7 +14,7 @@ from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.trades import MARKET, usable_trades
 
 _QUOTE_SCHEMA = (
-    "exchange string, symbol string, timestamp bigint, "
+    "exchange string, symbol string, timestamp bigint, row_no bigint, "
     "bid_price double, bid_amount double, ask_price double, ask_amount double"
 )
 # Row numbers that put a segment's opening levels before its updates, and the next update after them.
@@ -54,7 +54,7 @@ def _quote_segment(segment: pa.Table) -> pa.Table:
     stops[by_merit[repeats]] = np.minimum(stops[by_merit[repeats]], by_merit[repeats + 1])
 
     ends_message = np.append(time[1:] != time[:-1], True) & (row_no != _BEFORE) & (row_no != _AFTER)
-    quotes = segment.select([*MARKET, "timestamp"]).filter(ends_message)
+    quotes = segment.select([*MARKET, "timestamp", ROW_NO]).filter(ends_message)
     for side, on_side in (("bid", is_bid), ("ask", ~is_bid)):
         standing = by_merit[(on_side & (amount > 0))[by_merit]]
         best = _highest_covering(standing, stops[standing], length)[ends_message]
@@ -64,8 +64,8 @@ def _quote_segment(segment: pa.Table) -> pa.Table:
     return quotes
 
 
-def best_quotes(updates: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """The best bid and ask of each market after every timestamp of its feed; null for an empty side.
+def numbered_quotes(updates: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """The best quotes after every message, with the row number of the message's last update.
 
     All segments of the feed are replayed at the same time. A task gets at most ``segment_rows`` updates,
     the earlier state of the levels that they write, and the best level of each side that they leave alone.
@@ -81,6 +81,11 @@ def best_quotes(updates: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFra
     return rows.groupBy(SEGMENT, *MARKET).applyInArrow(_quote_segment, _QUOTE_SCHEMA)
 
 
+def best_quotes(updates: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """The best bid and ask of each market after every timestamp of its feed; null for an empty side."""
+    return numbered_quotes(updates, segment_rows).drop(ROW_NO)
+
+
 def hourly_effective_spread(trades: DataFrame, updates: DataFrame) -> DataFrame:
     """Per market and hour, twice the distance of trades from the mid price, in amount-weighted basis points.
 

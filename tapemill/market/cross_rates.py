@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tapemill.functions.clock import HOUR, MINUTE, floor_time, is_more_than_after, utc_day
 from tapemill.functions.numeric import sum_if
 from tapemill.functions.sides import signed
-from tapemill.operators.asof import KNOWN_AT, carry_forward
-from tapemill.operators.series import Series
+from tapemill.operators.asof import carry_forward
+from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows
 from tapemill.operators.staging import materialize
 from tapemill.operators.trades import DOLLAR, MARKET, all_present, listed_trades, notional
 
 _PAIR = ("base_asset", "quote_asset")
 
 
-def basis_over_spot(trades: DataFrame, instruments: DataFrame, max_age: int = MINUTE) -> DataFrame:
+def basis_over_spot(
+    trades: DataFrame, instruments: DataFrame, max_age: int = MINUTE, segment_rows: int = SEGMENT_ROWS
+) -> DataFrame:
     """Per derivative market and hour, its trades' mean premium over the latest spot price, in basis points.
 
     The spot price of a pair of assets is the amount-weighted price of its spot trades at one timestamp,
@@ -30,13 +32,15 @@ def basis_over_spot(trades: DataFrame, instruments: DataFrame, max_age: int = MI
         F.avg("price").alias("price"),
         (F.sum(notional()) / F.sum("amount")).alias("spot_price"),
     )
+    # A spot price has no market, so it sorts before the derivative trades of its timestamp.
     is_spot = F.isnull("exchange")
-    priced = carry_forward(instants, Series(_PAIR, "timestamp", MINUTE), is_spot, ["spot_price"]).where(~is_spot)
+    ordered = number_rows(instants, [*_PAIR, "timestamp", "exchange"]).withColumn("spot_us", F.col("timestamp"))
+    priced = carry_forward(ordered, by_row_number(_PAIR, segment_rows), is_spot, ["spot_price", "spot_us"])
 
-    matched = F.col(KNOWN_AT).isNotNull() & ~is_more_than_after("timestamp", KNOWN_AT, max_age)
+    matched = F.col("spot_us").isNotNull() & ~is_more_than_after("timestamp", "spot_us", max_age)
     basis = 1e4 * (F.try_divide("price", "spot_price") - 1)
     matched_count = sum_if(matched, "trade_count")
-    return priced.groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us")).agg(
+    return priced.where(~is_spot).groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us")).agg(
         F.sum("trade_count").alias("trade_count"),
         matched_count.alias("matched_count"),
         F.try_divide(sum_if(matched, basis * F.col("trade_count")), matched_count).alias("mean_basis"),

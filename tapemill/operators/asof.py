@@ -11,22 +11,20 @@ from pyspark.sql import functions as F
 from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows
 from tapemill.operators.series import Series
 
-KNOWN_AT = "known_at"
+_FACT_AT = "_fact_at"
 
 
 def carry_forward(rows: DataFrame, series: Series, is_fact: Column, values: Sequence[str]) -> DataFrame:
     """Set ``values`` in every row to those of its series' latest fact at or before its position.
 
-    ``known_at`` is that fact's position. There is at most one fact per position, and before the first
-    all these columns are null.
+    There is at most one fact per position, and before the first the values are null.
     """
-    rows = series.cut(rows.withColumn(KNOWN_AT, F.when(is_fact, F.col(series.position))))
-    latest = {name: F.max_by(name, KNOWN_AT) for name in values} | {KNOWN_AT: F.max(KNOWN_AT)}
-    summaries = series.summarize(
-        rows, *[value.alias(name) for name, value in latest.items()], *series.fillers(rows, list(latest))
-    )
+    rows = series.cut(rows.withColumn(_FACT_AT, F.when(is_fact, F.col(series.position))))
+    latest = {name: F.max_by(name, _FACT_AT) for name in (*values, _FACT_AT)}
+    summaries = series.summarize(rows, *[value.alias(name) for name, value in latest.items()])
     openings = summaries.withColumns({name: latest[name].over(series.earlier_segments) for name in latest})
-    return series.resume(rows, openings, {name: latest[name].over(series.in_segment) for name in latest})
+    carried = series.resume(rows, openings, {name: latest[name].over(series.in_segment) for name in values})
+    return carried.drop(_FACT_AT)
 
 
 def join_latest_before(

@@ -37,10 +37,14 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def number_rows_densely(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows with ``row_no`` counting 0, 1, 2 and so on in ``order``, and how many there are."""
+    """The rows with ``row_no`` counting 0, 1, 2 and so on in ``order``, and how many there are.
+
+    Only the size of each partition is collected.
+    """
     numbered = number_rows(rows, order)
     partition = F.shiftright(ROW_NO, _POSITION_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
+    # As JSON text the starts are one literal, however many partitions there are.
     start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), partition)
     return numbered.withColumn(ROW_NO, start + F.col(ROW_NO) % 2**_POSITION_BITS), sum(sizes.values())

@@ -128,7 +128,8 @@ class TableStore:
     ) -> Written:
         """Upsert: rewrite the periods that the rows fall in as ``combine`` of their stored and new rows.
 
-        A caller that already knows those ``periods`` saves the pass that finds them.
+        The rows have at least the table's columns. A caller that already knows their ``periods`` saves
+        the pass that finds them.
         """
         if periods is None:
             periods = table.periods_of(rows)

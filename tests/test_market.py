@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tapemill.catalog import plain_sql
 from tapemill.functions.clock import DAY
 from tapemill.market import cross_rates, event_bars, queries
 from tapemill.sources.tables import read_table
-from tests.compare import assert_quantile, assert_rows
+from tests.compare import assert_matches_sql, assert_quantile, assert_rows
 from tests.tapes import T0, Trade, bars_of, frame, grouped, stored_trades, usable_by
 
 
@@ -40,6 +41,12 @@ def test_a_delta_bar_closes_when_its_pieces_miss_the_limit_by_one_bit(spark):
     assert_rows(bars.select("bar_no", "trade_count", "closed"), [(1, 3, True), (2, 1, False)])
 
 
+def test_the_spot_price_is_carried_across_segments(spark, awkward_dir):
+    trades, instruments = (read_table(spark, awkward_dir, name) for name in ("trades", "instruments"))
+    basis = cross_rates.basis_over_spot(trades, instruments, segment_rows=2)
+    assert_matches_sql(basis, plain_sql(queries.derivative_basis), awkward_dir)
+
+
 def test_dollar_rates_take_the_shortest_chains_of_each_day(spark):
     def spot(pair, price, amount=1.0, time=T0):
         return Trade(time, amount=amount, price=price, symbol=pair)

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.operators.asof import join_latest_before
+from tapemill.operators.asof import join_latest_before, with_previous
 from tapemill.operators.components import connected_components
 from tapemill.operators.medians import exact_medians
 from tapemill.operators.numbering import ROW_NO, by_row_number, number_rows, number_rows_densely
@@ -93,6 +93,14 @@ def test_rows_get_the_latest_strictly_earlier_fact_even_if_it_is_null(spark, seg
     assert_rows(result, [(*row, latest(*row)) for row in rows])
 
 
+@pytest.mark.parametrize("span", SPANS)
+def test_the_previous_row_is_found_across_empty_segments(spark, span):
+    rows = [(key, time, value or None) for key, time, value in points(12)]
+    expected = [(*row, before[2]) for series in in_order(rows) for row, before in zip(series, [(None,) * 3, *series])]
+    result = with_previous(frame(spark, SCHEMA, rows), Series(["key"], span=span), ["value"])
+    assert_rows(result.drop(SEGMENT), expected)
+
+
 @pytest.mark.parametrize("segment_rows", [2, 1000])
 def test_medians_are_exact(spark, segment_rows):
     rows = [*points(7), ("even", 0, 1.0), ("even", 0, 2.0), ("single", 0, 4.0)]
