@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.clock import MINUTE, SECOND, floor_time
 from tapemill.functions.numeric import sum_if
 from tapemill.operators.runs import Runs
-from tapemill.operators.staging import materialize
+from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.sources.history import usable_history
 
 
@@ -35,9 +35,10 @@ def cascades(history: DataFrame, max_gap: int = 10 * SECOND, min_trades: int = 3
     forced = trades.where("forced").withColumns(
         {"start_us": time, "end_us": time, "trade_count": F.lit(1), "forced_volume": F.col("size")}
     )
-    found = runs.whole(runs.fragments(runs.cells(forced)), F.col("trade_count") >= min_trades)
+    found = materialize(runs.whole(runs.fragments(runs.cells(forced)), F.col("trade_count") >= min_trades))
 
     spans = found.withColumn("cell", F.explode(F.sequence(runs.cell("start_us"), runs.cell("end_us"))))
     tape = trades.select("market", runs.cell(time).alias("cell"), "time_us", "size")
-    met = tape.join(spans, ["market", "cell"]).where(time.between(F.col("start_us"), F.col("end_us")))
+    near = tape.join(broadcast_if_small(spans), ["market", "cell"])
+    met = near.where(time.between(F.col("start_us"), F.col("end_us")))
     return met.groupBy(*found.columns).agg(F.sum("size").alias("market_volume"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.market import candles, cross_rates, event_bars, profiles, sizes
+from tapemill.market import candles, cross_rates, net_flow, profiles, sizes, slices
 from tapemill.sources.tables import read_table
 
 
@@ -18,17 +18,17 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's day in fifty slices of equal volume, with how one-sided each was."""
-    return event_bars.volume_slices(read_table(spark, data_dir, "trades"))
+    return slices.volume_slices(read_table(spark, data_dir, "trades"))
 
 
 def flow_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one-sided each market's latest fifty volume slices were, a sign of informed trading."""
-    return event_bars.informed_trading_share(read_table(spark, data_dir, "trades"))
+    return slices.informed_trading_share(read_table(spark, data_dir, "trades"))
 
 
 def delta_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's day in bars that close when net buying or selling reaches 25,000."""
-    return event_bars.net_flow_bars(read_table(spark, data_dir, "trades"))
+    return net_flow.net_flow_bars(read_table(spark, data_dir, "trades"))
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ def run_per_file(
         trades = trades.withColumn("time_us", floor_time("timestamp", MILLISECOND))
         staged = write_table(trades, output, "staged")
     except Exception as error:
-        log.error("could not stage the daily files: %s", error)
+        reason, _, _ = str(error).partition("\n\tat ")
+        log.error("could not stage the daily files: %s", " ".join(reason.split()))
         raise
     series = tier_series(staged, replace(settings, keys=("path", *settings.keys)))
     folder = F.concat_ws("-", F.substring_index("path", "/", -1), F.md5("path"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.book.history import ASK, BID, usable_updates
-from tapemill.functions.clock import MINUTE, SECOND, period_index
+from tapemill.functions.clock import MINUTE, SECOND, floor_time
 from tapemill.operators.series import SEGMENT, Series
+from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.surroundings import through, with_surroundings
 from tapemill.operators.trades import MARKET, all_present
 from tapemill.sources.store import Table, TableStore
@@ -20,6 +21,7 @@ EVENTS = Table("events", clock="timestamp")
 REACTIONS = Table("reactions", clock="timestamp")
 
 _INSTANTS = Series(MARKET, "timestamp", 5 * REACTION_TIME)
+_MARKET_MINUTE = ["minute_us", *MARKET]
 _COUNTS = ("bid_updates", "ask_updates", "removals")
 
 
@@ -54,24 +56,28 @@ def count_answers(events: DataFrame) -> DataFrame:
     return answered.where(F.col("is_shock") & has_updates).select(*MARKET, "timestamp", *answers)
 
 
+def _in_minutes(rows: DataFrame, minutes: DataFrame, how: str = "left_semi") -> DataFrame:
+    by_minute = rows.withColumn("minute_us", floor_time("timestamp", MINUTE))
+    return by_minute.join(minutes, _MARKET_MINUTE, how).select(*rows.columns)
+
+
 def add_events(store: TableStore, events: DataFrame) -> None:
-    """Store a batch of events, and count anew the market minutes with a shock that they may concern."""
+    """Store a batch of events, and count anew the market minutes with a shock that they may concern.
+
+    The answers to the shocks of a minute lie in that minute and the next.
+    """
     added = store.append(EVENTS, events)
-    reach = F.array("timestamp", F.try_subtract("timestamp", F.lit(REACTION_TIME)))
-    concerned = added.rows.select(*MARKET, F.explode(reach).alias("timestamp")).dropna()
-    days = REACTIONS.periods_of(concerned)
-    minute = ["minute", *MARKET]
-
-    def by_minute(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("minute", period_index("timestamp", MINUTE))
-
-    touched = by_minute(concerned).select(minute).distinct()
-    needed = touched.withColumn("minute", F.explode(F.array("minute", F.col("minute") + 1)))
-    nearby = by_minute(store.read(EVENTS, days | {day + 1 for day in days})).join(needed, minute, "left_semi")
-    recounted = count_answers(nearby)
-    kept = by_minute(store.read(REACTIONS, days, like=recounted)).join(touched, minute, "left_anti")
-    current = kept.unionByName(by_minute(recounted).join(touched, minute, "left_semi"))
-    store.replace(REACTIONS, current.drop("minute"), days)
+    reach = ["timestamp", F.try_subtract("timestamp", F.lit(REACTION_TIME))]
+    minutes = F.explode(F.array(*[floor_time(time, MINUTE) for time in reach])).alias("minute_us")
+    touched = materialize(added.rows.select(*MARKET, minutes).dropna().distinct())
+    days = REACTIONS.periods_of(touched.withColumnRenamed("minute_us", "timestamp"))
+
+    needed = touched.withColumn("minute_us", F.explode(F.array("minute_us", F.try_add("minute_us", F.lit(MINUTE)))))
+    nearby = _in_minutes(store.read(EVENTS, days | {day + 1 for day in days}), broadcast_if_small(needed))
+    renewed = broadcast_if_small(touched)
+    recounted = _in_minutes(count_answers(nearby), renewed)
+    kept = _in_minutes(store.read(REACTIONS, days, like=recounted), renewed, "left_anti")
+    store.replace(REACTIONS, kept.unionByName(recounted), days)
 
 
 def current_reactions(store: TableStore) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.clock import MINUTE, floor_time
 from tapemill.functions.numeric import sums
 from tapemill.operators.bars import millisecond_bars, only_tiered, with_flow
+from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.sources.store import Table, TableStore
 
 BAR_PARTS = Table("bar_parts", clock="time_us")
@@ -33,7 +34,7 @@ def add_trades(store: TableStore, trades: DataFrame) -> None:
     """
     parts = millisecond_bars(trades).select("time_us", floor_time("time_us", MINUTE).alias("minute_us"), *_PARTS)
     added = store.append(BAR_PARTS, parts.dropna(subset="minute_us"))
-    touched = added.rows.select("minute_us").distinct()
+    touched = broadcast_if_small(materialize(added.rows.select("minute_us").distinct()))
     rebuilt = _minute_totals(store.read(BAR_PARTS, added.periods).join(touched, "minute_us", "left_semi"))
     kept = store.read(TIER_MINUTES, like=rebuilt).select(*rebuilt.columns).join(touched, "minute_us", "left_anti")
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapemill.catalog import plain_sql
-from tapemill.functions.clock import DAY
-from tapemill.market import cross_rates, event_bars, queries
+from tapemill.functions.clock import DAY, HOUR, SECOND
+from tapemill.market import cross_rates, net_flow, queries
 from tapemill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_quantile, assert_rows
 from tests.tapes import T0, Trade, bars_of, frame, grouped, stored_trades, usable_by
@@ -28,16 +28,16 @@ def walk_delta_bars(trades: list[Trade], limit: float) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("limit, batch_rows", [(25_000.0, 10_000), (500.0, 3)])
-def test_delta_bars_equal_a_walk_through_each_day(spark, data_dir, settings, limit, batch_rows):
+@pytest.mark.parametrize("limit, span, batch_rows", [(25_000.0, HOUR, 10_000), (500.0, SECOND, 3)])
+def test_delta_bars_equal_a_walk_through_each_day(spark, data_dir, settings, limit, span, batch_rows):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
-    bars = event_bars.net_flow_bars(read_table(spark, data_dir, "trades"), limit)
+    bars = net_flow.net_flow_bars(read_table(spark, data_dir, "trades"), limit, span)
     assert_rows(bars.withColumn("day", F.unix_date("day")), walk_delta_bars(stored_trades(data_dir), limit))
 
 
 def test_a_delta_bar_closes_when_its_pieces_miss_the_limit_by_one_bit(spark):
     trades = [Trade(T0 + 1000 * number, amount=amount, price=1.0) for number, amount in enumerate((0.7, 0.2, 0.1, 0.5))]
-    bars = event_bars.net_flow_bars(frame(spark, "trades", trades), limit=1.0)
+    bars = net_flow.net_flow_bars(frame(spark, "trades", trades), limit=1.0)
     assert_rows(bars.select("bar_no", "trade_count", "closed"), [(1, 3, True), (2, 1, False)])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapemill.flow import extremes, price_response, recent, variants
 from tapemill.functions.clock import HOUR, MINUTE
-from tapemill.market import candles, event_bars, sizes
+from tapemill.market import candles, sizes, slices
 from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.trades import MARKET, all_present
 from tapemill.plans.tier_cvd import CvdSettings, tier_series
@@ -40,7 +40,7 @@ def series_by_market(trades: DataFrame) -> DataFrame:
         price_response.markouts,
         price_response.returns_by_zscore,
         candles.candles,
-        event_bars.volume_slices,
+        slices.volume_slices,
         sizes.daily_largest_bars,
     ],
 )
