@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.book import depth, quote_changes, quotes
+from tapemill.book import depth, executions, quote_changes, quotes
 from tapemill.sources.tables import read_table
 
 
@@ -14,7 +14,13 @@ def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """What taking liquidity cost per market and hour, against the book just before each trade."""
     trades = read_table(spark, data_dir, "trades")
-    return quotes.hourly_effective_spread(trades, read_table(spark, data_dir, "book_updates"))
+    return executions.hourly_effective_spread(trades, read_table(spark, data_dir, "book_updates"))
+
+
+def hidden_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume per market and hour that traded at the best price beyond what the book showed there."""
+    trades = read_table(spark, data_dir, "trades")
+    return executions.hourly_hidden_volume(trades, read_table(spark, data_dir, "book_updates"))
 
 
 def book_depth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The best bid and ask after every message, and what trades paid against them."""
+"""The best bid and ask after every message."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.book.history import BID, BookHistory, feed_in_segments
-from tapemill.functions.clock import HOUR, floor_time
-from tapemill.operators.asof import join_latest_before
 from tapemill.operators.numbering import ROW_NO, SEGMENT_ROWS
 from tapemill.operators.series import SEGMENT
-from tapemill.operators.staging import broadcast_if_small, materialize
-from tapemill.operators.trades import MARKET, usable_trades
+from tapemill.operators.trades import MARKET
 
 _QUOTE_SCHEMA = (
     "exchange string, symbol string, timestamp bigint, row_no bigint, "
@@ -84,22 +81,3 @@ def numbered_quotes(updates: DataFrame, segment_rows: int = SEGMENT_ROWS) -> Dat
 def best_quotes(updates: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """The best bid and ask of each market after every timestamp of its feed; null for an empty side."""
     return numbered_quotes(updates, segment_rows).drop(ROW_NO)
-
-
-def hourly_effective_spread(trades: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per market and hour, twice the distance of trades from the mid price, in amount-weighted basis points.
-
-    A trade is matched if the book after all strictly earlier messages has a best bid below a best ask.
-    """
-    bid, ask = F.col("bid_price"), F.col("ask_price")
-    mids = best_quotes(updates).select(*MARKET, "timestamp", F.when(bid < ask, bid / 2 + ask / 2).alias("mid"))
-    mids = materialize(mids)
-    with_book = broadcast_if_small(materialize(mids.select(*MARKET).distinct()))
-    fills = usable_trades(trades).select(*MARKET, "timestamp", "price", "amount")
-    fills = fills.join(with_book, list(MARKET), "left_semi")
-
-    matched = join_latest_before(fills, mids, MARKET, "timestamp").dropna(subset="mid")
-    spread = 2e4 * F.abs(F.col("price") - F.col("mid")) / F.col("mid")
-    return matched.groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us")).agg(
-        F.count("*").alias("matched_count"), (F.sum(spread * F.col("amount")) / F.sum("amount")).alias("spread_bps")
-    )

@@ -9,8 +9,9 @@ from datetime import date
 from tapemill.catalog import all_queries
 from tapemill.functions.sides import SideRule
 from tapemill.functions.tiers import SIZE_TIERS, Tiers
-from tapemill.plans import backfill, daily_series, ingest, tier_cvd
+from tapemill.plans import backfill, daily_series, ingest, late_bars, tier_cvd
 from tapemill.session import build_session
+from tapemill.sources.store import TableStore
 from tapemill.sources.tables import write_table
 from tapemill.streaming.jobs import LIVE_JOBS
 
@@ -87,12 +88,34 @@ def merge_backfill(options: Namespace) -> None:
     backfill.merge_deliveries(build_session().read.parquet(options.source), options.location)
 
 
+def store_bars(options: Namespace) -> None:
+    """Store the millisecond bars of Parquet trades as a table that late trades can be merged into."""
+    late_bars.store_bars(build_session().read.parquet(options.source), options.location)
+
+
+def merge_late(options: Namespace) -> None:
+    """Merge a named delivery of late Parquet trades into the stored bars, unless it is already in."""
+    trades = build_session().read.parquet(options.source)
+    print("merged" if late_bars.merge_late_trades(trades, options.location, options.delivery) else "already in")
+
+
 def watch(options: Namespace) -> None:
     """Run a live job on the files that arrive in an inbox, resuming where it stopped."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     LIVE_JOBS[options.job].start(build_session(), options.inbox, options.location, **trigger).awaitTermination()
 
 
+def export(options: Namespace) -> None:
+    """Write the current result of a live job as <output>/<job>.parquet."""
+    write_table(LIVE_JOBS[options.job].result(build_session(), options.location), options.output, options.job)
+
+
+def list_unused(options: Namespace) -> None:
+    """Show the folders of a job's tables that are no longer in use, for the storage's clean-up."""
+    for folder in TableStore(build_session(), options.location).unused_folders():
+        print(folder)
+
+
 def query(options: Namespace) -> None:
     """Run a query over a data folder and write its result as <output>/<name>.parquet."""
     write_table(all_queries()[options.name](build_session(), options.data_dir), options.output, options.name)
@@ -139,8 +162,12 @@ def build_parser() -> ArgumentParser:
     appending.add_argument("--through", type=date.fromisoformat, required=True, help="the last finished UTC day")
     command(store_tape, "source", "location")
     command(merge_backfill, "source", "location")
+    command(store_bars, "source", "location")
+    command(merge_late, "source", "location", "delivery")
     watching = command(watch, "inbox", "location", job=list(LIVE_JOBS))
     watching.add_argument("--every", help="keep running, with a batch every so often, such as '30 seconds'")
+    command(export, "location", "output", job=list(LIVE_JOBS))
+    command(list_unused, "location")
     command(query, "data_dir", "output", name=list(all_queries()))
     command(list_queries)
     return parser

@@ -1,12 +1,17 @@
-"""Whether one tier's flow runs ahead of another's."""
+"""Whether flow foretells flow: one tier's that of another, and one order's that of the orders after it."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY, MINUTE, period_index
-from tapemill.functions.numeric import or_zero, sum_if
+from tapemill.functions.numeric import correlation, or_zero, sum_if
 from tapemill.functions.tiers import SIZE_TIERS, Tiers
-from tapemill.operators.bars import tier_bars
+from tapemill.operators.bars import market_bars, tier_bars
+from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows_densely
+from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
+from tapemill.operators.trades import MARKET
 
 _MINUTES_PER_DAY = DAY // MINUTE
 
@@ -44,8 +49,31 @@ def flow_correlations(trades: DataFrame, max_lag: int = 5, tiers: Tiers = SIZE_T
     lead = F.element_at("flows", F.col("lead_tier"))
     follow = F.element_at(F.get("later_flows", "lag_minutes"), F.col("follow_tier"))
     measured = minutes.where(follow.isNotNull()).groupBy(*choices).agg(
-        F.count("*").alias("pair_count"),
-        F.try_divide(F.covar_pop(lead, follow), F.stddev_pop(lead) * F.stddev_pop(follow)).alias("correlation"),
+        F.count("*").alias("pair_count"), correlation(lead, follow).alias("correlation")
     )
     combinations = per_combination(trades.sparkSession.range(1)).drop("id")
     return combinations.join(measured, list(choices), "left").withColumn("pair_count", or_zero("pair_count"))
+
+
+def direction_autocorrelation(
+    trades: DataFrame, lags: Sequence[int] = (1, 2, 4, 8, 16, 32, 64), segment_rows: int = SEGMENT_ROWS
+) -> DataFrame:
+    """Per market, the correlation of a bar's direction with that of the bar ``lag_bars`` later.
+
+    Large orders are worked off in many small ones, which makes the correlation fade slowly (Lillo and
+    Farmer). The more of it there is, the further a CVD wanders without any new decision to trade.
+    """
+    directions = market_bars(trades).select(*MARKET, "time_us", "direction")
+    numbered, _ = number_rows_densely(directions, [*MARKET, "time_us"])
+    series = by_row_number(MARKET, segment_rows)
+    placed = with_surroundings(numbered, series, neighbour_columns(series, ["direction"], lags), ahead=max(lags))
+
+    def at_lag(lag: int) -> Column:
+        later = neighbour("direction", lag)
+        return F.struct(
+            F.lit(lag).alias("lag_bars"),
+            F.count(later).alias("pair_count"),
+            correlation(F.col("direction"), later).alias("correlation"),
+        )
+
+    return placed.groupBy(*MARKET).agg(F.array(*map(at_lag, lags)).alias("lags")).select(*MARKET, F.inline("lags"))

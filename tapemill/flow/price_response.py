@@ -59,21 +59,27 @@ def returns_by_zscore(trades: DataFrame, horizon_s: int = 300) -> DataFrame:
 
 
 def interval_flows(trades: DataFrame, width: int) -> DataFrame:
-    """Per market and interval of ``width``: each tier's total flow, and the last price over the first."""
+    """Per market and interval of ``width``: each tier's total flow, the last price, and that over the first."""
     bars = market_bars(trades, [F.min(tape_position()).alias("first"), F.max(tape_position()).alias("last")])
     return bars.groupBy(floor_time("time_us", width).alias("start_us"), *MARKET).agg(
         *[sum_if(F.col("tier") == tier, "flow").alias(f"flow_{tier}") for tier in SIZE_TIERS.numbers],
+        F.max("last")["price"].alias("close_price"),
         (F.max("last")["price"] / F.min("first")["price"]).alias("price_ratio"),
     )
 
 
+def interval_flows_by_tier(trades: DataFrame, width: int) -> DataFrame:
+    """Every row of ``interval_flows`` once per ``tier``, with that tier's ``flow``."""
+    flows = interval_flows(trades, width).select("*", F.posexplode(F.array(*TIER_FLOWS)).alias("tier", "flow"))
+    return flows.withColumn("tier", F.col("tier") + 1).drop(*TIER_FLOWS)
+
+
 def divergences(trades: DataFrame) -> DataFrame:
     """The hours in which a tier of a market bought while its price fell, or sold while it rose."""
-    hours = interval_flows(trades, HOUR).select("*", F.posexplode(F.array(*TIER_FLOWS)).alias("index", "flow"))
-    by_tier = hours.select(
+    by_tier = interval_flows_by_tier(trades, HOUR).select(
         *MARKET,
         F.col("start_us").alias("hour_us"),
-        (F.col("index") + 1).alias("tier"),
+        "tier",
         round_to("flow", 6).alias("delta"),
         (F.col("price_ratio") - 1).alias("price_change"),
     )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.flow import extremes, lead_lag, liquidations, price_response, recent, tier_views, variants
+from tapemill.flow import backtest, extremes, lead_lag, liquidations, price_response, recent, tier_views, variants
 from tapemill.market.sizes import bar_size_quantiles
+from tapemill.quality.prices import without_far_off_prints
 from tapemill.sources.tables import read_table
 
 
@@ -80,6 +81,11 @@ def cvd_zscore_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_response.returns_by_zscore(read_table(spark, data_dir, "trades"))
 
 
+def cvd_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following each tier's trailing z-score earned per market and day, with far-off prints left out."""
+    return backtest.follow_each_tier(without_far_off_prints(read_table(spark, data_dir, "trades")))
+
+
 def cvd_price_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a tier's flow and the price went opposite ways."""
     return price_response.divergences(read_table(spark, data_dir, "trades"))
@@ -90,6 +96,11 @@ def tier_flow_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_lag.flow_correlations(read_table(spark, data_dir, "trades"))
 
 
+def order_sign_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each market's orders keep their direction: its autocorrelation at lags of 1 to 64 bars."""
+    return lead_lag.direction_autocorrelation(read_table(spark, data_dir, "trades"))
+
+
 def liquidation_cvd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older tape's CVD split into forced and voluntary trading, minute by minute."""
     return liquidations.forced_and_voluntary_cvd(read_table(spark, data_dir, "history_trades"))

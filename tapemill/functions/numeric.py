@@ -60,6 +60,14 @@ def finite_or_zero(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value)).otherwise(0.0)
 
 
+def correlation(left: Column, right: Column) -> Column:
+    """Aggregate: Pearson's correlation over the rows with both values; null unless both vary.
+
+    ``F.corr`` raises an error for a constant column in ANSI mode.
+    """
+    return F.try_divide(F.regr_sxy(left, right), F.sqrt(F.regr_sxx(left, right)) * F.sqrt(F.regr_syy(left, right)))
+
+
 def approx_quantiles(value: Column | str, quantiles: Mapping[str, float]) -> list[Column]:
     """Aggregates: the named quantiles, from one mergeable sketch.
 

@@ -4,18 +4,17 @@ Spark's casts accept more than a tape should hold (``1d``, ``0x1p3``, tabs, date
 each reader checks the shape of the text first.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MILLISECOND, whole_quotient
 from tapemill.functions.numeric import as_column, is_finite
 
+DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _NOT_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _WALL_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # The spellings of a boolean flag, in lower case.
@@ -23,16 +22,6 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 
-def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add or replace ``columns``, at the end, so that each is evaluated once per row.
-
-    Spark copies a column's expression into every later filter on it, which for parsed text multiplies
-    the cost of a job. It does not look through a generator, so the columns come from one of a single row.
-    """
-    parsed = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(parsed)))
-
-
 def _is_padded(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A *+(?:{pattern}) *+\z")
 
@@ -69,7 +58,7 @@ def parse_flag(text: Column | str) -> Column:
 def parse_iso_time(text: Column | str) -> Column:
     """Epoch microseconds from ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` followed by ``Z`` or an offset."""
     text = as_column(text)
-    shape = rf"\A{_DATE}T{_WALL_TIME}(?:\.[0-9]{{1,6}})?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
+    shape = rf"\A{DATE}T{_WALL_TIME}(?:\.[0-9]{{1,6}})?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
     return F.when(text.rlike(shape), F.unix_micros(text.try_cast("timestamp")))
 
 
@@ -84,5 +73,5 @@ def parse_staged_time(text: Column | str) -> Column:
     whole_second = F.unix_micros(F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp"))
     ten_thousandths = F.rpad(F.substring(text, 21, 4), 4, "0").try_cast("long")
     milliseconds = whole_quotient(ten_thousandths + 5, 10) % 1000
-    shape = rf"\A{_DATE} {_WALL_TIME}(?:\.[0-9]++)?\z"
+    shape = rf"\A{DATE} {_WALL_TIME}(?:\.[0-9]++)?\z"
     return F.when(text.rlike(shape), whole_second + milliseconds * MILLISECOND)

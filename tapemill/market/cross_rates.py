@@ -1,4 +1,4 @@
-"""Prices across markets: the premium of derivatives over spot, and each asset's dollar rate."""
+"""Prices across markets: index prices, the premium of derivatives over spot, and each asset's dollar rate."""
 
 from itertools import count
 
@@ -16,6 +16,25 @@ from tapemill.operators.trades import DOLLAR, MARKET, all_present, listed_trades
 _PAIR = ("base_asset", "quote_asset")
 
 
+def index_prices(trades: DataFrame, instruments: DataFrame, width: int = MINUTE) -> DataFrame:
+    """Per asset and interval, the median of the volume-weighted prices of its spot and perpetual dollar markets.
+
+    From three markets on, no single one can carry the index away. ``dispersion_bps`` is the distance from
+    the cheapest market to the dearest. The median sees one value per listing, however dense the tape is.
+    """
+    undated = (F.col("quote_asset") == DOLLAR) & F.col("kind").isin("spot", "perpetual")
+    listed = listed_trades(trades, instruments.where(undated & all_present(*_PAIR)).select(*MARKET, "base_asset"))
+    markets = listed.groupBy(floor_time("timestamp", width).alias("start_us"), "base_asset", *MARKET).agg(
+        F.sum(notional()).alias("notional"), (F.sum(notional()) / F.sum("amount")).alias("vwap")
+    )
+    return markets.groupBy("base_asset", "start_us").agg(
+        F.count("*").alias("market_count"),
+        F.median("vwap").alias("index_price"),
+        (1e4 * (F.log(F.max("vwap")) - F.log(F.min("vwap")))).alias("dispersion_bps"),
+        F.sum("notional").alias("notional"),
+    )
+
+
 def basis_over_spot(
     trades: DataFrame, instruments: DataFrame, max_age: int = MINUTE, segment_rows: int = SEGMENT_ROWS
 ) -> DataFrame:

@@ -61,6 +61,12 @@ def frequent_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.recurring_amounts(read_table(spark, data_dir, "trades"))
 
 
+def asset_index_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's dollar price per minute as the median over its markets, with how far they lie apart."""
+    trades = read_table(spark, data_dir, "trades")
+    return cross_rates.index_prices(trades, read_table(spark, data_dir, "instruments"))
+
+
 def derivative_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly premium of perpetual and dated contracts over the latest spot price."""
     trades = read_table(spark, data_dir, "trades")

@@ -13,6 +13,8 @@ from tapemill.operators.staging import materialize
 from tapemill.operators.trades import MARKET, usable_trades
 
 BLOCK_MARKETS = 256
+# The most returns in a block, markets times hours. A long history gets blocks of fewer markets.
+BLOCK_RETURNS = 2**22
 
 _CORRELATION_DECIMALS = 6
 # A variance this small next to the mean square is rounding noise from a constant series.
@@ -68,6 +70,8 @@ def comovement_groups(
     blocks, and it hands on one edge per market that keeps the connections found there.
     """
     markets, market_count = number_rows_densely(hourly_returns(trades), MARKET)
+    hour_count = markets.select(F.explode("returns.hour")).distinct().count()
+    block_markets = min(block_markets, BLOCK_RETURNS // (hour_count + 1) or 1)
     block, partner = F.col("block"), F.col("partner")
     blocks = F.sequence(F.lit(0), F.lit(max(market_count - 1, 0) // block_markets).cast("long"))
     sent = markets.select(ROW_NO, "returns", period_index(ROW_NO, block_markets).alias("block"))

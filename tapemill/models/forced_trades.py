@@ -1,13 +1,17 @@
 """Learning to recognize liquidations from the older tape, which has the flag that newer tapes lack."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import SECOND
+from tapemill.functions.clock import HOUR, SECOND, floor_time
+from tapemill.functions.sides import direction
 from tapemill.models.linear import fit_probability, latest_day_start, squashed_move
 from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows_densely
 from tapemill.operators.staging import materialize
 from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
+from tapemill.operators.trades import MARKET, usable_trades
 from tapemill.sources.history import usable_history
 
 _NEIGHBOURS = (-2, -1, 1, 2)
@@ -16,37 +20,64 @@ _CASCADE_PACE = 5 * SECOND
 _TYPICAL_MOVE = 10e-4
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     """Forced trades are large, stand alone in their instant, push the price, and follow each other closely."""
 
     def unusual_size(step: int) -> Column:
         return F.tanh((F.log(neighbour("size", step)) - F.col("usual_log_size")) / 3)
 
-    direction = F.col("direction")
+    own_direction = F.col("direction")
     features = [unusual_size(0)]
     for step in _NEIGHBOURS:
-        distance = F.abs(neighbour("time_us", step) - F.col("time_us"))
-        follows = (distance > 0) & (neighbour("direction", step) == direction)
+        distance = F.abs(neighbour("time_us", step).cast("double") - F.col("time_us"))
+        follows = (distance > 0) & (neighbour("direction", step) == own_direction)
         in_step = follows.cast("int") * F.exp(-distance / _CASCADE_PACE)
-        push = direction * squashed_move(F.col("price"), neighbour("price", step), _TYPICAL_MOVE)
+        push = own_direction * squashed_move(F.col("price"), neighbour("price", step), _TYPICAL_MOVE)
         features += [distance == 0, in_step, in_step * unusual_size(step), push]
-    return features
-
+    return {f"feature_{index}": feature for index, feature in enumerate(features)}
 
-def score_forced_trades(history: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Every usable trade of the latest day with ``p_forced``, learned from the flags of earlier days.
 
-    The features describe a trade and its neighbours on the tape. No flag is among them.
-    """
-    order = ["market", "time_us", "id", "direction", "price", "size"]
-    numbered, _ = number_rows_densely(usable_history(history), order)
-    series = by_row_number(["market"], segment_rows)
+def _with_features(trades: DataFrame, market: Sequence[str], segment_rows: int) -> DataFrame:
+    """Describe each trade and its neighbours in its ``market``. No feature depends on a flag or on the asset's unit."""
+    numbered, _ = number_rows_densely(trades, [*market, "time_us", "id", "direction", "price", "size"])
+    series = by_row_number(market, segment_rows)
     context = neighbour_columns(series, ["time_us", "direction", "price", "size"], _NEIGHBOURS)
     context["usual_log_size"] = F.avg(F.log("size")).over(series.in_segment.rowsBetween(-_CONTEXT_ROWS, _CONTEXT_ROWS))
-    features = {f"feature_{index}": feature for index, feature in enumerate(_features())}
-    trades = with_surroundings(numbered, series, context, behind=_CONTEXT_ROWS, ahead=_CONTEXT_ROWS)
-    trades = materialize(trades.withColumns(features).select("market", "id", "time_us", "forced", *features))
+    placed = with_surroundings(numbered, series, context, behind=_CONTEXT_ROWS, ahead=_CONTEXT_ROWS)
+    return placed.select(*trades.columns, *[feature.alias(name) for name, feature in _features().items()])
+
+
+def _fit(training: DataFrame) -> Column:
+    features = [F.col(name) for name in training.columns if name.startswith("feature_")]
+    return fit_probability(training, features, F.col("forced"), ~F.col("forced"))
 
-    is_scored, forced = F.col("time_us") >= latest_day_start(trades, "time_us"), F.col("forced")
-    p_forced = fit_probability(trades.where(~is_scored), [F.col(name) for name in features], forced, ~forced)
+
+def score_forced_trades(history: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """Every usable trade of the latest day with ``p_forced``, learned from the flags of earlier days."""
+    trades = materialize(_with_features(usable_history(history), ["market"], segment_rows))
+    is_scored = F.col("time_us") >= latest_day_start(trades, "time_us")
+    p_forced = _fit(trades.where(~is_scored))
     return trades.where(is_scored).select("market", "id", "time_us", "forced", p_forced.alias("p_forced"))
+
+
+def estimate_forced_flow(
+    trades: DataFrame, history: DataFrame, width: int = HOUR, segment_rows: int = SEGMENT_ROWS
+) -> DataFrame:
+    """Per market and period of a tape without flags, how much trading was probably forced.
+
+    The model learns from all of ``history``. Each trade counts with its probability toward
+    ``forced_trades``, ``forced_volume`` and ``forced_delta``, the part of ``delta`` that nobody chose.
+    """
+    p_forced = _fit(materialize(_with_features(usable_history(history), ["market"], segment_rows)))
+    tape = usable_trades(trades).withColumnsRenamed({"timestamp": "time_us", "amount": "size"})
+    tape = tape.select(*MARKET, "time_us", "id", direction().alias("direction"), "price", "size")
+    scored = _with_features(tape, MARKET, segment_rows).withColumn("p_forced", p_forced)
+    chance, size, delta = F.col("p_forced"), F.col("size"), F.col("direction") * F.col("size")
+    return scored.groupBy(*MARKET, floor_time("time_us", width).alias("start_us")).agg(
+        F.count("*").alias("trade_count"),
+        F.sum(size).alias("volume"),
+        F.sum(delta).alias("delta"),
+        F.sum(chance).alias("forced_trades"),
+        F.sum(chance * size).alias("forced_volume"),
+        F.sum(chance * delta).alias("forced_delta"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.models.common_factor import flow_factor
 from tapemill.models.comovement import comovement_groups
-from tapemill.models.forced_trades import score_forced_trades
+from tapemill.models.forced_trades import estimate_forced_flow, score_forced_trades
 from tapemill.models.price_direction import score_price_direction
 from tapemill.models.price_impact import fit_price_impact
 from tapemill.models.regimes import cluster_market_hours
@@ -29,6 +29,11 @@ def liquidation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_forced_trades(read_table(spark, data_dir, "history_trades"))
 
 
+def inferred_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly volume and delta of the newer tape that were probably forced, learned from the older tape."""
+    return estimate_forced_flow(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "history_trades"))
+
+
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's volume in every hour of the latest day, forecast one hour ahead."""
     return forecast_hourly_volume(read_table(spark, data_dir, "trades"))

@@ -18,9 +18,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether a flat table is within ``limit_bytes``. It is read for this, so it should be stored or materialized."""
-    text_bytes = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(16 * len(rows.columns)).cast("long"))
+    """Whether a table of scalars and arrays of numbers is within ``limit_bytes``.
+
+    It is read for this, so it should be stored or materialized.
+    """
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    arrays = [8 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = sum(map(or_zero, texts + arrays), F.lit(16 * len(rows.columns)).cast("long"))
     (size,) = rows.agg(or_zero(F.sum(row_bytes))).first()
     return size <= limit_bytes
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MILLISECOND, SECOND, floor_time, is_more_than_after, utc_day
-from tapemill.functions.parsing import parse_double, parse_staged_time, with_parsed
+from tapemill.functions.evaluation import with_computed
+from tapemill.functions.parsing import parse_double, parse_staged_time
 from tapemill.functions.sides import BUY, is_buy
 
 MARKET = ("exchange", "symbol")
@@ -76,4 +77,4 @@ def trades_from_typed(typed: DataFrame) -> DataFrame:
 
 def trades_from_staged_text(staged: DataFrame) -> DataFrame:
     """Trades from a staged tape: ``timestamp`` is rebuilt from the text ``time``, ``amount`` is a number."""
-    return with_parsed(staged, {"timestamp": parse_staged_time("time"), "amount": parse_double("amount")})
+    return with_computed(staged, {"timestamp": parse_staged_time("time"), "amount": parse_double("amount")})

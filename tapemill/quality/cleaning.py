@@ -8,8 +8,7 @@ from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.trades import TRADE_KEY
 from tapemill.plans.backfill import newest_deliveries
 from tapemill.plans.dedupe import first_arrivals
-from tapemill.quality.prices import mark_far_off_prints, with_inferred_side
-from tapemill.sources.tape_files import TAPE_FIELDS
+from tapemill.quality.prices import with_inferred_side, without_far_off_prints
 
 
 def _one_row_per_trade(trades: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -25,8 +24,7 @@ def clean_trades(trades: DataFrame, deliveries: DataFrame) -> DataFrame:
     the side is as ``recorded``, was ``respelled`` from another case or padding, or comes from the
     ``tick_rule``. Both it and the side are null if the market's price has not moved yet.
     """
-    repaired = materialize(_one_row_per_trade(trades, deliveries))
-    sound = mark_far_off_prints(repaired).where(~F.col("is_far_off")).select(*TAPE_FIELDS, "delivery_id")
+    sound = without_far_off_prints(materialize(_one_row_per_trade(trades, deliveries)))
 
     word, inferred = F.lower(F.trim("side")), F.col("inferred_side")
     is_readable = word.isin(BUY, SELL)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import MINUTE, period_index
+from tapemill.functions.clock import MINUTE, period_index, utc_day
 from tapemill.functions.numeric import round_to
 from tapemill.functions.sides import BUY, SELL, has_plain_side
 from tapemill.operators.medians import exact_medians
@@ -44,6 +44,11 @@ def far_off_prints(trades: DataFrame, tolerance: float = 0.05) -> DataFrame:
     return far_off.select(*MARKET, "timestamp", "id", "price", "median_price", "deviation")
 
 
+def without_far_off_prints(trades: DataFrame) -> DataFrame:
+    """The usable trades whose price is near their market's median."""
+    return mark_far_off_prints(trades).where(~F.col("is_far_off")).select(*trades.columns)
+
+
 def _price_before_last_move(in_order: WindowSpec) -> Column:
     """The nearest earlier price that differs; a first row may bring its own in ``prior_price``."""
     previous = F.lag("price").over(in_order)
@@ -76,7 +81,26 @@ def with_inferred_side(usable: DataFrame, segment_rows: int = SEGMENT_ROWS) -> D
     return _with_prior_price(numbered, segment_rows).select(*usable.columns, prior, inferred.alias("inferred_side"))
 
 
+def _both_sides(trades: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    return with_inferred_side(usable_trades(trades).select(*MARKET, "timestamp", "id", "side", "price"), segment_rows)
+
+
 def sides_by_tick_rule(trades: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """The usable trades without a plain side, with the side that their price suggests."""
-    usable = usable_trades(trades).select(*MARKET, "timestamp", "id", "side", "price")
-    return with_inferred_side(usable, segment_rows).where(~has_plain_side())
+    return _both_sides(trades, segment_rows).where(~has_plain_side())
+
+
+def agreement_with_tick_rule(trades: DataFrame, alarm: float = 3.0) -> DataFrame:
+    """Per market and day, the share of plainly sided trades whose recorded side is the one their price suggests.
+
+    Takers who buy lift the price, so the share is well above a half. A feed that reports the maker's side
+    instead turns the CVD upside down; a day ``looks_inverted`` if the share is more than ``alarm``
+    standard deviations below that of tossing a coin.
+    """
+    judged = _both_sides(trades).where(has_plain_side() & F.col("inferred_side").isNotNull())
+    count, agreeing = F.count("*"), F.count_if(F.col("side") == F.col("inferred_side"))
+    return judged.groupBy(*MARKET, utc_day("timestamp").alias("day")).agg(
+        count.alias("trade_count"),
+        (agreeing / count).alias("agreement"),
+        (count - 2 * agreeing > alarm * F.sqrt(count)).alias("looks_inverted"),
+    )

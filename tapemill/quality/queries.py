@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.quality import cleaning, gaps, prices, reports, text_fields
+from tapemill.quality import cleaning, files, gaps, prices, reports, text_fields
 from tapemill.sources.folders import new_work_folder
 from tapemill.sources.tables import read_table, write_table
 
@@ -32,6 +32,11 @@ def infer_tape_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_fields.infer_column_types(read_table(spark, data_dir, "tape_lines"))
 
 
+def daily_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily files with the days missing before each, and their trades of other days and venues."""
+    return files.file_inventory(read_table(spark, data_dir, "tape_lines"))
+
+
 def text_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged trades that would land in different bars by their text time and by their epoch."""
     return text_fields.time_disagreements(read_table(spark, data_dir, "text_trades"))
@@ -58,6 +63,11 @@ def tick_rule_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.sides_by_tick_rule(read_table(spark, data_dir, "trades"))
 
 
+def side_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each market's recorded sides fit its price moves, to catch a feed that reports them inverted."""
+    return prices.agreement_with_tick_rule(read_table(spark, data_dir, "trades"))
+
+
 def clean_trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tape as a table without repeats and far-off prints, with the backfill merged and sides repaired."""
     trades, deliveries = (read_table(spark, data_dir, name) for name in ("trades", "backfill_trades"))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MILLISECOND, floor_time
-from tapemill.functions.parsing import is_decimal, parse_integer, parse_staged_time, with_parsed
+from tapemill.functions.evaluation import with_computed
+from tapemill.functions.parsing import is_decimal, parse_integer, parse_staged_time
 from tapemill.sources.tape_files import TAPE_FIELDS, field_text, is_trade_line, split_lines
 
 # From narrow to wide: each type can hold every value of those before it.
@@ -40,7 +41,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def time_disagreements(staged: DataFrame) -> DataFrame:
     """The staged trades whose text time and epoch timestamp do not both name the same millisecond."""
-    parsed = with_parsed(staged, {"timestamp": parse_integer("timestamp"), "text_us": parse_staged_time("time")})
+    parsed = with_computed(staged, {"timestamp": parse_integer("timestamp"), "text_us": parse_staged_time("time")})
     epoch = floor_time("timestamp", MILLISECOND)
     times = parsed.select("exchange", "symbol", "id", "time", epoch.alias("epoch_us"), "text_us")
     return times.withColumn("diff_us", F.try_subtract("text_us", "epoch_us")).where("diff_us IS DISTINCT FROM 0")

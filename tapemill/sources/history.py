@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MILLISECOND, floor_time
-from tapemill.functions.parsing import parse_finite, parse_flag, parse_iso_time, with_parsed
+from tapemill.functions.evaluation import with_computed
+from tapemill.functions.parsing import parse_finite, parse_flag, parse_iso_time
 from tapemill.functions.sides import direction, is_buy
 
 
 def _with_values(history: DataFrame) -> DataFrame:
     numbers = {name: parse_finite(name) for name in ("price", "size")}
-    return with_parsed(history, numbers | {"time_us": parse_iso_time("time"), "forced": parse_flag("liquidation")})
+    return with_computed(history, numbers | {"time_us": parse_iso_time("time"), "forced": parse_flag("liquidation")})
 
 
 def typed_history(history: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Spark cannot safely overwrite a folder that it is reading. So every change is wr
 and a small commit file, written last, lists the folders that make up each table and the changes that
 are in. Until then readers see the earlier state, and a restarted job does the change again.
 
-One job writes to a location at a time. Nothing is deleted here: folders that the newest commit file
-does not list can be left to the storage's own clean-up.
+One job writes to a location at a time. Nothing is deleted here: ``unused_folders`` names what the
+storage's own clean-up may take.
 """
 
 import json
@@ -109,11 +109,7 @@ class TableStore:
             rows = gather_by_hour(rows, table.clock)
         period_name = F.coalesce(table.period().cast("string"), F.lit("null"))
         rows.withColumn("period", period_name).write.partitionBy("period").parquet(target)
-        added = [
-            (json.loads(name.removeprefix("period=")), f"{folder}/{name}")
-            for name in folders.child_names(self._spark, target)
-            if name.startswith("period=")
-        ]
+        added = self._parts_of(folder)
         kept = [] if periods is None else [entry for entry in self._folders(table) if entry[0] not in periods]
         self._state["folders"][table.name] = kept + added
         self._state["schemas"][table.name] = rows.schema.jsonValue()
@@ -143,6 +139,24 @@ class TableStore:
         folders.publish_text(self._spark, self._commit_file(self._commit_count + 1), json.dumps(self._state))
         self._commit_count += 1
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced or left by a stopped run, but not those of a change still under way."""
+        unused = []
+        for name, entries in self._state["folders"].items():
+            in_use = {part for _, part in entries}
+            for change in folders.child_names(self._spark, f"{self._location}/{name}"):
+                if int(change.partition("-")[0]) <= self._commit_count:
+                    parts = {part for _, part in self._parts_of(f"{name}/{change}")}
+                    unused += sorted(parts - in_use) if parts & in_use else [f"{name}/{change}"]
+        return [f"{self._location}/{folder}" for folder in unused]
+
+    def _parts_of(self, folder: str) -> list[tuple[Period, str]]:
+        return [
+            (json.loads(name.removeprefix("period=")), f"{folder}/{name}")
+            for name in folders.child_names(self._spark, f"{self._location}/{folder}")
+            if name.startswith("period=")
+        ]
+
     def _folders(self, table: Table) -> list[tuple[Period, str]]:
         return self._state["folders"].get(table.name, [])
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tapemill.functions.parsing import parse_finite, parse_integer, with_parsed
+from tapemill.functions.evaluation import with_computed
+from tapemill.functions.parsing import parse_finite, parse_integer
 from tapemill.sources.folders import literal_path, qualified_uri
 from tapemill.sources.tables import FILES_OF_ANY_AGE
 
@@ -34,6 +35,8 @@ TAPE_HEADER = ",".join(TAPE_FIELDS)
 
 LARGE_FILE_BYTES = 64 * 2**20
 
+# The smallest of the large files is dealt into this many pieces, and larger ones into more.
+_PIECES = 4
 _PARSERS = {LongType(): parse_integer, DoubleType(): parse_finite}
 _WHOLE_FOLDER = {"recursiveFileLookup": True, "pathGlobFilter": "*.{gz,csv}"}
 _NO_SKIPPED_FILES = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -44,10 +47,16 @@ def _path_below(spark: SparkSession, folder: str) -> Column:
 
 
 def _spread_lines(text: DataFrame, path: Column, large_file_bytes: int) -> DataFrame:
-    """One task has to unpack a gzip file, but the lines of a large one are parsed all over the cluster."""
-    columns = [path.alias("path"), F.col("value").alias("line")]
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    spread = text.where(is_large).select(*columns).hint("rebalance")
+    """One task has to unpack a gzip file, but the lines of a large one are parsed by many.
+
+    They are dealt into pieces of even size and not to all tasks in turn. A task so holds the lines of few
+    days, and a table divided by day does not get a small file from every task for every day. The seed
+    makes a repeated task deal the same way.
+    """
+    columns, size = [path.alias("path"), F.col("value").alias("line")], F.col("_metadata.file_size")
+    is_large = size > large_file_bytes
+    piece = F.floor(F.rand(seed=0) * _PIECES * size / (large_file_bytes + 1)).alias("piece")
+    spread = text.where(is_large).select(*columns, piece).hint("rebalance", "path", "piece").drop("piece")
     return text.where(~is_large).select(*columns).unionByName(spread)
 
 
@@ -95,7 +104,7 @@ def watch_tape_folder(
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the line cut at every comma."""
-    return with_parsed(lines, {"fields": F.split("line", ",")})
+    return with_computed(lines, {"fields": F.split("line", ",")})
 
 
 def is_trade_line() -> Column:
@@ -116,7 +125,7 @@ def _field_value(name: str) -> Column:
 
 def with_field_values(split: DataFrame) -> DataFrame:
     """Add each field of split lines in its declared type; null if it is empty or unreadable."""
-    return with_parsed(split, {name: _field_value(name) for name in TAPE_FIELDS})
+    return with_computed(split, {name: _field_value(name) for name in TAPE_FIELDS})
 
 
 def parse_trades(lines: DataFrame) -> DataFrame:

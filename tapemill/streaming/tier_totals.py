@@ -2,19 +2,22 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import MINUTE, floor_time
+from tapemill.functions.clock import DAY, MINUTE, floor_time
 from tapemill.functions.numeric import sums
 from tapemill.operators.bars import millisecond_bars, only_tiered, with_flow
+from tapemill.operators.series import SEGMENT, Series, running_totals
 from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.sources.store import Table, TableStore
 
 BAR_PARTS = Table("bar_parts", clock="time_us")
 TIER_MINUTES = Table("tier_minutes", clock="minute_us")
+TIER_DAYS = Table("tier_days")
 
 _PARTS = ("trade_count", "buy_count", "sum_size")
+_BY_TIER = Series(["tier"], "minute_us", DAY)
 
 
 def _minute_totals(parts: DataFrame) -> DataFrame:
@@ -26,25 +29,32 @@ def _minute_totals(parts: DataFrame) -> DataFrame:
     )
 
 
+def _carry_on(store: TableStore, minutes: DataFrame, first_day: float, replaced: set[int]) -> None:
+    """Store all minutes from ``first_day`` on with their running totals; each earlier day adds one row to those."""
+    is_earlier = TIER_MINUTES.period() < first_day
+    earlier_days = store.read(TIER_DAYS, like=minutes).where(is_earlier)
+    totals = running_totals(minutes.unionByName(earlier_days), _BY_TIER, {"cum_sum": "volume", "cum_sum_cvd": "delta"})
+    written = store.replace(TIER_MINUTES, totals.where(~is_earlier).drop(SEGMENT), replaced).rows
+    day_totals = [F.min("minute_us").alias("minute_us"), *sums("bar_count", "volume", "delta")]
+    days = _BY_TIER.summarize(_BY_TIER.cut(written.select(*minutes.columns).unionByName(earlier_days)), *day_totals)
+    store.replace(TIER_DAYS, days.drop(SEGMENT))
+
+
 def add_trades(store: TableStore, trades: DataFrame) -> None:
     """Store the batch's share of each bar, rebuild the minutes that it touches, and carry the totals on.
 
     A minute is rebuilt from all parts of its bars, so a bar counts only in the tier of its final size.
-    The result has one row per tier and minute, and is rewritten from the earliest touched day on.
+    The result has one row per tier and minute, and is read and rewritten from the earliest touched day on.
     """
     parts = millisecond_bars(trades).select("time_us", floor_time("time_us", MINUTE).alias("minute_us"), *_PARTS)
     added = store.append(BAR_PARTS, parts.dropna(subset="minute_us"))
     touched = broadcast_if_small(materialize(added.rows.select("minute_us").distinct()))
     rebuilt = _minute_totals(store.read(BAR_PARTS, added.periods).join(touched, "minute_us", "left_semi"))
-    kept = store.read(TIER_MINUTES, like=rebuilt).select(*rebuilt.columns).join(touched, "minute_us", "left_anti")
 
-    over_minutes = Window.partitionBy("tier").orderBy("minute_us")
-    minutes = kept.unionByName(rebuilt).withColumns(
-        {"cum_sum": F.sum("volume").over(over_minutes), "cum_sum_cvd": F.sum("delta").over(over_minutes)}
-    )
     first_day = min(added.periods, default=math.inf)
     moved = {day for day in store.periods(TIER_MINUTES) if day >= first_day}
-    store.replace(TIER_MINUTES, minutes.where(TIER_MINUTES.period() >= first_day), moved)
+    stored = store.read(TIER_MINUTES, moved, like=rebuilt).select(*rebuilt.columns)
+    _carry_on(store, rebuilt.unionByName(stored.join(touched, "minute_us", "left_anti")), first_day, moved)
 
 
 def current_totals(store: TableStore) -> DataFrame:

@@ -5,12 +5,15 @@ low tier, so the tier series credit small traders with the flow of a large one.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import HOUR, MILLISECOND, MINUTE, SECOND, floor_time
+from tapemill.functions.evaluation import with_computed
 from tapemill.functions.sides import has_plain_side, signed
 from tapemill.functions.tiers import SIZE_TIERS
 from tapemill.operators.runs import Runs
@@ -60,14 +63,16 @@ def _on_a_beat(prints: DataFrame, pacing: Pacing) -> DataFrame:
     series, around = pacing.alike(reach), range(-pacing.max_strangers - 1, pacing.max_strangers + 2)
     times = neighbour_columns(series, ["time_us"], around)
     placed = with_surroundings(prints, series, times, behind=reach, ahead=reach)
-    triples = [
-        F.struct(_pause(first, middle).alias("pace"), _pause(middle, last).alias("pause"))
+    in_company = placed.where(F.least(_pause(-1, 0), _pause(0, 1)) <= reach)
+    # NaN fits no pace. Without nulls to check, the test of all triples stays small enough for the JVM to compile.
+    offsets = {f"offset_{step}": F.coalesce(_pause(0, step), F.lit(float("nan"))) for step in around}
+    at = dict(zip(around, map(F.col, offsets)))
+    even_triples = [
+        pacing.fits(at[last] - at[middle], at[middle] - at[first])
         for first, middle, last in combinations(around, 3)
         if 0 in (first, middle, last)
     ]
-    is_even = F.exists(F.array(*triples), lambda triple: pacing.fits(triple["pause"], triple["pace"]))
-    has_company = F.least(_pause(-1, 0), _pause(0, 1)) <= reach
-    return placed.where(has_company & is_even).select(*prints.columns)
+    return with_computed(in_company, offsets).where(reduce(or_, even_triples)).select(*prints.columns)
 
 
 def _steps(slices: DataFrame, pacing: Pacing, longest: int) -> DataFrame:

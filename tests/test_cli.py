@@ -6,6 +6,7 @@ import pytest
 
 from tapemill.catalog import all_queries
 from tapemill.cli import main
+from tapemill.plans.late_bars import read_bars
 from tapemill.sources.tables import table_path
 from tapemill.streaming.jobs import LIVE_JOBS
 from tests.awkward_tables import write_data_folder
@@ -81,6 +82,19 @@ def test_a_live_job_catches_up_and_ends(spark, run, data, tmp_path):
     shutil.copy(table_path(data, "trades"), tmp_path / "inbox" / "trades")
     run("watch", "minute_candles", tmp_path / "inbox", tmp_path / "job")
     assert_rows(LIVE_JOBS["minute_candles"].result(spark, f"{tmp_path}/job").select("volume"), [(5.0,)])
+    run("export", "minute_candles", tmp_path / "job", data)
+    assert_rows(spark.read.parquet(table_path(data, "minute_candles")).select("volume"), [(5.0,)])
+
+
+def test_a_late_delivery_is_merged_once_and_leaves_the_old_bars_unused(spark, run, data, capsys):
+    run("store-bars", table_path(data, "trades"), f"{data}/stored")
+    for _ in range(2):
+        run("merge-late", table_path(data, "backfill_trades"), f"{data}/stored", "monday")
+    assert capsys.readouterr().out == "merged\nalready in\n"
+    assert_rows(read_bars(spark, f"{data}/stored").select("sum_size", "outcome"), [(3.0, "updated"), (3.0, "kept")])
+    run("list-unused", f"{data}/stored")
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert unused.startswith(f"{data}/stored/bars/00000001-")
 
 
 def test_a_query_is_written_as_a_table(spark, run, data):

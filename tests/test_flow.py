@@ -1,5 +1,6 @@
 """Views of volume delta that SQL cannot state, or whose segments the sample tables are too small to cut."""
 
+import math
 import statistics
 from itertools import accumulate
 from random import Random
@@ -7,7 +8,7 @@ from random import Random
 import pytest
 
 from tapemill.catalog import plain_sql
-from tapemill.flow import extremes, queries, recent, variants
+from tapemill.flow import backtest, extremes, lead_lag, queries, recent, variants
 from tapemill.functions.clock import MILLISECOND, MINUTE, SECOND
 from tapemill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows
@@ -45,6 +46,20 @@ def test_episodes_are_joined_across_segments(spark, medium_dir):
     assert_matches_sql(episodes, plain_sql(queries.cvd_extreme_episodes), medium_dir)
 
 
+def test_later_bars_are_found_across_segments(spark, medium_dir):
+    memory = lead_lag.direction_autocorrelation(read_table(spark, medium_dir, "trades"), segment_rows=64)
+    assert_matches_sql(memory, plain_sql(queries.order_sign_memory), medium_dir)
+
+
+def test_a_position_earns_only_the_move_after_its_signal_and_pays_both_ways(spark):
+    quiet = [("buy", 11.0, 100.0), ("sell", 11.0, 90.0)] * 2
+    closes = [*quiet, ("buy", 500.0, 200.0), ("buy", 9000.0, 202.0)]
+    trades = [Trade(T0 + number * 5 * MINUTE, *close) for number, close in enumerate(closes)]
+    earned = backtest.follow_each_tier(frame(spark, "trades", trades)).drop("exchange", "symbol", "day")
+    gross = 1e4 * math.log(1.01)
+    assert_rows(earned, [*[(tier, 6, 0, 0, 0.0, 0.0) for tier in (1, 2, 3)], (4, 6, 1, 2, gross, gross - 4)])
+
+
 def test_each_market_is_tiered_by_its_own_bounds(spark, awkward_dir):
     bounds = {("north", "AAA"): (1.0, 12.25), ("south", "AAA"): (2.5, 2.5)}
     markets, expected = usable_by(stored_trades(awkward_dir), lambda trade: trade.market), []

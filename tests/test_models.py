@@ -15,12 +15,13 @@ from tapemill.functions.clock import DAY, HOUR, MINUTE, SECOND
 from tapemill.models import queries
 from tapemill.models.common_factor import flow_factor
 from tapemill.models.comovement import comovement_groups
-from tapemill.models.forced_trades import score_forced_trades
+from tapemill.models.forced_trades import estimate_forced_flow, score_forced_trades
 from tapemill.models.price_direction import score_price_direction
 from tapemill.models.regimes import cluster_market_hours
 from tapemill.models.size_tiers import cluster_bar_sizes
 from tapemill.models.trade_side import score_trade_sides
 from tapemill.models.volume_forecast import forecast_hourly_volume
+from tapemill.sources.history import usable_history
 from tapemill.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.tapes import T0, Trade, bars_of, frame, grouped, stored_trades, usable_by
@@ -70,6 +71,22 @@ def test_liquidations_are_learned_without_looking_at_the_scored_days_flags(spark
     assert_rows(blinded.drop("forced"), scored.drop("forced"))
 
 
+def test_the_forced_flow_of_a_held_out_day_is_estimated_from_a_tape_without_flags(spark, large_dir):
+    history = read_table(spark, large_dir, "history_trades")
+    flagged = usable_history(history).toPandas()
+    latest_day = int(flagged.time_us.max()) // DAY * DAY
+    held_out, delta = [], Counter()
+    for row in flagged[flagged.time_us >= latest_day].dropna().itertuples():
+        side = "buy" if row.direction > 0 else "sell"
+        held_out.append(Trade(row.time_us, side, row.size, row.price, symbol=row.market))
+        delta[row.market, row.time_us // HOUR * HOUR] += row.forced * row.direction * row.size
+
+    earlier = history.where(F.unix_micros(F.try_to_timestamp("time")) < latest_day)
+    hours = estimate_forced_flow(frame(spark, "trades", held_out), earlier).where("trade_count >= 20").toPandas()
+    truth = pd.Series([delta[hour] for hour in zip(hours.symbol, hours.start_us)])
+    assert (hours.forced_delta / hours.volume).corr(truth / hours.volume) > 0.8
+
+
 def test_each_usable_row_of_the_older_tapes_latest_day_is_scored_once(spark):
     def row(number, time, flag="False", size="1", market="AAA"):
         return number, market, "?", size, "buy", flag, time

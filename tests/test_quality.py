@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tapemill.catalog import plain_sql
 from tapemill.functions.clock import DAY, HOUR
-from tapemill.quality import gaps, prices, queries, reports
+from tapemill.quality import files, gaps, prices, queries, reports
 from tapemill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_quantile, assert_rows
-from tests.tapes import T0, Trade, frame, grouped, stored_trades
+from tests.tapes import T0, Trade, frame, grouped, stored_trades, tape_line
 
 
 def test_latency_estimates_are_delays_of_the_right_rank(spark, dense_dir):
@@ -54,3 +54,25 @@ def test_id_gaps_may_be_billions_long_and_cross_segments(spark):
     deliveries = frame(spark, "backfill_trades", [Trade(id=number) for number in (-99, -5, -5, 0, 65, 10**9, 10**10)])
     found = gaps.missing_id_ranges(trades, deliveries, segment_rows=2).drop("exchange", "symbol")
     assert_rows(found, [(-63, -2, 62, 1), (1, 62, 62, 0), (65, 5 * 10**9 - 1, 5 * 10**9 - 65, 2)])
+
+
+def test_a_feed_looks_inverted_only_if_its_sides_are(spark, medium_dir):
+    trades = read_table(spark, medium_dir, "trades")
+    assert prices.agreement_with_tick_rule(trades).where("looks_inverted").isEmpty()
+    inverted = prices.agreement_with_tick_rule(trades.replace({"buy": "sell", "sell": "buy"}, subset="side"))
+    assert_rows(inverted.where("trade_count >= 300").select("looks_inverted").distinct(), [(True,)])
+
+
+def test_the_inventory_finds_missing_days_and_misfiled_trades(spark):
+    # The files and their damaged lines are made up.
+    contents = {
+        "a/north_trades_2022-01-02_SPOT.csv.gz": [tape_line(T0), tape_line(T0 - 1), tape_line("x"), "cut,off"],
+        "a/north_trades_2022-01-05_SPOT.csv.gz": [""],
+        "b/north_trades_2022-01-09_SPOT.csv.gz": [tape_line(T0)],
+        "a/south_trades_2022-01-02_SPOT.csv.gz": [tape_line(T0), tape_line(T0).removeprefix("north")],
+        "a/north_trades_2022-02-30_SPOT.csv.gz": [tape_line(T0)],
+    }
+    lines = [(path, number, line) for path, own in contents.items() for number, line in enumerate(own, start=1)]
+    counts = [(4, 2, 1, 0, 0), (1, 0, 0, 0, 2), (1, 1, 1, 0, 0), (2, 2, 0, 1, 0), (1, 1, 0, 0, 0)]
+    inventory = files.file_inventory(frame(spark, "tape_lines", lines)).drop("exchange", "day")
+    assert_rows(inventory, [(path, *own) for path, own in zip(contents, counts)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapemill.flow import extremes, price_response, recent, variants
 from tapemill.functions.clock import HOUR, MINUTE
 from tapemill.market import candles, sizes, slices
-from tapemill.operators.staging import broadcast_if_small, materialize
+from tapemill.operators.staging import broadcast_if_small, fits_broadcast, materialize
 from tapemill.operators.trades import MARKET, all_present
 from tapemill.plans.tier_cvd import CvdSettings, tier_series
 from tapemill.sources.tables import read_table
@@ -83,6 +83,11 @@ def test_a_table_is_broadcast_only_within_its_limit(spark, capsys, limit_bytes,
     assert join in final_plan(spark.range(100).join(broadcast_if_small(lookup, limit_bytes), "id"), capsys)
 
 
+def test_arrays_count_toward_the_broadcast_limit(spark):
+    lookup = spark.range(1).select(F.array_repeat(F.lit(0.5), 1000).alias("centres"))
+    assert fits_broadcast(lookup, 10**4) and not fits_broadcast(lookup, 10**3)
+
+
 def test_a_checkpoint_lies_in_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()

@@ -1,8 +1,11 @@
 """Readers, writers and restartable tables. All file contents, damaged ones too, are made up."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY, HOUR
 from tapemill.functions.numeric import sums
@@ -65,6 +68,14 @@ def test_the_lines_of_a_large_file_are_spread_over_tasks_also_in_a_stream(spark,
         assert (written.count(), len(written.inputFiles())) == (1000, 8)
 
 
+def test_a_file_just_over_the_limit_goes_to_a_few_tasks_and_not_to_all(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 32})
+    file = write_tape_file(tmp_path / "day.csv.gz", [tape_line()] * 999)
+    lines = read_tape_folder(spark, str(tmp_path), large_file_bytes=Path(file).stat().st_size - 1)
+    loads = [count for _, count in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1000 and 1 < len(loads) <= 4
+
+
 def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert folders.new_work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -96,6 +107,21 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     assert_rows(tables.read(TOTALS), [(-1, 1), (T0, 12), (None, 13)])
 
 
+def test_only_replaced_and_abandoned_folders_are_unused(spark, tmp_path):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    abandoned = TableStore(spark, str(tmp_path)).append(TOTALS, totals(spark, (T0, 1))).rows
+    tables = TableStore(spark, str(tmp_path))
+    tables.replace(TOTALS, totals(spark, (-1, 1), (T0, 2)))
+    replaced = tables.read(TOTALS, {-1})
+    tables.merge(TOTALS, totals(spark, (-1, 1)), add_up)
+    tables.commit()
+    tables.replace(TOTALS, totals(spark, (T0, 3)))
+    unused = TableStore(spark, str(tmp_path)).unused_folders()
+    assert set(map(Path, unused)) == {folder_of(abandoned).parent, folder_of(replaced)}
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit("first")

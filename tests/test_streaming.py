@@ -7,13 +7,16 @@ batch is done again and another is delivered twice.
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tapemill.functions.clock import DAY, MILLISECOND, MINUTE, SECOND
+from tapemill.sources.store import TableStore
 from tapemill.sources.tables import SCHEMAS
 from tapemill.streaming.jobs import LIVE_JOBS
+from tapemill.streaming.tier_totals import TIER_MINUTES
 from tests.awkward_tables import awkward_trades, awkward_updates
 from tests.books import replay
 from tests.compare import assert_rows
@@ -142,6 +145,17 @@ def test_a_late_trade_moves_its_bar_to_another_tier_and_restates_later_days(spar
     assert_rows(run.deliver(trades=[Trade(None)]).catch_up(), restated)
 
 
+def test_the_totals_are_carried_on_without_reading_the_minutes_of_earlier_days(spark, tmp_path):
+    run = Run(spark, tmp_path, "tier_cvd")
+    run.deliver(trades=[Trade(T0, amount=0.5), Trade(T0 + MINUTE, "sell", 0.25)]).catch_up()
+    earlier = run.deliver(trades=[Trade(T0 + DAY, amount=2.0)]).catch_up().collect()
+    with patch.object(TableStore, "read", autospec=True, side_effect=TableStore.read) as read:
+        totals = run.deliver(trades=[Trade(T0 + 2 * DAY, amount=0.125)]).catch_up()
+    assert_rows(totals, [*earlier, (1, T0 + 2 * DAY, 1, 0.875, 0.625)])
+    in_batch, _ = (call.args[2:] for call in read.call_args_list if call.args[1] == TIER_MINUTES)
+    assert in_batch == (set(),)
+
+
 def test_a_late_trade_withdraws_alerts_on_both_sides_of_midnight(spark, tmp_path):
     run = Run(spark, tmp_path, "flow_alerts")
     assert run.deliver(trades=[Trade(T0)] * 10).catch_up().count() == 5
