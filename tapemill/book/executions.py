@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapemill.book.quotes import best_quotes
 from tapemill.functions.clock import HOUR, floor_time
-from tapemill.functions.numeric import round_size, sum_if, sums
+from tapemill.functions.numeric import sum_if, sums
 from tapemill.functions.sides import has_plain_side, is_buy
 from tapemill.operators.asof import join_latest_before
 from tapemill.operators.staging import broadcast_if_small, materialize
@@ -35,23 +35,26 @@ def hourly_effective_spread(trades: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def hourly_hidden_volume(trades: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per market and hour, the volume that takers got at the best price beyond the amount shown there.
+    """Per market and hour, the volume that traded against orders which the book did not show.
 
-    A *take* is all trades of one timestamp and side at the best price on offer just before it. What it
-    gets in excess comes from hidden orders, which can absorb a one-sided CVD without the price moving.
+    Such orders can absorb a one-sided CVD without the price moving. They give themselves away by trades
+    inside the spread, and by trades of one timestamp that take more at the best price than stood there.
+    Only trades with a plain side count, and only if the book before them has a best bid below a best ask.
     """
     quotes = materialize(best_quotes(updates))
     sided = _trades_with_a_book(trades, quotes).where(has_plain_side())
     fills = sided.groupBy("timestamp", "price", *MARKET, "side").agg(*sums("amount"))
-    best_price, shown = (
-        F.when(is_buy(), F.col(f"ask_{name}")).otherwise(F.col(f"bid_{name}")) for name in ("price", "amount")
-    )
-    takes = join_latest_before(fills, quotes, MARKET, "timestamp").where(F.col("price") == best_price)
-    takes, is_beyond = takes.withColumn("excess", round_size(F.col("amount") - shown)), F.col("excess") > 0
-    return takes.groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us")).agg(
-        F.count("*").alias("take_count"),
-        F.count_if(is_beyond).alias("oversize_count"),
-        F.sum("amount").alias("taken_volume"),
-        sum_if(is_beyond & ~is_buy(), "excess").alias("hidden_bid_volume"),
-        sum_if(is_beyond & is_buy(), "excess").alias("hidden_ask_volume"),
+
+    price, amount, bid, ask = map(F.col, ("price", "amount", "bid_price", "ask_price"))
+    is_inside = (bid < price) & (price < ask)
+    shown = F.when(is_inside, 0.0).when(is_buy() & (price == ask), F.col("ask_amount"))
+    shown = shown.when(~is_buy() & (price == bid), F.col("bid_amount"))
+    matched = join_latest_before(fills, quotes, MARKET, "timestamp").where(bid < ask)
+    matched = matched.withColumn("hidden", F.greatest(amount - shown, F.lit(0.0)))
+    return matched.groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us")).agg(
+        F.sum(amount).alias("volume"),
+        sum_if(is_inside, amount).alias("inside_volume"),
+        sum_if(~is_buy(), "hidden").alias("hidden_bid_volume"),
+        sum_if(is_buy(), "hidden").alias("hidden_ask_volume"),
+        (F.sum("hidden") / F.sum(amount)).alias("hidden_share"),
     )

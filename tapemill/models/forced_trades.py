@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import HOUR, SECOND, floor_time
+from tapemill.functions.clock import HOUR, MILLISECOND, SECOND, floor_time
 from tapemill.functions.sides import direction
 from tapemill.models.linear import fit_probability, latest_day_start, squashed_move
 from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows_densely
@@ -21,7 +21,10 @@ _TYPICAL_MOVE = 10e-4
 
 
 def _features() -> dict[str, Column]:
-    """Forced trades are large, stand alone in their instant, push the price, and follow each other closely."""
+    """Forced trades are large, are filled in one piece, push the price, and follow each other closely.
+
+    Some venues stamp the fills of one order microseconds apart, which must not pass for a cascade.
+    """
 
     def unusual_size(step: int) -> Column:
         return F.tanh((F.log(neighbour("size", step)) - F.col("usual_log_size")) / 3)
@@ -30,10 +33,11 @@ def _features() -> dict[str, Column]:
     features = [unusual_size(0)]
     for step in _NEIGHBOURS:
         distance = F.abs(neighbour("time_us", step).cast("double") - F.col("time_us"))
-        follows = (distance > 0) & (neighbour("direction", step) == own_direction)
+        same_order = distance < MILLISECOND
+        follows = ~same_order & (neighbour("direction", step) == own_direction)
         in_step = follows.cast("int") * F.exp(-distance / _CASCADE_PACE)
         push = own_direction * squashed_move(F.col("price"), neighbour("price", step), _TYPICAL_MOVE)
-        features += [distance == 0, in_step, in_step * unusual_size(step), push]
+        features += [same_order, in_step, in_step * unusual_size(step), push]
     return {f"feature_{index}": feature for index, feature in enumerate(features)}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.clock import MINUTE, is_more_than_after, period_index
 from tapemill.functions.numeric import sum_if
 from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows
-from tapemill.operators.series import Series, running_totals
+from tapemill.operators.series import running_totals
 from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.trades import MARKET, TRADE_KEY, all_present
 
@@ -68,7 +68,7 @@ def missing_id_ranges(trades: DataFrame, deliveries: DataFrame, segment_rows: in
     )
 
 
-def venue_silences(trades: DataFrame, longer_than: int = 5 * MINUTE) -> DataFrame:
+def venue_silences(trades: DataFrame, longer_than: int = 5 * MINUTE, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """The stretches between two trades of an exchange that are ``longer_than`` so many microseconds.
 
     ``other_trades`` counts the trades of other exchanges strictly inside: many mean an outage, few a
@@ -94,6 +94,8 @@ def venue_silences(trades: DataFrame, longer_than: int = 5 * MINUTE) -> DataFram
         F.min("timestamp").alias("timestamp"), F.count("*").alias("trades")
     )
     timeline = counts.select("timestamp", "trades").unionByName(edges, allowMissingColumns=True)
-    counted = running_totals(timeline, Series([], "timestamp", MINUTE), {"trades_so_far": "trades"})
+    # A count has no sign, so it sorts before the edges of its microsecond.
+    ordered = number_rows(timeline, ["timestamp", "sign"])
+    counted = running_totals(ordered, by_row_number([], segment_rows), {"trades_so_far": "trades"})
     inside = sum_if(F.col("trades_so_far").isNotNull(), F.col("sign") * F.col("trades_so_far"))
     return counted.where(F.col("sign").isNotNull()).groupBy(silence).agg(inside.alias("other_trades"))

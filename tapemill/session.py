@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, by default in its longest form.
+    "spark.sql.ui.explainMode": "simple",
     # With isolation, every restart of a stream compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -69,8 +69,9 @@ def _rows(table: pa.Table) -> Iterable[tuple]:
     return zip(*[column.to_pylist() for column in columns])
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the statement."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(sql, data_dir)
     assert _types(actual) == _types(expected)
     assert_rows(_rows(actual), _rows(expected))

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -67,6 +68,28 @@ def dense_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """The queries of the module's selected tests, run a few at a time, since planning one keeps only one core busy."""
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
+
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for test in request.session.items:
+        if test.module is request.module and "result" in test.fixturenames:
+            case = test.callspec.params
+            started[test] = pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries, query, tables):
+    """What the test's ``query`` returns for the data folder whose fixture is named by ``tables``."""
+    return started_queries[request.node].result()
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes settings of the session until the end of the test."""

@@ -57,10 +57,10 @@ def test_liquidity_added_and_removed(spark, segment_rows):
     assert_rows(result.drop("balance"), [(*minute, added[minute], removed[minute]) for minute in added])
 
 
-def test_hidden_volume_is_what_an_instant_takes_beyond_the_amount_shown_before_it(spark):
+def test_hidden_volume_is_what_trades_inside_the_spread_or_beyond_the_amount_shown(spark):
     updates = [Update(1, T0, "bid", 99.0, 5.0), Update(2, T0, "ask", 100.0, 2.0), Update(3, T0 + 5, "ask", 100.0, 9.0)]
-    beyond = [Trade(T0 + 5, amount=1.5), Trade(T0 + 5, amount=1.5)]
-    others = [Trade(T0, amount=7.0), Trade(T0 + 5, "buy", 7.0, 101.0), Trade(T0 + 6, "sell", 5.0, 99.0)]
-    trades = frame(spark, "trades", [*beyond, *others, Trade(T0 + 7, None, 50.0, 99.0)])
-    hidden = executions.hourly_hidden_volume(trades, frame(spark, "book_updates", updates))
-    assert_rows(hidden, [("north", "AAA", T0, 2, 1, 8.0, 0.0, 1.0)])
+    hidden = [Trade(T0 + 5, amount=1.5), Trade(T0 + 5, amount=1.5), Trade(T0 + 8, "sell", 5.0, 99.5)]
+    shown = [Trade(T0 + 5, "buy", 7.0, 101.0), Trade(T0 + 6, "sell", 5.0, 99.0)]
+    trades = frame(spark, "trades", [*hidden, *shown, Trade(T0, amount=7.0), Trade(T0 + 7, None, 50.0, 99.0)])
+    hours = executions.hourly_hidden_volume(trades, frame(spark, "book_updates", updates))
+    assert_rows(hours, [("north", "AAA", T0, 20.0, 5.0, 5.0, 1.0, 0.3)])

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import DAY, HOUR, MINUTE, SECOND
+from tapemill.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND, floor_time
 from tapemill.models import queries
 from tapemill.models.common_factor import flow_factor
 from tapemill.models.comovement import comovement_groups
@@ -87,6 +87,16 @@ def test_the_forced_flow_of_a_held_out_day_is_estimated_from_a_tape_without_flag
     assert (hours.forced_delta / hours.volume).corr(truth / hours.volume) > 0.8
 
 
+def test_the_forced_share_does_not_depend_on_how_a_venue_stamps_its_fills(spark, medium_dir):
+    trades, history = (read_table(spark, medium_dir, name) for name in ("trades", "history_trades"))
+
+    def forced_trades(microseconds):
+        stamped = trades.withColumn("timestamp", floor_time("timestamp", MILLISECOND) + microseconds)
+        return estimate_forced_flow(stamped.dropna(subset="id"), history).agg(F.sum("forced_trades")).first()[0]
+
+    assert forced_trades(F.pmod("id", F.lit(1000))) == pytest.approx(forced_trades(0), rel=0.05)
+
+
 def test_each_usable_row_of_the_older_tapes_latest_day_is_scored_once(spark):
     def row(number, time, flag="False", size="1", market="AAA"):
         return number, market, "?", size, "buy", flag, time

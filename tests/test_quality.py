@@ -49,6 +49,11 @@ def test_the_tick_rule_looks_back_through_segments_of_one_price(spark, awkward_d
     assert_matches_sql(sides, plain_sql(queries.tick_rule_sides), awkward_dir)
 
 
+def test_other_venues_trades_are_counted_across_segments(spark, awkward_dir):
+    silences = gaps.venue_silences(read_table(spark, awkward_dir, "trades"), segment_rows=3)
+    assert_matches_sql(silences, plain_sql(queries.feed_silences), awkward_dir)
+
+
 def test_id_gaps_may_be_billions_long_and_cross_segments(spark):
     trades = frame(spark, "trades", [Trade(id=number) for number in (-65, -64, -1, 0, 63, 64, 64, 5 * 10**9)])
     deliveries = frame(spark, "backfill_trades", [Trade(id=number) for number in (-99, -5, -5, 0, 65, 10**9, 10**10)])

@@ -1,25 +1,37 @@
 """Every query against the plain SQL beside it, on tables without rows, and on numbers at their limits."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tapemill.catalog import all_queries, plain_sql
 from tests.compare import assert_matches_sql
 
-QUERIES = all_queries()
-STATED_IN_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
+QUERIES = list(all_queries().values())
+MANUAL = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+
+
+def documented_columns(name: str) -> list[str]:
+    returns = re.search(rf"### {name}\n[^#]*- Returns: ([^#]*)", MANUAL)
+    return re.findall(r"\w+", returns[1]) if returns else []
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("query", [query for query in QUERIES if plain_sql(query)])
+def test_query_returns_what_its_sql_states(request, query, tables, result):
+    assert_matches_sql(result, plain_sql(query), request.getfixturevalue(tables))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_only_the_rows_that_are_always_there(spark, empty_dir, name):
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_the_documented_columns_and_only_the_rows_that_are_always_there(query, result):
     always = {"tier_cvd_stats": 4, "tier_flow_lead_lag": 96}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == always.get(name, 0)
+    assert result.column_names == documented_columns(query.__name__)
+    assert result.num_rows == always.get(query.__name__, 0)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_numbers_at_the_limits_of_their_types_stop_no_query(spark, extreme_dir, name):
-    QUERIES[name](spark, extreme_dir).write.format("noop").mode("overwrite").save()
+@pytest.mark.parametrize("tables", ["extreme_dir"])
+@pytest.mark.parametrize("query", QUERIES)
+def test_numbers_at_the_limits_of_their_types_stop_no_query(result):
+    result.validate()

@@ -149,3 +149,9 @@ def test_scattered_rows_do_not_give_a_file_per_task_and_day(spark, tmp_path):
     rows = [(T0 + day * DAY + second, 1) for day in range(5) for second in range(0, HOUR, HOUR // 40)]
     written = TableStore(spark, str(tmp_path)).replace(TOTALS, totals(spark, *rows).repartition(8))
     assert len(written.rows.inputFiles()) == 5
+
+
+def test_a_busy_hour_is_written_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    one_hour = spark.range(T0, T0 + 100_000, numPartitions=8).toDF("time_us").withColumn("total", F.lit(1))
+    assert len(TableStore(spark, str(tmp_path)).replace(TOTALS, one_hour).rows.inputFiles()) >= 4
