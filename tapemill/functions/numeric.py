@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SIZE_DECIMALS = 8
 QUANTILE_ACCURACY = 5000
+INTEGER_SKETCH_SIZE = 2**13
 
 
 def as_column(value: Column | str) -> Column:
@@ -69,9 +70,18 @@ def correlation(left: Column, right: Column) -> Column:
 
 
 def approx_quantiles(value: Column | str, quantiles: Mapping[str, float]) -> list[Column]:
-    """Aggregates: the named quantiles, from one mergeable sketch.
+    """Aggregates: the named quantiles of doubles, from one mergeable sketch.
 
     Each is a value that occurs, at a rank that is off by at most 1 in ``QUANTILE_ACCURACY`` rows.
     """
     estimates = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
     return [estimates[index].alias(name) for index, name in enumerate(quantiles)]
+
+
+def approx_integer_quantiles(value: Column | str, quantiles: Mapping[str, float]) -> list[Column]:
+    """Aggregates: the named quantiles of 64-bit integers, which ``approx_quantiles`` would round to doubles.
+
+    Each is a value that occurs. The sketch is randomized; a rank is rarely off by more than 1 in 2500 rows.
+    """
+    sketch = F.kll_sketch_agg_bigint(value, INTEGER_SKETCH_SIZE)
+    return [F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name) for name, share in quantiles.items()]

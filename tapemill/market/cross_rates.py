@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import HOUR, MINUTE, floor_time, is_more_than_after, utc_day
-from tapemill.functions.numeric import sum_if
+from tapemill.functions.numeric import sum_if, sums
 from tapemill.functions.sides import signed
 from tapemill.operators.asof import carry_forward
 from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows
 from tapemill.operators.staging import materialize
-from tapemill.operators.trades import DOLLAR, MARKET, all_present, listed_trades, notional
+from tapemill.operators.trades import DOLLAR, MARKET, MARKET_DAY, all_present, listed_trades, notional
 
 _PAIR = ("base_asset", "quote_asset")
 
@@ -74,20 +74,19 @@ def _rates_through(links: DataFrame, hops: int) -> DataFrame:
     )
 
 
-def dollar_rates(trades: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Each asset's dollar rate per day, through the shortest chains of spot markets that reach the dollar.
-
-    The rate is the amount-weighted price of the asset against quotes one hop nearer, times their rates.
-    Markets are never inverted and rates never revised, so cycles do no harm. The tape is read once; the
-    search runs on one row per day and pair of assets, until a hop adds nothing.
-    """
-    spot = instruments.where((F.col("kind") == "spot") & all_present(*_PAIR) & (F.col("base_asset") != DOLLAR))
-    daily = listed_trades(trades, spot.select(*MARKET, *_PAIR)).groupBy(utc_day("timestamp").alias("day"), *_PAIR)
-    links = materialize(
-        daily.agg(
-            F.sum(notional()).alias("notional"), F.sum("amount").alias("volume"), F.count("*").alias("trade_count")
-        )
+def _market_days(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    listed = listed_trades(trades, instruments.select(*MARKET, "kind", *_PAIR)).withColumn("day", utc_day("timestamp"))
+    return listed.groupBy(*MARKET_DAY, "kind", *_PAIR).agg(
+        F.count("*").alias("trade_count"),
+        F.sum("amount").alias("volume"),
+        F.sum(notional()).alias("notional"),
+        F.sum(signed(notional())).alias("delta"),
     )
+
+
+def _search_rates(market_days: DataFrame) -> DataFrame:
+    spot = market_days.where((F.col("kind") == "spot") & all_present(*_PAIR) & (F.col("base_asset") != DOLLAR))
+    links = materialize(spot.groupBy("day", *_PAIR).agg(*sums("notional", "volume", "trade_count")))
     direct = links.where(F.col("quote_asset") == DOLLAR).withColumn("usd_rate", F.lit(1.0))
     rates = newest = materialize(_rates_through(direct, hops=1))
     for hops in count(2):
@@ -100,17 +99,25 @@ def dollar_rates(trades: DataFrame, instruments: DataFrame) -> DataFrame:
         rates = rates.unionByName(newest)
 
 
+def dollar_rates(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each asset's dollar rate per day, through the shortest chains of spot markets that reach the dollar.
+
+    The rate is the amount-weighted price of the asset against quotes one hop nearer, times their rates.
+    Markets are never inverted and rates never revised, so cycles do no harm. The tape is read once; the
+    search runs on one row per day and pair of assets, until a hop adds nothing.
+    """
+    return _search_rates(_market_days(trades, instruments))
+
+
 def turnover_in_dollars(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each listed market's daily notional and volume delta in dollars, whatever it is quoted in.
 
     The dollar values are null on a day when no chain of spot markets leads from the quote asset to the dollar.
     """
-    listed = listed_trades(trades, instruments.select(*MARKET, "quote_asset"))
-    daily = listed.groupBy(*MARKET, utc_day("timestamp").alias("day"), "quote_asset").agg(
-        F.sum(notional()).alias("notional"), F.sum(signed(notional())).alias("delta")
-    )
-    rates = dollar_rates(trades, instruments).select("day", F.col("asset").alias("quote_asset"), "usd_rate")
+    daily = materialize(_market_days(trades, instruments))
+    rates = _search_rates(daily).select("day", F.col("asset").alias("quote_asset"), "usd_rate")
     rate = F.when(F.col("quote_asset") == DOLLAR, 1.0).otherwise(F.col("usd_rate"))
+    values = ("notional", "delta")
     return daily.join(rates, ["day", "quote_asset"], "left").select(
-        *daily.columns, *[(F.col(name) * rate).alias(f"usd_{name}") for name in ("notional", "delta")]
+        *MARKET_DAY, "quote_asset", *values, *[(F.col(name) * rate).alias(f"usd_{name}") for name in values]
     )

@@ -5,7 +5,7 @@ is described on its own by a *profile*, and the profiles are shifted and merged
 pairwise update of Chan, Golub and LeVeque, which does not lose digits the way sums of squares do.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -80,26 +80,31 @@ def scale_over(frame: WindowSpec) -> dict[str, Column]:
     return {name: F.last(name).over(frame) for name in SCALE}
 
 
-def resume_scored(
-    rows: DataFrame, series: Series, profiles: DataFrame, totals: list[str], scored: str, frame: WindowSpec
-) -> DataFrame:
-    """Turn the ``totals`` columns into running totals and add ``z``, the z-score of the one named ``scored``.
+def scored_openings(profiles: DataFrame, series: Series, totals: Collection[str], frame: WindowSpec) -> DataFrame:
+    """Each segment's opening ``totals``, and the scale of its series up to the end of ``frame``.
 
-    ``profiles`` are accumulated and hold each segment's sum of every total. A row is scored against the
-    series up to the end of ``frame``, a window over them.
+    ``profiles`` are accumulated and hold each segment's sum of every total; ``frame`` is a window over them.
     """
-    openings = profiles.withColumns(
-        {name: F.sum(name).over(series.earlier_segments) for name in totals} | scale_over(frame)
-    )
+    opening_totals = {name: F.sum(name).over(series.earlier_segments) for name in totals}
+    return profiles.withColumns(opening_totals | scale_over(frame))
+
+
+def resume_scored(
+    rows: DataFrame, series: Series, openings: DataFrame, totals: Collection[str], scored: str
+) -> DataFrame:
+    """Turn the ``totals`` columns into running totals and add ``z``, the z-score of the one named ``scored``."""
     running = {name: F.sum(name).over(series.in_segment) for name in totals}
     scale = {name: F.first(name).over(series.in_segment) for name in SCALE}
     return series.resume(rows, openings, running | scale).withColumn("z", z_score(scored)).drop(*SCALE)
 
 
 def scored_totals(rows: DataFrame, series: Series, totals: Mapping[str, Column | str], scored: str) -> DataFrame:
-    """Add running ``totals`` and ``z``, the z-score of the total named ``scored`` over its whole series."""
-    rows = series.cut(rows).withColumns({name: as_column(value) for name, value in totals.items()})
+    """Add running ``totals`` and ``z``, the z-score of the total named ``scored`` over its whole series.
+
+    The profiles and the final pass both need each segment in order, so they read one shuffle of the rows.
+    """
+    rows = series.gather(series.cut(rows)).withColumns({name: as_column(value) for name, value in totals.items()})
     other_sums = sums(*[name for name in totals if name != scored])
     profiles = profile_segments(rows, series, scored, *other_sums, *series.fillers(rows, list(totals)))
-    profiles = accumulate_profiles(profiles, series, scored)
-    return resume_scored(rows, series, profiles, list(totals), scored, series.all_segments)
+    openings = scored_openings(accumulate_profiles(profiles, series, scored), series, totals, series.all_segments)
+    return resume_scored(rows, series, series.gather(openings), totals, scored)

@@ -18,6 +18,8 @@ from tapemill.functions.numeric import as_column, sums
 
 SEGMENT = "_segment"
 
+_MAX_GATHERED_PARTITIONS_PER_CORE = 8
+
 
 @dataclass(frozen=True)
 class Series:
@@ -44,6 +46,17 @@ class Series:
         """Add the segment number."""
         return rows.withColumn(SEGMENT, self.segment())
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that are cut by segment, for all later steps to share.
+
+        Since version 4.1, Spark keeps this partitioning through a union of two gathered frames, but it then
+        merges no small partitions. So a session with far more partitions than cores leaves the rows as they
+        are, and each step shuffles for itself.
+        """
+        spark = rows.sparkSession
+        per_core = int(spark.conf.get("spark.sql.shuffle.partitions")) / spark.sparkContext.defaultParallelism
+        return rows if per_core > _MAX_GATHERED_PARTITIONS_PER_CORE else rows.repartition(SEGMENT, *self.keys)
+
     def summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row of aggregates per segment of rows that are cut."""
         return rows.groupBy(SEGMENT, *self.keys).agg(*aggregates)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.clock import DAY, day_start, period_index, utc_day
 from tapemill.operators.bars import tier_bars
 from tapemill.operators.ranking import top_rows
-from tapemill.operators.scores import MOMENTS, accumulate_profiles, profile_segments, resume_scored
+from tapemill.operators.scores import MOMENTS, accumulate_profiles, profile_segments, resume_scored, scored_openings
 from tapemill.operators.series import SEGMENT, Series
 from tapemill.operators.staging import materialize
 from tapemill.sources.store import Table, TableStore
@@ -56,7 +56,8 @@ def append_days(trades: DataFrame, location: str, through: date | None = None) -
 
     own_day = Window.partitionBy("tier", period_index(SEGMENT, DAY // _BY_TIER.span)).orderBy(SEGMENT)
     own_day = own_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scored = resume_scored(bars, _BY_TIER, profiles, _TOTALS, "cum_sum_cvd", own_day)
+    openings = scored_openings(profiles, _BY_TIER, _TOTALS, own_day)
+    scored = resume_scored(bars, _BY_TIER, openings, _TOTALS, "cum_sum_cvd")
     added = store.append(
         SERIES,
         scored.select(

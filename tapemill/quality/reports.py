@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import HOUR, MILLISECOND, floor_time, period_index, utc_day
-from tapemill.functions.numeric import approx_quantiles
+from tapemill.functions.numeric import approx_integer_quantiles
 from tapemill.functions.sides import has_plain_side
 from tapemill.functions.tiers import SIZE_TIERS
 from tapemill.operators.trades import all_present, is_late
@@ -57,7 +57,7 @@ def feed_latency(trades: DataFrame) -> DataFrame:
     hourly = delays.where(all_present("exchange", "delay")).groupBy(
         "exchange", floor_time("local_timestamp", HOUR).alias("hour_us")
     )
-    quantiles = approx_quantiles("delay", {"p50_us": 0.5, "p99_us": 0.99})
+    quantiles = approx_integer_quantiles("delay", {"p50_us": 0.5, "p99_us": 0.99})
     return hourly.agg(F.count("*").alias("trade_count"), F.max("delay").alias("max_us"), *quantiles)
 
 

@@ -35,7 +35,7 @@ def add_trades(store: TableStore, trades: DataFrame) -> None:
             "high_price": F.col("price"),
         }
     )
-    store.merge(FRAGMENTS, _BURSTS.cells(single_trades), _BURSTS.fragments)
+    store.merge(FRAGMENTS, _BURSTS.cells(single_trades), _BURSTS.fragments, FRAGMENTS.periods_of(single_trades))
 
 
 def current_bursts(store: TableStore, min_trades: int = 5) -> DataFrame:

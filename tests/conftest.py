@@ -1,3 +1,5 @@
+"""The session and the data folders that the tests share."""
+
 import os
 from concurrent.futures import ThreadPoolExecutor
 

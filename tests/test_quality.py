@@ -28,6 +28,19 @@ def test_a_delay_beyond_64_bits_is_skipped(spark):
     assert_rows(reports.feed_latency(frame(spark, "trades", trades)), [("north", T0, 1, -5, -5, -5)])
 
 
+def test_a_delay_too_long_for_a_double_is_reported_as_it_occurs(spark):
+    delay = 2**62 + 1
+    hours = reports.feed_latency(frame(spark, "trades", [Trade(T0 - delay, local_timestamp=T0)]))
+    assert_rows(hours, [("north", T0, 1, delay, delay, delay)])
+
+
+def test_latency_estimates_keep_their_rank_when_many_sketches_are_merged(spark):
+    count = 2_000_000
+    arrivals = {"exchange": F.lit("north"), "local_timestamp": F.lit(T0), "timestamp": T0 - F.col("id")}
+    (hour,) = reports.feed_latency(spark.range(count, numPartitions=40).withColumns(arrivals)).collect()
+    assert (hour.p50_us, hour.p99_us) == pytest.approx((0.5 * count, 0.99 * count), abs=0.001 * count)
+
+
 def test_bar_estimates_are_within_five_percent(spark, dense_dir):
     groups = {}
     for trade in stored_trades(dense_dir):

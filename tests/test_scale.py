@@ -14,6 +14,7 @@ from tapemill.operators.trades import MARKET, all_present
 from tapemill.plans.tier_cvd import CvdSettings, tier_series
 from tapemill.sources.tables import read_table
 from tapemill.sources.tape_files import parse_trades
+from tests.compare import assert_rows
 from tests.tapes import T0
 
 
@@ -57,6 +58,22 @@ def test_the_main_job_reads_four_columns_and_aggregates_before_it_shuffles(spark
     assert "partial_sum(amount" in plan.split("FileScan")[0].split("Exchange")[-1]
 
 
+@pytest.mark.parametrize("job", [tier_series, series_by_market, extremes.extreme_episodes])
+def test_the_profiles_and_the_scored_bars_share_one_shuffle(spark, small_dir, capsys, job):
+    plan = final_plan(job(read_table(spark, small_dir, "trades")), capsys)
+    assert re.search(r"ReusedExchange .*hashpartitioning\(_segment", plan)
+    assert re.search(r"Sort .*\n.*- Union", plan)
+
+
+def test_far_too_many_partitions_are_merged_and_give_the_same_series(spark, small_dir, settings):
+    trades = read_table(spark, small_dir, "trades")
+    expected = series_by_market(trades).collect()
+    settings({"spark.sql.shuffle.partitions": 5000})
+    series = series_by_market(trades)
+    assert_rows(series, expected)
+    assert series.rdd.getNumPartitions() == 1
+
+
 def test_a_line_is_parsed_once_whatever_filters_follow(spark, small_dir, capsys):
     trades = parse_trades(read_table(spark, small_dir, "tape_lines")).where(all_present(*MARKET, "timestamp"))
     plan = final_plan(trades, capsys)
