@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.numeric import or_zero
-from tapemill.sources.folders import shared_folder
+from tapemill.sources.folders import WorkFolder, literal_path, shared_folder
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -17,6 +17,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_reread(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+    spark = rows.sparkSession
+    rows.write.parquet(folder.location, compression="zstd")
+    # Spark frees the write's shuffle files only once the application collects its garbage, which can take half an hour.
+    spark._jvm.System.gc()
+    return spark.read.schema(rows.schema).parquet(literal_path(folder.location))
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows now into a Parquet table in the shared folder, which cuts their lineage.
+
+    This suits large results better than ``materialize``: it is compressed, and readers skip unused columns.
+    """
+    return _write_and_reread(rows, WorkFolder(rows.sparkSession, label))
+
+
+class Relay:
+    """Stages the successive states of a loop, and keeps only the latest on disk."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: WorkFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage the next state. The one before can no longer be read."""
+        folder = WorkFolder(rows.sparkSession, self._label)
+        staged = _write_and_reread(rows, folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return staged
+
+
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether a table of scalars and arrays of numbers is within ``limit_bytes``.
 

@@ -45,6 +45,19 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+class WorkFolder:
+    """A new folder inside the shared folder, which this run made and so may remove again."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self.location = new_work_folder(spark, label)
+
+    def remove(self) -> None:
+        """Delete the folder with all that this run wrote there."""
+        file_system, path = _resolve(self._spark, self.location)
+        file_system.delete(path, True)
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The location as Spark spells it in the ``_metadata.file_path`` of the files below it."""
     file_system, path = _resolve(spark, location)
