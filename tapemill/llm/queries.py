@@ -1,11 +1,30 @@
 """The corpus operators, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.llm.decontamination import flag_contaminated
 from tapemill.llm.jaccard_join import near_duplicate_classes
+from tapemill.llm.language_id import identify_languages, learn_languages
+from tapemill.llm.licenses import scan_licenses
+from tapemill.llm.packing import packing_plan
+from tapemill.llm.pii import find_personal_data
+from tapemill.llm.pii_patterns import BASE_KINDS
 from tapemill.llm.substring_dedup import remove_repeated_passages
 from tapemill.llm.tables import read_corpus_table
+from tapemill.llm.toxicity import REJECT_SCORE, learn_lexicon, score_toxicity
+from tapemill.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_block_rules, rule_list, seed_labels
+
+# The crawl's listed rules, as host and path.
+URL_RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +38,51 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=13)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return kept.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by its listed rule, or else by rules mined from the crawl's weak labels."""
+    pages, listed = read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rule_list(spark, URL_RULES)
+    return filter_urls(pages, listed, mine_block_rules(seed_labels(pages, listed)))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them is held out of training, to measure the accuracy on."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
+    filters = learn_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, their strictest category, and where the notices stand."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_category", "notices")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away half or more of a benchmark item, and which item it covers best."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. A third of the labels is held out of training, to measure the accuracy on."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(1, 3)
+    scored = score_toxicity(docs, learn_lexicon(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= REJECT_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted by kind and as a digest, and the list of all its personal data."""
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    kinds = F.col("base_spans.kind")
+    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS)
+    digest = F.sha2(_listed("base_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _listed("spans").alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
