@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.operators.series import Series
-from tapemill.operators.staging import materialize
+from tapemill.operators.staging import stage
 
 ROW_NO = "row_no"
 SEGMENT_ROWS = 2**17
@@ -29,11 +29,11 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``row_no``, which rises with ``order`` (nulls first) but may jump.
 
     Rows that tie on the order are spread by the partition they came from, so even copies of one row do
-    not meet in one task. Range bounds are sampled, so the result is checkpointed to fix the numbers.
+    not meet in one task. Range bounds are sampled, so the result is staged to fix the numbers.
     """
     spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     ordered = spread.drop("_origin").sortWithinPartitions(*order)
-    return materialize(ordered.withColumn(ROW_NO, F.monotonically_increasing_id()))
+    return stage(ordered.withColumn(ROW_NO, F.monotonically_increasing_id()), "numbered")
 
 
 def number_rows_densely(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:

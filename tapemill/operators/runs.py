@@ -15,14 +15,13 @@ class Runs:
 
     All steps work on *pieces* of runs: rows of the keys, the integer positions ``start`` and ``end``, and
     the ``measures``, each given with the aggregate that merges it. A single event is a piece that starts
-    where it ends; if events take time, ``longest_event`` says how much at most.
+    where it ends.
     """
 
     keys: Sequence[str]
     max_gap: int
     measures: Mapping[str, Callable[[str], Column]]
     span: int = HOUR
-    longest_event: int = 0
     start: str = "start_us"
     end: str = "end_us"
 
@@ -47,7 +46,7 @@ class Runs:
         wanted = F.lit(True) if wanted is None else wanted
         starts_at = F.pmod(self.start, F.lit(self.span))
         ends_at = starts_at + (F.col(self.end) - F.col(self.start))
-        at_edge = (starts_at < self.max_gap + self.longest_event) | (ends_at >= self.span - self.max_gap)
+        at_edge = (starts_at < self.max_gap) | (ends_at >= self.span - self.max_gap)
         candidates = fragments.where(at_edge | wanted)
         return self._chain(candidates.withColumn("_group", F.when(~at_edge, F.col(self.start)))).where(wanted)
 

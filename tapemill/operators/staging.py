@@ -1,5 +1,7 @@
 """Computing a result once for several readers, in a way that survives the loss of executors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_reread(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+def _write_and_reread(rows: DataFrame, folder: WorkFolder, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
-    rows.write.parquet(folder.location, compression="zstd")
+    rows.write.partitionBy(*partition_by).parquet(folder.location, compression="zstd")
     # Spark frees the write's shuffle files only once the application collects its garbage, which can take half an hour.
     spark._jvm.System.gc()
     return spark.read.schema(rows.schema).parquet(literal_path(folder.location))
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows now into a Parquet table in the shared folder, which cuts their lineage.
 
-    This suits large results better than ``materialize``: it is compressed, and readers skip unused columns.
+    This suits large results better than ``materialize``: it is compressed, and readers skip unused columns, and
+    unused values of the columns ``partition_by``, which come last.
     """
-    return _write_and_reread(rows, WorkFolder(rows.sparkSession, label))
+    return _write_and_reread(rows, WorkFolder(rows.sparkSession, label), partition_by)
 
 
 class Relay:

@@ -14,16 +14,22 @@ from tapemill.operators.series import SEGMENT, Series
 _OFFSET = "_offset"
 
 
-def with_surroundings(
-    rows: DataFrame, series: Series, columns: Mapping[str, Column], *, behind: int = 0, ahead: int = 0
-) -> DataFrame:
-    """Add ``columns`` over ``series.in_segment`` that look at most so far ``behind`` and ``ahead``."""
+def lend(rows: DataFrame, series: Series, *, behind: int = 0, ahead: int = 0) -> DataFrame:
+    """Cut the rows into segments, each of which also gets the rows so far ``behind`` and ``ahead`` of it."""
     if max(behind, ahead) > series.span:
         raise ValueError("a window cannot reach further than one segment")
     own, offset = series.segment(), F.pmod(series.position, F.lit(series.span))
     first = own - (offset < ahead).cast("long")
     last = own + (offset >= series.span - behind).cast("long")
-    lent = rows.withColumn(SEGMENT, F.explode(F.sequence(first, last)))
+    return rows.withColumn(SEGMENT, F.explode(F.sequence(first, last)))
+
+
+def with_surroundings(
+    rows: DataFrame, series: Series, columns: Mapping[str, Column], *, behind: int = 0, ahead: int = 0
+) -> DataFrame:
+    """Add ``columns`` over ``series.in_segment`` that look at most so far ``behind`` and ``ahead``."""
+    own, offset = series.segment(), F.pmod(series.position, F.lit(series.span))
+    lent = lend(rows, series, behind=behind, ahead=ahead)
     lent = lent.withColumn(_OFFSET, offset + (own - F.col(SEGMENT)) * series.span)
     return lent.withColumns(dict(columns)).where(F.col(SEGMENT) == own).drop(_OFFSET)
 
