@@ -9,16 +9,18 @@ storage's own clean-up may take.
 """
 
 import json
+import math
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapemill.functions.clock import DAY, period_index
+from tapemill.functions.clock import DAY, MINUTE, period_index
 from tapemill.sources import folders
 from tapemill.sources.tables import gather_by_hour
 
@@ -26,8 +28,13 @@ Period = int | None
 
 # A change to more periods than this gathers its rows by time before it writes them.
 _FEW_PERIODS = 16
-# A period that appends have spread over more folders than this is rewritten as one.
+# Once appends have spread a period over more folders than this, some of like size are rewritten as one.
 MAX_FOLDERS_PER_PERIOD = 32
+# Folders are of like size if their sizes have the same logarithm to this base.
+_SIZE_RATIO = 8
+# A scan is given at most this many time ranges; the shortest gaps between any more are read too.
+_MAX_RANGES = 64
+_EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -35,12 +42,14 @@ class Table:
     """A table of a store, divided into periods of ``span`` by its epoch-microsecond column ``clock``.
 
     A change reads and rewrites only the periods that it touches. Rows without a time, and all rows of a
-    table without a clock, are in the period ``None``.
+    table without a clock, are in the period ``None``. If appended rows are parts that readers put together,
+    ``combine`` does the same for the rows of folders that are rewritten as one.
     """
 
     name: str
     clock: str | None = None
     span: int = DAY
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def period(self) -> Column:
         """The period of a row."""
@@ -59,6 +68,18 @@ class Written:
     periods: set[Period]
 
 
+def time_ranges(rows: DataFrame, clock: str, reach: int = 0) -> list[tuple[int, int]]:
+    """A few closed ranges that hold every time within ``reach`` of a row's.
+
+    Only the first and last time of each minute are collected, so the calendar limits their number.
+    """
+    minutes = rows.dropna(subset=clock).groupBy(period_index(clock, MINUTE)).agg(F.min(clock), F.max(clock))
+    spans = sorted((max(first - reach, _EARLIEST), min(last + reach, _LATEST)) for _, first, last in minutes.collect())
+    gaps = sorted((spans[i][0] - spans[i - 1][1], i) for i in range(1, len(spans)))
+    cuts = sorted(i for gap, i in gaps[1 - _MAX_RANGES :] if gap > MINUTE)
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *cuts, len(spans)]) if spans]
+
+
 class TableStore:
     """The tables at one location. Changes show in this object at once, and to others after ``commit``."""
 
@@ -70,6 +91,11 @@ class TableStore:
         if self._commit_count:
             self._state = json.loads(folders.read_text(spark, self._commit_file(self._commit_count)))
 
+    @property
+    def revision(self) -> int:
+        """The number that the next commit will have."""
+        return self._commit_count + 1
+
     def has_table(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return table.name in self._state["schemas"]
@@ -93,27 +119,35 @@ class TableStore:
             raise LookupError(f"no table {table.name} at {self._location}")
         return self._spark.read.schema(like.schema).parquet()
 
+    def read_ranges(self, table: Table, ranges: Collection[tuple[int, int]], like: DataFrame | None = None) -> DataFrame:
+        """The rows whose time lies in one of the closed ranges.
+
+        Files are sorted by time, so Parquet's statistics let the scan skip the files and pages outside them.
+        """
+        reached = [range(first // table.span, last // table.span + 1) for first, last in ranges]
+        periods = {period for period in self.periods(table) - {None} if any(period in own for own in reached)}
+        inside = " OR ".join(f"`{table.clock}` >= {first}L AND `{table.clock}` <= {last}L" for first, last in ranges)
+        return self.read(table, periods, like).where(inside if periods else "false")
+
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add the rows to the table."""
+        """Add the rows to the table.
+
+        Only folders of like size are ever rewritten together. So a row is rewritten a logarithmic number of
+        times, and a small batch never has a large day rewritten.
+        """
         added = self.replace(table, rows, periods=())
-        folder_counts = Counter(period for period, _ in self._folders(table))
-        if crowded := {period for period, count in folder_counts.items() if count > MAX_FOLDERS_PER_PERIOD}:
-            self.replace(table, self.read(table, crowded), crowded)
+        for period in added.periods:
+            parts = [part for own, part in self._folders(table) if own == period]
+            if len(parts) > MAX_FOLDERS_PER_PERIOD:
+                self._compact(table, parts)
         return added
 
     def replace(self, table: Table, rows: DataFrame, periods: Collection[Period] | None = None) -> Written:
         """Put the rows in place of the given periods, or of the whole table."""
-        folder = f"{table.name}/{self._commit_count + 1:08d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self._location}/{folder}"
         if table.clock and (periods is None or len(periods) > _FEW_PERIODS):
             rows = gather_by_hour(rows, table.clock)
-        period_name = F.coalesce(table.period().cast("string"), F.lit("null"))
-        rows.withColumn("period", period_name).write.partitionBy("period").parquet(target)
-        added = self._parts_of(folder)
         kept = [] if periods is None else [entry for entry in self._folders(table) if entry[0] not in periods]
-        self._state["folders"][table.name] = kept + added
-        self._state["schemas"][table.name] = rows.schema.jsonValue()
-        return Written(self._read_folders(table, [part for _, part in added]), {period for period, _ in added})
+        return self._write(table, rows, kept)
 
     def merge(
         self,
@@ -136,7 +170,7 @@ class TableStore:
         """Publish all changes at once, and record that the named change is in."""
         if change is not None:
             self._state["applied"][change] = number
-        folders.publish_text(self._spark, self._commit_file(self._commit_count + 1), json.dumps(self._state))
+        folders.publish_text(self._spark, self._commit_file(self.revision), json.dumps(self._state))
         self._commit_count += 1
 
     def unused_folders(self) -> list[str]:
@@ -150,6 +184,28 @@ class TableStore:
                     unused += sorted(parts - in_use) if parts & in_use else [f"{name}/{change}"]
         return [f"{self._location}/{folder}" for folder in unused]
 
+    def _write(self, table: Table, rows: DataFrame, kept: list[tuple[Period, str]]) -> Written:
+        folder = f"{table.name}/{self.revision:08d}-{uuid.uuid4().hex[:8]}"
+        divided = rows.withColumn("period", F.coalesce(table.period().cast("string"), F.lit("null")))
+        if table.clock:
+            divided = divided.sortWithinPartitions("period", table.clock)
+        divided.write.partitionBy("period").parquet(f"{self._location}/{folder}")
+        added = self._parts_of(folder)
+        self._state["folders"][table.name] = kept + added
+        self._state["schemas"][table.name] = rows.schema.jsonValue()
+        return Written(self._read_folders(table, [part for _, part in added]), {period for period, _ in added})
+
+    def _compact(self, table: Table, parts: list[str]) -> None:
+        by_size = defaultdict(list)
+        for part in parts:
+            size = folders.size_in_bytes(self._spark, f"{self._location}/{part}")
+            by_size[int(math.log(size, _SIZE_RATIO))].append(part)
+        alike = max(by_size.values(), key=len)
+        rows = self._read_folders(table, alike)
+        rows = table.combine(rows).select(*rows.columns) if table.combine else rows
+        rows = gather_by_hour(rows, table.clock) if table.clock else rows
+        self._write(table, rows, [entry for entry in self._folders(table) if entry[1] not in alike])
+
     def _parts_of(self, folder: str) -> list[tuple[Period, str]]:
         return [
             (json.loads(name.removeprefix("period=")), f"{folder}/{name}")

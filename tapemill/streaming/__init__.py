@@ -1,6 +1,7 @@
 """Live jobs on Structured Streaming, for feeds in which no row is ever too late.
 
 Rows arrive up to days late, so no watermark could drop state without dropping corrections, and Spark's
-state store would grow for ever. These jobs keep their state in tables divided by time instead. A batch
-reads and rewrites only the periods that its rows fall in, and commits once, under its batch number.
+state store would grow for ever. These jobs keep their state in tables sorted by time instead. A batch appends
+only its own share of each result, which readers combine with the earlier ones, and looks up stored rows only
+around its own times. It commits once, under its batch number.
 """

@@ -8,23 +8,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.book.history import ASK, BID, usable_updates
-from tapemill.functions.clock import MINUTE, SECOND, floor_time
+from tapemill.functions.clock import SECOND, period_index
 from tapemill.operators.series import SEGMENT, Series
-from tapemill.operators.staging import broadcast_if_small, materialize
+from tapemill.operators.staging import broadcast_if_small
 from tapemill.operators.surroundings import through, with_surroundings
 from tapemill.operators.trades import MARKET, all_present
-from tapemill.sources.store import Table, TableStore
+from tapemill.sources.store import Table, TableStore, time_ranges
 
 REACTION_TIME = 2 * SECOND
 
-EVENTS = Table("events", clock="timestamp")
-REACTIONS = Table("reactions", clock="timestamp")
-
 _INSTANTS = Series(MARKET, "timestamp", 5 * REACTION_TIME)
-_MARKET_MINUTE = ["minute_us", *MARKET]
+_MARKET_CELL = ["cell", *MARKET]
 _COUNTS = ("bid_updates", "ask_updates", "removals")
 
 
+def _latest_counts(reactions: DataFrame) -> DataFrame:
+    """A shock only ever gains answers, so of several counts of it the highest is the latest."""
+    counts = [F.max(name).alias(name) for name in _COUNTS]
+    return reactions.groupBy(*MARKET, "timestamp").agg(*counts, F.min("first_delay_us").alias("first_delay_us"))
+
+
+EVENTS = Table("events", clock="timestamp")
+REACTIONS = Table("reactions", clock="timestamp", combine=_latest_counts)
+
+
 def shocks_and_updates(trades: DataFrame, updates: DataFrame, large_above: float = 10.0) -> DataFrame:
     """Both feeds as one stream of events, in which a shock is a row without an ``update_id``."""
     shocks = trades.where(all_present(*MARKET, "timestamp") & (F.col("amount") > large_above))
@@ -56,30 +63,23 @@ def count_answers(events: DataFrame) -> DataFrame:
     return answered.where(F.col("is_shock") & has_updates).select(*MARKET, "timestamp", *answers)
 
 
-def _in_minutes(rows: DataFrame, minutes: DataFrame, how: str = "left_semi") -> DataFrame:
-    by_minute = rows.withColumn("minute_us", floor_time("timestamp", MINUTE))
-    return by_minute.join(minutes, _MARKET_MINUTE, how).select(*rows.columns)
+def _near(rows: DataFrame, events: DataFrame, steps: tuple[int, ...]) -> DataFrame:
+    """The rows that lie so many ``steps`` after an event of their market, in cells as long as the reaction time."""
+    cell = period_index("timestamp", REACTION_TIME)
+    cells = events.select(F.explode(F.array(*[cell + step for step in steps])).alias("cell"), *MARKET).distinct()
+    return rows.withColumn("cell", cell).join(broadcast_if_small(cells), _MARKET_CELL, "left_semi").select(*rows.columns)
 
 
 def add_events(store: TableStore, events: DataFrame) -> None:
-    """Store a batch of events, and count anew the market minutes with a shock that they may concern.
+    """Store a batch of events, and count anew the shocks that they may concern.
 
-    The answers to the shocks of a minute lie in that minute and the next.
+    Those lie in an event's cell or the one before, and their answers in their own cell or the next.
     """
-    added = store.append(EVENTS, events)
-    reach = ["timestamp", F.try_subtract("timestamp", F.lit(REACTION_TIME))]
-    minutes = F.explode(F.array(*[floor_time(time, MINUTE) for time in reach])).alias("minute_us")
-    touched = materialize(added.rows.select(*MARKET, minutes).dropna().distinct())
-    days = REACTIONS.periods_of(touched.withColumnRenamed("minute_us", "timestamp"))
-
-    needed = touched.withColumn("minute_us", F.explode(F.array("minute_us", F.try_add("minute_us", F.lit(MINUTE)))))
-    nearby = _in_minutes(store.read(EVENTS, days | {day + 1 for day in days}), broadcast_if_small(needed))
-    renewed = broadcast_if_small(touched)
-    recounted = _in_minutes(count_answers(nearby), renewed)
-    kept = _in_minutes(store.read(REACTIONS, days, like=recounted), renewed, "left_anti")
-    store.replace(REACTIONS, kept.unionByName(recounted), days)
+    added = store.append(EVENTS, events).rows
+    stored = store.read_ranges(EVENTS, time_ranges(added, "timestamp", reach=2 * REACTION_TIME))
+    store.append(REACTIONS, _near(count_answers(_near(stored, added, (-1, 0, 1))), added, (-1, 0)))
 
 
 def current_reactions(store: TableStore) -> DataFrame:
     """Per answered shock: its answers on each side, the removals among them and the delay of the first."""
-    return store.read(REACTIONS)
+    return _latest_counts(store.read(REACTIONS))

@@ -9,17 +9,17 @@ from tapemill.operators.runs import Runs
 from tapemill.operators.trades import MARKET, usable_trades
 from tapemill.sources.store import Table, TableStore
 
-FRAGMENTS = Table("burst_fragments", clock="start_us")
-
 _BURSTS = Runs(
     keys=[*MARKET, "direction"],
     max_gap=SECOND - 1,
     measures={"trade_count": F.sum, "volume": F.sum, "low_price": F.min, "high_price": F.max},
 )
 
+FRAGMENTS = Table("burst_fragments", clock="start_us", combine=_BURSTS.fragments)
+
 
 def add_trades(store: TableStore, trades: DataFrame) -> None:
-    """Merge the batch into the stored bursts; a late trade may join two into one.
+    """Store the bursts of the batch alone. Reading joins them with the others, as a late trade may join two.
 
     Trades of one market and direction form a burst while each is less than a second after the last.
     Bursts are stored cut at the hour, so one that never ends does not tie all periods together.
@@ -35,9 +35,9 @@ def add_trades(store: TableStore, trades: DataFrame) -> None:
             "high_price": F.col("price"),
         }
     )
-    store.merge(FRAGMENTS, _BURSTS.cells(single_trades), _BURSTS.fragments, FRAGMENTS.periods_of(single_trades))
+    store.append(FRAGMENTS, _BURSTS.fragments(_BURSTS.cells(single_trades)))
 
 
 def current_bursts(store: TableStore, min_trades: int = 5) -> DataFrame:
     """The bursts of at least ``min_trades`` so far, including those still going on."""
-    return _BURSTS.whole(store.read(FRAGMENTS), F.col("trade_count") >= min_trades)
+    return _BURSTS.whole(_BURSTS.fragments(store.read(FRAGMENTS)), F.col("trade_count") >= min_trades)

@@ -7,15 +7,15 @@ from tapemill.market.candles import finish_candles, merge_candles, single_trade_
 from tapemill.operators.trades import MARKET
 from tapemill.sources.store import Table, TableStore
 
-CANDLES = Table("candles", clock="start_us")
+CANDLES = Table("candles", clock="start_us", combine=merge_candles)
 
 
 def add_trades(store: TableStore, trades: DataFrame) -> None:
-    """Upsert the batch's candles. Open and close go by the place on the tape, not by arrival."""
-    store.merge(CANDLES, single_trade_candles(trades, MINUTE), merge_candles)
+    """Upsert the batch's candles by storing its share of each. Open and close go by the tape, not by arrival."""
+    store.append(CANDLES, merge_candles(single_trade_candles(trades, MINUTE)))
 
 
 def current_candles(store: TableStore) -> DataFrame:
     """All candles as they now stand, including the minutes still open."""
-    finished = finish_candles(store.read(CANDLES), [*MARKET, "start_us"])
+    finished = finish_candles(merge_candles(store.read(CANDLES)), [*MARKET, "start_us"])
     return finished.withColumnRenamed("start_us", "minute_us").drop("vwap")

@@ -7,20 +7,28 @@ from tapemill.functions.clock import MINUTE, floor_time
 from tapemill.functions.numeric import round_to, sums
 from tapemill.functions.sides import signed
 from tapemill.operators.trades import MARKET, usable_trades
-from tapemill.sources.store import Table, TableStore
+from tapemill.sources.store import Table, TableStore, time_ranges
 
-MINUTE_FLOWS = Table("minute_flows", clock="minute_us")
-ALERTS = Table("alerts", clock="last_minute_us")
+_WINDOW = ["last_minute_us", *MARKET]
 
 
 def _add_up(rows: DataFrame, clock: str = "minute_us") -> DataFrame:
     return rows.groupBy(clock, *MARKET).agg(*sums("trade_count", "volume", "delta"))
 
 
+def _latest(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy(_WINDOW).agg(F.max_by("alert", "revision").alias("alert"), F.max("revision").alias("revision"))
+
+
+MINUTE_FLOWS = Table("minute_flows", clock="minute_us", combine=_add_up)
+# A verdict without an alert withdraws the window's earlier one.
+VERDICTS = Table("verdicts", clock="last_minute_us", combine=_latest)
+
+
 def add_trades(
     store: TableStore, trades: DataFrame, minutes: int = 5, min_trades: int = 10, min_imbalance: float = 0.8
 ) -> None:
-    """Add the batch to the minute totals, and judge anew the windows that end on or just after its days.
+    """Add the batch to the minute totals, and judge anew the windows that hold one of its trades.
 
     A window lasts so many ``minutes`` and one starts every minute. Windows are built from minute totals,
     so a trade is counted once and not once per window. Alerts that the batch undoes disappear.
@@ -33,19 +41,23 @@ def add_trades(
             "delta": signed("amount"),
         }
     )
-    changed = store.merge(MINUTE_FLOWS, single_trades.dropna(subset="minute_us"), _add_up).periods
-    judged = changed | {period + 1 for period in changed}
-    flows = store.read(MINUTE_FLOWS, judged | {period - 1 for period in changed})
-
-    ends = F.array(*[F.try_add("minute_us", F.lit(later * MINUTE)) for later in range(minutes)])
-    in_windows = flows.withColumn("last_minute_us", F.explode(ends)).where(ALERTS.period().isin(*judged))
-    windows = _add_up(in_windows, "last_minute_us").withColumns(
-        {"start_us": F.col("last_minute_us") - (minutes - 1) * MINUTE, "imbalance": F.col("delta") / F.col("volume")}
-    )
-    is_alert = (F.col("trade_count") >= min_trades) & (round_to(F.abs("imbalance"), 8) >= min_imbalance)
-    store.replace(ALERTS, windows.where(is_alert), judged)
+    added = store.append(MINUTE_FLOWS, _add_up(single_trades.dropna(subset="minute_us"))).rows
+    reach = (minutes - 1) * MINUTE
+    nearby = time_ranges(added, "minute_us", reach)
+
+    ends = F.explode(F.array(*[F.try_add("minute_us", F.lit(later * MINUTE)) for later in range(minutes)]))
+    windows = _add_up(store.read_ranges(MINUTE_FLOWS, nearby).withColumn("last_minute_us", ends), "last_minute_us")
+    touched = windows.join(added.withColumn("last_minute_us", ends), _WINDOW, "left_semi")
+    imbalance = (F.col("delta") / F.col("volume")).alias("imbalance")
+    is_alert = (F.col("trade_count") >= min_trades) & (round_to(F.abs(imbalance), 8) >= min_imbalance)
+    alert = F.struct((F.col("last_minute_us") - reach).alias("start_us"), "trade_count", "volume", imbalance)
+    verdicts = touched.select(*_WINDOW, F.when(is_alert, alert).alias("alert"), F.lit(store.revision).alias("revision"))
+
+    judged = store.read_ranges(VERDICTS, nearby, like=verdicts).groupBy(_WINDOW).count()
+    news = verdicts.join(judged, _WINDOW, "left").where("alert IS NOT NULL OR count IS NOT NULL")
+    store.append(VERDICTS, news.drop("count"))
 
 
 def standing_alerts(store: TableStore) -> DataFrame:
     """The windows now on alert, with their trades, volume and signed share of it."""
-    return store.read(ALERTS).select(*MARKET, "start_us", "trade_count", "volume", "imbalance")
+    return _latest(store.read(VERDICTS)).where("alert IS NOT NULL").select(*MARKET, "alert.*")

@@ -1,62 +1,59 @@
 """Each tier's running volume and CVD by the minute, where a late trade can move its bar to another tier."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import DAY, MINUTE, floor_time
+from tapemill.functions.clock import DAY, MILLISECOND, MINUTE, floor_time
 from tapemill.functions.numeric import sums
 from tapemill.operators.bars import millisecond_bars, only_tiered, with_flow
-from tapemill.operators.series import SEGMENT, Series, running_totals
-from tapemill.operators.staging import broadcast_if_small, materialize
-from tapemill.sources.store import Table, TableStore
-
-BAR_PARTS = Table("bar_parts", clock="time_us")
-TIER_MINUTES = Table("tier_minutes", clock="minute_us")
-TIER_DAYS = Table("tier_days")
+from tapemill.operators.series import Series, running_totals
+from tapemill.operators.staging import broadcast_if_small
+from tapemill.sources.store import Table, TableStore, time_ranges
 
 _PARTS = ("trade_count", "buy_count", "sum_size")
-_BY_TIER = Series(["tier"], "minute_us", DAY)
 
 
-def _minute_totals(parts: DataFrame) -> DataFrame:
-    bars = parts.groupBy("time_us", "minute_us").agg(*sums(*_PARTS))
-    return only_tiered(with_flow(bars)).groupBy("tier", "minute_us").agg(
-        F.count("*").alias("bar_count"),
-        F.sum("size").alias("volume"),
-        F.sum(F.col("size") * F.col("buy_count")).alias("delta"),
-    )
+def _whole_bars(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("time_us").agg(*sums(*_PARTS))
 
 
-def _carry_on(store: TableStore, minutes: DataFrame, first_day: float, replaced: set[int]) -> None:
-    """Store all minutes from ``first_day`` on with their running totals; each earlier day adds one row to those."""
-    is_earlier = TIER_MINUTES.period() < first_day
-    earlier_days = store.read(TIER_DAYS, like=minutes).where(is_earlier)
-    totals = running_totals(minutes.unionByName(earlier_days), _BY_TIER, {"cum_sum": "volume", "cum_sum_cvd": "delta"})
-    written = store.replace(TIER_MINUTES, totals.where(~is_earlier).drop(SEGMENT), replaced).rows
-    day_totals = [F.min("minute_us").alias("minute_us"), *sums("bar_count", "volume", "delta")]
-    days = _BY_TIER.summarize(_BY_TIER.cut(written.select(*minutes.columns).unionByName(earlier_days)), *day_totals)
-    store.replace(TIER_DAYS, days.drop(SEGMENT))
+def _whole_minutes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("minute_us", "tier").agg(*sums("bar_count", "volume", "delta"))
+
+
+BAR_PARTS = Table("bar_parts", clock="time_us", combine=_whole_bars)
+MINUTE_CHANGES = Table("minute_changes", clock="minute_us", combine=_whole_minutes)
+
+
+def _entries(bars: DataFrame, sign: int) -> DataFrame:
+    """What each bar adds to its tier's minute, or with a ``sign`` of -1 what takes that back."""
+    return only_tiered(with_flow(bars)).select(
+        floor_time("time_us", MINUTE).alias("minute_us"),
+        "tier",
+        F.lit(sign).alias("bar_count"),
+        (sign * F.col("size")).alias("volume"),
+        (sign * F.col("size") * F.col("buy_count")).alias("delta"),
+    )
 
 
 def add_trades(store: TableStore, trades: DataFrame) -> None:
-    """Store the batch's share of each bar, rebuild the minutes that it touches, and carry the totals on.
+    """Store the batch's share of each bar, and what that changes in the totals of each tier and minute.
 
-    A minute is rebuilt from all parts of its bars, so a bar counts only in the tier of its final size.
-    The result has one row per tier and minute, and is read and rewritten from the earliest touched day on.
+    A bar that was already there is taken back and entered anew, so it counts only in the tier of its final size.
     """
-    parts = millisecond_bars(trades).select("time_us", floor_time("time_us", MINUTE).alias("minute_us"), *_PARTS)
-    added = store.append(BAR_PARTS, parts.dropna(subset="minute_us"))
-    touched = broadcast_if_small(materialize(added.rows.select("minute_us").distinct()))
-    rebuilt = _minute_totals(store.read(BAR_PARTS, added.periods).join(touched, "minute_us", "left_semi"))
-
-    first_day = min(added.periods, default=math.inf)
-    moved = {day for day in store.periods(TIER_MINUTES) if day >= first_day}
-    stored = store.read(TIER_MINUTES, moved, like=rebuilt).select(*rebuilt.columns)
-    _carry_on(store, rebuilt.unionByName(stored.join(touched, "minute_us", "left_anti")), first_day, moved)
+    parts = millisecond_bars(trades).select("time_us", *_PARTS)
+    stored = store.read_ranges(BAR_PARTS, time_ranges(trades, "timestamp", reach=MILLISECOND), like=parts)
+    added = store.append(BAR_PARTS, parts).rows
+    before = _whole_bars(stored.join(broadcast_if_small(added.select("time_us")), "time_us", "left_semi"))
+    entries = _entries(_whole_bars(before.unionByName(added)), 1).unionByName(_entries(before, -1))
+    store.append(MINUTE_CHANGES, _whole_minutes(entries.dropna(subset="minute_us")))
 
 
 def current_totals(store: TableStore) -> DataFrame:
-    """Per tier and minute with a bar: its bars, and the tier's volume and CVD through that minute."""
-    return store.read(TIER_MINUTES).select("tier", "minute_us", "bar_count", "cum_sum", "cum_sum_cvd")
+    """Per tier and minute with a bar: its bars, and the tier's volume and CVD through that minute.
+
+    The running totals are added up here, from a few rows per minute, since a late trade moves all later ones.
+    """
+    minutes = _whole_minutes(store.read(MINUTE_CHANGES)).where("bar_count > 0")
+    totals = running_totals(minutes, Series(["tier"], "minute_us", DAY), {"cum_sum": "volume", "cum_sum_cvd": "delta"})
+    return totals.select("tier", "minute_us", "bar_count", "cum_sum", "cum_sum_cvd")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.operators.staging import fits_broadcast
-from tapemill.sources.store import Table, TableStore
+from tapemill.sources.store import Table, TableStore, time_ranges
 
 UNIQUE_TRADES = Table("unique_trades", clock="timestamp")
 
@@ -14,12 +14,13 @@ _IDENTITY = ("exchange", "symbol", "timestamp", "id", "side", "price", "amount")
 def add_trades(store: TableStore, trades: DataFrame) -> None:
     """Append the trades not seen before. Rows without an id cannot be recognized, and all pass.
 
-    Copies agree in everything but their arrival time. So they share the trade's own time, and only the
-    stored days that the batch falls in are searched, however long ago the first copy came. If the batch
+    Copies agree in everything but their arrival time. So they share the trade's own time, and the table
+    is searched only around the batch's times, however long ago the first copy came. If the batch
     is small, as in live running, only the stored trades with one of its ids are shuffled.
     """
     trades, has_id = trades.select(*_IDENTITY), F.col("id").isNotNull()
-    stored = store.read(UNIQUE_TRADES, UNIQUE_TRADES.periods_of(trades), like=trades)
+    stored = store.read_ranges(UNIQUE_TRADES, time_ranges(trades, "timestamp"), like=trades)
+    stored = stored.unionByName(store.read(UNIQUE_TRADES, {None}, like=trades))
     if store.has_table(UNIQUE_TRADES) and fits_broadcast(ids := trades.select("id")):
         stored = stored.join(F.broadcast(ids), "id", "left_semi")
     both = trades.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))

@@ -1,13 +1,15 @@
 """Readers, writers and restartable tables. All file contents, damaged ones too, are made up."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import DAY, HOUR
+from tapemill.functions.clock import DAY, HOUR, MINUTE
 from tapemill.functions.numeric import sums
 from tapemill.sources import folders, store
 from tapemill.sources.csv_files import read_staged_tape, write_csv
@@ -145,6 +147,30 @@ def test_many_small_appends_are_rewritten_as_one(spark, tmp_path, monkeypatch):
     assert_rows(tables.read(TOTALS), [(T0, number) for number in range(3)])
 
 
+def test_small_appends_are_combined_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_PER_PERIOD", 2)
+    table, tables = replace(TOTALS, combine=add_up), TableStore(spark, str(tmp_path))
+    day = spark.range(T0 + 1, T0 + 50_000).select(F.col("id").alias("time_us"), F.col("id").alias("total"))
+    large = tables.append(table, day).rows.inputFiles()
+    for _ in range(3):
+        tables.append(table, totals(spark, (T0, 1)))
+    assert set(large) < set(tables.read(table).inputFiles())
+    assert_rows(tables.read_ranges(table, [(T0, T0)]), [(T0, 3)])
+
+
+def test_a_lookup_by_time_reaches_the_scan_of_sorted_files(spark, tmp_path, capsys):
+    times, tables = [T0 + 7919 * step % 200 * 5 * MINUTE for step in range(200)], TableStore(spark, str(tmp_path))
+    (file,) = tables.append(TOTALS, totals(spark, *[(time, 1) for time in times]).coalesce(1)).rows.inputFiles()
+    assert pq.ParquetFile(urlparse(file).path).read()["time_us"].to_pylist() == sorted(times)
+
+    ranges = store.time_ranges(totals(spark, (T0, 1), (T0 + HOUR, 1), (2**63 - 1, 1), (None, 1)), "time_us", reach=9)
+    assert ranges == [(T0 - 9, T0 + 9), (T0 + HOUR - 9, T0 + HOUR + 9), (2**63 - 10, 2**63 - 1)]
+    assert_rows(found := tables.read_ranges(TOTALS, ranges), [(T0, 1), (T0 + HOUR, 1)])
+    found.explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
+    assert tables.read_ranges(TOTALS, store.time_ranges(tables.read(TOTALS), "time_us")).count() == len(times)
+
+
 def test_scattered_rows_do_not_give_a_file_per_task_and_day(spark, tmp_path):
     rows = [(T0 + day * DAY + second, 1) for day in range(5) for second in range(0, HOUR, HOUR // 40)]
     written = TableStore(spark, str(tmp_path)).replace(TOTALS, totals(spark, *rows).repartition(8))

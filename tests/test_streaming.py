@@ -12,11 +12,10 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from tapemill.functions.clock import DAY, MILLISECOND, MINUTE, SECOND
+from tapemill.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from tapemill.sources.store import TableStore
 from tapemill.sources.tables import SCHEMAS
 from tapemill.streaming.jobs import LIVE_JOBS
-from tapemill.streaming.tier_totals import TIER_MINUTES
 from tests.awkward_tables import awkward_trades, awkward_updates
 from tests.books import replay
 from tests.compare import assert_rows
@@ -145,15 +144,36 @@ def test_a_late_trade_moves_its_bar_to_another_tier_and_restates_later_days(spar
     assert_rows(run.deliver(trades=[Trade(None)]).catch_up(), restated)
 
 
-def test_the_totals_are_carried_on_without_reading_the_minutes_of_earlier_days(spark, tmp_path):
+def test_the_totals_are_carried_on_without_reading_the_rows_of_earlier_days(spark, tmp_path):
     run = Run(spark, tmp_path, "tier_cvd")
     run.deliver(trades=[Trade(T0, amount=0.5), Trade(T0 + MINUTE, "sell", 0.25)]).catch_up()
     earlier = run.deliver(trades=[Trade(T0 + DAY, amount=2.0)]).catch_up().collect()
     with patch.object(TableStore, "read", autospec=True, side_effect=TableStore.read) as read:
-        totals = run.deliver(trades=[Trade(T0 + 2 * DAY, amount=0.125)]).catch_up()
+        totals = run.deliver(trades=[Trade(T0 + 2 * DAY + SECOND, amount=0.125)]).catch_up()
     assert_rows(totals, [*earlier, (1, T0 + 2 * DAY, 1, 0.875, 0.625)])
-    in_batch, _ = (call.args[2:] for call in read.call_args_list if call.args[1] == TIER_MINUTES)
-    assert in_batch == (set(),)
+    *in_batch, _ = read.call_args_list
+    assert [call.args[2] for call in in_batch] == [set()]
+
+
+@pytest.mark.parametrize(
+    "name", ["tier_cvd", "minute_candles", "unique_trades", "flow_alerts", "trade_bursts", "trade_book_reaction"]
+)
+def test_the_rows_that_ten_trades_write_do_not_grow_with_the_day(spark, tmp_path, name):
+    def feeds(times):
+        trades = [Trade(time, amount=11.0, id=time) for time in times]
+        return {"trades": trades, "book_updates": [Update(time, time + SECOND, "bid", 99.0, 1.0) for time in times]}
+
+    def written_after(hours):
+        def stored_rows():
+            return sum(pq.read_metadata(file).num_rows for file in Path(run.location).rglob("*.parquet"))
+
+        run = Run(spark, tmp_path / str(hours), name)
+        run.deliver(**feeds(range(T0, T0 + hours * HOUR, 10 * SECOND))).catch_up()
+        before = stored_rows()
+        run.deliver(**feeds(range(T0 + HOUR // 2, T0 + HOUR // 2 + 10 * SECOND, SECOND))).catch_up()
+        return stored_rows() - before
+
+    assert 0 < written_after(hours=24) == written_after(hours=1) <= 40
 
 
 def test_a_late_trade_withdraws_alerts_on_both_sides_of_midnight(spark, tmp_path):
