@@ -8,47 +8,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.models.regimes import market_hours
-from tapemill.operators.numbering import ROW_NO, number_rows_densely
 from tapemill.operators.staging import materialize
 from tapemill.operators.trades import MARKET
 
 MAX_DIRECTIONS = 128
-# The most numbers that a pass sends to its tasks: markets times directions.
-MAX_MODEL_CELLS = 2**21
 
+# About the most numbers that a task holds in one matrix.
+_MATRIX_CELLS = 2**21
 _TOLERANCE = 1e-7
 
 
-def _gram_product(hours: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """X'X times ``directions``, where X has one sparse row of ``entries`` per hour and a column per market."""
-    market_count = len(directions)
+def _gram_product(markets: DataFrame, hours: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """X'X times ``directions``, where X has a column per hour and a row per market: its ``entries`` less their mean."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product, step = np.zeros(directions.shape), MAX_MODEL_CELLS // market_count
+        product, step = np.zeros(directions.shape), max(_MATRIX_CELLS // len(hours), 1)
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 rows = batch["entries"][start : start + step]
-                entries, dense = rows.flatten(), np.zeros((len(rows), market_count))
-                hour = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
-                dense[hour, entries.field(ROW_NO).to_numpy()] = entries.field("imbalance").to_numpy()
+                entries, dense = rows.flatten(), np.zeros((len(rows), len(hours)))
+                market = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
+                dense[market, np.searchsorted(hours, entries.field("hour_us"))] = entries.field("imbalance")
+                dense -= dense.mean(axis=1, keepdims=True)
                 product += dense.T @ (dense @ directions)
         yield pa.record_batch({"cell": np.arange(product.size), "value": product.ravel()})
 
-    cells = hours.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    parts = markets.select("entries").mapInArrow(multiply, "cell long, value double")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value"))
     return cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(directions.shape)
 
 
 def leading_eigenpair(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, width: int
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, width: int, max_products: int = 200
 ) -> tuple[float, np.ndarray]:
     """The largest eigenvalue and its unit vector, of a covariance matrix known only through ``multiply``.
 
     This is a restarted block Lanczos search with ``width`` new directions per product. With as many
-    directions as the matrix has rows, the first product settles it.
+    directions as the matrix has rows, the first product settles it. It is an error if ``max_products`` do not.
     """
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width))).Q
     image = multiply(basis)
-    while True:
+    for _ in range(max_products):
         values, rotation = np.linalg.eigh(basis.T @ image)
         values, rotation = values[-3 * width :], rotation[:, -3 * width :]
         basis, image = basis @ rotation, image @ rotation
@@ -57,6 +57,7 @@ def leading_eigenpair(
             return float(values[-1]), basis[:, -1]
         fresh = np.linalg.qr(np.hstack([basis, residuals[:, ::-1][:, :width]])).Q[:, len(values) :]
         basis, image = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)])
+    raise ArithmeticError(f"the leading eigenvector did not converge in {max_products} products")
 
 
 def flow_factor(trades: DataFrame, max_directions: int = MAX_DIRECTIONS) -> DataFrame:
@@ -65,32 +66,27 @@ def flow_factor(trades: DataFrame, max_directions: int = MAX_DIRECTIONS) -> Data
     Every hour in which any market traded counts, with 0 for silent markets. Loadings are signed to sum
     to at least 0. Both values are null with fewer than two hours or no variance.
 
-    The covariance matrix, markets squared, is never built. Tasks multiply their hours by a few trial
-    directions, and only those directions, within ``MAX_MODEL_CELLS``, are ever in one place.
+    No matrix of markets is ever built. The search is for the factor's course over the hours, whose number the
+    calendar limits, and a market's loading is then its own product with that course.
     """
-    imbalances = materialize(market_hours(trades).select(*MARKET, "hour_us", "imbalance"))
-    hour_count = imbalances.select("hour_us").distinct().count()
+    imbalances = materialize(market_hours(trades).select(*MARKET, "hour_us", "imbalance").dropna())
+    hours = np.sort(imbalances.select("hour_us").distinct().toArrow()["hour_us"].to_numpy())
     traded, mean = F.count("*"), F.avg("imbalance")
-    silent_share = 1 - F.try_divide(traded, F.lit(hour_count))
-    moments = imbalances.groupBy(*MARKET).agg(
-        F.sum("imbalance").alias("total"),
-        (traded * (F.var_pop("imbalance") + mean * mean * silent_share)).alias("squares"),
+    silent_share = 1 - F.try_divide(traded, F.lit(len(hours)))
+    markets = materialize(
+        imbalances.groupBy(*MARKET).agg(
+            F.collect_list(F.struct("hour_us", "imbalance")).alias("entries"),
+            (traded * (F.var_pop("imbalance") + mean * mean * silent_share)).alias("squares"),
+        )
     )
-    markets, market_count = number_rows_densely(moments, MARKET)
-    if market_count > MAX_MODEL_CELLS:
-        raise ValueError(f"{market_count} markets are more than the {MAX_MODEL_CELLS} that the model can hold")
-    moments = markets.select(ROW_NO, "total", "squares").toArrow().sort_by(ROW_NO)
-    totals, all_squares = moments["total"].to_numpy(), moments["squares"].to_numpy().sum()
-    if all_squares == 0:
+    (all_squares,) = markets.agg(F.sum("squares")).first()
+    if not all_squares:
         return markets.select(*MARKET, *[F.lit(None).cast("double").alias(n) for n in ("loading", "explained_share")])
 
-    hours = imbalances.join(markets, list(MARKET)).groupBy("hour_us")
-    hours = materialize(hours.agg(F.collect_list(F.struct(ROW_NO, "imbalance")).alias("entries")))
-    value, vector = leading_eigenpair(
-        lambda directions: _gram_product(hours, directions) - np.outer(totals, totals @ directions) / hour_count,
-        size=market_count,
-        width=min(market_count, max_directions, MAX_MODEL_CELLS // market_count),
-    )
-    loadings = pa.table({ROW_NO: np.arange(market_count), "loading": vector if vector.sum() >= 0 else -vector})
-    loaded = markets.join(trades.sparkSession.createDataFrame(loadings), ROW_NO)
-    return loaded.select(*MARKET, "loading", F.lit(value / float(all_squares)).alias("explained_share"))
+    width = min(len(hours), max_directions, max(_MATRIX_CELLS // len(hours), 1))
+    value, course = leading_eigenpair(lambda directions: _gram_product(markets, hours, directions), len(hours), width)
+    weights = pa.table({"hour_us": hours, "weight": (course - course.mean()) / np.sqrt(value)})
+    weighted = imbalances.join(trades.sparkSession.createDataFrame(weights), "hour_us").groupBy(*MARKET)
+    loadings = materialize(weighted.agg(F.sum(F.col("imbalance") * F.col("weight")).alias("loading")))
+    sign = 1 if loadings.agg(F.sum("loading")).first()[0] >= 0 else -1
+    return loadings.withColumns({"loading": sign * F.col("loading"), "explained_share": F.lit(value / all_squares)})

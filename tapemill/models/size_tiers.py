@@ -1,80 +1,83 @@
 """Letting each market's bar sizes choose their own tiers, by k-means on a logarithmic scale.
 
-Both ways of fitting work on a market's distinct log sizes ``x``, each standing for so many ``bars``.
+Log sizes ``x`` are totalled in narrow *cells*. As long as all sizes of a cell are nearest to one centre, its totals
+stand in for them exactly. So the iterations run on the cells, those that a border between two tiers passed through
+are split into finer ones, and this is repeated until no border passes through any. That takes a few passes over the
+sizes however many iterations there are, and no task sees more of a market than its cells.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.numeric import sum_if
 from tapemill.operators.bars import market_bars
-from tapemill.operators.staging import broadcast_if_small, materialize
+from tapemill.operators.staging import broadcast_if_small, materialize, stage
 from tapemill.operators.trades import MARKET
 
-SIZES_PER_TASK = 500_000
-
 # Distances that differ by no more than this tie, and the lower tier wins.
 _TIE = 1e-9
-_FITTED_SCHEMA = "exchange string, symbol string, centres array<double>, counts array<bigint>"
-
+_CELL = [*MARKET, "depth", "cell"]
+_FITTED_SCHEMA = (
+    "exchange string, symbol string, centres array<double>, counts array<bigint>, "
+    "crossed array<struct<depth: int, cell: bigint>>"
+)
 
-def _starting_shares(tiers: int) -> list[float]:
-    return [(tier + 0.5) / tiers for tier in range(tiers)]
 
+def _placed(sizes: DataFrame, splits: int) -> DataFrame:
+    """Add each size's ``cell`` at its ``depth``."""
+    return sizes.withColumn("cell", F.floor(F.col("x") * F.pow(F.lit(splits), "depth")))
 
-def _fit_in_one_task(sizes: pa.Table, tiers: int, iterations: int) -> pa.Table:
-    x, bars = sizes["x"].to_numpy(), sizes["bars"].to_numpy()
-    centres = x.min() + (x.max() - x.min()) * np.array(_starting_shares(tiers))
-    for _ in range(iterations):
-        distances = np.abs(x - centres[:, None])
-        nearest = np.argmax(distances <= distances.min(axis=0) + _TIE, axis=0)
-        counts = np.bincount(nearest, bars, tiers)
-        np.divide(np.bincount(nearest, bars * x, tiers), counts, out=centres, where=counts > 0)
-    fitted = sizes.select(MARKET)[:1].append_column("centres", pa.array([centres]))
-    return fitted.append_column("counts", pa.array([counts.astype(np.int64)]))
 
+def _totals(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy(_CELL).agg(
+        F.min("x").alias("least"),
+        F.max("x").alias("greatest"),
+        F.sum("bars").alias("bars"),
+        F.sum(F.col("bars") * F.col("x")).alias("total"),
+    )
 
-def _fit_across_tasks(sizes: DataFrame, markets: DataFrame, tiers: int, iterations: int) -> DataFrame:
-    x, least, greatest = F.col("x"), F.col("least"), F.col("greatest")
-    centres = [F.col("centres")[tier] for tier in range(tiers)]
-    distances = [F.abs(x - centre) for centre in centres]
-    nearest = F.coalesce(*[F.when(own <= F.least(*distances) + _TIE, n) for n, own in enumerate(distances)])
-    counts = [sum_if(F.col("nearest") == tier, "bars") for tier in range(tiers)]
-    totals = [sum_if(F.col("nearest") == tier, F.col("bars") * x) for tier in range(tiers)]
-    moved = [F.coalesce(F.try_divide(totals[n], counts[n]), F.first(centres[n])) for n in range(tiers)]
 
-    start = F.array(*[least + (greatest - least) * share for share in _starting_shares(tiers)])
-    fitted = markets.select(*MARKET, start.alias("centres"))
+def _fit(cells: pa.Table, tiers: int, iterations: int) -> pa.Table:
+    """The centres and counts of one market, which are exact unless a border ``crossed`` some of its cells."""
+    least, greatest, bars, total = (cells[name].to_numpy() for name in ("least", "greatest", "bars", "total"))
+    probes = np.stack([least, np.clip(total / bars, least, greatest), greatest])
+    centres = least.min() + (greatest.max() - least.min()) * (np.arange(tiers) + 0.5) / tiers
+    crossed = np.zeros(len(cells), dtype=bool)
     for _ in range(iterations):
-        assigned = sizes.join(broadcast_if_small(fitted), list(MARKET)).withColumn("nearest", nearest)
-        fitted = materialize(
-            assigned.groupBy(*MARKET).agg(F.array(*moved).alias("centres"), F.array(*counts).alias("counts"))
-        )
-    return fitted
+        distances = np.abs(probes - centres[:, None, None])
+        of_least, nearest, of_greatest = np.argmax(distances <= distances.min(axis=0) + _TIE, axis=0)
+        crossed |= of_least != of_greatest
+        counts = np.bincount(nearest, bars, tiers)
+        np.divide(np.bincount(nearest, total, tiers), counts, out=centres, where=counts > 0)
+    unsettled = cells.select(["depth", "cell"]).to_struct_array().combine_chunks().filter(crossed)
+    fitted = cells.select(MARKET)[:1].append_column("centres", pa.array([centres]))
+    fitted = fitted.append_column("counts", pa.array([counts.astype(np.int64)]))
+    return fitted.append_column("crossed", pa.ListArray.from_arrays([0, len(unsettled)], unsettled))
 
 
-def cluster_bar_sizes(
-    trades: DataFrame, tiers: int = 4, iterations: int = 20, sizes_per_task: int = SIZES_PER_TASK
-) -> DataFrame:
+def cluster_bar_sizes(trades: DataFrame, tiers: int = 4, iterations: int = 20, split_bits: int = 10) -> DataFrame:
     """Per market and tier, the size at the tier's centre and the number of bars assigned to it last.
 
-    Centres start evenly spaced between the least and greatest log size; one without bars stays put.
-    Bars are first counted per distinct size. A market with at most ``sizes_per_task`` of those runs all
-    iterations in one task. Larger markets take one distributed aggregation per iteration.
+    Centres start evenly spaced between the least and greatest log size; one without bars stays put. A unit of
+    log size, and later a cell, is split into 2 to the power of ``split_bits``, which does not change the result.
     """
+    splits = 2**split_bits
     counted = market_bars(trades).where(F.col("size") > 0).groupBy("size", *MARKET).count()
-    sizes = materialize(counted.select(*MARKET, F.log("size").alias("x"), F.col("count").alias("bars")))
-    markets = sizes.groupBy(*MARKET).agg(
-        F.count("*").alias("size_count"), F.min("x").alias("least"), F.max("x").alias("greatest")
-    )
-    large = materialize(markets.where(F.col("size_count") > sizes_per_task))
-
-    small = sizes.join(broadcast_if_small(large), list(MARKET), "left_anti").groupBy(*MARKET)
-    fitted = small.applyInArrow(lambda market: _fit_in_one_task(market, tiers, iterations), _FITTED_SCHEMA)
-    if not large.isEmpty():
-        fitted = fitted.unionByName(_fit_across_tasks(sizes, large, tiers, iterations))
+    sizes = stage(counted.select(*MARKET, F.log("size").alias("x"), F.col("count").alias("bars")), "bar-sizes")
+    cells = materialize(_totals(_placed(sizes.withColumn("depth", F.lit(1)), splits)))
+    for deepest in count(1):
+        fitted = cells.groupBy(*MARKET).applyInArrow(lambda market: _fit(market, tiers, iterations), _FITTED_SCHEMA)
+        fitted = materialize(fitted)
+        crossed = fitted.select(*MARKET, F.inline("crossed"))
+        if crossed.isEmpty():
+            break
+        crossed = broadcast_if_small(crossed)
+        at_every_depth = _placed(sizes.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(deepest)))), splits)
+        inside = at_every_depth.join(crossed, _CELL, "left_semi").withColumn("depth", F.col("depth") + 1)
+        cells = materialize(cells.join(crossed, _CELL, "left_anti").unionByName(_totals(_placed(inside, splits))))
     return fitted.select("*", F.posexplode("centres").alias("index", "centre")).select(
         *MARKET,
         (F.col("index") + 1).alias("tier"),

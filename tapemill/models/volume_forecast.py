@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import DAY, HOUR, floor_time
-from tapemill.functions.numeric import or_zero
+from tapemill.functions.clock import DAY, HOUR, floor_time, period_index
+from tapemill.functions.numeric import is_finite, or_zero
 from tapemill.models.linear import fit_least_squares, latest_day_start
 from tapemill.operators.staging import materialize
 from tapemill.operators.trades import MARKET, usable_trades
@@ -13,45 +13,43 @@ _LEVEL_HOURS = 72
 _TREND_HOURS = 6
 
 
-def _every_hour(hourly: DataFrame, scored_from: int, training_days: int) -> DataFrame:
-    """The hours of the training days and the scored day, silent ones as 0, for markets known before it."""
-    hour = F.col("hour_us")
-    recent = hourly.where(hour >= scored_from - training_days * DAY)
-    (first_hour,) = recent.agg(F.least(F.min(hour), F.lit(scored_from))).first()
-    last_hour = F.try_add(F.lit(scored_from), F.lit(DAY - HOUR))
-    hours = F.sequence(F.lit(first_hour).cast("long"), last_hour, F.lit(HOUR))
-    known = hourly.where(hour < scored_from).select(*MARKET).distinct()
-    grid = known.withColumn("hour_us", F.explode(hours)).join(recent, [*MARKET, "hour_us"], "left")
+def _every_hour(hourly: DataFrame, scored_from: int) -> DataFrame:
+    """All hours of the days on which anything traded, silent ones as 0, for the markets known before the scored day.
+
+    Days without any trade are left out, so a broken clock adds one day and not the decades up to it.
+    """
+    days = [day for (day,) in hourly.select(floor_time("hour_us", DAY)).distinct().dropna().collect()]
+    known = hourly.where(F.col("hour_us") < scored_from).select(*MARKET).distinct()
+    grid = known.withColumn("day_us", F.explode(F.from_json(F.lit(str(days)), "array<bigint>")))
+    hours = F.array(*[F.try_add("day_us", F.lit(start)) for start in range(0, DAY, HOUR)])
+    grid = grid.select(*MARKET, F.explode(hours).alias("hour_us")).dropna().join(hourly, [*MARKET, "hour_us"], "left")
     return grid.withColumn("log_volume", or_zero("log_volume"))
 
 
-def forecast_hourly_volume(trades: DataFrame, training_days: int = 56) -> DataFrame:
+def forecast_hourly_volume(trades: DataFrame) -> DataFrame:
     """For each market and hour of the latest day, ``log_volume`` (of 1 plus the amount) and its ``forecast``.
 
-    One regression for all markets, fitted on the ``training_days`` before that day, predicts the distance
-    from a market's trailing mean. It sees only earlier hours: the market's own and, since bursts of
-    activity are shared, those of all markets together.
+    One regression for all markets, fitted on all earlier days, predicts the distance from a market's
+    trailing mean. It sees only earlier hours: the market's own and, since bursts of activity are shared,
+    those of all markets together.
     """
     hourly = usable_trades(trades).groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us"))
     hourly = materialize(hourly.agg(F.log1p(F.sum("amount")).alias("log_volume")))
     scored_from = latest_day_start(hourly, "hour_us") or 0
 
-    over_hours = Window.partitionBy(*MARKET).orderBy("hour_us")
-    trailing = over_hours.rowsBetween(-_LEVEL_HOURS, -1)
+    over_hours = Window.partitionBy(*MARKET).orderBy(period_index("hour_us", HOUR))
+    trailing = over_hours.rangeBetween(-_LEVEL_HOURS, -1)
     level = F.avg("log_volume").over(trailing)
-    own = {
-        "last_hour": F.lag("log_volume").over(over_hours) - level,
-        "hour_before": F.lag("log_volume", 2).over(over_hours) - level,
-        "trend": F.avg("log_volume").over(over_hours.rowsBetween(-_TREND_HOURS, -1)) - level,
-    }
+    recent = {"last_hour": (-1, -1), "hour_before": (-2, -2), "trend": (-_TREND_HOURS, -1)}
+    own = {name: F.avg("log_volume").over(over_hours.rangeBetween(*hours)) - level for name, hours in recent.items()}
     shared = {f"shared_{name}": F.avg(name).over(Window.partitionBy("hour_us")) for name in own}
-    hours = _every_hour(hourly, scored_from, training_days)
+    hours = _every_hour(hourly, scored_from)
     hours = hours.withColumns(own | {"level": level, "swing": F.stddev_pop("log_volume").over(trailing)})
     hours = materialize(hours.withColumns(shared))
 
     features = [F.col(name) for name in own] + [F.col(name) * F.col("swing") for name in shared]
     is_scored = F.col("hour_us") >= scored_from
-    training = hours.where(~is_scored & F.col("level").isNotNull())
-    distance = fit_least_squares(training, features, F.col("log_volume") - F.col("level"))
+    target = F.col("log_volume") - F.col("level")
+    distance = fit_least_squares(hours.where(~is_scored & is_finite(target)), features, target)
     forecast = F.greatest(or_zero("level") + distance, F.lit(0.0))
     return hours.where(is_scored).select(*MARKET, "hour_us", "log_volume", forecast.alias("forecast"))

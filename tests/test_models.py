@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND, floor_time
 from tapemill.models import queries
-from tapemill.models.common_factor import flow_factor
+from tapemill.models.common_factor import flow_factor, leading_eigenpair
 from tapemill.models.comovement import comovement_groups
 from tapemill.models.forced_trades import estimate_forced_flow, score_forced_trades
 from tapemill.models.price_direction import score_price_direction
@@ -149,6 +149,17 @@ def test_the_volume_forecast_beats_the_last_hour_and_the_trailing_mean(spark, la
     assert own_error < min(plain_errors)
 
 
+def test_the_volume_forecast_learns_from_days_long_past(spark):
+    random = Random(1)
+    recent = [Trade(T0 + hour * HOUR, amount=random.uniform(1, 9)) for hour in range(96)]
+    long_past = [Trade(T0 - 200 * DAY + hour * HOUR, amount=1.0 + 50 * (hour % 2)) for hour in range(240)]
+    totals = [
+        forecast_hourly_volume(frame(spark, "trades", tape)).agg(F.count("*"), F.sum("forecast")).first()
+        for tape in (recent, [*recent, *long_past, Trade(0)])
+    ]
+    assert totals[0][0] == totals[1][0] == 24 and abs(totals[0][1] - totals[1][1]) > 0.01
+
+
 def test_the_volume_forecast_covers_known_markets_and_uses_only_earlier_hours(spark):
     random = Random(1)
     trades = [Trade(T0 + hour * HOUR, amount=random.uniform(1, 9), symbol=name) for name in "AB" for hour in range(60)]
@@ -188,13 +199,13 @@ def test_regimes_measure_busy_hours_only_and_cope_with_few_of_them(spark):
     assert_rows(hours, [(T0, math.log(0.5), 1.0, 1), (T0 + HOUR, math.log(1.5), -0.6, 2)])
 
 
-@pytest.mark.parametrize("iterations, sizes_per_task", [(20, 10**6), (3, 20)])
-def test_size_tiers_equal_plain_k_means_in_one_task_or_many(spark, data_dir, iterations, sizes_per_task):
+@pytest.mark.parametrize("split_bits", [10, 3])
+def test_size_tiers_equal_twenty_iterations_of_plain_k_means_however_coarse_the_cells(spark, data_dir, split_bits):
     expected = []
     for market, trades in by_market(data_dir).items():
         sizes = [math.log(bar.size) for bar in bars_of(trades) if bar.size > 0]
         centres = [min(sizes) + (max(sizes) - min(sizes)) * eighths / 8 for eighths in (1, 3, 5, 7)]
-        for _ in range(iterations):
+        for _ in range(20):
             members = [[] for _ in centres]
             for size in sizes:
                 distances = [abs(size - centre) for centre in centres]
@@ -202,7 +213,7 @@ def test_size_tiers_equal_plain_k_means_in_one_task_or_many(spark, data_dir, ite
             centres = [statistics.fmean(own or [centre]) for own, centre in zip(members, centres)]
         expected += [(*market, n + 1, math.exp(centres[n]), len(members[n])) for n in range(4)]
     trades = read_table(spark, data_dir, "trades")
-    assert_rows(cluster_bar_sizes(trades, iterations=iterations, sizes_per_task=sizes_per_task), expected)
+    assert_rows(cluster_bar_sizes(trades, split_bits=split_bits), expected)
 
 
 def drifting_markets() -> list[Trade]:
@@ -259,3 +270,8 @@ def test_there_is_no_factor_without_variance(spark, hours):
     mixed = [("buy", 0.7), ("sell", 0.2)]
     trades = [Trade(T0 + hour * HOUR, *fill, symbol=name) for hour in range(hours) for name in "AB" for fill in mixed]
     assert_rows(flow_factor(frame(spark, "trades", trades)), [("north", name, None, None) for name in "AB"])
+
+
+def test_a_search_that_does_not_converge_is_an_error():
+    with pytest.raises(ArithmeticError):
+        leading_eigenpair(lambda directions: np.linspace(1, 2, 500)[:, None] * directions, 500, 1, max_products=3)
