@@ -4,128 +4,101 @@ An execution algorithm sends the same amount to the same side at a steady pace.
 low tier, so the tier series credit small traders with the flow of a large one.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapemill.functions.clock import HOUR, MILLISECOND, MINUTE, SECOND, floor_time
-from tapemill.functions.evaluation import with_computed
+from tapemill.functions.clock import DAY, MILLISECOND, SECOND, floor_time, period_index
+from tapemill.functions.numeric import sums
 from tapemill.functions.sides import has_plain_side, signed
 from tapemill.functions.tiers import SIZE_TIERS
-from tapemill.operators.runs import Runs
-from tapemill.operators.series import Series
-from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
+from tapemill.operators.components import connected_components
+from tapemill.operators.series import SEGMENT, Series
+from tapemill.operators.staging import materialize
+from tapemill.operators.surroundings import lend
 from tapemill.operators.trades import MARKET, usable_trades
+from tapemill.surveillance.rhythm import Pacing, paced_runs
 
 _ALIKE = ("amount", *MARKET, "side")
 
-
-@dataclass(frozen=True)
-class Pacing:
-    """What counts as a sliced order.
-
-    The pace lies between ``fastest`` and ``slowest``. Two pauses are equal if they differ by at most
-    ``jitter`` plus the share ``drift``. Up to ``max_missed`` slices in a row may be lost from the tape, and
-    up to ``max_strangers`` unrelated trades of the same amount and side may lie between two slices. Where
-    an amount is more common than that, even spacing arises by chance and proves nothing.
-    """
-
-    fastest: int = 2 * SECOND
-    slowest: int = 5 * MINUTE
-    jitter: int = 300 * MILLISECOND
-    drift: float = 0.01
-    max_missed: int = 2
-    max_strangers: int = 2
-    min_slices: int = 6
-
-    def fits(self, pause: Column, pace: Column, beats: int = 1) -> Column:
-        """Whether a pause lasts so many beats of a plausible pace."""
-        off_beat = F.abs(pause - beats * pace)
-        return pace.between(self.fastest, self.slowest) & (off_beat <= beats * (self.jitter + self.drift * pace))
-
-    def alike(self, reach: int) -> Series:
-        """A market's trades of one side and amount, in segments that are long next to ``reach``."""
-        return Series(_ALIKE, span=max(HOUR, 8 * reach))
-
-
-def _pause(since: int, until: int) -> Column:
-    """The time between two of a print's neighbours, each given by its distance in rows."""
-    return neighbour("time_us", until).cast("double") - neighbour("time_us", since)
-
-
-def _on_a_beat(prints: DataFrame, pacing: Pacing) -> DataFrame:
-    """The prints that are one of three evenly spaced ones. This sheds strangers of the same amount."""
-    reach = 3 * pacing.slowest + pacing.jitter
-    series, around = pacing.alike(reach), range(-pacing.max_strangers - 1, pacing.max_strangers + 2)
-    times = neighbour_columns(series, ["time_us"], around)
-    placed = with_surroundings(prints, series, times, behind=reach, ahead=reach)
-    in_company = placed.where(F.least(_pause(-1, 0), _pause(0, 1)) <= reach)
-    # NaN fits no pace. Without nulls to check, the test of all triples stays small enough for the JVM to compile.
-    offsets = {f"offset_{step}": F.coalesce(_pause(0, step), F.lit(float("nan"))) for step in around}
-    at = dict(zip(around, map(F.col, offsets)))
-    even_triples = [
-        pacing.fits(at[last] - at[middle], at[middle] - at[first])
-        for first, middle, last in combinations(around, 3)
-        if 0 in (first, middle, last)
-    ]
-    return with_computed(in_company, offsets).where(reduce(or_, even_triples)).select(*prints.columns)
-
-
-def _steps(slices: DataFrame, pacing: Pacing, longest: int) -> DataFrame:
-    """The steps from one slice to the next that keep the pace of the step before or after.
-
-    A step of several ``beats`` passes over lost slices, and must have that pace on both sides.
-    """
-    series = pacing.alike(2 * longest)
-    nearby = neighbour_columns(series, ["time_us"], (-2, -1, 1)) | neighbour_columns(series, ["price"], [-1])
-    placed = with_surroundings(slices, series, nearby, behind=2 * longest, ahead=longest)
-
-    before, own, after = _pause(-2, -1), _pause(-1, 0), _pause(0, 1)
-    beats = F.when(pacing.fits(before, own) | pacing.fits(after, own), 1)
-    for count in range(2, pacing.max_missed + 2):
-        beats = beats.when(pacing.fits(own, before, count) & pacing.fits(own, after, count), count)
-    step = {"start_us": neighbour("time_us", -1), "start_price": neighbour("price", -1), "beats": beats}
-    return placed.withColumns(step).dropna(subset="beats")
+# The part of a run within one segment. If the run goes on, ``next_us`` is its next slice and ``beats`` counts up to it.
+_FRAGMENTS = pa.schema(
+    {"amount": pa.float64()}
+    | dict.fromkeys((*MARKET, "side"), pa.string())
+    | dict.fromkeys(("start_us", "end_us", "next_us", "slice_count", "beats"), pa.int64())
+    | dict.fromkeys(("start_price", "end_price"), pa.float64())
+)
+
+
+def _fragments(prints: pa.Table, span: int, pacing: Pacing) -> pa.Table:
+    """The runs among the equal prints of a segment and its margins, cut to the segment."""
+    prints = prints.sort_by("time_us")
+    (group,), times, prices = prints[:1].to_pylist(), prints["time_us"].to_numpy(), prints["price"].to_numpy()
+    offsets, fragments = (times - times[0]).astype(float), []
+    for slices, beats in paced_runs(offsets, pacing):
+        rows = np.searchsorted(offsets, slices)
+        if len(own := np.flatnonzero(times[rows] // span == group[SEGMENT])):
+            first, last, goes_on = rows[own[0]], rows[own[-1]], own[-1] + 1 < len(rows)
+            fragment = {
+                "start_us": times[first],
+                "end_us": times[last],
+                "next_us": times[rows[own[-1] + 1]] if goes_on else None,
+                "slice_count": len(own),
+                "beats": beats[own[-1] + goes_on] - beats[own[0]],
+                "start_price": prices[first],
+                "end_price": prices[last],
+            }
+            fragments.append(group | fragment)
+    return pa.Table.from_pylist(fragments, _FRAGMENTS)
+
+
+def _whole_runs(fragments: DataFrame) -> DataFrame:
+    """Join each fragment with the one that starts at its next slice."""
+    nodes = fragments.withColumn("node", F.struct("start_us", *_ALIKE))
+    following = F.struct(F.col("next_us").alias("start_us"), *_ALIKE).alias("other")
+    runs = connected_components(nodes.dropna(subset="next_us").select("node", following))
+    return nodes.join(runs, "node", "left").groupBy(F.coalesce("component", "node"), *_ALIKE).agg(
+        F.min("start_us").alias("start_us"),
+        F.max("end_us").alias("end_us"),
+        *sums("slice_count", "beats"),
+        (F.log(F.max_by("end_price", "end_us")) - F.log(F.min_by("start_price", "start_us"))).alias("move"),
+    )
 
 
 def find_parent_orders(trades: DataFrame, pacing: Pacing = Pacing()) -> DataFrame:
     """One row per sliced order: its span, pace, slices, total amount and price move.
 
     ``slice_tier`` is the tier in which its slices were counted and ``order_tier`` the one of the whole.
-    ``price_move_bps`` is how far the price went against it from first slice to last. The pattern is
-    read off the sorted trades of each amount, so no trades are paired and the work is linear in the tape.
+    ``price_move_bps`` is how far the price went against it from first slice to last.
+
+    Equal trades within a tenth of the fastest pace count as one print. A task searches one day of a market's prints
+    of one side and amount, with margins, so the calendar bounds its rows however dense the tape is.
     """
     sided = usable_trades(trades).where(has_plain_side())
-    prints = sided.groupBy(floor_time("timestamp", MILLISECOND).alias("time_us"), *_ALIKE)
-    prints = prints.agg(F.min("price").alias("price")).dropna(subset="time_us")
-    longest = (pacing.max_missed + 2) * (pacing.slowest + pacing.jitter)
-    steps = _steps(_on_a_beat(prints, pacing), pacing, longest).withColumns(
-        {
-            "end_us": F.col("time_us"),
-            "step_count": F.lit(1),
-            "first": F.struct("start_us", F.col("start_price").alias("price")),
-            "last": F.struct("time_us", "price"),
-        }
+    prints = sided.groupBy(period_index("timestamp", pacing.fastest // 10).alias("cell"), *_ALIKE).agg(
+        floor_time(F.min("timestamp"), MILLISECOND).alias("time_us"), F.min("price").alias("price")
     )
-    measures = {"step_count": F.sum, "beats": F.sum, "first": F.min, "last": F.max}
-    runs = Runs(_ALIKE, 0, measures, span=pacing.alike(longest).span, longest_event=longest)
-    slice_count = F.col("step_count") + 1
-    orders = runs.whole(runs.fragments(steps), slice_count >= pacing.min_slices)
-    return orders.select(
+    margin = pacing.min_slices * pacing.slowest
+    series, group = Series(_ALIKE, span=max(DAY, 4 * margin)), [*_ALIKE, SEGMENT]
+    lent = lend(prints.dropna(subset="time_us").drop("cell"), series, behind=margin, ahead=margin)
+    recurring = lent.withColumn("prints", F.count("*").over(Window.partitionBy(group)))
+    searched = recurring.where(F.col("prints") >= pacing.min_slices).groupBy(group)
+    fragments = searched.applyInArrow(lambda own: _fragments(own, series.span, pacing), from_arrow_schema(_FRAGMENTS))
+
+    total = F.col("amount") * F.col("slice_count")
+    return _whole_runs(materialize(fragments)).where(F.col("slice_count") >= pacing.min_slices).select(
         *MARKET,
         "side",
         "start_us",
         "end_us",
         ((F.col("end_us") - F.col("start_us")) / F.col("beats") / SECOND).alias("pace_s"),
-        slice_count.alias("slice_count"),
-        (F.col("beats") - F.col("step_count")).alias("missed_slices"),
+        "slice_count",
+        (F.col("beats") + 1 - F.col("slice_count")).alias("missed_slices"),
         F.col("amount").alias("slice_amount"),
-        (F.col("amount") * slice_count).alias("total_amount"),
+        total.alias("total_amount"),
         SIZE_TIERS.label("amount").alias("slice_tier"),
-        SIZE_TIERS.label(F.col("amount") * slice_count).alias("order_tier"),
-        signed(1e4 * F.log(F.col("last.price") / F.col("first.price"))).alias("price_move_bps"),
+        SIZE_TIERS.label(total).alias("order_tier"),
+        signed(1e4 * F.col("move")).alias("price_move_bps"),
     )

@@ -1,20 +1,24 @@
 """Scoring markets for self-dealing, which inflates volume without moving CVD.
 
 A wash trade is a round trip: an amount is bought and the same amount sold a moment later at about the
-same price, or the other way round. Equal amounts also meet by chance, round lots above all. But chance
-is at least as likely to repeat the side as to reverse it, so the repeats are the yardstick.
+same price, or the other way round. Equal amounts also meet by chance, round lots above all. The yardstick
+is how often they would meet if they came no closer together than trades of different amounts do, which no
+pattern among a trader's own equal trades can inflate.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import HOUR, SECOND, floor_time, utc_day
-from tapemill.functions.numeric import sum_if
-from tapemill.functions.sides import direction, has_plain_side
+from tapemill.functions.clock import HOUR, SECOND, floor_time, period_index
+from tapemill.functions.numeric import or_zero, sum_if, sums
+from tapemill.functions.sides import BUY, SELL
 from tapemill.operators.series import Series
+from tapemill.operators.staging import stage
 from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
 from tapemill.operators.trades import MARKET, usable_trades
 
+_PERIOD = [*MARKET, "start_us"]
+
 
 def _surprise(count: Column, expected: Column) -> Column:
     """By how many standard deviations a Poisson count exceeds its expectation: the root of its deviance."""
@@ -22,6 +26,25 @@ def _surprise(count: Column, expected: Column) -> Column:
     return F.when(count > expected, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
 
 
+def _by_chance(prints: DataFrame, width: int, max_delay: int) -> DataFrame:
+    """Per period, the round trips to expect from how often each amount is bought and sold in it.
+
+    Trading comes in bursts. Their ``crowding`` is how much more often than at an even rate a buy and a sell of
+    different amounts fall into one cell of ``max_delay``.
+    """
+    buys, sells, cells = F.col("buys").cast("double"), F.col("sells"), width / max_delay
+    unequal_pairs = (F.sum(buys) * F.sum(sells) - F.sum(buys * sells)).alias("pairs")
+    in_cells = prints.groupBy(*_PERIOD, period_index("timestamp", max_delay).alias("cell"), "amount")
+    close = in_cells.agg(*sums("buys", "sells")).groupBy(*_PERIOD, "cell").agg(unequal_pairs)
+    amounts = prints.groupBy(*_PERIOD, "amount").agg(*sums("buys", "sells"))
+    pairs = close.groupBy(_PERIOD).agg(F.sum("pairs").alias("close")).join(amounts.groupBy(_PERIOD).agg(unequal_pairs), _PERIOD)
+    crowding = F.greatest((F.col("close") + 1) / (F.col("pairs") / cells + 1), F.lit(1.0))
+
+    reversals, is_prompt = 2 * buys * sells / (buys + sells), -F.expm1(-crowding * (buys + sells) / cells)
+    both_ways = amounts.where(buys * sells > 0).join(pairs, _PERIOD)
+    return both_ways.groupBy(_PERIOD).agg(F.sum(reversals * is_prompt).alias("by_chance"))
+
+
 def score_wash_trading(
     trades: DataFrame,
     width: int = HOUR,
@@ -31,46 +54,51 @@ def score_wash_trading(
 ) -> DataFrame:
     """Per market and period of ``width``, the evidence of round trips.
 
-    Two consecutive prints of one amount are a pair if they are within ``max_delay`` and their prices
-    within the share ``max_price_gap``. ``round_trips`` counts the pairs that reverse the side and
-    ``repeats`` those that keep it. ``by_chance`` is how many round trips to expect: the period's repeats,
-    or its share of the day's if that is more. ``score`` is the excess over that in standard deviations,
-    and a period is ``suspicious`` from ``alarm`` on, unless a single pair is all the evidence.
+    A *print* is the trades of one amount and timestamp. ``round_trips`` counts the buys that a sell of their own
+    print cancels, and of the rest those that the next print reverses within ``max_delay``; prices must be within the
+    share ``max_price_gap``. ``by_chance`` is how many to expect, and ``score`` the excess over that in standard
+    deviations. A period is ``suspicious`` from ``alarm`` on, unless a single pair is all the evidence.
     ``wash_volume`` is the volume of round trips that cancels out, and ``wash_share`` its part of all volume.
     """
+
+    def are_level(price: Column, other: Column) -> Column:
+        return F.abs(F.log(price) - F.log(other)) <= max_price_gap
+
+    side_prices = [F.min(F.when(F.col("side") == side, F.col("price"))) for side in (BUY, SELL)]
+    buys, sells = (F.count_if(F.col("side") == side) for side in (BUY, SELL))
     prints = usable_trades(trades).groupBy("timestamp", "amount", *MARKET).agg(
         F.count("*").alias("trade_count"),
-        F.signum(sum_if(has_plain_side(), direction())).alias("direction"),
+        buys.alias("buys"),
+        sells.alias("sells"),
+        (buys - sells).alias("net"),
+        F.when(are_level(*side_prices), F.least(buys, sells)).otherwise(0).alias("at_once"),
         F.min("price").alias("price"),
     )
+    prints = stage(prints.withColumn("start_us", floor_time("timestamp", width)), "prints")
     series = Series(["amount", *MARKET], "timestamp", 10 * max_delay)
-    nearby = neighbour_columns(series, ["timestamp", "price", "direction"], (-1, 1))
+    nearby = neighbour_columns(series, ["timestamp", "price", "net"], (-1, 1))
     placed = with_surroundings(prints, series, nearby, behind=max_delay, ahead=max_delay)
 
-    def agreement(step: int) -> Column:
-        """1 if the print pairs with a neighbour of its own side, -1 with one of the other side."""
+    def reversed_by(step: int) -> Column:
+        """How many of the print's trades its neighbour undoes."""
         is_prompt = F.abs(neighbour("timestamp", step) - F.col("timestamp")) <= max_delay
-        is_level = F.abs(F.log(neighbour("price", step)) - F.log("price")) <= max_price_gap
-        return F.when(is_prompt & is_level, neighbour("direction", step) * F.col("direction"))
+        undoes = are_level(neighbour("price", step), F.col("price")) & (F.signum("net") * neighbour("net", step) < 0)
+        return F.when(is_prompt & undoes, F.least(F.abs("net"), F.abs(neighbour("net", step)))).otherwise(0)
 
-    paired = placed.withColumns({"with_previous": agreement(-1), "with_next": agreement(1)})
-    is_leg = F.least("with_previous", "with_next") == -1
-    leg_volumes = [sum_if(is_leg & (F.col("direction") == side), "amount") for side in (1, -1)]
-    periods = paired.groupBy(*MARKET, floor_time("timestamp", width).alias("start_us")).agg(
+    paired = placed.withColumns({"with_previous": reversed_by(-1), "with_next": reversed_by(1)})
+    leg_volume = F.least(F.abs("net"), F.col("with_previous") + F.col("with_next")) * F.col("amount")
+    cancelled = F.least(*[sum_if(side * F.col("net") > 0, leg_volume) for side in (1, -1)])
+    periods = paired.groupBy(_PERIOD).agg(
         F.sum("trade_count").alias("trade_count"),
         F.sum(F.col("trade_count") * F.col("amount")).alias("volume"),
-        F.count_if(F.col("with_previous") == -1).alias("round_trips"),
-        F.count_if(F.col("with_previous") == 1).alias("repeats"),
-        (2 * F.least(*leg_volumes)).alias("wash_volume"),
+        F.sum(F.col("at_once") + F.col("with_previous")).alias("round_trips"),
+        (2 * (F.sum(F.col("at_once") * F.col("amount")) + cancelled)).alias("wash_volume"),
     )
-
-    # Half a repeat is added, so that a day without any does not make chance impossible.
-    day = Window.partitionBy(*MARKET, utc_day("start_us"))
-    repeat_rate = (F.sum("repeats").over(day) + 0.5) / F.sum("trade_count").over(day)
-    periods = periods.withColumn("by_chance", F.greatest("repeats", repeat_rate * F.col("trade_count")))
+    periods = periods.join(_by_chance(prints, width, max_delay), _PERIOD, "left")
     score = _surprise(F.col("round_trips"), F.col("by_chance"))
     return periods.withColumns(
         {
+            "by_chance": or_zero("by_chance"),
             "wash_share": F.col("wash_volume") / F.col("volume"),
             "score": score,
             "suspicious": (score >= alarm) & (F.col("round_trips") > 1),

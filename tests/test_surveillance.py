@@ -2,9 +2,10 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import HOUR, MILLISECOND, MINUTE, SECOND
+from tapemill.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from tapemill.surveillance.parent_orders import find_parent_orders
 from tapemill.surveillance.wash_trades import score_wash_trading
 from tests.compare import assert_rows
@@ -47,6 +48,29 @@ def test_sliced_orders_are_found_whole(spark):
     assert_rows(orders.select(columns), expected)
 
 
+@pytest.mark.parametrize("per_hour", [60, 600])
+def test_an_order_among_many_equal_trades_is_one_row(spark, per_hour):
+    random = Random(per_hour)
+    strangers = [Trade(T0 - HOUR + random.randrange(3 * HOUR)) for _ in range(3 * per_hour)]
+    tape = frame(spark, "trades", strangers + slices(T0 - 20 * MINUTE, 30 * SECOND, 100, "buy", 1.0))
+    (order,) = find_parent_orders(tape).collect()
+    assert 100 <= order.slice_count <= 104 and order.pace_s == pytest.approx(30, abs=0.05)
+
+
+def test_dense_round_lots_are_no_orders(spark):
+    random = Random(3)
+    lots = [Trade(T0 + random.randrange(DAY), random.choice(("buy", "sell")), random.choice((1.0, 5.0, 10.0))) for _ in range(30_000)]
+    alike = [Trade(T0 + random.randrange(DAY), symbol="BBB") for _ in range(30_000)]
+    assert find_parent_orders(frame(spark, "trades", lots + alike)).collect() == []
+
+
+def test_fast_slow_endless_and_simultaneous_orders_are_each_one_row(spark):
+    plans = [(SECOND, 1.1, 31), (6 * MINUTE, 2.2, 10), (10 * MINUTE, 3.3, 601), (20 * SECOND, 4.4, 61), (47_500_000, 4.4, 31)]
+    tape = [slices(T0 - 9 * pace - pace // 3, pace, count, "buy", amount) for pace, amount, count in plans]
+    orders = find_parent_orders(frame(spark, "trades", sum(tape, chance_trades())))
+    assert_rows(orders.select("pace_s", "slice_amount", "slice_count"), [(pace / SECOND, *rest) for pace, *rest in plans])
+
+
 def back_and_forth(start: int, legs: int, pause: int = 200 * MILLISECOND, price_step: float = 0.0) -> list[Trade]:
     return [Trade(start + n * pause, ("buy", "sell")[n % 2], 77.7, 100.0 + n * price_step) for n in range(legs)]
 
@@ -68,3 +92,10 @@ def test_round_lots_that_meet_by_chance_are_not_suspicious(spark):
     periods = score_wash_trading(frame(spark, "trades", lots))
     round_trips, flagged, trades = periods.agg(F.min("round_trips"), F.max("suspicious"), F.sum("trade_count")).first()
     assert round_trips > 100 and not flagged and trades == len(lots)
+
+
+def test_round_trips_within_one_timestamp_and_in_pairs_are_suspicious(spark):
+    at_once = [Trade(T0 + n * 10 * SECOND, side, 77.7) for n in range(200) for side in ("buy", "sell")]
+    in_pairs = [Trade(T0 + HOUR + n * 500 * MILLISECOND, ("buy", "sell")[n // 2 % 2], 77.7) for n in range(400)]
+    periods = score_wash_trading(frame(spark, "trades", at_once + in_pairs))
+    assert_rows(periods.select("round_trips", "wash_share", "suspicious"), [(200, 1.0, True), (199, 0.995, True)])
