@@ -11,7 +11,7 @@ from tapemill.functions.sides import signed
 from tapemill.operators.asof import carry_forward
 from tapemill.operators.numbering import SEGMENT_ROWS, by_row_number, number_rows
 from tapemill.operators.staging import materialize
-from tapemill.operators.trades import DOLLAR, MARKET, MARKET_DAY, all_present, listed_trades, notional
+from tapemill.operators.trades import DOLLAR, MARKET, MARKET_DAY, all_present, listed_trades, notional, usable_trades
 
 _PAIR = ("base_asset", "quote_asset")
 
@@ -75,13 +75,13 @@ def _rates_through(links: DataFrame, hops: int) -> DataFrame:
 
 
 def _market_days(trades: DataFrame, instruments: DataFrame) -> DataFrame:
-    listed = listed_trades(trades, instruments.select(*MARKET, "kind", *_PAIR)).withColumn("day", utc_day("timestamp"))
-    return listed.groupBy(*MARKET_DAY, "kind", *_PAIR).agg(
+    daily = usable_trades(trades).groupBy(*MARKET, utc_day("timestamp").alias("day")).agg(
         F.count("*").alias("trade_count"),
         F.sum("amount").alias("volume"),
         F.sum(notional()).alias("notional"),
         F.sum(signed(notional())).alias("delta"),
     )
+    return daily.join(instruments.select(*MARKET, "kind", *_PAIR), list(MARKET), "left")
 
 
 def _search_rates(market_days: DataFrame) -> DataFrame:
@@ -110,9 +110,10 @@ def dollar_rates(trades: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def turnover_in_dollars(trades: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Each listed market's daily notional and volume delta in dollars, whatever it is quoted in.
+    """Each market's daily notional and volume delta in dollars, whatever it is quoted in.
 
-    The dollar values are null on a day when no chain of spot markets leads from the quote asset to the dollar.
+    The dollar values are null for a market that is not listed, and on a day when no chain of spot markets leads
+    from the quote asset to the dollar.
     """
     daily = materialize(_market_days(trades, instruments))
     rates = _search_rates(daily).select("day", F.col("asset").alias("quote_asset"), "usd_rate")

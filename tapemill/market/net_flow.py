@@ -2,7 +2,7 @@
 
 Where such a bar ends depends on where the last one did, which no window can express. So the trades are
 totalled per millisecond across the cluster, each day is cut where a bar is sure to close, and only the
-totals between two cuts are walked in order.
+totals between two cuts are searched in order, a bar at a time.
 """
 
 from collections.abc import Iterator
@@ -13,18 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tapemill.functions.clock import HOUR, period_index, utc_day
 from tapemill.functions.numeric import or_zero, round_to
 from tapemill.functions.sides import signed
 from tapemill.operators.bars import market_bars
 from tapemill.operators.series import Series, running_totals
-from tapemill.operators.staging import broadcast_if_small, materialize
+from tapemill.operators.staging import broadcast_if_small, materialize, stage
 from tapemill.operators.trades import MARKET, MARKET_DAY, notional
 
 _DECIMALS = 6
+_LEAST_REACH = 64
 _STRETCH = ("stretch", *MARKET_DAY)
+_TOTALS = ("trade_count", "volume", "delta")
 
 
 def _in_stretches(milliseconds: DataFrame, limit: float, span: int) -> DataFrame:
@@ -42,30 +43,38 @@ def _in_stretches(milliseconds: DataFrame, limit: float, span: int) -> DataFrame
     return rows.join(broadcast_if_small(cuts), cell).select(*milliseconds.columns, stretch.alias("stretch"))
 
 
-def _begins_stretch(batch: pa.RecordBatch, previous: pa.RecordBatch | None) -> np.ndarray:
-    """For each of the sorted rows, whether it is the first of its stretch."""
-    keys = batch.select(_STRETCH)
-    begins = np.zeros(batch.num_rows, dtype=bool)
-    begins[0] = previous is None or not keys[:1].equals(previous.select(_STRETCH)[-1:])
-    for column in keys.columns:
-        begins[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return begins
-
-
-def _assign_bars(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
-    """Give sorted milliseconds the ``first_us`` of their bar as they stream by, keeping only the open bar."""
-    rounds_to_limit = limit - 0.5 * 10.0**-_DECIMALS
-    previous, first_us, total = None, 0, 0.0
+def _bar_starts(milliseconds: pa.RecordBatch, limit: float) -> np.ndarray:
+    """The sorted rows at which a bar begins. Each close is found in a running sum over a reach that adapts to the bars."""
+    begins = np.zeros(milliseconds.num_rows - 1, dtype=bool)
+    for key in milliseconds.select(_STRETCH).columns:
+        begins |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
+    delta, rounds_to_limit = milliseconds["delta"].to_numpy(), limit - 0.5 * 10.0**-_DECIMALS
+    starts, start, reach = [], 0, _LEAST_REACH
+    for end in [*(np.flatnonzero(begins) + 1).tolist(), len(delta)]:
+        while start < end:
+            closes = np.abs(delta[start : min(start + reach, end)].cumsum()) >= rounds_to_limit
+            length = int(closes.argmax()) + 1 if closes.any() else end - start
+            if length > reach:
+                reach *= 4
+            else:
+                starts.append(start)
+                start, reach = start + length, max(2 * length, _LEAST_REACH)
+    return np.array(starts)
+
+
+def _close_bars(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
+    """Merge sorted milliseconds into bars as they stream by. A batch's last bar opens the next, as if it were one."""
+    last_bar = []
     for batch in batches:
-        columns = (_begins_stretch(batch, previous), batch["time_us"].to_numpy(), batch["delta"].to_numpy())
-        firsts = []
-        for begins, time_us, delta in zip(*[column.tolist() for column in columns]):
-            if begins or abs(total) >= rounds_to_limit:
-                first_us, total = time_us, 0.0
-            firsts.append(first_us)
-            total += delta
-        previous = batch
-        yield batch.append_column("first_us", pa.array(firsts, pa.int64()))
+        rows = pa.concat_batches([*last_bar, batch])
+        starts = _bar_starts(rows, limit)
+        merged = {name: np.add.reduceat(rows[name].to_numpy(), starts) for name in _TOTALS}
+        merged["last_us"] = rows["last_us"].take(np.append(starts[1:], rows.num_rows) - 1)
+        columns = [merged[name] if name in merged else rows[name].take(starts) for name in rows.column_names]
+        bars = pa.record_batch(columns, rows.schema)
+        yield bars[:-1]
+        last_bar = [bars[-1:]]
+    yield from last_bar
 
 
 def net_flow_bars(trades: DataFrame, limit: float = 25_000.0, span: int = HOUR) -> DataFrame:
@@ -79,17 +88,13 @@ def net_flow_bars(trades: DataFrame, limit: float = 25_000.0, span: int = HOUR)
     """
     totals = market_bars(trades, [F.sum(signed(notional())).alias("delta")])
     totals = totals.select(*MARKET, utc_day("time_us").alias("day"), "time_us", "trade_count", "sum_size", "delta")
-    stretches = _in_stretches(materialize(totals), limit, span)
-    ordered = stretches.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "time_us")
-    schema = StructType(list(ordered.schema.fields)).add("first_us", "long")
-
-    delta = round_to(F.sum("delta"), _DECIMALS)
-    bars = ordered.mapInArrow(partial(_assign_bars, limit=limit), schema).groupBy(*MARKET_DAY, "first_us").agg(
-        F.max("time_us").alias("last_us"),
-        F.sum("trade_count").alias("trade_count"),
-        F.sum("sum_size").alias("volume"),
-        delta.alias("delta"),
-        (F.abs(delta) >= limit).alias("closed"),
-    )
+    stretches = _in_stretches(stage(totals, "millisecond-totals"), limit, span)
+    stretches = stretches.withColumnsRenamed({"time_us": "first_us", "sum_size": "volume"})
+    ordered = stretches.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "first_us")
+    ordered = ordered.withColumn("last_us", F.col("first_us"))
+
+    delta = round_to("delta", _DECIMALS)
+    bars = ordered.mapInArrow(partial(_close_bars, limit=limit), ordered.schema).drop("stretch")
+    bars = bars.withColumns({"delta": delta, "closed": F.abs(delta) >= limit})
     numbered = running_totals(bars, Series(MARKET_DAY, "first_us", span), {"bar_no": F.lit(1)})
     return numbered.select(*MARKET_DAY, "bar_no", "first_us", "last_us", "trade_count", "volume", "delta", "closed")

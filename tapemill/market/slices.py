@@ -4,35 +4,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import utc_day, whole_quotient
-from tapemill.functions.numeric import sum_if
+from tapemill.functions.numeric import SIZE_DECIMALS, sum_if
 from tapemill.functions.sides import is_buy
 from tapemill.operators.bars import market_bars
 from tapemill.operators.series import Series, running_totals
 from tapemill.operators.trades import MARKET, MARKET_DAY
 
-# Exact to 8 decimals, with digits to spare for multiplying by the number of slices.
-_EXACT_AMOUNT = "decimal(32, 8)"
-# A garbled amount above this is placed as if it were this large, which still outweighs any real day.
-_LARGEST_AMOUNT = 1e20
+# Amounts are scaled by this power of two for their total as a double, which then cannot overflow.
+_SHRINK = 2.0**-64
 
 
 def volume_slices(trades: DataFrame, slices: int = 50) -> DataFrame:
     """Cut each market's day into ``slices`` of equal volume, with the share bought in each.
 
     A millisecond's trades stay together in the slice where they begin, so a large one may skip numbers.
-    Amounts are added as decimals, since the last bit of a double sum could move a bar across an edge.
+    Amounts are added as decimals, since the last bit of a double sum could move a bar across an edge. A day
+    too large for decimals, which takes a garbled amount near 1e27, is cut by the proportions of its doubles.
     """
+    digits = 37 - len(str(slices))
+    exact = f"decimal({digits}, {SIZE_DECIMALS})"
     extra = [
-        F.sum(F.least("amount", F.lit(_LARGEST_AMOUNT)).cast(_EXACT_AMOUNT)).alias("exact_size"),
+        F.sum(F.col("amount").try_cast(exact)).alias("exact_size"),
+        F.sum(F.col("amount") * _SHRINK).alias("rough_size"),
         F.min("timestamp").alias("first_us"),
         F.max("timestamp").alias("last_us"),
         sum_if(is_buy(), "amount").alias("bought"),
     ]
     bars = market_bars(trades, extra).withColumn("day", utc_day("time_us"))
-    bars = running_totals(bars, Series(MARKET_DAY), {"so_far": "exact_size"}, final={"whole": "so_far"})
-    so_far, own, whole = (F.col(name).cast(_EXACT_AMOUNT) for name in ("so_far", "exact_size", "whole"))
-    slice_no = F.when(whole > 0, F.least(whole_quotient((so_far - own) * slices, whole), F.lit(slices - 1)))
-    return bars.groupBy(*MARKET_DAY, slice_no.otherwise(0).cast("int").alias("slice_no")).agg(
+    totals = {"so_far": "exact_size", "rough_so_far": "rough_size"}
+    bars = running_totals(bars, Series(MARKET_DAY), totals, final={"whole": "so_far", "rough_whole": "rough_so_far"})
+    so_far, own, whole = (F.col(name).try_cast(exact) for name in ("so_far", "exact_size", "whole"))
+    too_large = F.col("rough_whole") > 0.99 * 10.0 ** (digits - SIZE_DECIMALS) * _SHRINK
+    slice_no = F.when(too_large, F.floor(slices * (F.col("rough_so_far") - F.col("rough_size")) / F.col("rough_whole")))
+    slice_no = slice_no.when(whole > 0, whole_quotient((so_far - own).try_cast(exact) * slices, whole)).otherwise(0)
+    return bars.groupBy(*MARKET_DAY, F.least(slice_no, F.lit(slices - 1)).cast("int").alias("slice_no")).agg(
         F.min("first_us").alias("first_us"),
         F.max("last_us").alias("last_us"),
         F.sum("sum_size").alias("volume"),

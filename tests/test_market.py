@@ -1,5 +1,6 @@
 """Market reports that SQL cannot state, against plain loops and hand-made tapes."""
 
+import math
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapemill.catalog import plain_sql
 from tapemill.functions.clock import DAY, HOUR, SECOND
-from tapemill.market import cross_rates, net_flow, queries
+from tapemill.market import cross_rates, net_flow, queries, slices
 from tapemill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_quantile, assert_rows
 from tests.tapes import T0, Trade, bars_of, frame, grouped, stored_trades, usable_by
@@ -94,6 +95,7 @@ def test_turnover_is_converted_at_the_rate_of_its_day(spark):
     trades = [Trade(price=4.0, symbol="A/USD"), Trade(), Trade(T0, "sell", 3.0), Trade(T0 + DAY), Trade(symbol="X")]
     turnover = cross_rates.turnover_in_dollars(frame(spark, "trades", trades), frame(spark, "instruments", listings))
     expected = [("A/USD", 4.0, 4.0, 4.0), ("AAA", 400.0, 1600.0, -800.0), ("AAA", 100.0, None, None)]
+    expected.append(("X", 100.0, None, None))
     assert_rows(turnover.select("symbol", "notional", "usd_notional", "usd_delta"), expected)
 
 
@@ -106,3 +108,29 @@ def test_proposed_bounds_are_sizes_of_the_right_rank(spark, dense_dir):
         assert row.bar_count == len(sizes)
         for estimate, share in ((row.size_p50, 0.5), (row.size_p90, 0.9), (row.size_p99, 0.99)):
             assert_quantile(estimate, share, sizes)
+
+
+def test_every_traded_market_has_a_turnover(spark, medium_dir):
+    markets = {row[:2] for row in queries.dollar_turnover(spark, medium_dir).collect()}
+    assert markets == usable_by(stored_trades(medium_dir), lambda trade: trade.market).keys()
+
+
+@pytest.mark.parametrize("first, second, slice_no", [(9e20, 1e20, 45), (3e40, 1e40, 37), (1.5e308, 0.5e308, 37)])
+def test_garbled_amounts_keep_their_proportions_in_the_volume_slices(spark, first, second, slice_no):
+    cut = slices.volume_slices(frame(spark, "trades", [Trade(T0, amount=first), Trade(T0 + SECOND, amount=second)]))
+    assert_rows(cut.select("slice_no", "volume"), [(0, first), (slice_no, second)])
+
+
+def test_flow_toxicity_is_the_one_sided_share_of_the_latest_slices(spark):
+    fills = [("buy", 4.0), ("buy", 3.0), ("sell", 1.0), ("buy", 1.0), ("sell", 1.0), ("sell", 2.0)]
+    trades = [Trade(T0 + number // 3 * DAY + number * SECOND, *fill) for number, fill in enumerate(fills)]
+    shares = slices.informed_trading_share(frame(spark, "trades", trades), slices=2)
+    assert_rows(shares.select("slice_no", "window_slices", "vpin"), [(0, 1, 1.0), (1, 2, 0.75), (0, 2, 1 / 3), (1, 2, 0.5)])
+
+
+def test_the_index_is_the_median_of_the_undated_dollar_markets(spark):
+    kinds = {"S": ("spot", "USD"), "P": ("perpetual", "USD"), "Q": ("spot", "USD"), "F": ("future", "USD"), "E": ("spot", "EUR")}
+    listings = frame(spark, "instruments", [("north", name, kind, "A", quote) for name, (kind, quote) in kinds.items()])
+    fills = [("S", 1.0, 100.0), ("S", 3.0, 104.0), ("P", 1.0, 101.0), ("Q", 1.0, 202.0), ("F", 1.0, 1.0), ("E", 1.0, 1.0)]
+    trades = frame(spark, "trades", [Trade(symbol=name, amount=amount, price=price) for name, amount, price in fills])
+    assert_rows(cross_rates.index_prices(trades, listings), [("A", T0, 3, 103.0, 1e4 * math.log(2), 715.0)])
