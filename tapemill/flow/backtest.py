@@ -1,62 +1,96 @@
 """What trading on a tier's normalized CVD would have earned.
 
-The z-score over a whole series knows the future, so it cannot be traded. Here each score is taken from
-the trailing stretch only.
+Nothing here looks ahead. A score is taken from the trailing stretch only, an order fills at the next trade after its
+signal, and a print is judged only against those before it.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.flow.price_response import interval_flows_by_tier
 from tapemill.flow.recent import MIN_DEVIATION
 from tapemill.functions.clock import MINUTE, period_index, utc_day
-from tapemill.functions.numeric import or_zero, round_to
-from tapemill.operators.trades import MARKET_DAY
+from tapemill.functions.numeric import or_zero, round_to, sum_if
+from tapemill.functions.tiers import SIZE_TIERS
+from tapemill.operators.bars import market_bars
+from tapemill.operators.numbering import by_row_number, number_rows_densely
+from tapemill.operators.surroundings import neighbour, neighbour_columns, with_surroundings
+from tapemill.operators.trades import MARKET, MARKET_DAY, tape_position
+
+_EARLIER_BARS = (-3, -2, -1)
 
 
 @dataclass(frozen=True)
 class Strategy:
     """At the close of every interval of ``width``, score the CVD among its latest ``lookback`` intervals.
 
-    Be long until the next close if the z-score is above ``entry``, short if it is below its negative, and
-    otherwise out. Buying or selling one unit costs ``fee_bps``.
+    Go long if the z-score is above ``entry``, short if it is below its negative, and otherwise out. Buying or
+    selling one unit costs ``fee_bps``. No order fills at a price that is more than the share ``tolerance`` from the
+    median of the market's three bars before it, so a bad print is passed over and a true jump accepted at its third bar.
     """
 
     width: int = 5 * MINUTE
     lookback: int = 12
     entry: float = 1.5
     fee_bps: float = 2.0
+    tolerance: float = 0.05
 
 
-def follow_each_tier(trades: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
-    """Per market, day and tier, the strategy's summed log return in basis points, before and after fees.
+def _in_day() -> WindowSpec:
+    return Window.partitionBy(*MARKET_DAY, "tier").orderBy("interval")
 
-    ``held_count`` counts the intervals after which a position was held and ``turnover`` the units bought
-    and sold. Orders fill at the interval's last price, and every position is closed at the day's last.
-    The tape is first reduced to intervals, so a window holds one day of those.
-    """
-    in_day = Window.partitionBy(*MARKET_DAY, "tier").orderBy("interval")
-    trailing = in_day.rangeBetween(1 - strategy.lookback, Window.currentRow)
-    intervals = interval_flows_by_tier(trades, strategy.width).withColumns(
-        {"day": utc_day("start_us"), "interval": period_index("start_us", strategy.width)}
+
+def _intervals(trades: DataFrame, strategy: Strategy) -> DataFrame:
+    """Per market, interval and tier: the ``flow``, and the first and last bar at which an order could fill."""
+    bars = market_bars(trades, [F.min(tape_position())["price"].alias("price")])
+    bars, _ = number_rows_densely(bars.select(*MARKET, "time_us", "tier", "flow", "price"), [*MARKET, "time_us"])
+    series, tiers = by_row_number(MARKET), list(SIZE_TIERS.numbers)
+    bars = with_surroundings(bars, series, neighbour_columns(series, ["price"], _EARLIER_BARS), behind=len(_EARLIER_BARS))
+    going_price = F.sort_array(F.array(*[neighbour("price", step) for step in _EARLIER_BARS]))[1]
+    is_sound = or_zero(round_to(F.abs(F.col("price") / going_price - 1), 8)) <= strategy.tolerance
+    bars = bars.withColumns({"day": utc_day("time_us"), "sound_us": F.when(is_sound, F.col("time_us"))})
+    intervals = bars.groupBy(*MARKET_DAY, period_index("time_us", strategy.width).alias("interval")).agg(
+        F.min("sound_us").alias("filled_us"),
+        F.min_by("price", "sound_us").alias("fill_price"),
+        F.max_by("price", "sound_us").alias("close_price"),
+        F.map_from_arrays(F.lit(tiers), F.array(*[sum_if(F.col("tier") == n, "flow") for n in tiers])).alias("flows"),
     )
-    move = 1e4 * (F.log(F.lead("close_price").over(in_day)) - F.log("close_price"))
-    intervals = intervals.withColumns({"cvd": F.sum("flow").over(in_day), "move": move})
+    return intervals.select("*", F.explode("flows").alias("tier", "flow"))
+
+
+def positions(trades: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
+    """Per market, day, tier and interval with a sound price, the ``position`` held from ``filled_us`` on.
 
+    It follows the signal of the day's previous interval and is taken at ``fill_price``. Only ``close_price``, the
+    interval's last sound price, depends on later trades.
+    """
+    trailing = _in_day().rangeBetween(1 - strategy.lookback, Window.currentRow)
+    intervals = _intervals(trades, strategy).withColumn("cvd", F.sum("flow").over(_in_day()))
     deviation = F.stddev_samp("cvd").over(trailing)
     score = F.when(deviation >= MIN_DEVIATION, (F.col("cvd") - F.avg("cvd").over(trailing)) / deviation)
-    z = F.when(F.col("move").isNotNull(), round_to("z", 6))
-    wanted = F.when(z > strategy.entry, 1).when(z < -strategy.entry, -1).otherwise(0)
-    held, position = intervals.withColumn("z", score).withColumn("position", wanted), F.col("position")
-    held = held.withColumn("traded", F.abs(position - F.lag(position, default=0).over(in_day)))
+    signal = F.when(round_to("z", 6) > strategy.entry, 1).when(round_to("z", 6) < -strategy.entry, -1).otherwise(0)
+    held = intervals.withColumn("z", score).withColumn("position", F.lag(signal, default=0).over(_in_day()))
+    columns = "tier", "interval", "filled_us", "fill_price", "position", "close_price"
+    return held.dropna(subset="filled_us").select(*MARKET_DAY, *columns)
+
+
+def follow_each_tier(trades: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
+    """Per market, day and tier, the summed log return of its ``positions`` in basis points, before and after fees.
 
-    gross = or_zero(F.sum(position * F.col("move")))
+    ``held_count`` counts the intervals in which a position was held and ``turnover`` the units bought and sold.
+    What is still open at the end of the day is closed at its last sound price.
+    """
+    position, next_price = F.col("position"), F.col("next_price")
+    held = positions(trades, strategy).withColumns(
+        {"next_price": F.lead("fill_price").over(_in_day()), "before": F.lag(position, default=0).over(_in_day())}
+    )
+    gross = F.sum(position * 1e4 * (F.log(F.coalesce(next_price, "close_price")) - F.log("fill_price")))
+    turnover = F.sum(F.abs(position - F.col("before"))) + sum_if(next_price.isNull(), F.abs(position))
     return held.groupBy(*MARKET_DAY, "tier").agg(
         F.count("*").alias("interval_count"),
         F.count_if(position != 0).alias("held_count"),
-        F.sum("traded").alias("turnover"),
+        turnover.alias("turnover"),
         gross.alias("gross_bps"),
-        (gross - strategy.fee_bps * F.sum("traded")).alias("net_bps"),
+        (gross - strategy.fee_bps * turnover).alias("net_bps"),
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.flow import backtest, extremes, lead_lag, liquidations, price_response, recent, tier_views, variants
+from tapemill.flow.futures import continuous_series
 from tapemill.market.sizes import bar_size_quantiles
-from tapemill.quality.prices import without_far_off_prints
 from tapemill.sources.tables import read_table
 
 
@@ -82,8 +82,8 @@ def cvd_zscore_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cvd_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What following each tier's trailing z-score earned per market and day, with far-off prints left out."""
-    return backtest.follow_each_tier(without_far_off_prints(read_table(spark, data_dir, "trades")))
+    """What following each tier's trailing z-score earned per market and day, without any future data."""
+    return backtest.follow_each_tier(read_table(spark, data_dir, "trades"))
 
 
 def cvd_price_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +109,8 @@ def liquidation_cvd(spark: SparkSession, data_dir: str) -> DataFrame:
 def liquidation_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of forced trades in one direction, and how much trading they met."""
     return liquidations.cascades(read_table(spark, data_dir, "history_trades"))
+
+
+def continuous_futures_cvd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's dated futures spliced into one series, with prices adjusted for rolls and one running CVD."""
+    return continuous_series(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments"))

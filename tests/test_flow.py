@@ -2,15 +2,19 @@
 
 import math
 import statistics
+from datetime import date
 from itertools import accumulate
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tapemill.catalog import plain_sql
 from tapemill.flow import backtest, extremes, lead_lag, queries, recent, variants
-from tapemill.functions.clock import MILLISECOND, MINUTE, SECOND
+from tapemill.flow.futures import CHAIN, continuous_series
+from tapemill.functions.clock import DAY, MILLISECOND, MINUTE, SECOND
 from tapemill.sources.tables import read_table
+from tests.awkward_tables import write_data_folder
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tapes import T0, Trade, bars_of, frame, grouped, stored_trades, usable_by
 
@@ -51,13 +55,47 @@ def test_later_bars_are_found_across_segments(spark, medium_dir):
     assert_matches_sql(memory, plain_sql(queries.order_sign_memory), medium_dir)
 
 
-def test_a_position_earns_only_the_move_after_its_signal_and_pays_both_ways(spark):
-    quiet = [("buy", 11.0, 100.0), ("sell", 11.0, 90.0)] * 2
-    closes = [*quiet, ("buy", 500.0, 200.0), ("buy", 9000.0, 202.0)]
-    trades = [Trade(T0 + number * 5 * MINUTE, *close) for number, close in enumerate(closes)]
-    earned = backtest.follow_each_tier(frame(spark, "trades", trades)).drop("exchange", "symbol", "day")
-    gross = 1e4 * math.log(1.01)
-    assert_rows(earned, [*[(tier, 6, 0, 0, 0.0, 0.0) for tier in (1, 2, 3)], (4, 6, 1, 2, gross, gross - 4)])
+def test_a_position_is_filled_after_its_signal_and_suffers_a_true_fall_but_no_bad_print(spark, tmp_path):
+    quiet = [("buy", 11.0, 100.0), ("sell", 11.0, 100.0)] * 2
+    signal = [Trade(T0 + number * 5 * MINUTE, *close) for number, close in enumerate([*quiet, ("buy", 500.0, 99.0)])]
+    bad_print, fill, fall = 1000.0, 100.0, [90.0] * 5
+    later = [Trade(T0 + 25 * MINUTE + n * SECOND, amount=10.0, price=p) for n, p in enumerate([bad_print, fill, *fall])]
+    earned = queries.cvd_signal_backtest(spark, write_data_folder(tmp_path, {"trades": signal + later}))
+    gross = 1e4 * math.log(0.9)
+    expected = [*[(tier, 6, 0, 0, 0.0, 0.0) for tier in (1, 2, 3)], (4, 6, 1, 2, gross, gross - 4)]
+    assert_rows(earned.drop("exchange", "symbol", "day"), expected)
+
+
+def test_no_position_of_the_backtest_depends_on_later_trades(spark, medium_dir, tmp_path):
+    trades = [trade for trade in stored_trades(medium_dir) if trade.is_usable]
+    now = sorted(trade.timestamp for trade in trades)[len(trades) * 3 // 5]
+    other_future = [
+        trade if trade.timestamp < now // 1000 * 1000 + 1000 else trade._replace(price=trade.price * 0.8, amount=7.0, side="sell")
+        for trade in trades
+    ]
+
+    def positions_so_far(data_dir):
+        with patch.object(backtest, "positions", wraps=backtest.positions) as taken:
+            queries.cvd_signal_backtest(spark, data_dir)
+        return backtest.positions(*taken.call_args.args).where(f"filled_us <= {now}").drop("close_price").collect()
+
+    known = positions_so_far(medium_dir)
+    assert sum(row.position != 0 for row in known) > 500
+    assert_rows(positions_so_far(write_data_folder(tmp_path, {"trades": other_future})), known)
+
+
+def test_pairs_of_equal_signs_reverse_after_two_bars_and_recur_after_four(spark):
+    trades = [Trade(T0 + number * SECOND, ("buy", "sell")[number // 2 % 2]) for number in range(13)]
+    memory = lead_lag.direction_autocorrelation(frame(spark, "trades", trades), lags=(1, 2, 4, 16))
+    assert_rows(memory.drop("exchange", "symbol"), [(1, 12, 0.0), (2, 11, -1.0), (4, 9, 1.0), (16, 0, None)])
+
+
+def test_a_roll_follows_the_eve_and_scales_the_days_before_it(spark):
+    listings = [("north", name, "future", "A", "USD", 1.0, date(2022, month, 1)) for name, month in (("MAR", 3), ("JUN", 6))]
+    fills = [(0, "MAR", 2.0, 100.0), (0, "JUN", 2.0, 1.0), (1, "MAR", 1.0, 100.0), (1, "JUN", 5.0, 110.0), (3, "JUN", 4.0, 120.0)]
+    trades = [Trade(T0 + day * DAY, "buy", amount, price, symbol=name) for day, name, amount, price in fills]
+    series = continuous_series(frame(spark, "trades", trades), frame(spark, "instruments", listings))
+    assert_rows(series.drop(*CHAIN), [(T0 + DAY, "MAR", 100.0, 110.0, 1.0), (T0 + 3 * DAY, "JUN", 120.0, 120.0, 5.0)])
 
 
 def test_each_market_is_tiered_by_its_own_bounds(spark, awkward_dir):
