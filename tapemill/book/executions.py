@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.book.quotes import best_quotes
-from tapemill.functions.clock import HOUR, floor_time
+from tapemill.functions.clock import HOUR, MINUTE, floor_time, is_more_than_after
 from tapemill.functions.numeric import sum_if, sums
 from tapemill.functions.sides import has_plain_side, is_buy
 from tapemill.operators.asof import join_latest_before
-from tapemill.operators.staging import broadcast_if_small, materialize
+from tapemill.operators.staging import broadcast_if_small, materialize, stage
 from tapemill.operators.trades import MARKET, usable_trades
 
 
@@ -24,7 +24,7 @@ def hourly_effective_spread(trades: DataFrame, updates: DataFrame) -> DataFrame:
     """
     bid, ask = F.col("bid_price"), F.col("ask_price")
     mids = best_quotes(updates).select(*MARKET, "timestamp", F.when(bid < ask, bid / 2 + ask / 2).alias("mid"))
-    mids = materialize(mids)
+    mids = stage(mids, "mid-prices")
     fills = _trades_with_a_book(trades, mids).select(*MARKET, "timestamp", "price", "amount")
 
     matched = join_latest_before(fills, mids, MARKET, "timestamp").dropna(subset="mid")
@@ -34,14 +34,17 @@ def hourly_effective_spread(trades: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def hourly_hidden_volume(trades: DataFrame, updates: DataFrame) -> DataFrame:
+def hourly_hidden_volume(trades: DataFrame, updates: DataFrame, max_age: int = MINUTE) -> DataFrame:
     """Per market and hour, the volume that traded against orders which the book did not show.
 
     Such orders can absorb a one-sided CVD without the price moving. They give themselves away by trades
     inside the spread, and by trades of one timestamp that take more at the best price than stood there.
     Only trades with a plain side count, and only if the book before them has a best bid below a best ask.
+
+    A book whose last message is more than ``max_age`` old may only have missed the orders. Trades against it are
+    reported as ``stale_volume`` and count in no other column; ``hidden_share`` is null if an hour has no others.
     """
-    quotes = materialize(best_quotes(updates))
+    quotes = stage(best_quotes(updates), "quotes").withColumn("quoted_us", F.col("timestamp"))
     sided = _trades_with_a_book(trades, quotes).where(has_plain_side())
     fills = sided.groupBy("timestamp", "price", *MARKET, "side").agg(*sums("amount"))
 
@@ -50,11 +53,16 @@ def hourly_hidden_volume(trades: DataFrame, updates: DataFrame) -> DataFrame:
     shown = F.when(is_inside, 0.0).when(is_buy() & (price == ask), F.col("ask_amount"))
     shown = shown.when(~is_buy() & (price == bid), F.col("bid_amount"))
     matched = join_latest_before(fills, quotes, MARKET, "timestamp").where(bid < ask)
+    is_stale = is_more_than_after("timestamp", "quoted_us", max_age)
+    matched = matched.withColumns(
+        {"stale": F.when(is_stale, amount).otherwise(0.0), "amount": F.when(is_stale, 0.0).otherwise(amount)}
+    )
     matched = matched.withColumn("hidden", F.greatest(amount - shown, F.lit(0.0)))
     return matched.groupBy(*MARKET, floor_time("timestamp", HOUR).alias("hour_us")).agg(
         F.sum(amount).alias("volume"),
         sum_if(is_inside, amount).alias("inside_volume"),
         sum_if(~is_buy(), "hidden").alias("hidden_bid_volume"),
         sum_if(is_buy(), "hidden").alias("hidden_ask_volume"),
-        (F.sum("hidden") / F.sum(amount)).alias("hidden_share"),
+        F.try_divide(F.sum("hidden"), F.sum(amount)).alias("hidden_share"),
+        F.sum("stale").alias("stale_volume"),
     )

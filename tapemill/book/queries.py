@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.book import depth, executions, quote_changes, quotes
+from tapemill.book import consolidation, depth, executions, quote_changes, quotes, reconciliation
 from tapemill.sources.tables import read_table
 
 
@@ -41,3 +41,14 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossed and one-sided books and pauses of the level-2 feed, per market and hour."""
     return quote_changes.feed_health(read_table(spark, data_dir, "book_updates"))
+
+
+def book_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the replayed book had drifted from each full snapshot that the venue sent."""
+    return reconciliation.snapshot_differences(read_table(spark, data_dir, "book_updates"))
+
+
+def consolidated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's best bid and ask over all venues, who quotes them, and whether the venues cross."""
+    updates = read_table(spark, data_dir, "book_updates")
+    return consolidation.consolidate_quotes(updates, read_table(spark, data_dir, "instruments"))
