@@ -1,14 +1,18 @@
 """A tape with the faults that the audits find put right, on which any other job can be run."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.sides import BUY, SELL, has_plain_side
-from tapemill.operators.staging import broadcast_if_small, materialize
+from tapemill.operators.staging import broadcast_if_small, materialize, stage
 from tapemill.operators.trades import TRADE_KEY
 from tapemill.plans.backfill import newest_deliveries
 from tapemill.plans.dedupe import first_arrivals
-from tapemill.quality.prices import with_inferred_side, without_far_off_prints
+from tapemill.quality.prices import mark_far_off_prints, with_inferred_side
+
+log = logging.getLogger(__name__)
 
 
 def _one_row_per_trade(trades: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -22,9 +26,14 @@ def clean_trades(trades: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     ``delivery_id`` names the backfill row that a trade came from, if any. ``side_source`` tells whether
     the side is as ``recorded``, was ``respelled`` from another case or padding, or comes from the
-    ``tick_rule``. Both it and the side are null if the market's price has not moved yet.
+    ``tick_rule``. Both it and the side are null if the market's price has not moved yet. How many trades were
+    dropped as unusable and as far off is logged.
     """
-    sound = without_far_off_prints(materialize(_one_row_per_trade(trades, deliveries)))
+    distinct = stage(_one_row_per_trade(trades, deliveries), "distinct-trades")
+    marked = mark_far_off_prints(distinct)
+    usable, far_off = marked.agg(F.count("*"), F.count_if("is_far_off")).first()
+    log.warning("dropped %d unusable trades and %d far-off prints", distinct.count() - usable, far_off)
+    sound = marked.where(~F.col("is_far_off")).select(*distinct.columns)
 
     word, inferred = F.lower(F.trim("side")), F.col("inferred_side")
     is_readable = word.isin(BUY, SELL)

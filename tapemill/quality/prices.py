@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MINUTE, period_index, utc_day
-from tapemill.functions.numeric import round_to
+from tapemill.functions.numeric import approx_quantiles, or_zero, round_to
 from tapemill.functions.sides import BUY, SELL, has_plain_side
 from tapemill.operators.medians import exact_medians
 from tapemill.operators.numbering import ROW_NO, SEGMENT_ROWS, by_row_number, number_rows
@@ -13,29 +13,30 @@ from tapemill.operators.series import SEGMENT
 from tapemill.operators.staging import broadcast_if_small, materialize
 from tapemill.operators.trades import MARKET, usable_trades
 
+# Quantiles that enclose the median in spite of the sketch's error.
+_MIDDLE = {"low": 0.49, "high": 0.51}
+
 
 def mark_far_off_prints(
     trades: DataFrame, tolerance: float = 0.05, width: int = 15 * MINUTE, min_trades: int = 5
 ) -> DataFrame:
     """The usable trades with ``is_far_off``: whether the price is over ``tolerance`` from the exact median.
 
-    The median is taken per market and interval of ``width`` with at least ``min_trades``. It is joined
-    back, as ``median_price`` and ``deviation``, only where the interval's lowest or highest price is far off.
+    The median is taken per market and interval of ``width`` with at least ``min_trades``. It is worked out, and joined
+    back as ``median_price`` and ``deviation``, only where the interval's prices lie far enough apart for one to be far
+    off. Even there the tape is not sorted: a sketch brackets the median, and only the prices inside are ranked.
     """
-
-    def deviation(price: str) -> Column:
-        return F.col(price) / F.col("median_price") - 1
-
-    def is_far(price: str) -> Column:
-        return round_to(F.abs(deviation(price)), 8) > tolerance
-
     group = [*MARKET, "interval"]
     used = usable_trades(trades).withColumn("interval", period_index("timestamp", width))
-    medians = exact_medians(used, group, "price").withColumnRenamed("median", "median_price")
-    suspect = medians.where((F.col("value_count") >= min_trades) & (is_far("lowest") | is_far("highest")))
-    priced = used.join(broadcast_if_small(materialize(suspect.select(*group, "median_price"))), group, "left")
-    marks = {"deviation": deviation("price"), "is_far_off": F.col("median_price").isNotNull() & is_far("price")}
-    return priced.drop("interval").withColumns(marks)
+    is_suspect = (F.count("*") >= min_trades) & (F.max("price") / F.min("price") > 1 + tolerance)
+    brackets = used.groupBy(group).agg(is_suspect.alias("is_suspect"), *approx_quantiles("price", _MIDDLE))
+    brackets = broadcast_if_small(materialize(brackets.where("is_suspect")))
+    middle = used.join(brackets, group).withColumn("price", F.least(F.greatest("price", "low"), "high"))
+    medians = exact_medians(middle, group, "price").select(*group, F.col("median").alias("median_price"))
+
+    deviation = F.col("price") / F.col("median_price") - 1
+    marks = {"deviation": deviation, "is_far_off": or_zero(round_to(F.abs(deviation), 8)) > tolerance}
+    return used.join(broadcast_if_small(materialize(medians)), group, "left").drop("interval").withColumns(marks)
 
 
 def far_off_prints(trades: DataFrame, tolerance: float = 0.05) -> DataFrame:
@@ -44,11 +45,6 @@ def far_off_prints(trades: DataFrame, tolerance: float = 0.05) -> DataFrame:
     return far_off.select(*MARKET, "timestamp", "id", "price", "median_price", "deviation")
 
 
-def without_far_off_prints(trades: DataFrame) -> DataFrame:
-    """The usable trades whose price is near their market's median."""
-    return mark_far_off_prints(trades).where(~F.col("is_far_off")).select(*trades.columns)
-
-
 def _price_before_last_move(in_order: WindowSpec) -> Column:
     """The nearest earlier price that differs; a first row may bring its own in ``prior_price``."""
     previous = F.lag("price").over(in_order)

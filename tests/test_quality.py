@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.catalog import plain_sql
 from tapemill.functions.clock import DAY, HOUR
 from tapemill.quality import files, gaps, prices, queries, reports
+from tapemill.quality.cleaning import clean_trades
 from tapemill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_quantile, assert_rows
 from tests.tapes import T0, Trade, frame, grouped, stored_trades, tape_line
@@ -94,3 +95,19 @@ def test_the_inventory_finds_missing_days_and_misfiled_trades(spark):
     counts = [(4, 2, 1, 0, 0), (1, 0, 0, 0, 2), (1, 1, 1, 0, 0), (2, 2, 0, 1, 0), (1, 1, 0, 0, 0)]
     inventory = files.file_inventory(frame(spark, "tape_lines", lines)).drop("exchange", "day")
     assert_rows(inventory, [(path, *own) for path, own in zip(contents, counts)])
+
+
+def test_cleaning_repairs_what_it_can_and_reports_what_it_drops(spark, caplog):
+    fills = [("buy", 100.0), (" Sell", 101.0), (None, 102.0), ("buy", 500.0), ("unknown", 101.5), ("buy", 0.0), ("buy", 99.0)]
+    trades = [Trade(T0 + n, side, price=price, id=n, local_timestamp=n) for n, (side, price) in enumerate(fills)]
+    repeat, corrected = trades[0]._replace(amount=9.0, local_timestamp=99), trades[6]._replace(amount=2.0, delivery_id=7)
+    cleaned = clean_trades(frame(spark, "trades", [*trades, repeat]), frame(spark, "backfill_trades", [corrected]))
+    expected = [
+        (0, "buy", "recorded", 1.0, None),
+        (1, "sell", "respelled", 1.0, None),
+        (2, "buy", "tick_rule", 1.0, None),
+        (4, "sell", "tick_rule", 1.0, None),
+        (6, "buy", "recorded", 2.0, 7),
+    ]
+    assert_rows(cleaned.select("id", "side", "side_source", "amount", "delivery_id"), expected)
+    assert "1 unusable trades and 1 far-off prints" in caplog.text
