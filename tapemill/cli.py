@@ -9,8 +9,9 @@ from datetime import date
 from tapemill.catalog import all_queries
 from tapemill.functions.sides import SideRule
 from tapemill.functions.tiers import SIZE_TIERS, Tiers
-from tapemill.plans import backfill, daily_series, ingest, late_bars, tier_cvd
+from tapemill.plans import backfill, daily_series, ingest, late_bars, publishing, tier_cvd
 from tapemill.session import build_session
+from tapemill.sources.releases import current_release
 from tapemill.sources.store import TableStore
 from tapemill.sources.tables import write_table
 from tapemill.streaming.jobs import LIVE_JOBS
@@ -31,7 +32,7 @@ def _summary(function: Callable) -> str:
 
 def _cvd_settings(options: Namespace) -> tier_cvd.CvdSettings:
     tiers = Tiers(tuple(options.bounds)) if options.bounds else SIZE_TIERS
-    return tier_cvd.CvdSettings(tuple(options.keys), options.side_rule, tiers)
+    return tier_cvd.CvdSettings(tuple(options.keys), options.side_rule, tiers, ordered=options.ordered)
 
 
 def analyse_table(options: Namespace) -> None:
@@ -51,13 +52,23 @@ def analyse_files(options: Namespace) -> None:
     tier_cvd.run_per_file(build_session(), options.files, options.output, _cvd_settings(options))
 
 
+def publish(options: Namespace) -> None:
+    """Write the tier files of Parquet trades as a release that readers see all at once."""
+    print(publishing.publish_release(build_session(), options.source, options.output, _cvd_settings(options)))
+
+
+def show_release(options: Namespace) -> None:
+    """Show the folder of the latest published release."""
+    print(current_release(build_session(), options.output))
+
+
 def stage(options: Namespace) -> None:
     """Write the daily gzip files of a folder as one staged CSV tape."""
     ingest.stage_tape_folder(build_session(), options.folder, options.output)
 
 
 def check(options: Namespace) -> None:
-    """Sort the lines of the daily gzip files of a folder into typed trades and a quarantine."""
+    """Sort the lines of the daily files of a folder into typed trades and a quarantine."""
     checked = ingest.check_lines(ingest.numbered_lines(build_session(), options.folder), options.output)
     print(f"{checked.accepted.count()} lines accepted, {checked.quarantined.count()} quarantined")
 
@@ -68,7 +79,7 @@ def load(options: Namespace) -> None:
 
 
 def archive(options: Namespace) -> None:
-    """Write Parquet trades to the typed archive, replacing only their days."""
+    """Write Parquet trades to the typed archive, or replace some of its days."""
     ingest.archive_trades(build_session().read.parquet(options.source), options.output, options.days)
 
 
@@ -146,6 +157,7 @@ def build_parser() -> ArgumentParser:
         own.add_argument("--keys", nargs="+", default=(), help="columns that get separate series")
         own.add_argument("--side-rule", type=SideRule, choices=list(SideRule), default=SideRule.BUY_COUNT)
         own.add_argument("--bounds", nargs="+", type=float, help="own tier bounds, which leave no gap")
+        own.add_argument("--ordered", action="store_true", help="let each folder's files follow each other in time")
         return own
 
     on_table = analysis(analyse_table, "source")
@@ -153,11 +165,13 @@ def build_parser() -> ArgumentParser:
     staged = analysis(analyse_staged, "source")
     staged.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     analysis(analyse_files, "files")
+    analysis(publish, "source")
+    command(show_release, "output")
     command(stage, "folder", "output")
     command(check, "folder", "output")
     command(load, "folder", "location")
     archiving = command(archive, "source", "output")
-    archiving.add_argument("--days", nargs="+", type=date.fromisoformat, help="only these UTC days")
+    archiving.add_argument("--days", nargs="+", type=date.fromisoformat, help="the UTC days to replace in an archive")
     appending = command(append_days, "source", "location")
     appending.add_argument("--through", type=date.fromisoformat, required=True, help="the last finished UTC day")
     command(store_tape, "source", "location")

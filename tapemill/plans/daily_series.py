@@ -4,6 +4,7 @@ Besides the series, the store carries one row per tier: its closing totals and t
 That row is all that a later day needs, so a day's run costs the same however long the history is.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,8 @@ from tapemill.operators.series import SEGMENT, Series
 from tapemill.operators.staging import materialize
 from tapemill.sources.store import Table, TableStore
 
+log = logging.getLogger(__name__)
+
 SERIES = Table("tier_series", clock="time_us")
 CARRIED = Table("carried_totals")
 
@@ -30,7 +33,8 @@ def append_days(trades: DataFrame, location: str, through: date | None = None) -
 
     Usually that is one day. Several are caught up in one pass, with the same result as one by one:
     ``z_at_load`` scores a bar against its tier through the end of its own day. Days up to the latest
-    stored one are skipped, so a repeated run changes nothing and stored rows are never rewritten.
+    stored one are skipped, and the number of their trades logged, so a repeated run changes nothing and
+    stored rows are never rewritten.
 
     For the same reason a scheduled run should name the last finished day as ``through``. Otherwise one
     trade of the next day, or with a clock far ahead, would close the days up to it.
@@ -39,9 +43,13 @@ def append_days(trades: DataFrame, location: str, through: date | None = None) -
         trades = trades.where(F.col("timestamp") < day_start(through) + DAY)
     store = TableStore(trades.sparkSession, location)
     if stored_days := store.periods(SERIES):
-        trades = trades.where(F.col("timestamp") > min((max(stored_days) + 1) * DAY - 1, _LAST_MICROSECOND))
-        if trades.isEmpty():
+        is_new = F.col("timestamp") > min((max(stored_days) + 1) * DAY - 1, _LAST_MICROSECOND)
+        new, skipped = trades.agg(F.count_if(is_new), F.count_if(~is_new)).first()
+        if skipped:
+            log.warning("%d trades belong to days that are already stored and were skipped", skipped)
+        if not new:
             return 0
+        trades = trades.where(is_new)
     bars = tier_bars(trades).select(
         "tier",
         "time_us",

@@ -1,17 +1,19 @@
 """Loading tapes: staging, validation, the typed archive, and a load that can be restarted."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY, day_start, floor_time, millisecond_text
 from tapemill.functions.numeric import or_zero
-from tapemill.operators.staging import broadcast_if_small, materialize
+from tapemill.operators.staging import broadcast_if_small, materialize, stage
 from tapemill.operators.trades import trades_from_typed, typed_trades
 from tapemill.sources.csv_files import write_csv
+from tapemill.sources.folders import child_names, exists
 from tapemill.sources.history import typed_history
 from tapemill.sources.store import Table, TableStore
 from tapemill.sources.tables import gather_by_hour, table_path, write_table
@@ -27,6 +29,8 @@ from tapemill.sources.tape_files import (
     with_field_values,
 )
 
+log = logging.getLogger(__name__)
+
 LOADED_TRADES = Table("trades", clock="timestamp")
 LOADED_FILES = Table("loaded_files")
 FILES_PER_COMMIT = 2000
@@ -44,16 +48,25 @@ def stage_tape_folder(spark: SparkSession, folder: str, output: str) -> DataFram
     return write_csv(staged, output, "staged")
 
 
+def _holds_days(spark: SparkSession, archive: str) -> bool:
+    return exists(spark, archive) and any(name.startswith("day=") for name in child_names(spark, archive))
+
+
 def archive_trades(trades: DataFrame, output: str, days: Collection[date] | None = None) -> DataFrame:
     """Write typed trades to ``<output>/archive.parquet``, divided by day, and return the whole archive.
 
-    Only the days that occur in ``trades``, or the given ``days`` among them, are replaced. Trades without
-    a time are kept in a division of their own.
+    A first load takes all trades, and keeps those without a time in a division of their own. Any later load must
+    name its ``days``, and replaces those only. Daily files hold strays, which must not replace the days they fall
+    in: trades of other days or without a time are added to ``<output>/set_aside.parquet``, and their number logged.
     """
     if days is not None:
-        starts = [day_start(day) for day in days]
-        in_reach = F.col("timestamp").between(min(starts, default=0), max(starts, default=0) + DAY - 1)
-        trades = trades.where(in_reach & floor_time("timestamp", DAY).isin(starts))
+        is_named = F.coalesce(floor_time("timestamp", DAY).isin([day_start(day) for day in days]), F.lit(False))
+        strays, trades = trades.where(~is_named), trades.where(is_named)
+        if count := strays.count():
+            strays.write.parquet(table_path(output, "set_aside"), mode="append")
+            log.warning("%d trades are not of the days being loaded and were set aside", count)
+    elif _holds_days(trades.sparkSession, table_path(output, "archive")):
+        raise ValueError(f"{output} already has an archive: name the days that this load replaces")
     typed = typed_trades(gather_by_hour(trades, "timestamp"))
     return write_table(typed, output, "archive", ["day"], keep_other_partitions=True)
 
@@ -82,11 +95,12 @@ class CheckedLines(NamedTuple):
 
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``line_no`` and ``line`` of all daily gzip files below the folder."""
-    lines = materialize(read_lines_in_order(spark, folder))
-    starts = materialize(lines.groupBy("path").agg(F.min("place").alias("start")))
-    line_no = F.col("place") - F.col("start") + 1
-    return lines.join(broadcast_if_small(starts), "path").select("path", line_no.alias("line_no"), "line")
+    """``path``, ``line_no`` and ``line`` of all daily files below the folder: the same that a load reads."""
+    lines, earlier = stage(read_lines_in_order(spark, folder), "lines"), Window.partitionBy("path").orderBy("block")
+    blocks = lines.groupBy("path", "block").agg(F.max("place").alias("last"), F.count("*").alias("lines"))
+    shifts = materialize(blocks.select("path", "block", (F.sum("lines").over(earlier) - F.col("last")).alias("shift")))
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return lines.join(broadcast_if_small(shifts), ["path", "block"]).select("path", line_no, "line")
 
 
 def _first_fault() -> Column:

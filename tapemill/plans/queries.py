@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.clock import DAY, floor_time
 from tapemill.functions.sides import SideRule
 from tapemill.operators.trades import MARKET, is_late
-from tapemill.plans import backfill, daily_series, ingest, late_bars
+from tapemill.plans import backfill, daily_series, ingest, late_bars, publishing
 from tapemill.plans.dedupe import first_arrivals
 from tapemill.plans.tier_cvd import CvdSettings, labelled_bars, run_on_table
 from tapemill.sources.folders import new_work_folder
@@ -88,3 +88,11 @@ def tier_cvd_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:
     daily_series.append_days(trades.where(F.col("timestamp") < latest_day), location)
     daily_series.append_days(trades.where(F.col("timestamp") >= latest_day), location)
     return daily_series.read_series(spark, location)
+
+
+def publish_tier_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days in the published tier files, as a reader finds them while a second release is left unfinished."""
+    source, output = table_path(data_dir, "trades"), new_work_folder(spark, "tier_release")
+    publishing.publish_release(spark, source, output)
+    publishing.prepare_release(spark, source, output, CvdSettings(side_rule=SideRule.SIGNED))
+    return publishing.release_index(spark, output)

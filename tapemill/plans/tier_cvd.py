@@ -6,6 +6,7 @@ so that the pressure of small and of large orders can be read apart. The tape is
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,7 +19,7 @@ from tapemill.functions.tiers import SIZE_TIERS, Tiers
 from tapemill.operators.bars import millisecond_bars, only_tiered
 from tapemill.operators.scores import scored_totals
 from tapemill.operators.series import Series
-from tapemill.operators.staging import materialize
+from tapemill.operators.staging import stage
 from tapemill.operators.trades import trades_from_staged_text
 from tapemill.sources.csv_files import read_staged_tape, write_csv
 from tapemill.sources.tables import write_table
@@ -35,13 +36,15 @@ class CvdSettings:
     """What the series are built from.
 
     ``keys`` are the columns that get separate series; without any, all markets are merged. ``span`` is
-    the stretch of one series that a task takes at a time, and does not change the result.
+    the stretch of one series that a task takes at a time, and does not change the result. With ``ordered``,
+    the files of every output folder follow each other in time, which costs one more sort.
     """
 
     keys: Sequence[str] = ()
     side_rule: SideRule = SideRule.BUY_COUNT
     tiers: Tiers = SIZE_TIERS
     span: int = HOUR
+    ordered: bool = False
 
 
 STANDARD = CvdSettings()
@@ -71,12 +74,31 @@ def tier_series(trades: DataFrame, settings: CvdSettings = STANDARD) -> DataFram
     return scored.select(*series.keys, "time_us", *_BAR_COLUMNS, *_SERIES_COLUMNS)
 
 
+def _write_divided(series: DataFrame, output: str, folders: Sequence[str], settings: CvdSettings) -> DataFrame:
+    return write_csv(series.orderBy(*folders, "time_us") if settings.ordered else series, output, "tiers", folders)
+
+
+def write_tier_folders(series: DataFrame, output: str, tiers: Tiers, clock: str = "time_us") -> DataFrame:
+    """Write the CSV folders ``<output>/vol_tier_<n>``, whose files follow each other in time, and read them back.
+
+    An empty tier gets only a header. The series is staged by tier, so each folder reads and sorts only its own rows.
+    """
+    staged = stage(series, "tier-series", ["tier"])
+
+    def write_tier(tier: int) -> DataFrame:
+        stored = write_csv(staged.where(F.col("tier") == tier).drop("tier").orderBy(clock), output, f"vol_tier_{tier}")
+        return stored.select(F.lit(tier).alias("tier"), "*")
+
+    with ThreadPoolExecutor() as writers:
+        return reduce(DataFrame.unionByName, writers.map(write_tier, tiers.numbers))
+
+
 def write_series(trades: DataFrame, output: str, settings: CvdSettings = STANDARD) -> DataFrame:
     """Write the series of the trades as one CSV folder per tier, ``<output>/tiers/tier=<n>``.
 
     A rerun replaces them all. Returns the rows as read back.
     """
-    return write_csv(tier_series(trades, settings), output, "tiers", ["tier"])
+    return _write_divided(tier_series(trades, settings), output, ["tier"], settings)
 
 
 def run_on_table(spark: SparkSession, source: str, output: str, settings: CvdSettings = STANDARD) -> DataFrame:
@@ -95,8 +117,7 @@ def run_on_staged_csv(
     rows as read back, with their tier.
     """
     trades = trades_from_staged_text(read_staged_tape(spark, source, multiline))
-    series = materialize(tier_series(trades, settings).orderBy("time_us"))
-    published = series.select(
+    series = tier_series(trades, settings).select(
         "tier",
         *settings.keys,
         F.timestamp_micros("time_us").alias("time2"),
@@ -104,12 +125,7 @@ def run_on_staged_csv(
         F.lit(0).alias("tempCol"),
         *_SERIES_COLUMNS,
     )
-
-    def write_tier(tier: int) -> DataFrame:
-        stored = write_csv(published.where(F.col("tier") == tier).drop("tier"), output, f"vol_tier_{tier}")
-        return stored.select(F.lit(tier).alias("tier"), "*")
-
-    return reduce(DataFrame.unionByName, map(write_tier, settings.tiers.numbers))
+    return write_tier_folders(series, output, settings.tiers, "time2")
 
 
 def run_per_file(
@@ -132,4 +148,4 @@ def run_per_file(
         raise
     series = tier_series(staged, replace(settings, keys=("path", *settings.keys)))
     folder = F.concat_ws("-", F.substring_index("path", "/", -1), F.md5("path"))
-    return write_csv(series.withColumn("file", folder), output, "tiers", ["file", "tier"]).drop("file")
+    return _write_divided(series.withColumn("file", folder), output, ["file", "tier"], settings).drop("file")

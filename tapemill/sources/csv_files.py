@@ -41,16 +41,21 @@ def write_csv(rows: DataFrame, output: str, name: str, partition_by: Sequence[st
     return stored.select(*rows.columns)
 
 
-def read_staged_tape(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
-    """A staged CSV tape in its nine declared fields; an unreadable price is null.
+def read_csv_fields(spark: SparkSession, source: str, fields: StructType, multiline: bool = False) -> DataFrame:
+    """Some typed ``fields`` of CSV files; an unreadable value is null.
 
     The fields are found by their names in the header, so others, such as the row number that pandas
     writes, are ignored. A missing field, or a file with another header than the rest, is an error. Set
     ``multiline`` if quoted fields may hold line breaks.
     """
-    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["text_trades"])}
+    declared = {field.name: field for field in fields}
     header = spark.read.options(**_DIALECT).csv(source).columns
     if missing := [name for name in declared if name not in header]:
-        raise ValueError(f"the staged tape {source} lacks the fields {missing}")
+        raise ValueError(f"{source} lacks the fields {missing}")
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
     return _read_csv(spark, source, schema, multiLine=multiline, enforceSchema=False).select(*declared)
+
+
+def read_staged_tape(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
+    """A staged CSV tape in its nine declared fields, read as by ``read_csv_fields``."""
+    return read_csv_fields(spark, source, StructType.fromDDL(SCHEMAS["text_trades"]), multiline)

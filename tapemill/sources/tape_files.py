@@ -80,11 +80,13 @@ def read_tape_folder(
 
 
 def read_lines_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``line`` of the gzip files below the folder; ``place`` counts up by 1 within each file."""
-    reader = spark.read.options(**_WHOLE_FOLDER, **_NO_SKIPPED_FILES)
-    text = reader.text(literal_path(folder), pathGlobFilter="*.gz")
-    place = F.monotonically_increasing_id()
-    return text.select(_path_below(spark, folder).alias("path"), place.alias("place"), F.col("value").alias("line"))
+    """``path`` and ``line`` of all files below the folder.
+
+    ``place`` counts up by 1 within each ``block``, the part of a file that one task reads.
+    """
+    text = spark.read.options(**_WHOLE_FOLDER, **_NO_SKIPPED_FILES).text(literal_path(folder))
+    block, place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
+    return text.select(_path_below(spark, folder).alias("path"), block, place, F.col("value").alias("line"))
 
 
 def read_tape_files(spark: SparkSession, files: Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:

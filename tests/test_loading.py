@@ -27,11 +27,32 @@ def test_archiving_a_day_again_replaces_that_day_only(spark, tmp_path):
 
     times = [None, -1, T0, T0 + DAY, T0 + 2 * DAY, 2**62]
     ingest.archive_trades(tape(1.0, *times), str(tmp_path))
-    ingest.archive_trades(tape(2.0, -1), str(tmp_path))
+    ingest.archive_trades(tape(2.0, -1), str(tmp_path), days=[date(1969, 12, 31)])
     archive = ingest.archive_trades(tape(3.0, *times), str(tmp_path), days=[date(2022, 1, 2), date(2022, 1, 4)])
     assert_rows(archive.select("timestamp", "size"), zip(times, [1.0, 2.0, 3.0, 1.0, 3.0, 1.0]))
 
 
+def test_strays_in_a_reloaded_day_are_set_aside_and_erase_nothing(spark, tmp_path, caplog):
+    stored = [Trade(time) for time in (None, None, T0, T0 + 1, T0 + DAY)]
+    reload = frame(spark, "trades", [Trade(time, amount=2.0) for time in (None, T0 + 2, T0 + DAY + 1)])
+    ingest.archive_trades(frame(spark, "trades", stored), str(tmp_path))
+    with pytest.raises(ValueError, match="name the days"):
+        ingest.archive_trades(reload, str(tmp_path))
+    archive = ingest.archive_trades(reload, str(tmp_path), days=[date(2022, 1, 3)])
+    assert_rows(archive.select("timestamp"), [(None,), (None,), (T0,), (T0 + 1,), (T0 + DAY + 1,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/set_aside.parquet").select("timestamp"), [(None,), (T0 + 2,)])
+    assert "2 trades" in caplog.text
+
+
+def test_lines_are_numbered_in_plain_files_that_many_tasks_read_as_in_gzip_files(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    lines = [TAPE_HEADER, *(tape_line(T0 + number) for number in range(200))]
+    write_tape_file(tmp_path / "day.csv.gz", lines[1:])
+    (tmp_path / "day.csv").write_text("\n".join(lines))
+    expected = [(name, *numbered) for name in ("day.csv", "day.csv.gz") for numbered in enumerate(lines, start=1)]
+    assert_rows(ingest.numbered_lines(spark, str(tmp_path)), expected)
+
+
 def test_every_line_is_ignored_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "tape_lines")
     accepted, quarantined = ingest.check_lines(lines, str(tmp_path))
