@@ -4,7 +4,7 @@ Everything here, the damaged text included, is made up for the tests. A third of
 market, many share one instant, and times cluster on the borders of seconds, hours, days and the epoch.
 """
 
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
@@ -25,6 +25,8 @@ LISTINGS = [
 ]
 MARKETS = [listing[:2] for listing in LISTINGS] + [("west", "unlisted"), (None, "AAA"), ("north", None)]
 
+_EXPIRIES = {"A-JUN": date(2022, 6, 24), "A-MAR": date(2022, 3, 25), "A-MAR2": date(2022, 3, 25), "A-OPEN": None}
+_FUTURES = [("east", symbol, "future", "A", "USD", 0.5, expiry) for symbol, expiry in _EXPIRIES.items()]
 _ANCHORS = (0, T0, T0 + HOUR, T0 + 2 * HOUR + 15 * MINUTE, T0 + DAY, T0 + 3 * DAY + 5 * MINUTE)
 _STEPS = (0, 0, 1000, SECOND, 2 * SECOND, 10 * SECOND, MINUTE, 5 * MINUTE)
 _ODD_NUMBERS = (
@@ -142,16 +144,36 @@ def _history_trade(random: Random) -> dict:
     }
 
 
+def _orderly_updates(random: Random) -> list[Update]:
+    """Two venues of the first market's asset, whose books are never crossed on their own."""
+
+    def update(update_id: int) -> Update:
+        side, exchange, amount = random.choice(("bid", "ask")), random.choice(("east", "west")), random.choice((0.0, 1.0, 2.5))
+        price = 100 + random.choice((0.05, 1.0, 5.0)) * (-1 if side == "bid" else 1)
+        return Update(update_id, _time(random), side, price, amount, random.random() < 0.05, exchange=exchange)
+
+    return [update(update_id) for update_id in range(10_000, 10_200)]
+
+
+def _futures_trades(random: Random) -> list[Trade]:
+    """Few trades a day in a chain of futures, so that volumes tie and the front contract sometimes rests."""
+    return [
+        _trade(random)._replace(timestamp=T0 + day * DAY + random.randrange(3000), exchange="east", symbol=symbol, amount=1.0)
+        for day in (0, 1, 2, 4, 5, 6, 7, 9)
+        for _, symbol, *_ in random.choices(_FUTURES, k=7)
+    ]
+
+
 def awkward_tables(seed: int) -> dict[str, list]:
     random = Random(seed)
     return {
-        "trades": awkward_trades(seed),
+        "trades": awkward_trades(seed) + _futures_trades(Random(seed)),
         "backfill_trades": [_trade(random)._replace(delivery_id=number) for number in random.sample(range(999), 300)],
-        "book_updates": awkward_updates(seed),
+        "book_updates": awkward_updates(seed) + _orderly_updates(Random(seed)),
         "tape_lines": _tape_lines(random),
         "text_trades": _with_copies(random, [_text_trade(random) for _ in range(500)]),
         "history_trades": _with_copies(random, [_history_trade(random) for _ in range(700)]),
-        "instruments": LISTINGS,
+        "instruments": [*LISTINGS, *_FUTURES, *[(venue, *LISTINGS[0][1:]) for venue in ("east", "west")]],
     }
 
 

@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapemill.sources.tables import SCHEMAS, table_path
-
 RELATIVE_ERROR = 1e-9
 ABSOLUTE_ERROR = 1e-6
 
@@ -52,9 +50,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            if (path := Path(table_path(data_dir, name))).exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -73,5 +70,6 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     """The result has the columns, types and rows of the statement."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql, data_dir)
+    assert expected.num_rows, "the statement returns no rows, so the comparison would prove nothing"
     assert _types(actual) == _types(expected)
     assert_rows(_rows(actual), _rows(expected))
