@@ -1,6 +1,6 @@
 """An exact Jaccard self-join of word shingles, through a token-group matrix.
 
-1. Equal sets become one *node*. Similar nodes are partitioned into *groups* of bounded size.
+1. Interchangeable sets become one *node*. Similar nodes are partitioned into *groups* of bounded size.
 2. The matrix says which groups hold which shingles. It is kept by column, as each group's union, and its rows
    for rare shingles also serve as an index from a node to the few groups that can hold a partner.
 3. A node's overlap with a group's union bounds its overlap with every member.
@@ -22,7 +22,7 @@ from tapemill.functions.numeric import or_zero
 from tapemill.llm.batches import find_sorted, sorted_distinct, spark_schema
 from tapemill.llm.shingle_sets import ranked_shingle_sets
 from tapemill.operators.components import connected_components
-from tapemill.operators.staging import materialize, stage
+from tapemill.operators.staging import broadcast_if_small, materialize, stage
 
 GROUP_LOAD = 2**19
 
@@ -40,6 +40,11 @@ def _parts_needed(group_load: int) -> Column:
     return F.least(F.ceil(F.sum(F.col("n_shingles") + _NODE_LOAD) / group_load), F.count("*"))
 
 
+def _lookup(totals: DataFrame) -> DataFrame:
+    """Totals to join back to their rows. Joined as they are, Spark could not split a hot key."""
+    return broadcast_if_small(stage(totals, "shingle-totals"))
+
+
 def _partition(sets: DataFrame, group_load: int) -> DataFrame:
     """One row per node that may have a partner, with its ``copies`` and its group: a ``part`` of its family."""
     linkable = sets.where(F.col("family").isNotNull() & F.col("doc_id").isNotNull())
@@ -49,7 +54,8 @@ def _partition(sets: DataFrame, group_load: int) -> DataFrame:
         F.first("shingles").alias("shingles"),
     )
     families = nodes.groupBy("family").agg(_parts_needed(group_load).alias("parts"), F.count("*").alias("relatives"))
-    return nodes.join(families, "family").withColumn("part", F.pmod(F.xxhash64("digest"), "parts")).drop("digest")
+    nodes = nodes.join(_lookup(families), "family")
+    return nodes.withColumn("part", F.pmod(F.xxhash64("digest"), "parts")).drop("digest")
 
 
 def _groups_in_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -62,7 +68,8 @@ def _groups_in_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
     rare_rows = probes.groupBy("shingle", "family", "parts").agg(
         F.max("rest").alias("most_rest"), F.min("n_shingles").alias("smallest")
     )
-    hits = probes.select("shingle", "node", "n_shingles", "rest", F.col("family").alias("home")).join(rare_rows, "shingle")
+    hits = probes.select("shingle", "node", "n_shingles", "rest", F.col("family").alias("home"))
+    hits = hits.join(_lookup(rare_rows), "shingle")
     overlap = F.least("rest", "most_rest").cast("long")
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - overlap, F.lit(0))
     hits = hits.where((F.col("home") < F.col("family")) & (overlap * threshold.denominator >= union * threshold.numerator))
@@ -83,7 +90,7 @@ def _in_tiles(
     group_load: int,
 ) -> DataFrame:
     """Call ``compare`` with the visitors of each group, a bounded share at a time, and that group's ``hosts``."""
-    tiles = visits.groupBy(_GROUP).agg(_parts_needed(group_load).alias("tiles"))
+    tiles = _lookup(visits.groupBy(_GROUP).agg(_parts_needed(group_load).alias("tiles")))
     dealt = visits.join(tiles, _GROUP).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     visitors = dealt.join(members.select("node", "copies", "shingles"), "node")
     hosts = hosts.join(tiles, _GROUP).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -193,15 +200,14 @@ def near_duplicate_classes(
 
     components = connected_components(findings.where(F.col("node") != F.col("other")))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = members.select("node", "copies").join(components, "node", "left").join(links, "node", "left")
+    shared = F.size("shingles").cast("long")
+    copies_link = shared * least.denominator >= (2 * F.col("n_shingles") - shared) * least.numerator
+    nodes = members.select("node", F.when(copies_link, F.col("copies") - 1).otherwise(0).alias("inner_links"))
+    nodes = nodes.join(components, "node", "left").join(links, "node", "left")
+    nodes = nodes.withColumn("n_links", F.col("inner_links") + or_zero("links")).where("n_links > 0")
     classed = sets.join(nodes, (F.col("digest") == F.col("node.digest")) & F.col("doc_id").isNotNull(), "left")
-    return classed.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component.doc_id", "node.doc_id", "doc_id").alias("component_id"),
-        (or_zero(F.col("copies") - 1) + or_zero(F.col("links"))).alias("n_links"),
-        "text_hash",
-    )
+    component = F.coalesce("component.doc_id", "node.doc_id", "doc_id").alias("component_id")
+    return classed.select("doc_id", "n_shingles", component, or_zero("n_links").alias("n_links"), "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

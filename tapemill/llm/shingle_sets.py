@@ -57,24 +57,27 @@ class _Ranking:
         sizes = [len(shingles) for shingles in sets]
         counts, _ = self.tally.look_up(np.concatenate(sets), np.ones(sum(sizes), np.int8), answers)
         ranked = map(self._rarest_first, sets, np.split(counts, offsets_of(sizes)[1:-1]))
-        digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-        return pa.table([block["doc_id"], block["text_hash"], sizes, digests, *map(list, zip(*ranked))], _SETS)
+        return pa.table([block["doc_id"], block["text_hash"], sizes, *map(list, zip(*ranked))], _SETS)
 
     def _rarest_first(self, shingles: np.ndarray, counts: np.ndarray) -> tuple:
         may_miss = len(shingles) - math.ceil(self.threshold * len(shingles))
         unshared = int(np.count_nonzero(counts == 1))
         if unshared > may_miss or not len(shingles):
-            return None, None, None
+            return xxhash.xxh3_128_digest(shingles), None, None, None
         order = np.argsort(counts, kind="stable")
         # Edits are rarer than this and boilerplate is more common, so neither gets to name the family.
         typical = counts[order[may_miss]]
         signed = shingles.view(np.int64)
         family = signed[(2 * counts > typical) & (counts < 2 * typical)].min()
-        return signed[order[unshared:]], may_miss + 1 - unshared, family
+        digest = xxhash.xxh3_128_digest(shingles[counts > 1], seed=len(shingles))
+        return digest, signed[order[unshared:]], may_miss + 1 - unshared, family
 
 
 def ranked_shingle_sets(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_hash``, ``n_shingles`` and a 128-bit ``digest`` of the set.
+    """One row per input row: ``doc_id``, ``text_hash``, ``n_shingles`` and a 128-bit ``digest``.
+
+    Sets have one digest if they are equal, or of one size and differ only in shingles that no other document has, such
+    as copies that each bear their own serial number. Those are equally similar to every third set.
 
     Three more columns are null for a set with so many shingles of its own that no other can reach the
     Jaccard ``threshold`` with it. ``shingles`` has those that other documents share, rarest first. Every partner

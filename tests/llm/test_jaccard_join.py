@@ -34,7 +34,7 @@ def brute_force(rows, size, threshold):
 
 
 def clusters(rng):
-    """A crowd of copies around one text, chains of edits, and unrelated texts under one long header."""
+    """A crowd of copies around one text, chains of edits, and texts that differ only in words of their own."""
     base, header = prose(rng, 90), prose(rng, 40)
     texts = [edited(rng, base, rng.randrange(4)) for _ in range(120)]
     for _ in range(12):
@@ -42,6 +42,8 @@ def clusters(rng):
         for _ in range(8):
             texts.append(edited(rng, texts[-1], rng.randint(1, 3)))
     texts += [header + prose(rng, rng.randrange(9)) for _ in range(40)]
+    for form, with_original in ((prose(rng, 50), True), (prose(rng, 50), False)):
+        texts += [form + prose(rng, extra) for extra in (4, 4, 4, 9, 9, 40, 40)] + [form] * with_original
     texts += [rng.choices("ab", k=rng.randint(1, 40)) for _ in range(60)]
     texts += [long := prose(rng, 5000), edited(rng, long, 20)]
     return list(zip(rng.sample(range(5000), len(texts)), map(" ".join, texts)))
