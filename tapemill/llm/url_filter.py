@@ -58,11 +58,11 @@ def _listed_verdicts(addresses: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def seed_labels(pages: DataFrame, listed: DataFrame, abuse_words: Iterable[str] = ABUSE_WORDS) -> DataFrame:
-    """Weak labels (``url``, ``blocked``) for a crawl that nobody has rated.
+    """Weak labels (``url``, ``blocked``), one per host and path, for a crawl that nobody has rated.
 
     A URL takes the verdict of its listed rule. Without one it is blocked if its host has one of ``abuse_words``.
     """
-    urls = pages.select("url", *_address())
+    urls = pages.groupBy(*_address()).agg(F.min("url").alias("url"))
     abusive = F.exists(_words("host"), lambda word: word.isin(list(abuse_words)))
     blocked = F.coalesce(F.col("verdict") == BLOCK, abusive).alias("blocked")
     return urls.join(_listed_verdicts(urls, listed), ["host", "path"], "left").select("url", blocked)
@@ -140,12 +140,12 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFr
     too; columns with one of the new names are replaced, and no rows give no rows.
     """
     rows = pages.select(F.struct("*").alias("row"), *_address())
+    addresses = rows.select("host", "path").distinct()
     name = F.array_join("combination", " & ").alias("mined_rule")
     surest = F.min(F.struct(-F.col("confidence"), name, "confidence")).alias("surest")
-    suspects = _containing(rows.select("host", "path", _tokens()), mined).groupBy("host", "path").agg(surest)
-    judged = rows.join(_listed_verdicts(rows, listed), ["host", "path"], "left").join(suspects, ["host", "path"], "left")
-
-    verdict = F.coalesce("verdict", F.when(F.col("surest").isNull(), ALLOW).otherwise(BLOCK))
-    judged = judged.withColumn("verdict", verdict).select("row", "host", "path", "rule", "verdict", "surest.*")
+    suspects = _containing(addresses.select("*", _tokens()), mined).groupBy("host", "path").agg(surest)
+    findings = stage(_listed_verdicts(addresses, listed).join(suspects, ["host", "path"], "full"), "url-findings")
+    judged = rows.join(broadcast_if_small(findings.select("*", "surest.*").drop("surest")), ["host", "path"], "left")
+    judged = judged.withColumn("verdict", F.coalesce("verdict", F.nvl2("mined_rule", F.lit(BLOCK), F.lit(ALLOW))))
     added = ["host", "path", "rule", "verdict", "mined_rule", "confidence"]
     return judged.select(*(F.col("row")[name].alias(name) for name in pages.columns if name not in added), *added)
