@@ -1,6 +1,7 @@
 """Toxicity scores from a weighted lexicon, which labelled documents extend to the corpus's own languages."""
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -128,8 +129,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, seeds: Lexicon | None = No
     """Extend and reweigh ``seeds`` with the words and stems that mark the documents labelled ``toxic``.
 
     All labelled documents are counted. A term must be in three toxic ones, and its documents must be toxic at
-    least half the way from the base rate to always; its weight is how far they are. The ``max_terms`` with the
-    most evidence are considered, which bounds the model.
+    least half the way from the base rate to always. Its weight is the negative logarithm of the way that is left,
+    so weights add up as independent doubts multiply. The ``max_terms`` with the most evidence are considered, which
+    bounds the model.
 
     Null texts, ids and labels are left out, and a document labelled both ways is toxic. Unless there are both
     toxic and clean examples, the seeds are returned as they are.
@@ -156,7 +158,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, seeds: Lexicon | None = No
     for row in terms:
         # An elected stem brings in the words and longer stems that begin with it, which may weigh more.
         if row.term in weights or not elected.isdisjoint(accumulate(row.term)):
-            assumed = _SEED_EVIDENCE * weights.get(row.term, 0.0)
-            weights[row.term] = (row.seen * max(row.lift, 0.0) + assumed) / (row.seen + _SEED_EVIDENCE)
+            harmless = row.seen * (1 - max(row.lift, 0.0)) + _SEED_EVIDENCE * math.exp(-weights.get(row.term, 0.0))
+            weights[row.term] = math.log((row.seen + _SEED_EVIDENCE) / harmless)
     learned = replace(seeds, weights=weights)
     return replace(learned, reject_rate=_best_reject_rate(examples, learned))
