@@ -1,3 +1,4 @@
+-- Each document's 3-word shingles, its links of 90 percent similarity, and the least id that they lead to.
 WITH RECURSIVE split AS (
   SELECT doc_id, regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words

@@ -3,9 +3,16 @@
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tapemill.llm.tables import SCHEMAS
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu ña zé".split()
 
@@ -66,3 +73,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
+
+
+def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    """Write every corpus table of a data folder; those not given are empty, and missing values null."""
+    for name, columns in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
