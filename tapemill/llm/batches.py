@@ -44,7 +44,8 @@ def annotate(
     # Marked so that a later filter on the result is not pushed down as a second evaluation.
     result = F.arrow_udf(by_chunk, spark_schema(schema)).asNondeterministic()(*inputs)
     holder = "_" * (1 + max(map(len, rows.columns)))
-    return rows.withColumn(holder, result).withColumns({name: F.col(holder)[name] for name in schema.names}).drop(holder)
+    fields = {name: F.col(holder)[name] for name in schema.names}
+    return rows.withColumn(holder, result).withColumns(fields).drop(holder)
 
 
 def annotate_texts(docs: DataFrame, describe: Callable[[str], tuple], schema: pa.Schema) -> DataFrame:

@@ -36,6 +36,11 @@ _VISITS = pa.schema({"node": _NODE, "n_shingles": pa.int64(), "family": pa.int64
 _FINDINGS = pa.schema({"node": _NODE, "other": _NODE, "links": pa.int64()})
 
 
+def _reaches(overlap: Column | np.ndarray, union: Column | np.ndarray, threshold: Fraction) -> Column | np.ndarray:
+    """Whether the overlap is at least the threshold's share of the union, decided in whole numbers."""
+    return overlap * threshold.denominator >= union * threshold.numerator
+
+
 def _parts_needed(group_load: int) -> Column:
     return F.least(F.ceil(F.sum(F.col("n_shingles") + _NODE_LOAD) / group_load), F.count("*"))
 
@@ -72,7 +77,7 @@ def _groups_in_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
     hits = hits.join(_lookup(rare_rows), "shingle")
     overlap = F.least("rest", "most_rest").cast("long")
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - overlap, F.lit(0))
-    hits = hits.where((F.col("home") < F.col("family")) & (overlap * threshold.denominator >= union * threshold.numerator))
+    hits = hits.where((F.col("home") < F.col("family")) & _reaches(overlap, union, threshold))
 
     target = ["node", "n_shingles", "family", "parts"]
     abroad = hits.select(*target).distinct().withColumn("first", F.lit(0))
@@ -113,7 +118,7 @@ def _qualifying(visitors: pa.Table, union: pa.Table, threshold: Fraction) -> pa.
     rows, shingles = _entries(visitors)
     found, _ = find_sorted(_entries(union)[1], shingles)
     bound = np.bincount(rows[found], minlength=len(visitors))
-    qualifies = bound * threshold.denominator >= visitors["n_shingles"].to_numpy() * threshold.numerator
+    qualifies = _reaches(bound, visitors["n_shingles"].to_numpy(), threshold)
     return visitors.select(_VISITS.names).filter(qualifies).cast(_VISITS)
 
 
@@ -152,7 +157,7 @@ def _open_group(visitors: pa.Table, members: pa.Table, threshold: Fraction) -> p
     """Rows that give a node ``links`` to documents, and rows that connect it with an ``other`` node."""
     overlaps = _overlaps(visitors, members)
     unions = np.add.outer(visitors["n_shingles"].to_numpy(), members["n_shingles"].to_numpy()) - overlaps
-    linked = overlaps * threshold.denominator >= unions * threshold.numerator
+    linked = _reaches(overlaps, unions, threshold)
     digests = [pc.struct_field(side["node"], "digest") for side in (visitors, members)]
     own_column = pc.index_in(*digests).fill_null(-1).to_numpy()
     at_home = own_column >= 0
@@ -170,7 +175,8 @@ def _open_group(visitors: pa.Table, members: pa.Table, threshold: Fraction) -> p
 def _find_links(members: DataFrame, threshold: Fraction, group_load: int) -> DataFrame:
     in_reach = materialize(_groups_in_reach(members, threshold))
     union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("shingles"))))
-    unions = members.join(in_reach.select(_GROUP).distinct(), _GROUP, "semi").groupBy(_GROUP).agg(union.alias("shingles"))
+    visited = members.join(in_reach.select(_GROUP).distinct(), _GROUP, "semi")
+    unions = visited.groupBy(_GROUP).agg(union.alias("shingles"))
     qualifying = _in_tiles(in_reach, members, unions, lambda *tile: _qualifying(*tile, threshold), _VISITS, group_load)
     opened = materialize(qualifying.unionByName(members.where("relatives > 1").select(*_VISITS.names)))
     return _in_tiles(opened, members, members, lambda *tile: _open_group(*tile, threshold), _FINDINGS, group_load)
@@ -201,7 +207,7 @@ def near_duplicate_classes(
     components = connected_components(findings.where(F.col("node") != F.col("other")))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     shared = F.size("shingles").cast("long")
-    copies_link = shared * least.denominator >= (2 * F.col("n_shingles") - shared) * least.numerator
+    copies_link = _reaches(shared, 2 * F.col("n_shingles") - shared, least)
     nodes = members.select("node", F.when(copies_link, F.col("copies") - 1).otherwise(0).alias("inner_links"))
     nodes = nodes.join(components, "node", "left").join(links, "node", "left")
     nodes = nodes.withColumn("n_links", F.col("inner_links") + or_zero("links")).where("n_links > 0")

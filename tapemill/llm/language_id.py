@@ -110,7 +110,8 @@ def learn_languages(docs: DataFrame, orders: Sequence[int] = (1, 3, 5), min_shar
     floors = counts.groupBy("language").agg((F.sum("uses") * min_share).alias("floor"))
     typical = counts.join(F.broadcast(floors), "language").where("uses >= floor").select("language", "gram")
     masks, rates = np.zeros((-(-len(languages) // 8), 2**_SLOT_BITS), np.uint8), np.zeros(len(languages))
-    for number, packed in typical.groupBy("language").applyInArrow(_bloom_filter, "language int, bits binary").collect():
+    filters = typical.groupBy("language").applyInArrow(_bloom_filter, "language int, bits binary")
+    for number, packed in filters.collect():
         bits = np.unpackbits(np.frombuffer(packed, np.uint8))
         masks[number // 8] |= bits << number % 8
         rates[number] = bits.mean() ** _PROBES

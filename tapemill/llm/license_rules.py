@@ -2,7 +2,10 @@
 
 from typing import NamedTuple
 
-_GRANT = r"(?:licensed|released|distributed|published|available|provided|covered) (?:under|by) (?:the terms of )?(?:the |an? )?"
+_GRANT = (
+    r"(?:licensed|released|distributed|published|available|provided|covered) "
+    r"(?:under|by) (?:the terms of )?(?:the |an? )?"
+)
 _VERSION = r"(?: (?:version |v ?)?(?P<version>\d(?:\.\d)?))?"
 _GNU = r"gnu (?:(?P<family>lesser|library|affero) )?general public license"
 _CC_TERMS = r"(?P<terms>(?: (?:nc|nd|sa|non ?commercial|no ?deriv(?:ative)?s|share ?alike))*)"
@@ -11,14 +14,18 @@ _CC_TERMS = r"(?P<terms>(?: (?:nc|nd|sa|non ?commercial|no ?deriv(?:ative)?s|sha
 # "license". The named groups are details that complete the name of a licence.
 SENTENCES = {
     "spdx_tag": r"spdx license identifier",
-    "all_rights_reserved": r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    "all_rights_reserved": (
+        r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    ),
     "public_domain": r"(?:dedicated|released|placed) (?:in|into|to) the public domain|this \w+ is in the public domain",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "mit_named": rf"{_GRANT}(?:mit|expat) license|licensed under (?:the )?mit|^(?:the )?mit license",
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"the above copyright notice and this permission notice shall be included in all copies",
     "mit_as_is": r"the software is provided as is without warranty of any kind",
-    "isc_permission": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_permission": (
+        r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"
+    ),
     "isc_as_is": r"the software is provided as is and the authors? disclaims? all warranties",
     "bsd_named": rf"{_GRANT}(?=bsd \d clause|\d clause bsd)(?:bsd )?(?P<clauses>[234]) clause",
     "bsd_permission": r"redistribution and use in source and binary forms with or without modification are permitted",
@@ -35,7 +42,9 @@ SENTENCES = {
     "mpl_named": rf"(?:{_GRANT}|subject to the terms of the )(?:mozilla public license|mpl){_VERSION}",
     "epl_named": rf"{_GRANT}(?:eclipse public license|epl){_VERSION}",
     "gnu_named": rf"{_GRANT}{_GNU}{_VERSION}(?P<later> or (?:any )?later)?",
-    "gnu_short": rf"{_GRANT}(?:gnu )?(?P<family>[al])?gpl ?(?:version |v ?)?(?P<version>\d(?:\.\d)?)?(?P<later> or later)?",
+    "gnu_short": (
+        rf"{_GRANT}(?:gnu )?(?P<family>[al])?gpl ?(?:version |v ?)?(?P<version>\d(?:\.\d)?)?(?P<later> or later)?"
+    ),
     "gnu_free_software": rf"redistribute it and or modify it under the terms of the {_GNU}{_VERSION}",
     "gnu_version": r"(?:either )?version (?P<version>\d(?:\.\d)?) of the license",
     "gnu_later": r"(?P<later>or at your option any later version)",

@@ -63,7 +63,8 @@ def _follow(steps: Sequence[str], sentences: Sequence[_Sentence], first: int, ma
     run: list[_Sentence] = []
     for step in steps:
         coming = sentences[first + len(run)] if first + len(run) < len(sentences) else None
-        if coming and coming.identifier == step.rstrip("?") and (not run or coming.number - run[-1].number <= max_gap + 1):
+        is_near = coming and (not run or coming.number - run[-1].number <= max_gap + 1)
+        if is_near and coming.identifier == step.rstrip("?"):
             run.append(coming)
         elif not step.endswith("?"):
             return []
@@ -108,7 +109,7 @@ def category_of(expression: str) -> str:
 
 
 def scan_licenses(docs: DataFrame, max_gap: int = 2) -> DataFrame:
-    """Add the ``licenses`` that each whole ``text`` declares, their strictest ``license_category``, and the ``notices``.
+    """Add the ``licenses`` that each whole ``text`` declares, the strictest ``license_category``, and the ``notices``.
 
     Licences are SPDX names, sorted and each once; a version is left out if the notice gives none. A notice has its
     ``license``, ``start`` and exclusive ``end`` in code points. Up to ``max_gap`` unknown sentences may stand between

@@ -73,7 +73,8 @@ def _place(shard: pa.Table, shards: int, capacity: int, steps_per_piece: int) ->
     before = offsets_of(sizes)
     offsets = before[:-1] - before[offsets_of(counts)[numbers]]
     by_length = np.argsort(sizes, kind="stable")
-    return pa.table([shard["key"], numbers[by_length] * shards + shard["shard"][0].as_py(), offsets[by_length]], _PLACES)
+    sequence_ids = numbers * shards + shard["shard"][0].as_py()
+    return pa.table([shard["key"], sequence_ids[by_length], offsets[by_length]], _PLACES)
 
 
 def pack_pieces(
@@ -103,7 +104,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack_pieces``: its ``ids`` joined, with the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence of ``pack_pieces``: its ``ids`` joined, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     columns = joined.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")

@@ -52,7 +52,9 @@ def _shape(token: str) -> str:
         return "m" * min(len(token).bit_length(), 5)
     if token.lower() in ("at", "dot"):
         return token.lower()
-    return "S" if token in STREETS else "T" if token in TITLES else "X" if token.isupper() else "C" if token.istitle() else "x"
+    if token in STREETS or token in TITLES:
+        return "street" if token in STREETS else "title"
+    return "upper" if token.isupper() else "capitalised" if token.istitle() else "lower"
 
 
 def _validity(span: str) -> str:
@@ -71,14 +73,15 @@ def _validity(span: str) -> str:
 
 
 class _Passage:
-    """Tokens ``first`` up to ``end`` of a text, of which those in ``cued`` touch a cue."""
+    """The tokens of a text that a candidate can reach from some neighbouring ``cued`` ones."""
 
     _MARGIN = 2
 
     def __init__(self, text: str, tokens: Sequence[tuple[int, int]], cued: Sequence[int]):
         first, end = max(cued[0] - MAX_TOKENS + 1, 0), min(cued[-1] + MAX_TOKENS, len(tokens))
         self.text, self.tokens, self.cued = text, tokens[first:end], [index - first for index in cued]
-        edges = [(0, 0) if i < 0 else tokens[i] if i < len(tokens) else (len(text),) * 2 for i in range(first - 2, end + 1)]
+        # Features also read two tokens before and one after; empty ones stand in beyond the ends of the text.
+        edges = [(0, 0)] * (self._MARGIN - first) + [*tokens[max(first - self._MARGIN, 0) : end + 1], (len(text),) * 2]
         self._words = [text[start:stop].lower() if text[start:stop].isalpha() else "" for start, stop in edges]
         self._shapes = [_shape(text[start:stop]) for start, stop in edges]
         gaps = (text[before[1] : after[0]] for before, after in zip(edges[:1] + edges, edges))
@@ -101,8 +104,9 @@ class _Passage:
         first, after = start + self._MARGIN, end + self._MARGIN
         words, shapes, gaps = self._words, self._shapes, self._gaps
         inner, joints = tuple(shapes[first:after]), tuple(gaps[first + 1 : after])
-        plain_words = sum(map(inner.count, "xXC"))
+        plain_words = sum(map(inner.count, ("lower", "upper", "capitalised")))
         return (
+            # A constant, then the span as a whole.
             (),
             validity,
             (validity, len(inner)),
@@ -111,6 +115,7 @@ class _Passage:
             joints,
             (frozenset(joints), min(plain_words, 3)),
             (inner.count("at") + joints.count("@"), min(inner.count("dot") + joints.count("."), 1), " " in joints),
+            # Its edges, from within and from without.
             (inner[:2], joints[:1]),
             (inner[-2:], joints[-1:]),
             gaps[first],
@@ -118,6 +123,7 @@ class _Passage:
             (shapes[first - 1], gaps[first], inner[0]),
             (inner[-1], gaps[after], shapes[after]),
             (shapes[first - 1], inner),
+            # The words that announce, open and close it.
             words[first - 1],
             (words[first - 1], len(inner)),
             words[first - 2],

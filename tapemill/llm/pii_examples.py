@@ -6,6 +6,7 @@ Each puts random values in a common format, or look-alikes such as dates and ord
 import random
 import string
 from collections.abc import Iterator
+from itertools import product
 
 from tapemill.llm.pii_patterns import Span, digits_of, iban_remainder, is_card_number
 
@@ -14,36 +15,50 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur",
 STREETS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard")
 
 # In these formats # is a digit, ^ a hex digit, * a letter or digit and % a number up to 255. ~ is a word and & a
-# capitalised one. The part between < and > is the entity.
+# capitalised one. The part between < and > is the entity. A format that is listed twice is drawn twice as often.
 _FORMATS = {
     "email": (
-        "<~@~.com>|<~.~@~.org>|<~.##@~#.~.com>|<~_~@~.~.net>|mailto:<~##@~.de>|<~ at ~ dot com>|<~ dot ~ at ~ dot org>|"
-        "<~ [at] ~ [dot] com>|<~(at)~(dot)net>|<~.~ [at] ~.com>|<~(at)~.org>"
+        *("<~@~.com>", "<~.~@~.org>", "<~.##@~#.~.com>", "<~_~@~.~.net>", "mailto:<~##@~.de>"),
+        *("<~ at ~ dot com>", "<~ dot ~ at ~ dot org>", "<~ [at] ~ [dot] com>"),
+        *("<~(at)~(dot)net>", "<~.~ [at] ~.com>", "<~(at)~.org>"),
+    ),
+    "ip": (
+        *("<%.%.%.%>", "<%.%.%.%>", "<%.%.%.%>:####"),
+        *("<^^^^:^^^:^^^^:^^:^^^^:^^^^:^^^:^^^^>", "<2001:^^^::^^^^:^^>"),
+    ),
+    "card": (
+        *("<################>", "<################>"),
+        *("<#### #### #### ####>", "<####-####-####-####>", "<3### ###### #####>"),
     ),
-    "ip": "<%.%.%.%>|<%.%.%.%>|<%.%.%.%>:####|<^^^^:^^^:^^^^:^^:^^^^:^^^^:^^^:^^^^>|<2001:^^^::^^^^:^^>",
-    "card": "<################>|<################>|<#### #### #### ####>|<####-####-####-####>|<3### ###### #####>",
     "phone": (
-        "<+# (###) ###-####>|<+## ## #### ####>|<+###########>|<(###) ###-####>|<###-###-####>|<###.###.####>|"
-        "<1-###-###-####>|<0# ## ## ## ##>|tel: <0### #######>|phone <##########>|call <### ### ####>|call <###-####>"
+        *("<+# (###) ###-####>", "<+## ## #### ####>", "<+###########>"),
+        *("<(###) ###-####>", "<###-###-####>", "<###.###.####>", "<1-###-###-####>", "<0# ## ## ## ##>"),
+        *("tel: <0### #######>", "phone <##########>", "call <### ### ####>", "call <###-####>"),
+    ),
+    "iban": (
+        *("<DE00 #### #### #### #### ##>", "<DE00##################>"),
+        *("<ES00 #### #### #### #### ####>", "<BE00 #### #### ####>"),
     ),
-    "iban": "<DE00 #### #### #### #### ##>|<DE00##################>|<ES00 #### #### #### #### ####>|<BE00 #### #### ####>",
-    "ssn": "<###-##-####>|SSN <###-##-####>|SSN: <#########>",
+    "ssn": ("<###-##-####>", "SSN <###-##-####>", "SSN: <#########>"),
     "secret": (
-        f'token = "<{"^" * 40}>"|api_key = "<{"*" * 32}>"|secret: <{"^" * 32}>|TOKEN=<{"*" * 24}>|Bearer <{"*" * 36}>|'
-        f'password: <~###>|password = "<{"*" * 12}>"|"key": "<{"^" * 64}>"|<ghp_{"*" * 36}>|<sk-{"*" * 40}>'
+        *(f'token = "<{"^" * 40}>"', f'api_key = "<{"*" * 32}>"', f"secret: <{'^' * 32}>", f"TOKEN=<{'*' * 24}>"),
+        *(f"Bearer <{'*' * 36}>", "password: <~###>", f'password = "<{"*" * 12}>"', f'"key": "<{"^" * 64}>"'),
+        *(f"<ghp_{'*' * 36}>", f"<sk-{'*' * 40}>"),
     ),
-    "name": "|".join(
-        [f"{title}{stop} <{name}>" for title in TITLES for stop in ("", ".") for name in ("&", "& &")]
-        + ["my name is <& &>", "name is <&>"] * 4
+    "name": (
+        *(f"{title}{stop} <{name}>" for title, stop, name in product(TITLES, ("", "."), ("&", "& &"))),
+        *("my name is <& &>", "name is <&>") * 4,
     ),
-    "address": "|".join(f"<{number} {name} {street}>" for street in STREETS for number in ("%", "####") for name in ("&", "& &")),
+    "address": tuple(f"<{no} {name} {street}>" for street, no, name in product(STREETS, ("%", "####"), ("&", "& &"))),
 }
 _LOOK_ALIKES = (
-    "20##-0#-1#|1#/0#/19##|2#.0#.20##|20##-0#-2# 1#:3#:0#|1#:2#:3#|19##-20##|19## 19## 20##|% % % % %|#######|########|"
-    "order ##########|invoice ####-######|id #########|ISBN 978-#-###-#####-#|#.########|######.##|1 ### ### ###|"
-    "version #.##.#####|17###########|################|################|################|#### #### #### ####|"
-    f"####-####-####-####|commit {'^' * 40}|sha256 {'^' * 64}|{'^' * 32}|^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^|"
-    "~~20##|the dot ~|at the dot|name is ~|9##.%.3##.%"
+    *("20##-0#-1#", "1#/0#/19##", "2#.0#.20##", "20##-0#-2# 1#:3#:0#", "1#:2#:3#", "19##-20##", "19## 19## 20##"),
+    *("% % % % %", "#######", "########", "order ##########", "invoice ####-######", "id #########"),
+    *("ISBN 978-#-###-#####-#", "#.########", "######.##", "1 ### ### ###", "version #.##.#####", "17###########"),
+    *("################",) * 3,
+    *("#### #### #### ####", "####-####-####-####"),
+    *(f"commit {'^' * 40}", f"sha256 {'^' * 64}", "^" * 32, "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^"),
+    *("~~20##", "the dot ~", "at the dot", "name is ~", "9##.%.3##.%"),
 )
 _COMMON_WORDS = "a and at by de der for from in is la of on or the to und was with".split()
 _GAPS = [" "] * 14 + [", ", ", ", ". ", ".\n", "\n", "; ", " | ", "! ", " - ", "* "]
@@ -67,7 +82,7 @@ def _fill(rng: random.Random, pattern: str) -> str:
 
 def _phrase(rng: random.Random, kind: str | None) -> tuple[str, str, str]:
     """A value of the kind with the text before and after it. Only cards pass the card check."""
-    pattern = rng.choice(_FORMATS.get(kind, _LOOK_ALIKES).split("|"))
+    pattern = rng.choice(_FORMATS.get(kind, _LOOK_ALIKES))
     phrase = _fill(rng, pattern)
     while is_card_number(digits_of(phrase)) != (kind == "card"):
         phrase = _fill(rng, pattern)

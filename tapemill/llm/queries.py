@@ -23,6 +23,10 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _occurrences(values: Column, wanted: str) -> Column:
+    return F.size(F.filter(values, lambda value: value == wanted)).cast("long")
+
+
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -78,7 +82,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern matches, counted by kind and as a digest, and the list of all its personal data."""
     found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
     kinds = F.col("base_spans.kind")
-    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS)
+    counts = [_occurrences(kinds, kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     digest = F.sha2(_listed("base_spans"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _listed("spans").alias("spans"))
 

@@ -128,7 +128,7 @@ class SemiCrf:
             np.subtract.at(transitions, (path[:-1], path[1:]), 1)
 
         features = np.concatenate([lattice.features for lattice, _ in batch])
-        errors = np.concatenate([error[lattice.starts, lattice.lengths - 1] for error, (lattice, _) in zip(errors, batch)])
+        errors = np.concatenate([own[lattice.starts, lattice.lengths - 1] for own, (lattice, _) in zip(errors, batch)])
         weights = np.zeros_like(self.weights)
         for label in range(1, weights.shape[1]):
             weights[:, label] = np.bincount(features.ravel(), errors[:, label].repeat(features.shape[1]), len(weights))

@@ -56,7 +56,8 @@ class Tally:
 
     def settle(self, cells: DataFrame) -> GroupedData:
         """The answers to all submitted cells, grouped by ``block``."""
-        return cells.groupBy("bucket").applyInArrow(lambda rows: self._answer(rows), spark_schema(CELLS)).groupBy("block")
+        answers = cells.groupBy("bucket").applyInArrow(lambda rows: self._answer(rows), spark_schema(CELLS))
+        return answers.groupBy("block")
 
     def look_up(self, hashes: np.ndarray, values: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """For each hash that a block submitted, its total in the corpus and whether it occurs more than once."""

@@ -84,5 +84,8 @@ class TermMatcher:
                 excused.update(dict.fromkeys(range(first, last), last))
             elif term.endswith(" ") or folded[last + 1] != " ":
                 found.append((weight, term, first, last))
-        heaviest = {first: (weight, term) for weight, term, first, last in sorted(found) if last > excused.get(first, 0)}
+        heaviest = {}
+        for weight, term, first, last in sorted(found):
+            if last > excused.get(first, 0):
+                heaviest[first] = weight, term
         return list(heaviest.values())

@@ -41,7 +41,8 @@ def _tokens() -> Column:
 def rule_list(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """A table of ``verdict``, ``host`` and ``path`` from a few rules such as ``("block", "example.com/de/")``."""
     pairs = F.array(*(F.struct(F.lit(verdict), F.lit(rule)) for verdict, rule in rules))
-    listed = spark.range(1, numPartitions=1).select(F.inline(pairs.cast("array<struct<verdict: string, rule: string>>")))
+    pairs = pairs.cast("array<struct<verdict: string, rule: string>>")
+    listed = spark.range(1, numPartitions=1).select(F.inline(pairs))
     return listed.withColumn("url", F.concat(F.lit("://"), "rule")).select("verdict", *_address())
 
 
@@ -50,7 +51,7 @@ def _listed_verdicts(addresses: DataFrame, listed: DataFrame) -> DataFrame:
     rules = listed.select("verdict", F.col("host").alias("domain"), F.col("path").alias("prefix")).dropna()
     (depth,) = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()
     domains = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)))
-    fits = addresses.select("host", "path", F.explode(domains).alias("domain")).join(broadcast_if_small(rules), "domain")
+    fits = addresses.withColumn("domain", F.explode(domains)).join(broadcast_if_small(rules), "domain")
     rule = F.concat("domain", "prefix")
     longest = F.max(F.struct(F.length(rule), "verdict", rule.alias("rule"))).alias("longest")
     judged = fits.where(F.startswith("path", "prefix")).groupBy("host", "path").agg(longest)

@@ -2,7 +2,6 @@
 
 import math
 import random
-import re
 
 import pytest
 
@@ -57,7 +56,8 @@ def test_the_search_finds_what_tiling_every_pair_finds(spark):
             covered = sum(length for _, _, length in plain_tiles(item, text, 4))
             if covered >= max(math.ceil(len(item) / 2), min(len(item), 10)):
                 expected.append((doc_id, item_id, covered / len(item), plain_tiles(item, text, 4)))
-    leaks = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items))))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))))
     assert_rows([(*row[:3], list(map(tuple, row.tiles))) for row in leaks.collect()], expected)
     assert 30 < len({leak[0] for leak in expected}) < len(texts)
 

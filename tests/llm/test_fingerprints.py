@@ -18,12 +18,13 @@ def test_fingerprints_are_equal_just_where_the_terms_in_the_band_are(spark, medi
     texts = dict(docs.select("doc_id", "text").collect())
     terms = {doc_id: frozenset(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in texts.items()}
     counts = Counter(term for own in terms.values() for term in own)
-    band = {term: idf for term, count in counts.items() if count > 1 and 2 <= (idf := math.log(len(texts) / count)) <= 5}
+    idfs = {term: math.log(len(texts) / count) for term, count in counts.items() if count > 1}
+    band = {term: idf for term, idf in idfs.items() if 2 <= idf <= 5}
     lexicon = build_lexicon(docs, (2.0, 5.0))
     assert_rows(lexicon, band.items())
 
     prints = fingerprint_texts(docs, lexicon)
-    pairs = {(fingerprint, terms[doc_id].intersection(band) or texts[doc_id]) for doc_id, fingerprint in prints.collect()}
+    pairs = {(signed, terms[doc_id].intersection(band) or texts[doc_id]) for doc_id, signed in prints.collect()}
     assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1] for pair in pairs}) < len(texts)
     assert not re.search("Python|Arrow|Pandas", prints._jdf.queryExecution().executedPlan().toString())
 

@@ -33,12 +33,14 @@ def test_corrected_popcounts_are_the_true_shares_even_in_a_crowded_filter(spark)
 
 def test_held_out_documents_are_identified(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents")
-    judged = document_languages(spark, medium_dir).where("held_out AND lang_pred <> 'und'").join(docs, "doc_id").collect()
+    held_out = document_languages(spark, medium_dir).where("held_out AND lang_pred <> 'und'")
+    judged = held_out.join(docs, "doc_id").collect()
     assert len(judged) > 200 and sum(row.lang_pred == row.lang for row in judged) >= 0.97 * len(judged)
 
 
 def test_texts_without_letters_are_undetermined_and_a_tie_goes_to_the_commoner_language(spark):
-    filters = learn_languages(examples(spark, [("aa", "one"), ("zz", "one"), ("zz", "one"), (None, "two"), ("nn", None)]))
+    known = [("aa", "one"), ("zz", "one"), ("zz", "one"), (None, "two"), ("nn", None)]
+    filters = learn_languages(examples(spark, known))
     rows = [*odd_rows(), (1, "12 + ½ = Ⅻ?")]
     found = identify_languages(with_clashing_columns(documents(spark, rows)), filters).where("score BETWEEN 0 AND 1")
     expected = [(doc_id, "zz" if any(map(str.isalpha, text or "")) else "und") for doc_id, text in rows]

@@ -48,7 +48,8 @@ def fewest_bins(lengths, capacity):
     def best(left):
         """The fewest bins, and then the least load of the last one, that hold these items."""
         before = [(best(left[:i] + left[i + 1 :]), length) for i, length in enumerate(left)]
-        return min(((n, load + x) if load + x <= capacity else (n + 1, x) for (n, load), x in before), default=(0, capacity))
+        after = [(n, load + x) if load + x <= capacity else (n + 1, x) for (n, load), x in before]
+        return min(after, default=(0, capacity))
 
     return best(tuple(sorted(lengths)))[0]
 
@@ -81,7 +82,8 @@ def test_a_finished_search_is_optimal_and_a_cut_one_no_worse_than_best_fit():
 
 def test_sequences_give_back_every_piece_of_odd_rows(spark):
     rows = [*odd_rows(), (1, " the" * 63), (2, " the" * 64), (3, " the" * 127)]
-    placed = pack_pieces(cut_into_pieces(with_clashing_columns(documents(spark, rows)), capacity=64), 64, shard_pieces=500)
+    pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows)), capacity=64)
+    placed = pack_pieces(pieces, capacity=64, shard_pieces=500)
     expected = list(expected_pieces(rows, 64))
     assert_rows(placed.drop("sequence_id", "offset"), expected)
     unpacked = []

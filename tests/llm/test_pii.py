@@ -34,7 +34,8 @@ def plain_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(match)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     )
-    return [(kind, *match.span()) for kind, pattern, check in kinds for match in re.finditer(pattern, text) if check(match[0])]
+    matches = ((kind, match, check) for kind, pattern, check in kinds for match in re.finditer(pattern, text))
+    return [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
 
 
 def test_the_linear_patterns_find_what_the_plain_ones_do():
@@ -71,7 +72,8 @@ def test_decoding_and_the_gradient_agree_with_listing_every_segmentation(seed):
     assert model.decode(lattice) == [segment for segment in best if segment.label]
 
     def loss():
-        return np.logaddexp.reduce([path_score(model, lattice, path) for path in paths]) - path_score(model, lattice, true)
+        scores = [path_score(model, lattice, path) for path in paths]
+        return np.logaddexp.reduce(scores) - path_score(model, lattice, true)
 
     slopes = model.gradient([(lattice, [segment for segment in true if segment.label])])
     for values, slope in zip((model.weights, model.transitions), slopes):
@@ -110,14 +112,18 @@ def test_the_sample_keeps_its_pattern_spans_and_gains_its_secrets(spark, medium_
         base = ["{}:{}:{}".format(*span) for span in plain_spans(row.text)]
         secrets = ["secret:{}:{}".format(*match.span(1)) for match in re.finditer(r'(?i)token = "(\w+)"', row.text)]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone"))
+        kinds = [kind for kind, _, _ in plain_spans(row.text)]
+        assert row[1:5] == tuple(map(kinds.count, ("email", "ip", "card", "phone")))
         assert set(row.spans.split(",")) >= {*base, *secrets}
     assert sum(bool(row.spans) and not plain_spans(row.text) and '"' not in row.text for row in rows) <= 2
 
 
 def test_redaction_changes_only_the_spans(spark):
     long = "é " * 50_000 + "9" * 5000 + ".1.1.1 " + "x" * 100_000 + "@ "
-    changed = [(1, "😀 a@example.com, 192.0.2.1@example.org!", "😀 <EMAIL>, <EMAIL>!"), (2, f"{long}is 192.0.2.1", f"{long}is <IP>")]
+    changed = [
+        (1, "😀 a@example.com, 192.0.2.1@example.org!", "😀 <EMAIL>, <EMAIL>!"),
+        (2, f"{long}is 192.0.2.1", f"{long}is <IP>"),
+    ]
     docs = with_clashing_columns(documents(spark, odd_rows() + [row[:2] for row in changed]))
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns

@@ -26,7 +26,8 @@ def corpus(spark, tmp_path_factory):
     }
     rows = [*((doc_id, " ".join(words), "en", "web", 0) for doc_id, words in texts.items()), *odd_rows()]
     labels = [(doc_id, 1, int(doc_id < 10)) for doc_id in range(60)]
-    return write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels, benchmark=[(1, " ".join(item))])
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_corpus(folder, documents=rows, labels=labels, benchmark=[(1, " ".join(item))])
 
 
 def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, corpus, tmp_path):

@@ -48,7 +48,8 @@ def test_the_longest_listed_rule_decides(spark):
 def test_mined_rules_are_the_shortest_confident_combinations_and_judge_new_urls(spark):
     rng, rows, seen, hits = random.Random(8), [], Counter(), Counter()
     for number in range(600):
-        host, path = rng.sample(["free", "spins", "news", "lotto", "shop", "daily"], 2), rng.choice(["win", "faq", "buy"])
+        host = rng.sample(["free", "spins", "news", "lotto", "shop", "daily"], 2)
+        path = rng.choice(["win", "faq", "buy"])
         blocked = ("lotto" in host or ("free" in host and path == "win")) != (rng.random() < 0.03)
         rows.append((f"http://{'-'.join(host)}.test/{path}/{number}", blocked))
         tokens = sorted([*(f"host:{word}" for word in (*host, "test")), f"path:{path}"])
@@ -56,9 +57,11 @@ def test_mined_rules_are_the_shortest_confident_combinations_and_judge_new_urls(
         seen.update(own)
         hits.update(own * blocked)
     sure = [c for c in hits if hits[c] >= 12 and hits[c] / seen[c] >= 0.9]
-    shortest = [(list(c), hits[c] / 600, hits[c] / seen[c]) for c in sure if not any(set(other) < set(c) for other in sure)]
+    needed = [c for c in sure if not any(set(other) < set(c) for other in sure)]
+    shortest = [(list(c), hits[c] / 600, hits[c] / seen[c]) for c in needed]
 
-    mined = mine_block_rules(labelled(spark, [*rows, *rows[:50], (None, True), ("http://a.test/", None)]), min_support=0.02)
+    rows += [*rows[:50], (None, True), ("http://a.test/", None)]
+    mined = mine_block_rules(labelled(spark, rows), min_support=0.02)
     assert_rows(mined.select("combination", "support", "confidence"), shortest)
     fresh = ["http://free.example/win", "http://free.example/faq", "http://win.example/free", "http://lotto.org/fr/"]
     judged = filter_urls(pages(spark, fresh), rule_list(spark, URL_RULES), mined).select("url", "verdict", "mined_rule")
