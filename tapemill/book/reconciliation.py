@@ -49,4 +49,5 @@ def snapshot_differences(updates: DataFrame, span: int = 5 * MINUTE) -> DataFram
         F.sum(F.abs(after - before)).alias("amount_error"),
         F.max("last_us").alias("last_us"),
     )
-    return compared.dropna(subset="last_us").withColumn("silence_us", F.try_subtract("timestamp", "last_us")).drop("last_us")
+    silence = F.try_subtract("timestamp", "last_us")
+    return compared.dropna(subset="last_us").withColumn("silence_us", silence).drop("last_us")

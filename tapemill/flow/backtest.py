@@ -27,7 +27,7 @@ class Strategy:
 
     Go long if the z-score is above ``entry``, short if it is below its negative, and otherwise out. Buying or
     selling one unit costs ``fee_bps``. No order fills at a price that is more than the share ``tolerance`` from the
-    median of the market's three bars before it, so a bad print is passed over and a true jump accepted at its third bar.
+    median of the market's three bars before it: a bad print is passed over, and a true jump accepted at its third bar.
     """
 
     width: int = 5 * MINUTE
@@ -46,7 +46,8 @@ def _intervals(trades: DataFrame, strategy: Strategy) -> DataFrame:
     bars = market_bars(trades, [F.min(tape_position())["price"].alias("price")])
     bars, _ = number_rows_densely(bars.select(*MARKET, "time_us", "tier", "flow", "price"), [*MARKET, "time_us"])
     series, tiers = by_row_number(MARKET), list(SIZE_TIERS.numbers)
-    bars = with_surroundings(bars, series, neighbour_columns(series, ["price"], _EARLIER_BARS), behind=len(_EARLIER_BARS))
+    earlier_prices = neighbour_columns(series, ["price"], _EARLIER_BARS)
+    bars = with_surroundings(bars, series, earlier_prices, behind=len(_EARLIER_BARS))
     going_price = F.sort_array(F.array(*[neighbour("price", step) for step in _EARLIER_BARS]))[1]
     is_sound = or_zero(round_to(F.abs(F.col("price") / going_price - 1), 8)) <= strategy.tolerance
     bars = bars.withColumns({"day": utc_day("time_us"), "sound_us": F.when(is_sound, F.col("time_us"))})

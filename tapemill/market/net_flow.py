@@ -44,7 +44,7 @@ def _in_stretches(milliseconds: DataFrame, limit: float, span: int) -> DataFrame
 
 
 def _bar_starts(milliseconds: pa.RecordBatch, limit: float) -> np.ndarray:
-    """The sorted rows at which a bar begins. Each close is found in a running sum over a reach that adapts to the bars."""
+    """The sorted rows at which a bar begins. A close is sought in a running sum whose reach adapts to the bars."""
     begins = np.zeros(milliseconds.num_rows - 1, dtype=bool)
     for key in milliseconds.select(_STRETCH).columns:
         begins |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)

@@ -34,7 +34,8 @@ def release_index(spark: SparkSession, output: str, settings: CvdSettings = STAN
     Rows count from 0 through the tier's files in name order, without headers. Lines are counted within the block of a
     file that a task reads, and only those counts are put in order.
     """
-    folder, fields = literal_path(current_release(spark, output)), StructType.fromDDL("time_us bigint, cum_sum_cvd double")
+    folder = literal_path(current_release(spark, output))
+    fields = StructType.fromDDL("time_us bigint, cum_sum_cvd double")
 
     def lines_of(tier: int) -> DataFrame:
         block = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block")

@@ -119,7 +119,9 @@ class TableStore:
             raise LookupError(f"no table {table.name} at {self._location}")
         return self._spark.read.schema(like.schema).parquet()
 
-    def read_ranges(self, table: Table, ranges: Collection[tuple[int, int]], like: DataFrame | None = None) -> DataFrame:
+    def read_ranges(
+        self, table: Table, ranges: Collection[tuple[int, int]], like: DataFrame | None = None
+    ) -> DataFrame:
         """The rows whose time lies in one of the closed ranges.
 
         Files are sorted by time, so Parquet's statistics let the scan skip the files and pages outside them.

@@ -67,7 +67,7 @@ def _near(rows: DataFrame, events: DataFrame, steps: tuple[int, ...]) -> DataFra
     """The rows that lie so many ``steps`` after an event of their market, in cells as long as the reaction time."""
     cell = period_index("timestamp", REACTION_TIME)
     cells = events.select(F.explode(F.array(*[cell + step for step in steps])).alias("cell"), *MARKET).distinct()
-    return rows.withColumn("cell", cell).join(broadcast_if_small(cells), _MARKET_CELL, "left_semi").select(*rows.columns)
+    return rows.withColumn("cell", cell).join(broadcast_if_small(cells), _MARKET_CELL, "left_semi").drop("cell")
 
 
 def add_events(store: TableStore, events: DataFrame) -> None:

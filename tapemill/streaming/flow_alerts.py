@@ -17,7 +17,8 @@ def _add_up(rows: DataFrame, clock: str = "minute_us") -> DataFrame:
 
 
 def _latest(verdicts: DataFrame) -> DataFrame:
-    return verdicts.groupBy(_WINDOW).agg(F.max_by("alert", "revision").alias("alert"), F.max("revision").alias("revision"))
+    latest = F.max_by("alert", "revision").alias("alert"), F.max("revision").alias("revision")
+    return verdicts.groupBy(_WINDOW).agg(*latest)
 
 
 MINUTE_FLOWS = Table("minute_flows", clock="minute_us", combine=_add_up)

@@ -49,7 +49,8 @@ class Pacing:
 def _peaks(times: np.ndarray, octave: float, pacing: Pacing) -> Iterator[float]:
     """The lags of about one to two ``octave`` at which the times recur more often than at others, strongest first."""
     width = pacing.tolerance(octave)
-    cells, lags = ((times - times[0]) / width).astype(int), np.arange(int(octave / width) - 1, int(2 * octave / width) + 2)
+    cells = ((times - times[0]) / width).astype(int)
+    lags = np.arange(int(octave / width) - 1, int(2 * octave / width) + 2)
     occupied = np.zeros(1 << int(cells[-1] + lags[-1] + 1).bit_length())
     occupied[cells] = 1
     recurrences = np.fft.irfft(np.abs(np.fft.rfft(occupied)) ** 2).round()

@@ -37,7 +37,8 @@ def _by_chance(prints: DataFrame, width: int, max_delay: int) -> DataFrame:
     in_cells = prints.groupBy(*_PERIOD, period_index("timestamp", max_delay).alias("cell"), "amount")
     close = in_cells.agg(*sums("buys", "sells")).groupBy(*_PERIOD, "cell").agg(unequal_pairs)
     amounts = prints.groupBy(*_PERIOD, "amount").agg(*sums("buys", "sells"))
-    pairs = close.groupBy(_PERIOD).agg(F.sum("pairs").alias("close")).join(amounts.groupBy(_PERIOD).agg(unequal_pairs), _PERIOD)
+    close = close.groupBy(_PERIOD).agg(F.sum("pairs").alias("close"))
+    pairs = amounts.groupBy(_PERIOD).agg(unequal_pairs).join(close, _PERIOD)
     crowding = F.greatest((F.col("close") + 1) / (F.col("pairs") / cells + 1), F.lit(1.0))
 
     reversals, is_prompt = 2 * buys * sells / (buys + sells), -F.expm1(-crowding * (buys + sells) / cells)

@@ -148,7 +148,7 @@ def _orderly_updates(random: Random) -> list[Update]:
     """Two venues of the first market's asset, whose books are never crossed on their own."""
 
     def update(update_id: int) -> Update:
-        side, exchange, amount = random.choice(("bid", "ask")), random.choice(("east", "west")), random.choice((0.0, 1.0, 2.5))
+        side, exchange, amount = map(random.choice, (("bid", "ask"), ("east", "west"), (0.0, 1.0, 2.5)))
         price = 100 + random.choice((0.05, 1.0, 5.0)) * (-1 if side == "bid" else 1)
         return Update(update_id, _time(random), side, price, amount, random.random() < 0.05, exchange=exchange)
 
@@ -158,7 +158,9 @@ def _orderly_updates(random: Random) -> list[Update]:
 def _futures_trades(random: Random) -> list[Trade]:
     """Few trades a day in a chain of futures, so that volumes tie and the front contract sometimes rests."""
     return [
-        _trade(random)._replace(timestamp=T0 + day * DAY + random.randrange(3000), exchange="east", symbol=symbol, amount=1.0)
+        _trade(random)._replace(timestamp=T0 + day * DAY + random.randrange(3000), amount=1.0)._replace(
+            exchange="east", symbol=symbol
+        )
         for day in (0, 1, 2, 4, 5, 6, 7, 9)
         for _, symbol, *_ in random.choices(_FUTURES, k=7)
     ]

@@ -74,7 +74,8 @@ def feed(spark, *messages):
 
 
 def test_volume_against_a_stale_book_is_not_called_hidden(spark):
-    trades = [Trade(T0 + age, amount=amount, price=99.5) for age, amount in ((MINUTE, 1.0), (MINUTE + 1, 2.0), (30 * DAY, 4.0))]
+    amounts = {MINUTE: 1.0, MINUTE + 1: 2.0, 30 * DAY: 4.0}
+    trades = [Trade(T0 + age, amount=amount, price=99.5) for age, amount in amounts.items()]
     updates = feed(spark, (0, "bid", 99.0, 5.0), (0, "ask", 100.0, 2.0))
     hours = executions.hourly_hidden_volume(frame(spark, "trades", trades), updates)
     assert_rows(hours.select("volume", "hidden_share", "stale_volume"), [(1.0, 1.0, 2.0), (0.0, None, 4.0)])
@@ -83,25 +84,29 @@ def test_volume_against_a_stale_book_is_not_called_hidden(spark):
 def test_order_flow_imbalance_counts_what_joins_and_leaves_the_best_levels(spark):
     opening = (0, "bid", 99.0, 5.0), (0, "ask", 101.0, 2.0), (0, "ask", 104.0, 7.0)
     bid_grows, bid_rises, ask_leaves = (1, "bid", 99.0, 8.0), (2, "bid", 100.0, 1.0), (3, "ask", 101.0, 0.0)
-    flows = quote_changes.flow_imbalance(feed(spark, *opening, bid_grows, bid_rises, ask_leaves, (4, "ask", 104.0, 7.5)))
+    ask_grows = 4, "ask", 104.0, 7.5
+    flows = quote_changes.flow_imbalance(feed(spark, *opening, bid_grows, bid_rises, ask_leaves, ask_grows))
     assert_rows(flows, [("north", "AAA", T0, 4, 3 + 1 + 2 - 0.5, 1e4 * math.log(1.02))])
 
 
 def test_feed_health_times_a_crossed_book(spark):
-    updates = feed(spark, (0, "bid", 99.0, 1.0), (1, "ask", 101.0, 1.0), (10, "bid", 102.0, 1.0), (14, "bid", 102.0, 0.0))
+    opening = (0, "bid", 99.0, 1.0), (1, "ask", 101.0, 1.0)
+    updates = feed(spark, *opening, (10, "bid", 102.0, 1.0), (14, "bid", 102.0, 0.0))
     assert_rows(quote_changes.feed_health(updates), [("north", "AAA", T0, 4, 1, 1, 4 * SECOND, 9 * SECOND)])
 
 
 def test_a_snapshot_shows_which_levels_the_replay_had_wrong(spark):
     replayed = (0, "bid", 99.0, 5.0, True), (0, "bid", 98.0, 1.0, True), (1, "bid", 97.0, 4.0), (2, "bid", 96.0, 0.0)
     snapshot = (9, "bid", 99.0, 5.0, True), (9, "bid", 98.0, 3.0, True), (9, "ask", 101.0, 0.5)
-    differences = reconciliation.snapshot_differences(feed(spark, *replayed, *snapshot, (10, "bid", 97.0, 4.0)), span=SECOND)
+    updates = feed(spark, *replayed, *snapshot, (10, "bid", 97.0, 4.0))
+    differences = reconciliation.snapshot_differences(updates, span=SECOND)
     assert_rows(differences, [("north", "AAA", T0 + 9 * SECOND, 1, 1, 1, 1, 6.5, 7 * SECOND)])
 
 
 def test_venues_share_the_best_price_cross_and_fall_silent(spark):
     south = False, "AAA", "south"
-    updates = feed(spark, (-1, "bid", 99.0, 1.0), (1, "bid", 99.0, 2.0, *south), (299, "ask", 98.0, 4.0, *south), (300, "bid", 99.0, 0.0, *south))
+    in_south = (1, "bid", 99.0, 2.0, *south), (299, "ask", 98.0, 4.0, *south), (300, "bid", 99.0, 0.0, *south)
+    updates = feed(spark, (-1, "bid", 99.0, 1.0), *in_south)
     listings = frame(spark, "instruments", [(venue, "AAA", "spot", "A", "USD") for venue in ("north", "south")])
     expected = [
         (1, 99.0, 1.0, "north", None, None, None, False),
@@ -109,4 +114,5 @@ def test_venues_share_the_best_price_cross_and_fall_silent(spark):
         (2, 99.0, 3.0, "north", 98.0, 4.0, "south", True),
         (1, None, None, None, 98.0, 4.0, "south", False),
     ]
-    assert [row[4:] for row in consolidation.consolidate_quotes(updates, listings).orderBy("timestamp").collect()] == expected
+    best = consolidation.consolidate_quotes(updates, listings).orderBy("timestamp")
+    assert [row[4:] for row in best.collect()] == expected

@@ -70,7 +70,7 @@ def test_no_position_of_the_backtest_depends_on_later_trades(spark, medium_dir,
     trades = [trade for trade in stored_trades(medium_dir) if trade.is_usable]
     now = sorted(trade.timestamp for trade in trades)[len(trades) * 3 // 5]
     other_future = [
-        trade if trade.timestamp < now // 1000 * 1000 + 1000 else trade._replace(price=trade.price * 0.8, amount=7.0, side="sell")
+        trade._replace(price=trade.price * 0.8, amount=7.0, side="sell") if trade.timestamp > now else trade
         for trade in trades
     ]
 
@@ -91,8 +91,10 @@ def test_pairs_of_equal_signs_reverse_after_two_bars_and_recur_after_four(spark)
 
 
 def test_a_roll_follows_the_eve_and_scales_the_days_before_it(spark):
-    listings = [("north", name, "future", "A", "USD", 1.0, date(2022, month, 1)) for name, month in (("MAR", 3), ("JUN", 6))]
-    fills = [(0, "MAR", 2.0, 100.0), (0, "JUN", 2.0, 1.0), (1, "MAR", 1.0, 100.0), (1, "JUN", 5.0, 110.0), (3, "JUN", 4.0, 120.0)]
+    expiries = {"MAR": date(2022, 3, 1), "JUN": date(2022, 6, 1)}
+    listings = [("north", name, "future", "A", "USD", 1.0, expiry) for name, expiry in expiries.items()]
+    tied_day = (0, "MAR", 2.0, 100.0), (0, "JUN", 2.0, 1.0)
+    fills = [*tied_day, (1, "MAR", 1.0, 100.0), (1, "JUN", 5.0, 110.0), (3, "JUN", 4.0, 120.0)]
     trades = [Trade(T0 + day * DAY, "buy", amount, price, symbol=name) for day, name, amount, price in fills]
     series = continuous_series(frame(spark, "trades", trades), frame(spark, "instruments", listings))
     assert_rows(series.drop(*CHAIN), [(T0 + DAY, "MAR", 100.0, 110.0, 1.0), (T0 + 3 * DAY, "JUN", 120.0, 120.0, 5.0)])

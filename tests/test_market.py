@@ -125,12 +125,15 @@ def test_flow_toxicity_is_the_one_sided_share_of_the_latest_slices(spark):
     fills = [("buy", 4.0), ("buy", 3.0), ("sell", 1.0), ("buy", 1.0), ("sell", 1.0), ("sell", 2.0)]
     trades = [Trade(T0 + number // 3 * DAY + number * SECOND, *fill) for number, fill in enumerate(fills)]
     shares = slices.informed_trading_share(frame(spark, "trades", trades), slices=2)
-    assert_rows(shares.select("slice_no", "window_slices", "vpin"), [(0, 1, 1.0), (1, 2, 0.75), (0, 2, 1 / 3), (1, 2, 0.5)])
+    expected = [(0, 1, 1.0), (1, 2, 0.75), (0, 2, 1 / 3), (1, 2, 0.5)]
+    assert_rows(shares.select("slice_no", "window_slices", "vpin"), expected)
 
 
 def test_the_index_is_the_median_of_the_undated_dollar_markets(spark):
-    kinds = {"S": ("spot", "USD"), "P": ("perpetual", "USD"), "Q": ("spot", "USD"), "F": ("future", "USD"), "E": ("spot", "EUR")}
+    kinds = {"S": ("spot", "USD"), "P": ("perpetual", "USD"), "Q": ("spot", "USD")}
+    kinds |= {"F": ("future", "USD"), "E": ("spot", "EUR")}
     listings = frame(spark, "instruments", [("north", name, kind, "A", quote) for name, (kind, quote) in kinds.items()])
-    fills = [("S", 1.0, 100.0), ("S", 3.0, 104.0), ("P", 1.0, 101.0), ("Q", 1.0, 202.0), ("F", 1.0, 1.0), ("E", 1.0, 1.0)]
+    fills = [("S", 1.0, 100.0), ("S", 3.0, 104.0), ("P", 1.0, 101.0), ("Q", 1.0, 202.0)]
+    fills += [("F", 1.0, 1.0), ("E", 1.0, 1.0)]
     trades = frame(spark, "trades", [Trade(symbol=name, amount=amount, price=price) for name, amount, price in fills])
     assert_rows(cross_rates.index_prices(trades, listings), [("A", T0, 3, 103.0, 1e4 * math.log(2), 715.0)])

@@ -46,7 +46,7 @@ def test_readers_see_only_whole_releases(spark, tmp_path):
         return {row.tier for row in publishing.release_index(spark, output).collect()}
 
     output = f"{tmp_path}/out"
-    first, second = (publishing.prepare_release(spark, source(spark, tmp_path, amount), output) for amount in (0.5, 2.0))
+    first, second = (publishing.prepare_release(spark, source(spark, tmp_path, size), output) for size in (0.5, 2.0))
     with pytest.raises(LookupError):
         published_tiers()
     second.publish()

@@ -98,9 +98,11 @@ def test_the_inventory_finds_missing_days_and_misfiled_trades(spark):
 
 
 def test_cleaning_repairs_what_it_can_and_reports_what_it_drops(spark, caplog):
-    fills = [("buy", 100.0), (" Sell", 101.0), (None, 102.0), ("buy", 500.0), ("unknown", 101.5), ("buy", 0.0), ("buy", 99.0)]
+    sides = "buy", " Sell", None, "buy", "unknown", "buy", "buy"
+    fills = zip(sides, (100.0, 101.0, 102.0, 500.0, 101.5, 0.0, 99.0))
     trades = [Trade(T0 + n, side, price=price, id=n, local_timestamp=n) for n, (side, price) in enumerate(fills)]
-    repeat, corrected = trades[0]._replace(amount=9.0, local_timestamp=99), trades[6]._replace(amount=2.0, delivery_id=7)
+    repeat = trades[0]._replace(amount=9.0, local_timestamp=99)
+    corrected = trades[6]._replace(amount=2.0, delivery_id=7)
     cleaned = clean_trades(frame(spark, "trades", [*trades, repeat]), frame(spark, "backfill_trades", [corrected]))
     expected = [
         (0, "buy", "recorded", 1.0, None),

@@ -59,16 +59,19 @@ def test_an_order_among_many_equal_trades_is_one_row(spark, per_hour):
 
 def test_dense_round_lots_are_no_orders(spark):
     random = Random(3)
-    lots = [Trade(T0 + random.randrange(DAY), random.choice(("buy", "sell")), random.choice((1.0, 5.0, 10.0))) for _ in range(30_000)]
+    kinds = [(side, amount) for side in ("buy", "sell") for amount in (1.0, 5.0, 10.0)]
+    lots = [Trade(T0 + random.randrange(DAY), *random.choice(kinds)) for _ in range(30_000)]
     alike = [Trade(T0 + random.randrange(DAY), symbol="BBB") for _ in range(30_000)]
     assert find_parent_orders(frame(spark, "trades", lots + alike)).collect() == []
 
 
 def test_fast_slow_endless_and_simultaneous_orders_are_each_one_row(spark):
-    plans = [(SECOND, 1.1, 31), (6 * MINUTE, 2.2, 10), (10 * MINUTE, 3.3, 601), (20 * SECOND, 4.4, 61), (47_500_000, 4.4, 31)]
+    simultaneous = (20 * SECOND, 4.4, 61), (47_500 * MILLISECOND, 4.4, 31)
+    plans = [(SECOND, 1.1, 31), (6 * MINUTE, 2.2, 10), (10 * MINUTE, 3.3, 601), *simultaneous]
     tape = [slices(T0 - 9 * pace - pace // 3, pace, count, "buy", amount) for pace, amount, count in plans]
     orders = find_parent_orders(frame(spark, "trades", sum(tape, chance_trades())))
-    assert_rows(orders.select("pace_s", "slice_amount", "slice_count"), [(pace / SECOND, *rest) for pace, *rest in plans])
+    expected = [(pace / SECOND, *rest) for pace, *rest in plans]
+    assert_rows(orders.select("pace_s", "slice_amount", "slice_count"), expected)
 
 
 def back_and_forth(start: int, legs: int, pause: int = 200 * MILLISECOND, price_step: float = 0.0) -> list[Trade]:
