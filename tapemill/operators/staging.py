@@ -1,8 +1,9 @@
 """Computing a result once for several readers, in a way that survives the loss of executors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.functions.numeric import or_zero
@@ -10,6 +11,8 @@ from tapemill.sources.folders import WorkFolder, literal_path, shared_folder
 
 BROADCAST_BYTES = 32 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now into a reliable checkpoint in the shared folder, which cuts their lineage."""
@@ -19,11 +22,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files as it ends, and not whenever its plan is collected as garbage."""
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+    if not was_on:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, False)
+
+
 def _write_and_reread(rows: DataFrame, folder: WorkFolder, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
-    rows.write.partitionBy(*partition_by).parquet(folder.location, compression="zstd")
-    # Spark frees the write's shuffle files only once the application collects its garbage, which can take half an hour.
-    spark._jvm.System.gc()
+    with _freeing_shuffle_files(spark):
+        rows.write.partitionBy(*partition_by).parquet(folder.location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(literal_path(folder.location))
 
 
