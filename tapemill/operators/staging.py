@@ -3,8 +3,9 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tapemill.functions.numeric import or_zero
 from tapemill.sources.folders import WorkFolder, literal_path, shared_folder
@@ -68,14 +69,25 @@ class Relay:
         return staged
 
 
+def _size_of(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in memory."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _size_of(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum(_size_of(value[field.name], field.dataType) for field in kind)
+    else:
+        return F.lit(8).cast("long")
+    return or_zero(content).cast("long") + 16
+
+
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether a table of scalars and arrays of numbers is within ``limit_bytes``.
+    """Whether a table without maps is within ``limit_bytes``.
 
     It is read for this, so it should be stored or materialized.
     """
-    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
-    arrays = [8 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
-    row_bytes = sum(map(or_zero, texts + arrays), F.lit(16 * len(rows.columns)).cast("long"))
+    row_bytes = sum(_size_of(rows[field.name], field.dataType) for field in rows.schema) + 16
     (size,) = rows.agg(or_zero(F.sum(row_bytes))).first()
     return size <= limit_bytes
 
