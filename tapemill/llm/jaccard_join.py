@@ -1,189 +1,166 @@
 """An exact Jaccard self-join of word shingles, through a token-group matrix.
 
-1. Interchangeable sets become one *node*. Similar nodes are partitioned into *groups* of bounded size.
+1. Interchangeable sets become one *node*. Similar nodes form a *family*, which is cut into *groups* of bounded size.
 2. The matrix says which groups hold which shingles. It is kept by column, as each group's union, and its rows
    for rare shingles also serve as an index from a node to the few groups that can hold a partner.
 3. A node's overlap with a group's union bounds its overlap with every member.
 4. Only where that bound reaches the threshold is the group opened, and its members compared exactly.
 
-An opened group yields link counts and a spanning forest, never the pairs, so output stays linear in the input.
+An opened group yields link counts and a spanning forest, never the pairs. Unless links are to be counted, a crowd of
+near copies is first tied to its most typical members, and nodes that are thereby connected are not compared again.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.numeric import or_zero
-from tapemill.llm.batches import find_sorted, sorted_distinct, spark_schema
+from tapemill.llm.batches import spark_schema
+from tapemill.llm.set_groups import FINDINGS, VISITS, open_group, qualifying, reaches
 from tapemill.llm.shingle_sets import ranked_shingle_sets
 from tapemill.operators.components import connected_components
+from tapemill.operators.ranking import top_rows
 from tapemill.operators.staging import broadcast_if_small, materialize, stage
 
 GROUP_LOAD = 2**19
 
 # A node weighs its shingles and this much more, which also limits the nodes of a group.
 _NODE_LOAD = 512
-_MATRIX_COLUMNS = 2048
+_TYPICAL_MEMBERS = 32
+# A row of the matrix lists a family's groups up to this many, and beyond that stands for all of them.
+_LISTED_PARTS = 8
 _GROUP = ["family", "part"]
 
-_NODE = pa.struct({"doc_id": pa.int64(), "digest": pa.binary()})
-_VISITS = pa.schema({"node": _NODE, "n_shingles": pa.int64(), "family": pa.int64(), "part": pa.int64()})
-_FINDINGS = pa.schema({"node": _NODE, "other": _NODE, "links": pa.int64()})
-
-
-def _reaches(overlap: Column | np.ndarray, union: Column | np.ndarray, threshold: Fraction) -> Column | np.ndarray:
-    """Whether the overlap is at least the threshold's share of the union, decided in whole numbers."""
-    return overlap * threshold.denominator >= union * threshold.numerator
-
-
-def _parts_needed(group_load: int) -> Column:
-    return F.least(F.ceil(F.sum(F.col("n_shingles") + _NODE_LOAD) / group_load), F.count("*"))
-
 
 def _lookup(totals: DataFrame) -> DataFrame:
     """Totals to join back to their rows. Joined as they are, Spark could not split a hot key."""
     return broadcast_if_small(stage(totals, "shingle-totals"))
 
 
-def _partition(sets: DataFrame, group_load: int) -> DataFrame:
-    """One row per node that may have a partner, with its ``copies`` and its group: a ``part`` of its family."""
+def _nodes(sets: DataFrame) -> DataFrame:
+    """One row per node that may have a partner, named by its least document, with its number of ``copies``."""
     linkable = sets.where(F.col("family").isNotNull() & F.col("doc_id").isNotNull())
-    nodes = linkable.groupBy("digest", "family", "n_shingles", "n_probes").agg(
+    return linkable.groupBy("digest", "family", "second_family", "n_shingles", "n_probes", "n_edits").agg(
         F.struct(F.min("doc_id").alias("doc_id"), "digest").alias("node"),
         F.count("*").alias("copies"),
         F.first("shingles").alias("shingles"),
-    )
-    families = nodes.groupBy("family").agg(_parts_needed(group_load).alias("parts"), F.count("*").alias("relatives"))
-    nodes = nodes.join(_lookup(families), "family")
-    return nodes.withColumn("part", F.pmod(F.xxhash64("digest"), "parts")).drop("digest")
-
-
-def _groups_in_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each node the later groups, in the order of family and part, that can hold a partner.
-
-    The rarest shingle that two partners share is a probe of both, and no more shingles than follow it can overlap.
-    """
-    probes = members.select("*", F.posexplode(F.slice("shingles", 1, F.col("n_probes"))).alias("rank", "shingle"))
-    probes = probes.withColumn("rest", F.size("shingles") - F.col("rank"))
-    rare_rows = probes.groupBy("shingle", "family", "parts").agg(
-        F.max("rest").alias("most_rest"), F.min("n_shingles").alias("smallest")
-    )
-    hits = probes.select("shingle", "node", "n_shingles", "rest", F.col("family").alias("home"))
-    hits = hits.join(_lookup(rare_rows), "shingle")
-    overlap = F.least("rest", "most_rest").cast("long")
-    union = F.col("n_shingles") + F.greatest(F.col("smallest") - overlap, F.lit(0))
-    hits = hits.where((F.col("home") < F.col("family")) & _reaches(overlap, union, threshold))
-
-    target = ["node", "n_shingles", "family", "parts"]
-    abroad = hits.select(*target).distinct().withColumn("first", F.lit(0))
-    at_home = members.select(*target, (F.col("part") + 1).alias("first")).where("first < parts")
-    parts = F.explode(F.sequence("first", F.col("parts") - 1))
-    return abroad.unionByName(at_home).withColumn("part", parts).select(*_VISITS.names)
-
-
-def _in_tiles(
-    visits: DataFrame,
-    members: DataFrame,
-    hosts: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: pa.Schema,
-    group_load: int,
-) -> DataFrame:
-    """Call ``compare`` with the visitors of each group, a bounded share at a time, and that group's ``hosts``."""
-    tiles = _lookup(visits.groupBy(_GROUP).agg(_parts_needed(group_load).alias("tiles")))
-    dealt = visits.join(tiles, _GROUP).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    visitors = dealt.join(members.select("node", "copies", "shingles"), "node")
-    hosts = hosts.join(tiles, _GROUP).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    # Both sides stem from one table, so their columns need identities of their own.
-    left, right = (side.toDF(*side.columns).groupBy(*_GROUP, "tile") for side in (visitors, hosts))
-    return left.cogroup(right).applyInArrow(
-        lambda guests, own: compare(guests, own) if len(guests) and len(own) else schema.empty_table(),
-        spark_schema(schema),
-    )
-
-
-def _entries(sets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of all ``shingles``."""
-    lists = sets["shingles"].combine_chunks()
-    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-
-
-def _qualifying(visitors: pa.Table, union: pa.Table, threshold: Fraction) -> pa.Table:
-    """The visitors that have enough of their shingles in the group's sorted union."""
-    rows, shingles = _entries(visitors)
-    found, _ = find_sorted(_entries(union)[1], shingles)
-    bound = np.bincount(rows[found], minlength=len(visitors))
-    qualifies = _reaches(bound, visitors["n_shingles"].to_numpy(), threshold)
-    return visitors.select(_VISITS.names).filter(qualifies).cast(_VISITS)
-
-
-def _overlaps(visitors: pa.Table, members: pa.Table) -> np.ndarray:
-    """How many shingles each visitor shares with each member, as a product of incidence matrices."""
-    sides = [(len(side), *_entries(side)) for side in (visitors, members)]
-    common = np.intersect1d(*(sorted_distinct(shingles) for _, _, shingles in sides), assume_unique=True)
-
-    def strips(height: int, rows: np.ndarray, shingles: np.ndarray) -> Iterator[np.ndarray]:
-        found, columns = find_sorted(common, shingles)
-        rows = rows[found]
-        for first in range(0, len(common), _MATRIX_COLUMNS):
-            strip = np.zeros((height, min(_MATRIX_COLUMNS, len(common) - first)), np.float32)
-            inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
-            strip[rows[inside], columns[inside] - first] = 1
-            yield strip
-
-    overlaps = np.zeros((len(visitors), len(members)), np.int64)
-    for left, right in zip(*(strips(*side) for side in sides)):
-        overlaps += (left @ right.T).astype(np.int64)
-    return overlaps
-
-
-def _spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
-    """Rows and columns of at most as many links as the matrix has rows and columns, which connect all it does."""
-    roots, rows, columns = np.arange(linked.shape[1]), [], []
-    for row in np.flatnonzero(linked.any(axis=1)).tolist():
-        met = sorted_distinct(roots[linked[row]])
-        rows += [row] * len(met)
-        columns += met.tolist()
-        roots[find_sorted(met, roots)[0]] = met[0]
-    return rows, columns
-
-
-def _open_group(visitors: pa.Table, members: pa.Table, threshold: Fraction) -> pa.Table:
-    """Rows that give a node ``links`` to documents, and rows that connect it with an ``other`` node."""
-    overlaps = _overlaps(visitors, members)
-    unions = np.add.outer(visitors["n_shingles"].to_numpy(), members["n_shingles"].to_numpy()) - overlaps
-    linked = _reaches(overlaps, unions, threshold)
-    digests = [pc.struct_field(side["node"], "digest") for side in (visitors, members)]
-    own_column = pc.index_in(*digests).fill_null(-1).to_numpy()
-    at_home = own_column >= 0
-    linked[at_home, own_column[at_home]] = False
-
-    # Members visit their own group too, so as hosts they count only the links to strangers.
-    links = np.append(linked @ members["copies"].to_numpy(), (visitors["copies"].to_numpy() * ~at_home) @ linked)
-    nodes = pa.concat_arrays([side["node"].combine_chunks().cast(_NODE) for side in (visitors, members)])
-    counts = pa.table([nodes, nodes, links], _FINDINGS).filter(links > 0)
-    rows, columns = np.array(_spanning_links(linked), np.int64)
-    forest = pa.table([nodes.take(rows), nodes.take(len(visitors) + columns), np.zeros_like(rows)], _FINDINGS)
-    return pa.concat_tables([counts, forest])
-
-
-def _find_links(members: DataFrame, threshold: Fraction, group_load: int) -> DataFrame:
-    in_reach = materialize(_groups_in_reach(members, threshold))
-    union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("shingles"))))
-    visited = members.join(in_reach.select(_GROUP).distinct(), _GROUP, "semi")
-    unions = visited.groupBy(_GROUP).agg(union.alias("shingles"))
-    qualifying = _in_tiles(in_reach, members, unions, lambda *tile: _qualifying(*tile, threshold), _VISITS, group_load)
-    opened = materialize(qualifying.unionByName(members.where("relatives > 1").select(*_VISITS.names)))
-    return _in_tiles(opened, members, members, lambda *tile: _open_group(*tile, threshold), _FINDINGS, group_load)
+    ).drop("digest")
+
+
+@dataclass(frozen=True)
+class _Search:
+    threshold: Fraction
+    group_load: int
+
+    def tie_crowds(self, nodes: DataFrame) -> DataFrame:
+        """The links between the nodes of each family that exceeds a group and its few nodes with the fewest edits.
+
+        An edit can cost a node its min-hash. So nodes visit their second family too, which keeps a crowd in one piece.
+        """
+        both = nodes.withColumn("family", F.explode(F.array_distinct(F.array("family", "second_family"))))
+        crowded = both.groupBy("family").agg(self._parts_needed().alias("parts")).where("parts > 1")
+        visits = both.join(_lookup(crowded), "family", "semi").withColumn("part", F.lit(0).cast("long"))
+        visits = materialize(visits.select(*VISITS.names, "n_edits"))
+        typical = top_rows(visits, ["family"], ["n_edits", "node"], _TYPICAL_MEMBERS)
+        hosts = nodes.drop("family").join(_lookup(typical.select("node", *_GROUP)), "node")
+        return self._in_tiles(visits, nodes, hosts, open_group, FINDINGS)
+
+    def find_links(self, nodes: DataFrame) -> DataFrame:
+        """All links between nodes, except within a family that is marked as ``connected`` already."""
+        families = nodes.groupBy("family").agg(self._parts_needed().alias("parts"), F.count("*").alias("relatives"))
+        members = nodes.join(_lookup(families), "family").withColumn("part", F.pmod(F.hash("node"), "parts"))
+        in_reach = materialize(self._groups_in_reach(members))
+
+        visited = members.join(_lookup(in_reach.select(_GROUP).distinct()), _GROUP, "semi")
+        union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("shingles"))))
+        unions = visited.groupBy(_GROUP).agg(union.alias("shingles"))
+        promising = self._in_tiles(in_reach, nodes, unions, qualifying, VISITS)
+
+        own_groups = members.where("relatives > 1 AND NOT connected").select(*VISITS.names)
+        return self._in_tiles(materialize(promising.unionByName(own_groups)), nodes, members, open_group, FINDINGS)
+
+    def _parts_needed(self) -> Column:
+        return F.least(F.ceil(F.sum(F.col("n_shingles") + _NODE_LOAD) / self.group_load), F.count("*"))
+
+    def _groups_in_reach(self, members: DataFrame) -> DataFrame:
+        """For each node the groups that can hold a partner: the later ones of its family, and those of larger families.
+
+        The rarest shingle that two partners share is a probe of both. All that precede it in either are not shared.
+        """
+        probes = members.select("*", F.posexplode(F.slice("shingles", 1, F.col("n_probes"))).alias("rank", "shingle"))
+        probes = probes.withColumn("rest", (F.size("shingles") - F.col("rank")).cast("long"))
+        rare_rows = probes.groupBy("shingle", "family", "parts").agg(
+            F.max("rest").alias("most_rest"),
+            F.min("n_shingles").alias("smallest"),
+            F.min(F.col("n_shingles") - F.col("rest")).alias("fewest_before"),
+            F.when(F.size(F.collect_set("part")) <= _LISTED_PARTS, F.collect_set("part")).alias("listed"),
+        )
+        standing = F.struct("parts", "family")
+        hits = probes.select("shingle", "node", "n_shingles", "rest", standing.alias("home"))
+        overlap = F.least("rest", "most_rest")
+        union = F.col("n_shingles") + F.greatest(F.col("smallest") - overlap, "fewest_before")
+        hits = hits.join(_lookup(rare_rows), "shingle").where(F.col("home") < standing)
+        hits = hits.where(reaches(overlap, union, self.threshold))
+
+        visitor, last = ["node", "n_shingles", "family"], F.col("parts") - 1
+        abroad = hits.select(*visitor, "parts", "listed").distinct()
+        abroad = abroad.select(*visitor, F.explode(F.coalesce("listed", F.sequence(F.lit(0), last))).alias("part"))
+        at_home = members.where(~F.col("connected") & (F.col("part") < last))
+        at_home = at_home.select(*visitor, F.explode(F.sequence(F.col("part") + 1, last)).alias("part"))
+        return abroad.distinct().unionByName(at_home)
+
+    def _in_tiles(
+        self,
+        visits: DataFrame,
+        nodes: DataFrame,
+        hosts: DataFrame,
+        compare: Callable[[pa.Table, pa.Table, Fraction], pa.Table],
+        schema: pa.Schema,
+    ) -> DataFrame:
+        """Call ``compare`` with the visitors of each group, a bounded share at a time, and that group's ``hosts``."""
+        tiles, threshold = _lookup(visits.groupBy(_GROUP).agg(self._parts_needed().alias("tiles"))), self.threshold
+        dealt = visits.join(tiles, _GROUP).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+        visitors = dealt.join(nodes.select("node", "copies", "shingles"), "node")
+        hosts = hosts.join(tiles, _GROUP).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        # Both sides stem from one table, so their columns need identities of their own.
+        left, right = (side.toDF(*side.columns).groupBy(*_GROUP, "tile") for side in (visitors, hosts))
+        return left.cogroup(right).applyInArrow(
+            lambda guests, own: compare(guests, own, threshold) if len(guests) and len(own) else schema.empty_table(),
+            spark_schema(schema),
+        )
+
+
+def _links(findings: DataFrame) -> DataFrame:
+    return findings.where(F.col("node") != F.col("other")).select("node", "other")
+
+
+def _classes(nodes: DataFrame, search: _Search) -> DataFrame:
+    """The ``component`` of every linked ``node``. Nodes that are tied together become a family of their own."""
+    tied = connected_components(stage(_links(search.tie_crowds(nodes)), "shingle-ties"))
+    connected = F.col("component").isNotNull()
+    family = F.when(connected, F.xxhash64("component")).otherwise(F.col("family"))
+    regrouped = nodes.join(_lookup(tied), "node", "left").withColumns({"connected": connected, "family": family})
+    links = _links(search.find_links(regrouped)).union(tied.select("node", "component"))
+    return connected_components(stage(links, "shingle-links"))
+
+
+def _classes_and_link_counts(nodes: DataFrame, search: _Search) -> DataFrame:
+    """The ``component`` of every linked ``node``, and its ``links`` to the documents of other nodes."""
+    findings = stage(search.find_links(nodes.withColumn("connected", F.lit(False))), "shingle-links")
+    counts = findings.groupBy("node").agg(F.sum("links").alias("links"))
+    return connected_components(_links(findings)).join(counts, "node")
 
 
 def near_duplicate_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_load: int = GROUP_LOAD
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    group_load: int = GROUP_LOAD,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``, and group them.
 
@@ -191,29 +168,29 @@ def near_duplicate_classes(
     fewer than ``shingle_words`` words is one shingle. ``group_load``, about the shingles that one side of a
     comparison holds in memory, does not change the result.
 
-    Every input row gives one row: ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` that links
-    lead to, its own included), ``n_links`` (the rows it is linked with) and ``text_hash``, the text's
-    ``xxhash64``, which tells apart rows that share an id. Such rows, repeated ones too, are documents of their
-    own. A null text, a text without words and a row without ``doc_id`` are linked with nothing. Other columns
-    are ignored, and no rows give no rows.
+    Every input row gives one row: ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` that links lead
+    to, its own included) and ``text_hash``, the text's ``xxhash64``, which tells apart rows that share an id. With
+    ``count_links`` it also has ``n_links``, the rows it is linked with; that takes time with the square of the largest
+    crowd of distinct near copies.
+
+    Rows that share an id, repeated ones too, are documents of their own. A null text, a text without words and a row
+    without ``doc_id`` are linked with nothing. Other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
-    sets = stage(ranked_shingle_sets(docs, shingle_words, least), "shingle-sets")
-    members = stage(_partition(sets, group_load), "shingle-groups")
-    findings = stage(_find_links(members, least, group_load), "shingle-links")
+    search = _Search(Fraction(threshold).limit_denominator(10**6), group_load)
+    sets = stage(ranked_shingle_sets(docs, shingle_words, search.threshold), "shingle-sets")
+    nodes = stage(_nodes(sets), "shingle-nodes")
+    classes = (_classes_and_link_counts if count_links else _classes)(nodes, search)
 
-    components = connected_components(findings.where(F.col("node") != F.col("other")))
-    links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     shared = F.size("shingles").cast("long")
-    copies_link = _reaches(shared, 2 * F.col("n_shingles") - shared, least)
-    nodes = members.select("node", F.when(copies_link, F.col("copies") - 1).otherwise(0).alias("inner_links"))
-    nodes = nodes.join(components, "node", "left").join(links, "node", "left")
-    nodes = nodes.withColumn("n_links", F.col("inner_links") + or_zero("links")).where("n_links > 0")
-    classed = sets.join(nodes, (F.col("digest") == F.col("node.digest")) & F.col("doc_id").isNotNull(), "left")
+    copies_link = reaches(shared, 2 * F.col("n_shingles") - shared, search.threshold)
+    nodes = nodes.select("node", F.when(copies_link, F.col("copies") - 1).otherwise(0).alias("inner_links"))
+    linked = nodes.join(classes, "node", "left").where("inner_links > 0 OR component IS NOT NULL")
+    classed = sets.join(linked, (F.col("digest") == F.col("node.digest")) & F.col("doc_id").isNotNull(), "left")
     component = F.coalesce("component.doc_id", "node.doc_id", "doc_id").alias("component_id")
-    return classed.select("doc_id", "n_shingles", component, or_zero("n_links").alias("n_links"), "text_hash")
+    n_links = (or_zero("inner_links") + or_zero("links")).alias("n_links")
+    return classed.select("doc_id", "n_shingles", component, "text_hash", *[n_links] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

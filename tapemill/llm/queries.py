@@ -32,7 +32,7 @@ def _listed(spans: str) -> Column:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, where a link is 90 percent of the 3-word shingles in common."""
+    """Each document's class of linked documents, where a link is 90 percent of the 3-word shingles in common."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicate_classes(docs, shingle_words=3, threshold=0.9).drop("text_hash")
 
@@ -47,7 +47,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by its listed rule, or else by rules mined from the crawl's weak labels."""
     pages, listed = read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rule_list(spark, URL_RULES)
-    return filter_urls(pages, listed, mine_block_rules(seed_labels(pages, listed)))
+    return filter_urls(pages, listed, mine_block_rules(seed_labels(pages, listed))).drop("url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

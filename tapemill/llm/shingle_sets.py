@@ -25,6 +25,8 @@ _SETS = pa.schema(
         "shingles": pa.list_(pa.int64()),
         "n_probes": pa.int32(),
         "family": pa.int64(),
+        "second_family": pa.int64(),
+        "n_edits": pa.int32(),
     }
 )
 
@@ -63,14 +65,14 @@ class _Ranking:
         may_miss = len(shingles) - math.ceil(self.threshold * len(shingles))
         unshared = int(np.count_nonzero(counts == 1))
         if unshared > may_miss or not len(shingles):
-            return xxhash.xxh3_128_digest(shingles), None, None, None
+            return xxhash.xxh3_128_digest(shingles), *[None] * 5
         order = np.argsort(counts, kind="stable")
         # Edits are rarer than this and boilerplate is more common, so neither gets to name the family.
         typical = counts[order[may_miss]]
-        signed = shingles.view(np.int64)
-        family = signed[(2 * counts > typical) & (counts < 2 * typical)].min()
+        signed, is_edit = shingles.view(np.int64), 2 * counts <= typical
+        core = signed[~is_edit & (counts < 2 * typical)]
         digest = xxhash.xxh3_128_digest(shingles[counts > 1], seed=len(shingles))
-        return digest, signed[order[unshared:]], may_miss + 1 - unshared, family
+        return digest, signed[order[unshared:]], may_miss + 1 - unshared, core.min(), core.max(), is_edit.sum()
 
 
 def ranked_shingle_sets(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
@@ -79,13 +81,15 @@ def ranked_shingle_sets(docs: DataFrame, size: int, threshold: Fraction) -> Data
     Sets have one digest if they are equal, or of one size and differ only in shingles that no other document has, such
     as copies that each bear their own serial number. Those are equally similar to every third set.
 
-    Three more columns are null for a set with so many shingles of its own that no other can reach the
+    Five more columns are null for a set with so many shingles of its own that no other can reach the
     Jaccard ``threshold`` with it. ``shingles`` has those that other documents share, rarest first. Every partner
-    holds one of the first ``n_probes``. ``family`` is a min-hash, which similar sets are likely to have in common.
+    holds one of the first ``n_probes``. ``family`` and ``second_family`` are min-hashes, which similar sets are likely
+    to have in common, and ``n_edits`` counts the shingles that are much rarer than those.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     count = block_count(docs.sparkSession, total_bytes(rows, "text"))
     ranking = _Ranking(size, threshold, Tally(count))
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count))).groupBy("block")
-    answers = ranking.tally.settle(blocks.applyInArrow(lambda block: ranking.submit(block), spark_schema(CELLS)))
+    cells = blocks.applyInArrow(lambda block: ranking.submit(block), spark_schema(CELLS))
+    answers = ranking.tally.settle(cells).groupBy("block")
     return blocks.cogroup(answers).applyInArrow(lambda block, told: ranking.rank(block, told), spark_schema(_SETS))

@@ -72,7 +72,8 @@ class _Level:
     def run(self, rows: DataFrame) -> DataFrame:
         """The state after this level."""
         blocks = rows.withColumn("block", F.pmod("row_key", F.lit(self.blocks))).groupBy("block")
-        answers = self.tally.settle(blocks.applyInArrow(lambda block: self._submit(block), spark_schema(CELLS)))
+        cells = blocks.applyInArrow(lambda block: self._submit(block), spark_schema(CELLS))
+        answers = self.tally.settle(cells).groupBy("block")
         return blocks.cogroup(answers).applyInArrow(lambda own, told: self._advance(own, told), spark_schema(_STATE))
 
     def _candidates(self, block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:

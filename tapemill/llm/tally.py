@@ -4,16 +4,21 @@ One row per shingle would shuffle several times the corpus. Instead, documents a
 bounded size. A block totals its own hashes and submits them as one packed row per *bucket* of the hash range,
 so even a hash that is in every document leaves a block only once. Each bucket answers a block with the totals
 of just those hashes that other blocks hold too.
+
+No block talks to more than ``fan_out`` buckets, nor a bucket to more blocks, or the rows would shrink to single
+hashes. Where there are more blocks, each *team* of that many has buckets of its own, which act as the blocks of a
+further tally with finer buckets. One such hop serves 8 GB of text, two 16 TB and three 32 PB.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.functions.clock import whole_quotient
 from tapemill.llm.batches import pack, run_starts, spark_schema, unpack
 
 BLOCK_BYTES = 2**22
@@ -35,55 +40,75 @@ def block_count(spark: SparkSession, size: int, block_bytes: int = BLOCK_BYTES)
 
 @dataclass(frozen=True)
 class Tally:
-    """Totals of whole numbers by hash, made with ``combine``, such as ``np.add`` or ``np.minimum``.
+    """Totals of whole numbers by hash over so many ``blocks``, made with ``np.add``, ``np.minimum`` or the like.
 
-    Unless the tally is ``exact``, only a hash's bucket and 32 more bits travel. About one hash in 7,000 then
-    shares its total with another, so counts are upper bounds: good for pruning, but not for deciding.
+    Unless the tally is ``exact``, only a hash's bucket and 32 more bits are compared. About one hash in 7,000 then
+    shares its total with another, so counts are upper bounds: good for pruning, but not for deciding. ``ranges`` is
+    the number of buckets of the hop before.
     """
 
-    buckets: int
+    blocks: int
     combine: np.ufunc = np.add
     exact: bool = False
+    fan_out: int = 2048
+    ranges: int = 1
 
     def submit(self, block: int, hashes: np.ndarray, values: np.ndarray) -> pa.Table:
         """A block's own totals, as rows of ``CELLS``."""
         keys = self._keys(hashes)
         order, firsts, totals = self._total(keys, values)
         keys = keys[order[firsts]]
-        buckets = (self._bucket(keys) if self.exact else keys >> 32).view(np.int64)
+        buckets = (self._bucket(keys) if self._sends_whole_hashes else keys >> 32).view(np.int64)
         cells = run_starts(buckets)
         return self._cells(np.full(len(cells), block), buckets[cells], keys, totals, np.append(cells, len(keys)))
 
-    def settle(self, cells: DataFrame) -> GroupedData:
-        """The answers to all submitted cells, grouped by ``block``."""
-        answers = cells.groupBy("bucket").applyInArrow(lambda rows: self._answer(rows), spark_schema(CELLS))
-        return answers.groupBy("block")
+    def settle(self, cells: DataFrame) -> DataFrame:
+        """The answers to all submitted cells, each addressed to its ``block``."""
+        schema = spark_schema(CELLS)
+        buckets = cells.withColumn("team", whole_quotient(F.col("block"), self.fan_out)).groupBy("team", "bucket")
+        if self.blocks <= self.fan_out:
+            return buckets.applyInArrow(lambda own: self._answer(own), schema)
+        told = self._next_hop.settle(buckets.applyInArrow(lambda own: self._pass_on(own), schema))
+        told = told.withColumn("range", whole_quotient(F.col("bucket"), self._next_hop._width))
+        both = buckets.cogroup(told.groupBy("block", "range"))
+        return both.applyInArrow(lambda own, answers: self._pass_back(own, answers), schema)
 
     def look_up(self, hashes: np.ndarray, values: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """For each hash that a block submitted, its total in the corpus and whether it occurs more than once."""
         keys = self._keys(hashes)
         order, firsts, totals = self._total(keys, values)
         sizes = np.diff(firsts, append=len(keys))
-        answered, offsets = unpack(answers["keys"], self._key_type)
-        if not self.exact:
+        answered, answered_totals, offsets = self._entries(answers)
+        if not self._sends_whole_hashes:
             answered = np.repeat(answers["bucket"].to_numpy().view(np.uint64) << 32, np.diff(offsets)) | answered
         elsewhere = np.searchsorted(keys[order[firsts]], answered)
-        totals[elsewhere], _ = unpack(answers["totals"], np.int64)
         repeated = sizes > 1
-        repeated[elsewhere] = True
+        totals[elsewhere], repeated[elsewhere] = answered_totals, True
         groups = _group_numbers(order, sizes)
         return totals[groups], repeated[groups]
 
+    @property
+    def _width(self) -> int:
+        return min(self.blocks, self.fan_out)
+
+    @property
+    def _next_hop(self) -> "Tally":
+        return replace(self, blocks=math.ceil(self.blocks / self.fan_out), ranges=self.ranges * self._width)
+
+    @property
+    def _sends_whole_hashes(self) -> bool:
+        return self.exact or self.blocks > self.fan_out
+
     @property
     def _key_type(self) -> type:
-        return np.uint64 if self.exact else np.uint32
+        return np.uint64 if self._sends_whole_hashes else np.uint32
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) * np.uint64(self.buckets) >> 32
+        return (hashes >> 32) * np.uint64(self.ranges * self._width) >> 32
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         """What tells hashes apart. Sorted keys are grouped by bucket."""
-        return hashes if self.exact else self._bucket(hashes) << 32 | hashes & _LOW_BITS
+        return hashes if self._sends_whole_hashes else self._bucket(hashes) << 32 | hashes & _LOW_BITS
 
     def _total(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.argsort(keys)
@@ -91,14 +116,31 @@ class Tally:
         return order, firsts, self.combine.reduceat(values[order], firsts, dtype=np.int64)
 
     def _answer(self, cells: pa.Table) -> pa.Table:
-        keys, offsets = unpack(cells["keys"], self._key_type)
-        order, firsts, totals = self._total(keys, unpack(cells["totals"], np.int64)[0])
+        keys, values, _ = self._entries(cells)
+        order, firsts, totals = self._total(keys, values)
         sizes = np.diff(firsts, append=len(keys))
         groups = _group_numbers(order, sizes)
-        shared = np.flatnonzero((sizes > 1)[groups])
+        return self._replies(cells, totals[groups], (sizes > 1)[groups])
+
+    def _pass_on(self, cells: pa.Table) -> pa.Table:
+        keys, values, _ = self._entries(cells)
+        return self._next_hop.submit(cells["team"][0].as_py(), keys, values)
+
+    def _pass_back(self, cells: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, values, _ = self._entries(cells)
+        return self._replies(cells, *self._next_hop.look_up(keys, values, answers))
+
+    def _replies(self, cells: pa.Table, totals: np.ndarray, is_shared: np.ndarray) -> pa.Table:
+        keys, _, offsets = self._entries(cells)
+        shared = np.flatnonzero(is_shared)
         offsets = np.searchsorted(shared, offsets)
-        answers = self._cells(cells["block"], cells["bucket"], keys[shared], totals[groups[shared]], offsets)
-        return answers.filter(np.diff(offsets) > 0)
+        replies = self._cells(cells["block"], cells["bucket"], keys[shared], totals[shared], offsets)
+        return replies.filter(np.diff(offsets) > 0)
+
+    def _entries(self, cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys and totals of all cells, and the offsets of each cell's."""
+        keys, offsets = unpack(cells["keys"], self._key_type)
+        return keys, unpack(cells["totals"], np.int64)[0], offsets
 
     def _cells(self, blocks, buckets, keys: np.ndarray, totals: np.ndarray, offsets: np.ndarray) -> pa.Table:
         return pa.table([blocks, buckets, pack(keys.astype(self._key_type), offsets), pack(totals, offsets)], CELLS)

@@ -6,7 +6,9 @@ from fractions import Fraction
 
 import pytest
 
+from tapemill.llm import jaccard_join
 from tapemill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from tapemill.llm.set_groups import open_group
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns, words_of
 
@@ -52,14 +54,31 @@ def clusters(rng):
 @pytest.mark.parametrize("size, threshold, group_load", [(3, 0.9, 2**19), (5, 0.8, 6000), (1, 0.5, 20_000)])
 def test_classes_and_link_counts_are_those_of_all_pairs(spark, size, threshold, group_load):
     rows = clusters(random.Random(size)) + odd_rows()
-    classes = near_duplicate_classes(with_clashing_columns(documents(spark, rows)), size, threshold, group_load)
-    assert_rows(classes.drop("text_hash"), brute_force(rows, size, threshold))
+    docs, expected = with_clashing_columns(documents(spark, rows)), list(brute_force(rows, size, threshold))
+    counted = near_duplicate_classes(docs, size, threshold, count_links=True, group_load=group_load)
+    assert_rows(counted.drop("text_hash"), expected)
+    classes = near_duplicate_classes(docs, size, threshold, group_load=group_load)
+    assert_rows(classes.drop("text_hash"), [row[:3] for row in expected])
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, rng = spark.sparkContext.accumulator(0), random.Random(4)
+
+    def counting(visitors, members, threshold):
+        compared.add(len(visitors) * len(members))
+        return open_group(visitors, members, threshold)
+
+    monkeypatch.setattr(jaccard_join, "open_group", counting)
+    base = prose(rng, 200)
+    crowd = documents(spark, enumerate(" ".join(edited(rng, base, rng.randint(1, 3))) for _ in range(5000)))
+    assert_rows(near_duplicate_classes(crowd).groupBy("component_id").count(), [(0, 5000)])
+    assert 0 < compared.value <= 100 * 5000
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     first, second = prose(random.Random(1), 102), prose(random.Random(2), 102)
     rows = enumerate(map(" ".join, [first, first[:92], second, second[:91]]))
-    classes = near_duplicate_classes(documents(spark, rows), 3, 0.9)
+    classes = near_duplicate_classes(documents(spark, rows), 3, 0.9, count_links=True)
     assert_rows(classes.select("doc_id", "component_id", "n_links"), [(0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 0)])
 
 
