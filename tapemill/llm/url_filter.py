@@ -17,6 +17,7 @@ ALLOW, BLOCK = "allow", "block"
 ABUSE_WORDS = "ads adult bets betting casino escort jackpot pills poker porn spam torrent viagra warez xxx".split()
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_BUNDLE = 3
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -78,16 +79,30 @@ def _containing(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.where(F.forall("combination", lambda token: F.array_contains("tokens", token)))
 
 
-def _frequent_combinations(examples: DataFrame, least_urls: float, max_tokens: int, mined_tokens: int) -> DataFrame:
-    """Each ``combination`` of tokens that enough blocked URLs have, with its rarest ``token``."""
+def _short_baskets(urls: DataFrame, max_tokens: int) -> DataFrame:
+    """Baskets of ``items`` such that any ``max_tokens`` of a URL's ``tokens`` are together in at least one.
+
+    FP-growth lists combinations of every length, so its work doubles with each word that URLs share. The tokens of a
+    long URL are therefore cut into bundles, and each choice of ``max_tokens`` bundles is a basket. A short URL is one.
+    """
+    bundles = F.greatest(F.ceil(F.size("tokens") / _BUNDLE).cast("int"), F.lit(max_tokens))
+    baskets = urls.select("tokens", F.lit(-1).alias("bundle"), F.slice("tokens", 1, 0).alias("items"))
+    for left in range(max_tokens, 0, -1):
+        baskets = baskets.withColumn("bundle", F.explode(F.sequence(F.col("bundle") + 1, bundles - left)))
+        chosen = F.slice("tokens", F.col("bundle") * _BUNDLE + 1, _BUNDLE)
+        baskets = baskets.withColumn("items", F.concat("items", chosen))
+    return baskets.select("items")
+
+
+def _frequent_combinations(examples: DataFrame, least_urls: float, max_tokens: int) -> DataFrame:
+    """Each ``combination`` of tokens that enough blocked URLs have, and a few more, with its rarest ``token``."""
     postings = examples.select("host", "path", "blocked", F.explode("tokens").alias("token"))
     usage = postings.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
     usage = broadcast_if_small(stage(usage.where(F.col("hits") >= least_urls), "url-tokens"))
 
-    by_confidence = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("urls"), "token")))
-    baskets = postings.where("blocked").join(usage, "token").groupBy("host", "path")
-    baskets = baskets.agg(F.slice(by_confidence["token"], 1, mined_tokens).alias("items"))
-    baskets = stage(baskets.select("items"), "url-baskets")
+    blocked = postings.where("blocked").join(usage, "token").groupBy("host", "path")
+    blocked = blocked.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    baskets = stage(_short_baskets(blocked, max_tokens), "url-baskets")
     miner = FPGrowth(minSupport=min((least_urls - 0.5) / max(baskets.count(), 1), 1.0))
     frequent = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
 
@@ -97,18 +112,12 @@ def _frequent_combinations(examples: DataFrame, least_urls: float, max_tokens: i
 
 
 def mine_block_rules(
-    labelled: DataFrame,
-    min_support: float = 0.002,
-    min_confidence: float = 0.9,
-    min_urls: int = 3,
-    max_tokens: int = 3,
-    mined_tokens: int = 10,
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.9, min_urls: int = 3, max_tokens: int = 3
 ) -> DataFrame:
     """Association rules that predict ``blocked`` from the words of a ``url``'s host and path.
 
     FP-growth finds the combinations of up to ``max_tokens`` words whose blocked URLs are ``min_support`` of all
-    labelled ones, and at least ``min_urls``. Its work doubles with every word that URLs share, so it is shown each
-    URL's ``mined_tokens`` most telling words; ``support`` and ``confidence`` are then counted on all words of all
+    labelled ones, and at least ``min_urls``. Their ``support`` and ``confidence`` are then counted on all labelled
     URLs. Rules below ``min_confidence`` are pruned, and so are those that only add words to another rule.
 
     Each host and path counts once, as blocked if any of its rows is. Null URLs and labels are left out.
@@ -118,7 +127,7 @@ def mine_block_rules(
     total = examples.count()
     least_urls = max(min_support * total, min_urls, 1)
 
-    matched = _containing(examples, _frequent_combinations(examples, least_urls, max_tokens, mined_tokens))
+    matched = _containing(examples, _frequent_combinations(examples, least_urls, max_tokens))
     hits = F.count_if("blocked")
     rated = matched.groupBy("combination", "token").agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
     rules = stage(rated.where((F.col("confidence") >= min_confidence) & (F.col("hits") >= least_urls)), "url-rules")

@@ -69,10 +69,11 @@ def test_mined_rules_are_the_shortest_confident_combinations_and_judge_new_urls(
     assert_rows(judged, zip(fresh, ["block", "allow", "allow", "allow"], names))
 
 
-def test_urls_that_share_very_many_words_do_not_swamp_the_miner(spark):
-    path = "/".join(f"{first}{second}" for first in "abcdefgh" for second in "abcdefgh")
-    mined = mine_block_rules(labelled(spark, [(f"http://x.test/{path}/{number}", True) for number in range(5)]))
-    assert filter_urls(pages(spark, [f"http://x.test/{path}"]), rule_list(spark, []), mined).first().verdict == "block"
+def test_a_pair_is_found_at_the_far_ends_of_urls_that_share_very_many_words(spark):
+    filler = "/".join(f"m{first}{second}" for first in "abcdef" for second in "abcdef")
+    ends = [(first, last) for first in ("aa", "ab") for last in ("zy", "zz")] * 4
+    rows = [(f"http://x.test/{a}/{filler}/{z}/{n}", (a, z) == ("aa", "zz")) for n, (a, z) in enumerate(ends)]
+    assert_rows(mine_block_rules(labelled(spark, rows)).select("combination"), [(["path:aa", "path:zz"],)])
 
 
 def test_in_the_sample_the_mined_rules_block_abusive_hosts_and_few_others(spark, large_dir):
