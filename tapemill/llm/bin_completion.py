@@ -80,9 +80,11 @@ def _dominated(filling: Bin, stock: list[int], room: int) -> bool:
 def _completions(stock: list[int], longest: int, capacity: int, slack: int) -> Iterator[Bin | None]:
     """The undominated bins around the longest item, each taken from the stock until the next is asked for.
 
-    A dominated filling comes as None, so that the caller can count the work.
+    A dominated filling comes as None, so that the caller can count the work. The first never is one.
     """
-    for tried, filling in enumerate(_fillings(_without(stock, longest), capacity - longest, slack)):
+    others = stock.copy()
+    others[longest] -= 1
+    for tried, filling in enumerate(_fillings(others, capacity - longest, slack)):
         for size in (longest, *filling):
             stock[size] -= 1
         yield None if tried and _dominated(filling, stock, capacity - longest) else (longest, *filling)
@@ -90,12 +92,6 @@ def _completions(stock: list[int], longest: int, capacity: int, slack: int) -> I
             stock[size] += 1
 
 
-def _without(stock: list[int], size: int) -> list[int]:
-    rest = stock.copy()
-    rest[size] -= 1
-    return rest
-
-
 def complete_bins(lengths: Sequence[int], capacity: int, steps: int) -> list[Bin]:
     """Pack items of 1 to ``capacity`` into as few bins as a search of at most ``steps`` fillings finds.
 

@@ -18,7 +18,6 @@ from tapemill.llm.words import Folding, chain, plain_character
 from tapemill.operators.staging import stage
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _SLOT_BITS = 20
 _PROBES = 3
@@ -93,18 +92,21 @@ def _bloom_filter(grams: pa.Table) -> pa.Table:
     return pa.table({"language": grams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
 
 
-def learn_languages(docs: DataFrame, orders: Sequence[int] = (1, 3, 5), min_share: float = 5e-6) -> LanguageFilters:
+def learn_languages(
+    docs: DataFrame, orders: Sequence[int] = (1, 3, 5), min_share: float = 5e-6, max_languages: int = 2048
+) -> LanguageFilters:
     """Build the filters from all documents that have a ``text`` and a ``lang``.
 
     A language has the n-grams that make up at least ``min_share`` of its n-grams. That keeps quotations and
     wrong labels from filling every filter as the corpus grows, and bounds a filter to ``1 / min_share`` entries.
-    Each filter takes 128 KB, and more than ``MAX_LANGUAGES`` are an error.
+    Each filter takes 128 KB on every executor, so a ``lang`` column with more than ``max_languages`` values, which is
+    hardly one of languages, is an error.
     """
     examples = docs.select("lang", "text").dropna()
     by_size = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in by_size.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    languages = [row.lang for row in by_size.take(max_languages + 1)]
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
 
     counts = stage(_count_grams(examples, languages, orders), "language-grams")
     floors = counts.groupBy("language").agg((F.sum("uses") * min_share).alias("floor"))

@@ -6,6 +6,7 @@ step that would pass the length at which passages are removed stops there, with
 26, 52 and so on. Only the first level reads the texts; a longer window is named by the names of its halves.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,12 +121,12 @@ class _Level:
         return state.filter((np.diff(offsets) > 0) | (longest > 0))
 
 
-def _find_repeats(rows: DataFrame, window: int, seed: int, block_bytes: int) -> DataFrame:
+def _find_repeats(rows: DataFrame, window: int, seed: int, block_bytes: int, last_length: float) -> DataFrame:
     """The last state: one row for each distinct document that has a repeated window."""
     spark, relay = rows.sparkSession, Relay("repeats")
     level = _Level(seed, window, block_count(spark, total_bytes(rows, "text"), block_bytes), from_text=True)
     state = relay.stage(level.run(rows))
-    while candidates := state.agg(F.sum("candidates")).first()[0]:
+    while level.length < last_length and (candidates := state.agg(F.sum("candidates")).first()[0]):
         level = _Level(level.next_length, window, block_count(spark, candidates * _NAME_BYTES, block_bytes))
         state = relay.stage(level.run(state.where("candidates > 0")).unionByName(state.where("candidates = 0")))
     return state.select("doc_id", "row_key", "longest_repeat", "removed_spans")
@@ -156,7 +157,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.RecordBatch:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, seed: int = 4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 13, seed: int = 4, block_bytes: int = BLOCK_BYTES, measure: bool = True
 ) -> DataFrame:
     """Remove every word inside a run of ``window`` words that a document with a smaller ``doc_id`` also has.
 
@@ -165,7 +166,8 @@ def remove_repeated_passages(
 
     Every input row gives one row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the kept words joined
     by one space), ``removed_spans`` (word numbers from 0, end exclusive) and ``longest_repeat``, the longest of
-    ``window``, twice that and so on at which a run of the document occurs twice in the corpus, or 0.
+    ``window``, twice that and so on at which a run of the document occurs twice in the corpus, or 0. Without
+    ``measure`` the doubling stops at ``window``, which removes the same words and can halve the work.
 
     A null text is empty. A row without ``doc_id`` has no place in the order, so it neither loses words nor
     causes a loss. Rows with the same ``doc_id`` take nothing from each other, and repeated rows count once.
@@ -174,6 +176,7 @@ def remove_repeated_passages(
     if min(window, seed) < 1:
         raise ValueError("window and seed must be at least one word")
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    repeats = _find_repeats(rows.where(F.col("doc_id").isNotNull()), window, min(seed, window), block_bytes)
+    last_length = math.inf if measure else window
+    repeats = _find_repeats(rows.dropna(subset="doc_id"), window, min(seed, window), block_bytes, last_length)
     marked = rows.join(broadcast_if_small(repeats), ["doc_id", "row_key"], "left").fillna({"longest_repeat": 0})
     return annotate(marked, _cut_out, _KEPT, ["text", "removed_spans"]).select("doc_id", *_KEPT.names, "longest_repeat")

@@ -3,8 +3,9 @@
 import pytest
 
 from tapemill.catalog import plain_sql, queries_of
+from tapemill.llm import __main__ as command_line
 from tapemill.llm import queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import write_corpus
 
 QUERIES = list(queries_of(queries).values())
@@ -25,3 +26,10 @@ def test_query_returns_what_its_sql_states(query, result, medium_dir):
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(result):
     assert result.num_rows == 0
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["document_licenses", small_dir, str(tmp_path)])
+    written = spark.read.parquet(f"{tmp_path}/document_licenses.parquet")
+    assert_rows(written, queries.document_licenses(spark, small_dir))

@@ -56,7 +56,8 @@ def test_it_removes_what_a_dictionary_of_all_windows_does(spark, window, seed, b
 def test_repeated_halves_alone_remove_nothing_and_touching_passages_are_one_span(spark):
     a, b, c = (prose(random.Random(seed), 13) for seed in range(3))
     texts = [a[:12], a[1:], a, b, c, ["new", *b, *c, "old", *a]]
-    kept = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    kept = remove_repeated_passages(docs, measure=False).orderBy("doc_id").collect()
     assert [list(map(tuple, row.removed_spans)) for row in kept] == [[]] * 5 + [[(1, 27), (28, 41)]]
     assert kept[5].kept_text == "new old"
 
