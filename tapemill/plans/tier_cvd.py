@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +91,8 @@ def write_tier_folders(series: DataFrame, output: str, tiers: Tiers, clock: str
         return stored.select(F.lit(tier).alias("tier"), "*")
 
     with ThreadPoolExecutor() as writers:
-        return reduce(DataFrame.unionByName, writers.map(write_tier, tiers.numbers))
+        written = [writers.submit(inheritable_thread_target(series.sparkSession)(write_tier), n) for n in tiers.numbers]
+    return reduce(DataFrame.unionByName, [folder.result() for folder in written])
 
 
 def write_series(trades: DataFrame, output: str, settings: CvdSettings = STANDARD) -> DataFrame:
