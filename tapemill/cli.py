@@ -135,7 +135,7 @@ def query(options: Namespace) -> None:
 def list_queries(_: Namespace) -> None:
     """Show the queries and what each returns."""
     for name, function in all_queries().items():
-        print(f"{name:28}{_summary(function)}")
+        print(f"{name:29} {_summary(function)}")
 
 
 def build_parser() -> ArgumentParser:
