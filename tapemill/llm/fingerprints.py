@@ -2,8 +2,8 @@
 
 A document is reduced to its distinct terms of middling frequency, which leaves out both function words and typos.
 One hash of those, sorted, survives reordering and edits outside the lexicon, but no others. So further hashes are
-taken over random subsets of the lexicon, each of which misses some edits. The subsets halve in size again and
-again: large ones tell near copies of short texts apart, and small ones still agree for long texts that share a part.
+taken over random subsets of the lexicon, each of which misses some edits. The subsets shrink step by step:
+large ones agree only for near copies, and small ones also for long texts that share just a part.
 """
 
 from collections.abc import Sequence
@@ -37,17 +37,17 @@ def _hex(number: Column, digits: int) -> Column:
     return F.lower(F.lpad(F.hex(F.shiftrightunsigned(number, 64 - 4 * digits)), digits, "0"))
 
 
-def _random_half(codes: str, draw: int) -> Column:
-    return F.filter(codes, lambda code: F.hash(code, F.lit(draw)) < 0).alias(codes)
+def _random_quarter(codes: str, seed: int) -> Column:
+    return F.filter(codes, lambda code: F.hash(code, F.lit(seed)) >= 2**30).alias(codes)
 
 
 def fingerprint_texts(
-    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), draws: int = 6, halvings: int = 8
+    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), draws: int = 16, steps: int = 5
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each whole ``text``: signatures in hex, joined by hyphens.
 
-    The first covers the whole lexicon and is the classic key for finding copies. Each of ``draws`` then halves the
-    lexicon at random ``halvings`` times, with a signature for each subset, which is empty if the text has no term of
+    The first covers the whole lexicon and is the classic key for finding copies. Each of ``draws`` then quarters the
+    lexicon at random ``steps`` times, with a signature for each subset, which is empty if the text has no term of
     it. A text without any lexicon term is signed as a whole instead, so it is like no text but itself.
 
     A null text is empty. Rows that are equal in ``keys`` and text give one row; null keys are passed on. Other
@@ -63,10 +63,10 @@ def fingerprint_texts(
     first = _hex(F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("whole")), 16)
     subsets = [f"subset_{draw}" for draw in range(draws)]
     signed = coded.select(*own, first.alias("fingerprint"), *(F.col("codes").alias(name) for name in subsets))
-    for halving in range(halvings):
-        halves = (_random_half(name, halving * draws + draw) for draw, name in enumerate(subsets))
+    for step in range(steps):
+        quarters = (_random_quarter(name, step * draws + draw) for draw, name in enumerate(subsets))
         signatures = (F.when(F.size(name) > 0, _hex(F.xxhash64(name), 8)).otherwise("") for name in subsets)
-        signed = signed.select(*own, "fingerprint", *halves)
+        signed = signed.select(*own, "fingerprint", *quarters)
         signed = signed.withColumn("fingerprint", F.concat_ws(_SEPARATOR, "fingerprint", *signatures))
     return signed.select(*own, "fingerprint").toDF(*keys, "fingerprint")
 
