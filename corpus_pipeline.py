@@ -34,8 +34,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count ``n_chars`` anew; a null text keeps its count."""
-    return redact_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace personal data by placeholders, and let ``n_chars`` change by as much as the text does."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_personal_data(docs.withColumn("n_chars", F.try_subtract("n_chars", length)))
+    return redacted.withColumn("n_chars", F.try_add("n_chars", length))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
