@@ -24,7 +24,7 @@ def corpus(spark, tmp_path_factory):
         LEAK: [*prose(rng, 50), *item[15:], "and", *item[:15]],
         PRIVATE: ["write", "to", "someone@example.com", "now"],
     }
-    rows = [*((doc_id, " ".join(words), "en", "web", 0) for doc_id, words in texts.items()), *odd_rows()]
+    rows = [(doc_id, text := " ".join(words), "en", "web", len(text)) for doc_id, words in texts.items()] + odd_rows()
     labels = [(doc_id, 1, int(doc_id < 10)) for doc_id in range(60)]
     folder = tmp_path_factory.mktemp("corpus")
     return write_corpus(folder, documents=rows, labels=labels, benchmark=[(1, " ".join(item))])
