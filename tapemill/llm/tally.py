@@ -7,7 +7,7 @@ of just those hashes that other blocks hold too.
 
 No block talks to more than ``fan_out`` buckets, nor a bucket to more blocks, or the rows would shrink to single
 hashes. Where there are more blocks, each *team* of that many has buckets of its own, which act as the blocks of a
-further tally with finer buckets. One such hop serves 8 GB of text, two 16 TB and three 32 PB.
+further tally with finer buckets. One such hop serves 64 GB of text, and two a petabyte.
 """
 
 import math
@@ -50,7 +50,7 @@ class Tally:
     blocks: int
     combine: np.ufunc = np.add
     exact: bool = False
-    fan_out: int = 2048
+    fan_out: int = 2**14
     ranges: int = 1
 
     def submit(self, block: int, hashes: np.ndarray, values: np.ndarray) -> pa.Table:
