@@ -87,12 +87,19 @@ class _Passage:
         gaps = (text[before[1] : after[0]] for before, after in zip(edges[:1] + edges, edges))
         self._gaps = [re.sub(r"(.)\1+", r"\1", gap)[:4] for gap in gaps]
 
-    def candidates(self) -> Iterator[tuple[int, int, tuple]]:
-        """The start, length and features of every span of at most ``MAX_TOKENS`` that holds a cued token."""
+    def __len__(self) -> int:
+        return len(self.tokens)
+
+    def places(self) -> Iterator[tuple[int, int]]:
+        """The start and length of every span of at most ``MAX_TOKENS`` that holds a cued token."""
         for start in range(self.cued[-1] + 1):
             cue = self.cued[bisect_left(self.cued, start)]
-            for end in range(cue + 1, min(start + MAX_TOKENS, len(self.tokens)) + 1):
-                yield start, end - start, self._features(start, end)
+            for end in range(cue + 1, min(start + MAX_TOKENS, len(self)) + 1):
+                yield start, end - start
+
+    def candidates(self) -> Iterator[tuple[int, int, tuple]]:
+        """Those spans with their features."""
+        return ((start, length, self._features(start, start + length)) for start, length in self.places())
 
     def span(self, segment: Segment) -> Span:
         """Where a segment lies in the text."""
@@ -156,10 +163,10 @@ def train_model(examples: Iterable[tuple[str, Sequence[Span]]], max_examples: in
     for text, spans in islice(examples, max_examples):
         labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in spans}
         for passage in _passages(text):
-            candidates, tokens = list(passage.candidates()), passage.tokens
-            places = {(tokens[start][0], tokens[start + n - 1][1]): (start, n) for start, n, _ in candidates}
+            candidates, tokens = passage.places(), passage.tokens
+            places = {(tokens[start][0], tokens[start + n - 1][1]): (start, n) for start, n in candidates}
             entities = [Segment(*places[place], label) for place, label in labels.items() if place in places]
-            prepared.append((len(tokens), candidates, entities))
+            prepared.append((passage, entities))
     return train(prepared, len(KINDS) + 1)
 
 
@@ -172,7 +179,7 @@ def default_model() -> SemiCrf:
 def model_spans(text: str, model: SemiCrf) -> Iterator[Span]:
     """The spans that the model finds in one text."""
     for passage in _passages(text):
-        yield from map(passage.span, model.decode(model.lattice(len(passage.tokens), passage.candidates())))
+        yield from map(passage.span, model.decode(model.lattice(passage)))
 
 
 def _spans_of(texts: pa.Array, model: SemiCrf) -> Iterator[tuple[list[Span], list[Span]]]:

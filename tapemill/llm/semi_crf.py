@@ -5,10 +5,10 @@ edges. Label 0 is a single token outside every entity.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -35,8 +35,13 @@ class Lattice(NamedTuple):
     features: np.ndarray
 
 
-# The start and length of a candidate span, with equally many features for each.
-Candidates = Iterable[tuple[int, int, Sequence]]
+class Text(Protocol):
+    """Tokens to be segmented."""
+
+    def __len__(self) -> int: ...
+
+    def candidates(self) -> Iterator[tuple[int, int, Sequence]]:
+        """The start, the length and equally many features of each span that may be an entity; at least one."""
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
@@ -55,15 +60,14 @@ class SemiCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def lattice(self, size: int, candidates: Candidates) -> Lattice:
-        """Number the features of at least one candidate."""
-        rows = np.array(
-            [
-                (start, length, *[self.vocabulary.get(feature, 0) for feature in enumerate(features)])
-                for start, length, features in candidates
-            ]
-        )
-        return Lattice(size, rows[:, 0], rows[:, 1], rows[:, 2:])
+    def lattice(self, text: Text) -> Lattice:
+        """The text's candidates with their features numbered."""
+        numbered = [
+            (start, length, *[self.vocabulary.get(feature, 0) for feature in enumerate(features)])
+            for start, length, features in text.candidates()
+        ]
+        rows = np.array(numbered, np.int32)
+        return Lattice(len(text), rows[:, 0], rows[:, 1], rows[:, 2:])
 
     def scores(self, lattice: Lattice, size: int) -> np.ndarray:
         """The score of each start, length less one and label, with outside tokens added up to ``size``."""
@@ -136,22 +140,33 @@ class SemiCrf:
         return weights, transitions
 
 
+def _vocabulary(texts: Sequence[Text], least_uses: int = 3) -> dict[tuple, int]:
+    """Number the features in the order in which they reach so many uses. Most never do, so only hashes are counted."""
+    uses, vocabulary = Counter(), {}
+    for text in texts:
+        for feature in chain.from_iterable(enumerate(features) for _, _, features in text.candidates()):
+            if feature not in vocabulary:
+                uses[key := hash(feature)] += 1
+                if uses[key] == least_uses:
+                    vocabulary[feature] = len(vocabulary) + 1
+    return vocabulary
+
+
 def train(
-    examples: Sequence[tuple[int, Candidates, Sequence[Segment]]],
+    examples: Sequence[tuple[Text, Sequence[Segment]]],
     labels: int,
     epochs: int = 6,
     batch_size: int = 64,
     rate: float = 0.4,
     dropout: float = 0.15,
 ) -> SemiCrf:
-    """Maximise the likelihood of examples (tokens, candidates, true entities) by AdaGrad, the same way every time.
+    """Maximise the likelihood of texts with their true entities by AdaGrad, the same way every time.
 
     Features are dropped at random, so that the model still works where some are new to it.
     """
-    uses = Counter(chain.from_iterable(enumerate(features) for _, spans, _ in examples for _, _, features in spans))
-    vocabulary = {feature: number for number, feature in enumerate((f for f, n in uses.items() if n > 2), start=1)}
+    vocabulary = _vocabulary([text for text, _ in examples])
     model = SemiCrf(vocabulary, np.zeros((len(vocabulary) + 1, labels)), np.zeros((labels, labels)))
-    lattices = [(model.lattice(size, candidates), entities) for size, candidates, entities in examples]
+    lattices = [(model.lattice(text), entities) for text, entities in examples]
     rng, parameters = np.random.default_rng(0), (model.weights, model.transitions)
     squares = [np.full_like(values, 0.1) for values in parameters]
 
