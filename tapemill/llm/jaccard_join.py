@@ -33,12 +33,14 @@ _NODE_LOAD = 512
 _TYPICAL_MEMBERS = 32
 # A row of the matrix lists a family's groups up to this many, and beyond that stands for all of them.
 _LISTED_PARTS = 8
+# Several lookups are alive at once, so each may be only a fraction of the usual broadcast.
+_LOOKUP_BYTES = 2**22
 _GROUP = ["family", "part"]
 
 
 def _lookup(totals: DataFrame) -> DataFrame:
     """Totals to join back to their rows. Joined as they are, Spark could not split a hot key."""
-    return broadcast_if_small(stage(totals, "shingle-totals"))
+    return broadcast_if_small(stage(totals, "shingle-totals"), _LOOKUP_BYTES)
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
