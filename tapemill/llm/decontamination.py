@@ -11,10 +11,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm.batches import annotate, chunks, sorted_distinct, spark_schema
+from tapemill.llm.bitmaps import collect_bitmap, is_set
 from tapemill.llm.tiling import greedy_tiles
 from tapemill.llm.words import Folding, Words, plain_character, split_words
 from tapemill.operators.staging import broadcast_if_small, stage
@@ -30,7 +31,7 @@ _STRETCHES = pa.schema(
 _TILE = pa.struct({"item_start": pa.int32(), "start": pa.int32(), "length": pa.int32()})
 
 
-def _row_key(name: str):
+def _row_key(name: str) -> Column:
     return F.xxhash64(F.col(name).cast("long"), "text")
 
 
@@ -50,11 +51,7 @@ def _seed_bitmap(items: DataFrame) -> np.ndarray:
     """Eight megabytes in which the leading bits of every item's seeds are marked."""
     slots = items.select(F.explode("seeds").alias("seed"))
     slots = slots.select(F.shiftrightunsigned("seed", 64 - _BITMAP_BITS).alias("slot"))
-    bits = F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")
-    marked = slots.groupBy(F.shiftright("slot", 6).alias("index")).agg(bits).toArrow()
-    bitmap = np.zeros(2**_BITMAP_BITS // 64, np.int64)
-    bitmap[marked["index"].to_numpy()] = marked["bits"].to_numpy()
-    return bitmap
+    return collect_bitmap(slots, 2**_BITMAP_BITS)
 
 
 def _stretches(docs: pa.RecordBatch, bitmap: np.ndarray, min_match: int, fold: Folding) -> pa.RecordBatch:
@@ -62,7 +59,7 @@ def _stretches(docs: pa.RecordBatch, bitmap: np.ndarray, min_match: int, fold: F
     words = _plain_words(docs["text"], fold)
     firsts, seeds = words.windows(hashes := words.hashes(), min_match)
     slots = (seeds >> 64 - _BITMAP_BITS).view(np.int64)
-    marked = np.flatnonzero(bitmap[slots >> 6] >> (slots & 63) & 1)
+    marked = np.flatnonzero(is_set(bitmap, slots))
     firsts, seeds = firsts[marked], seeds[marked].view(np.int64)
     covered = sorted_distinct(np.add.outer(firsts, np.arange(min_match)).ravel())
     offsets = np.searchsorted(covered, words.bounds)

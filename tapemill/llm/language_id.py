@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm.batches import annotate_texts, chunks, run_starts, spark_schema
+from tapemill.llm.bitmaps import collect_bitmap, is_set
 from tapemill.llm.words import Folding, chain, plain_character
 from tapemill.operators.staging import stage
 
 UNDETERMINED = "und"
 
 _SLOT_BITS = 20
+_SLOTS = 2**_SLOT_BITS
 _PROBES = 3
 _COUNTS = pa.schema({"language": pa.int32(), "gram": pa.int64(), "uses": pa.int64()})
 _PREDICTION = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
@@ -44,7 +46,7 @@ def _grams(text: str, fold: Folding, orders: Sequence[int]) -> np.ndarray:
 
 
 def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
-    return (grams.view(np.int64) >> probe * _SLOT_BITS & 2**_SLOT_BITS - 1 for probe in range(_PROBES))
+    return (grams.view(np.int64) >> probe * _SLOT_BITS & _SLOTS - 1 for probe in range(_PROBES))
 
 
 @dataclass(frozen=True)
@@ -85,11 +87,11 @@ def _count_grams(examples: DataFrame, languages: Sequence[str], orders: Sequence
     return counts.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
 
 
-def _bloom_filter(grams: pa.Table) -> pa.Table:
-    bits = np.zeros(2**_SLOT_BITS, dtype=bool)
-    for slots in _slots(grams["gram"].to_numpy()):
-        bits[slots] = True
-    return pa.table({"language": grams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _filter_bits(grams: DataFrame, languages: int) -> np.ndarray:
+    """One bitmap that holds the Bloom filters of all languages, one after the other."""
+    probes = [F.shiftright("gram", probe * _SLOT_BITS).bitwiseAND(_SLOTS - 1) for probe in range(_PROBES)]
+    slots = F.explode(F.array(*[F.col("language").cast("long") * _SLOTS + slot for slot in probes]))
+    return collect_bitmap(grams.select(slots.alias("slot")), languages * _SLOTS)
 
 
 def learn_languages(
@@ -111,10 +113,10 @@ def learn_languages(
     counts = stage(_count_grams(examples, languages, orders), "language-grams")
     floors = counts.groupBy("language").agg((F.sum("uses") * min_share).alias("floor"))
     typical = counts.join(F.broadcast(floors), "language").where("uses >= floor").select("language", "gram")
-    masks, rates = np.zeros((-(-len(languages) // 8), 2**_SLOT_BITS), np.uint8), np.zeros(len(languages))
-    filters = typical.groupBy("language").applyInArrow(_bloom_filter, "language int, bits binary")
-    for number, packed in filters.collect():
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+    masks, rates = np.zeros((-(-len(languages) // 8), _SLOTS), np.uint8), np.zeros(len(languages))
+    filters = _filter_bits(typical, len(languages))
+    for number in range(len(languages)):
+        bits = is_set(filters, number * _SLOTS + np.arange(_SLOTS)).astype(np.uint8)
         masks[number // 8] |= bits << number % 8
         rates[number] = bits.mean() ** _PROBES
     return LanguageFilters(languages, tuple(orders), masks, rates)
