@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tapemill.llm.batches import annotate
 from tapemill.llm.pii_examples import STREETS, TITLES, generated_examples
 from tapemill.llm.pii_patterns import BASE_KINDS, HINT, Span, base_spans, iban_remainder, is_card_number
-from tapemill.llm.semi_crf import MAX_TOKENS, Segment, SemiCrf, train
+from tapemill.llm.semi_crf import BLOCK_TOKENS, MAX_TOKENS, Segment, SemiCrf, train
 
 KINDS = (*BASE_KINDS, "iban", "ssn", "secret", "name", "address")
 
@@ -90,16 +90,16 @@ class _Passage:
     def __len__(self) -> int:
         return len(self.tokens)
 
-    def places(self) -> Iterator[tuple[int, int]]:
-        """The start and length of every span of at most ``MAX_TOKENS`` that holds a cued token."""
-        for start in range(self.cued[-1] + 1):
+    def places(self, starts: range) -> Iterator[tuple[int, int]]:
+        """The start and length of every span from one of ``starts``, of at most ``MAX_TOKENS``, with a cued token."""
+        for start in range(starts.start, min(starts.stop, self.cued[-1] + 1)):
             cue = self.cued[bisect_left(self.cued, start)]
             for end in range(cue + 1, min(start + MAX_TOKENS, len(self)) + 1):
                 yield start, end - start
 
-    def candidates(self) -> Iterator[tuple[int, int, tuple]]:
+    def candidates(self, starts: range) -> Iterator[tuple[int, int, tuple]]:
         """Those spans with their features."""
-        return ((start, length, self._features(start, start + length)) for start, length in self.places())
+        return ((start, length, self._features(start, start + length)) for start, length in self.places(starts))
 
     def span(self, segment: Segment) -> Span:
         """Where a segment lies in the text."""
@@ -163,7 +163,7 @@ def train_model(examples: Iterable[tuple[str, Sequence[Span]]], max_examples: in
     for text, spans in islice(examples, max_examples):
         labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in spans}
         for passage in _passages(text):
-            candidates, tokens = passage.places(), passage.tokens
+            candidates, tokens = passage.places(range(len(passage))), passage.tokens
             places = {(tokens[start][0], tokens[start + n - 1][1]): (start, n) for start, n in candidates}
             entities = [Segment(*places[place], label) for place, label in labels.items() if place in places]
             prepared.append((passage, entities))
@@ -176,10 +176,10 @@ def default_model() -> SemiCrf:
     return train_model(generated_examples(3000))
 
 
-def model_spans(text: str, model: SemiCrf) -> Iterator[Span]:
-    """The spans that the model finds in one text."""
+def model_spans(text: str, model: SemiCrf, block_tokens: int = BLOCK_TOKENS) -> Iterator[Span]:
+    """The spans that the model finds in one text. ``block_tokens`` bounds the memory and does not change them."""
     for passage in _passages(text):
-        yield from map(passage.span, model.decode(model.lattice(passage)))
+        yield from map(passage.span, model.decode(model.lattices(passage, block_tokens)))
 
 
 def _spans_of(texts: pa.Array, model: SemiCrf) -> Iterator[tuple[list[Span], list[Span]]]:

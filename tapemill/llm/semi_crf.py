@@ -5,7 +5,7 @@ edges. Label 0 is a single token outside every entity.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple, Protocol
@@ -14,6 +14,8 @@ import numpy as np
 
 OUTSIDE = 0
 MAX_TOKENS = 9
+# Scoring takes about 15 KB a token, so a long text is scored this many tokens at a time.
+BLOCK_TOKENS = 512
 
 _IMPOSSIBLE = -1e9
 
@@ -27,7 +29,7 @@ class Segment(NamedTuple):
 
 
 class Lattice(NamedTuple):
-    """``size`` tokens, and the start, length and feature numbers of each span that may be an entity."""
+    """``size`` tokens, and the start, length and feature numbers of each possible entity that starts among them."""
 
     size: int
     starts: np.ndarray
@@ -40,8 +42,8 @@ class Text(Protocol):
 
     def __len__(self) -> int: ...
 
-    def candidates(self) -> Iterator[tuple[int, int, Sequence]]:
-        """The start, the length and equally many features of each span that may be an entity; at least one."""
+    def candidates(self, starts: range) -> Iterator[tuple[int, int, Sequence]]:
+        """The start, the length and equally many features of each possible entity with one of these ``starts``."""
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
@@ -60,14 +62,19 @@ class SemiCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def lattice(self, text: Text) -> Lattice:
-        """The text's candidates with their features numbered."""
+    def lattice(self, text: Text, starts: range) -> Lattice:
+        """The text's candidates with these ``starts``, which count from the first, and their features numbered."""
         numbered = [
-            (start, length, *[self.vocabulary.get(feature, 0) for feature in enumerate(features)])
-            for start, length, features in text.candidates()
+            (start - starts.start, length, *[self.vocabulary.get(feature, 0) for feature in enumerate(features)])
+            for start, length, features in text.candidates(starts)
         ]
-        rows = np.array(numbered, np.int32)
-        return Lattice(len(text), rows[:, 0], rows[:, 1], rows[:, 2:])
+        rows = np.array(numbered, np.int32) if numbered else np.empty((0, 2), np.int32)
+        return Lattice(len(starts), rows[:, 0], rows[:, 1], rows[:, 2:])
+
+    def lattices(self, text: Text, block_tokens: int = BLOCK_TOKENS) -> Iterator[Lattice]:
+        """The whole text as consecutive lattices of bounded size."""
+        starts = range(len(text))
+        return (self.lattice(text, starts[first : first + block_tokens]) for first in starts[::block_tokens])
 
     def scores(self, lattice: Lattice, size: int) -> np.ndarray:
         """The score of each start, length less one and label, with outside tokens added up to ``size``."""
@@ -76,23 +83,32 @@ class SemiCrf:
         scores[:, 0, OUTSIDE] = 0
         return scores
 
-    def decode(self, lattice: Lattice) -> list[Segment]:
-        """The entities of the best segmentation, with boundaries and types chosen together."""
-        size, labels = lattice.size + 1, len(self.transitions)
-        scores = self.scores(lattice, size)
-        best = np.full((size + MAX_TOKENS, labels), -np.inf)
-        best[0, OUTSIDE] = 0
-        origins, previous = np.zeros(best.shape, int), np.zeros(best.shape, int)
-        for start in range(size):
-            entering = best[start, :, None] + self.transitions
-            previous[start] = entering.argmax(axis=0)
-            reached, ends = entering.max(axis=0) + scores[start], slice(start + 1, start + 1 + MAX_TOKENS)
-            origins[ends][reached > best[ends]] = start
-            np.maximum(best[ends], reached, out=best[ends])
+    def decode(self, lattices: Iterable[Lattice]) -> list[Segment]:
+        """The entities of the best segmentation of consecutive lattices, with boundaries and types chosen together.
 
-        segments, end, label = [], size, OUTSIDE
+        The paths that reach beyond a lattice are carried into the next, so where the text is cut makes no difference.
+        Of a finished lattice only the way back is kept.
+        """
+        labels, size, ways_back = len(self.transitions), 0, []
+        best, origins = np.full((MAX_TOKENS, labels), -np.inf), np.zeros((MAX_TOKENS, labels), np.int32)
+        best[0, OUTSIDE] = 0
+        for lattice in lattices:
+            previous = np.zeros((lattice.size, labels), np.int32)
+            best = np.concatenate([best[-MAX_TOKENS:], np.full(previous.shape, -np.inf)])
+            origins = np.concatenate([origins[-MAX_TOKENS:], np.zeros_like(previous)])
+            for start, scores in enumerate(self.scores(lattice, lattice.size)):
+                entering = best[start, :, None] + self.transitions
+                previous[start] = entering.argmax(axis=0)
+                reached, ends = entering.max(axis=0) + scores, slice(start + 1, start + 1 + MAX_TOKENS)
+                origins[ends][reached > best[ends]] = size + start
+                np.maximum(best[ends], reached, out=best[ends])
+            ways_back.append((origins[1 : lattice.size + 1], previous))
+            size += lattice.size
+
+        origins, previous = map(np.concatenate, zip(*ways_back))
+        segments, end, label = [], size, int((best[-MAX_TOKENS] + self.transitions[:, OUTSIDE]).argmax())
         while end:
-            start = int(origins[end, label])
+            start = int(origins[end - 1, label])
             if label != OUTSIDE:
                 segments.append(Segment(start, end - start, label))
             end, label = start, int(previous[start, label])
@@ -144,7 +160,8 @@ def _vocabulary(texts: Sequence[Text], least_uses: int = 3) -> dict[tuple, int]:
     """Number the features in the order in which they reach so many uses. Most never do, so only hashes are counted."""
     uses, vocabulary = Counter(), {}
     for text in texts:
-        for feature in chain.from_iterable(enumerate(features) for _, _, features in text.candidates()):
+        candidates = text.candidates(range(len(text)))
+        for feature in chain.from_iterable(enumerate(features) for _, _, features in candidates):
             if feature not in vocabulary:
                 uses[key := hash(feature)] += 1
                 if uses[key] == least_uses:
@@ -166,7 +183,7 @@ def train(
     """
     vocabulary = _vocabulary([text for text, _ in examples])
     model = SemiCrf(vocabulary, np.zeros((len(vocabulary) + 1, labels)), np.zeros((labels, labels)))
-    lattices = [(model.lattice(text), entities) for text, entities in examples]
+    lattices = [(model.lattice(text, range(len(text))), entities) for text, entities in examples]
     rng, parameters = np.random.default_rng(0), (model.weights, model.transitions)
     squares = [np.full_like(values, 0.1) for values in parameters]
 

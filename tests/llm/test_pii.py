@@ -6,6 +6,7 @@ Every name, address, number and secret here is made up for the tests.
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
@@ -69,7 +70,7 @@ def test_decoding_and_the_gradient_agree_with_listing_every_segmentation(seed):
     lattice = Lattice(5, *spans.T, rng.integers(1, 6, (len(spans), 2)))
     model, paths = SemiCrf({}, rng.normal(size=(6, 3)), rng.normal(size=(3, 3))), list(segmentations(lattice))
     best, true = max(paths, key=lambda path: path_score(model, lattice, path)), paths[len(paths) // 2]
-    assert model.decode(lattice) == [segment for segment in best if segment.label]
+    assert model.decode([lattice]) == [segment for segment in best if segment.label]
 
     def loss():
         scores = [path_score(model, lattice, path) for path in paths]
@@ -106,6 +107,26 @@ def test_held_out_sentences_are_labelled_exactly():
     assert 2 * right / sum(len(found) + len(true) for found, true in pairs) > 0.93
 
 
+@pytest.mark.parametrize("block_tokens", [1, 4, 25])
+def test_where_a_text_is_cut_into_blocks_makes_no_difference(block_tokens):
+    text = " ".join(sentence for sentence, _ in generated_examples(80, seed=2))
+    whole = list(model_spans(text, default_model(), block_tokens=len(text)))
+    assert len(whole) > 50
+    assert list(model_spans(text, default_model(), block_tokens)) == whole
+
+
+def test_a_long_table_of_numbers_is_read_to_its_end_in_little_memory():
+    model, text = default_model(), "1234 " * 3000 + "or ring (212) 555-0147"
+    tracemalloc.start()
+    try:
+        *_, last = model_spans(text, model)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert text[last.start : last.end] == "(212) 555-0147"
+    assert peak_bytes < 15 * 2**20
+
+
 def test_the_sample_keeps_its_pattern_spans_and_gains_its_secrets(spark, medium_dir):
     rows = personal_data(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "documents"), "doc_id").collect()
     for row in rows:
