@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tapemill.llm.batches import annotate
-from tapemill.llm.pii_examples import STREETS, TITLES, generated_examples
+from tapemill.llm.pii_examples import KEY_PREFIXES, STREETS, TITLES, generated_examples
 from tapemill.llm.pii_patterns import BASE_KINDS, HINT, Span, base_spans, iban_remainder, is_card_number
 from tapemill.llm.semi_crf import BLOCK_TOKENS, MAX_TOKENS, Segment, SemiCrf, train
 
 KINDS = (*BASE_KINDS, "iban", "ssn", "secret", "name", "address")
 
+_KEY = re.compile(rf"\b(?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9]{{16}}")
 _CUE = re.compile(
     "|".join(
         (
@@ -31,6 +32,7 @@ _CUE = re.compile(
             r"\w@\w|(?i:\bdot\b|[\[(]at[\])])",
             r"[0-9A-Fa-f]::?[0-9A-Fa-f]{1,4}:",
             r"(?i:password|secret|token|key)[\"']? ?[:=] ?[\"']?\w",
+            _KEY.pattern,
             rf"\b(?:{'|'.join(TITLES)}|name is)\.? [A-Z]",
             rf"\d (?:[A-Z][a-z]+ ){{1,3}}(?:{'|'.join(STREETS)})\b",
         )
@@ -45,9 +47,11 @@ _FOUND = pa.schema({"base_spans": _SPANS, "spans": _SPANS})
 
 
 def _shape(token: str) -> str:
-    """The class of a token: how many digits, which case, or how long a mix of both."""
+    """The class of a token: how many digits, which case, how long a mix of both, or a known kind of key."""
     if (digits := token.lstrip("+(")).isdigit():
         return f"{token[: -len(digits)]}{min(len(digits), 20)}"
+    if _KEY.match(token):
+        return "key"
     if not token.isalpha():
         return "m" * min(len(token).bit_length(), 5)
     if token.lower() in ("at", "dot"):

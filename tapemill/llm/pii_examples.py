@@ -13,9 +13,11 @@ from tapemill.llm.pii_patterns import Span, digits_of, iban_remainder, is_card_n
 # Words before a name, and words that end a street's name.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur", "Sra")
 STREETS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard")
+# How common cloud access keys and web tokens begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ")
 
-# In these formats # is a digit, ^ a hex digit, * a letter or digit and % a number up to 255. ~ is a word and & a
-# capitalised one. The part between < and > is the entity. A format that is listed twice is drawn twice as often.
+# In these formats # is a digit, ^ a hex digit, ? a capital, * a letter or digit and % a number up to 255. ~ is a word
+# and & a capitalised one. The part between < and > is the entity. A format listed twice is drawn twice as often.
 _FORMATS = {
     "email": (
         *("<~@~.com>", "<~.~@~.org>", "<~.##@~#.~.com>", "<~_~@~.~.net>", "mailto:<~##@~.de>"),
@@ -34,16 +36,21 @@ _FORMATS = {
         *("<+# (###) ###-####>", "<+## ## #### ####>", "<+###########>"),
         *("<(###) ###-####>", "<###-###-####>", "<###.###.####>", "<1-###-###-####>", "<0# ## ## ## ##>"),
         *("tel: <0### #######>", "phone <##########>", "call <### ### ####>", "call <###-####>"),
+        *("ring <0## #### ####>", "phone: <0#### ######>", "Tel. <0##/########>"),
     ),
     "iban": (
         *("<DE00 #### #### #### #### ##>", "<DE00##################>"),
         *("<ES00 #### #### #### #### ####>", "<BE00 #### #### ####>"),
+        *("<GB00 ???? #### #### #### ##>", "<NL00????##########>"),
+        *("<FR00 #### #### #### #### #?## ###>", "<IT00 ?### #### #### #### #### ###>"),
     ),
     "ssn": ("<###-##-####>", "SSN <###-##-####>", "SSN: <#########>"),
     "secret": (
         *(f'token = "<{"^" * 40}>"', f'api_key = "<{"*" * 32}>"', f"secret: <{'^' * 32}>", f"TOKEN=<{'*' * 24}>"),
         *(f"Bearer <{'*' * 36}>", "password: <~###>", f'password = "<{"*" * 12}>"', f'"key": "<{"^" * 64}>"'),
-        *(f"<ghp_{'*' * 36}>", f"<sk-{'*' * 40}>"),
+        *(f"<ghp_{'*' * 36}>", f"<sk-{'*' * 40}>", f"<xoxb-{'#' * 12}-{'#' * 13}-{'*' * 24}>"),
+        *("<AKIA????#???##??????>", f"<AIza{'*' * 35}>", f"<eyJ{'*' * 33}.eyJ{'*' * 50}.{'*' * 43}>"),
+        *(f"secret_access_key = <{'*' * 13}/{'*' * 7}/{'*' * 18}>", f"secret: <{'*' * 20}+{'*' * 19}>"),
     ),
     "name": (
         *(f"{title}{stop} <{name}>" for title, stop, name in product(TITLES, ("", "."), ("&", "& &"))),
@@ -72,6 +79,7 @@ def _fill(rng: random.Random, pattern: str) -> str:
     makers = {
         "#": lambda: rng.choice(string.digits),
         "^": lambda: rng.choice("0123456789abcdef"),
+        "?": lambda: rng.choice(string.ascii_uppercase),
         "*": lambda: rng.choice(string.ascii_letters + string.digits),
         "%": lambda: str(rng.randrange(256)),
         "~": lambda: _word(rng),
@@ -102,7 +110,7 @@ def _filler(rng: random.Random) -> str:
 
 def generated_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Sentences with the spans of their personal data. About a third of their values are only look-alikes."""
-    rng, kinds = random.Random(seed), [*_FORMATS, "email", "phone", "secret", *[None] * 6]
+    rng, kinds = random.Random(seed), [*_FORMATS, "email", "phone", "secret", "secret", *[None] * 6]
     for _ in range(count):
         text, spans = _filler(rng), []
         for kind in rng.choices(kinds, k=rng.choice((1, 1, 1, 2))):

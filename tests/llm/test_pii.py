@@ -94,6 +94,10 @@ def test_decoding_and_the_gradient_agree_with_listing_every_segmentation(seed):
         ("Send it to 42 Quarry Hill Road before noon.", [("address", "42 Quarry Hill Road")]),
         ("account DE89 3704 0044 0532 0130 00 please", [("iban", "DE89 3704 0044 0532 0130 00")]),
         (f'set token = "{"0a1b2c3d4e" * 4}" first', [("secret", "0a1b2c3d4e" * 4)]),
+        ("compte FR14 2004 1010 0505 0001 3M02 606 merci", [("iban", "FR14 2004 1010 0505 0001 3M02 606")]),
+        ("ring 020 7946 0958 now, Tel. 030/12345678 bitte", [("phone", "020 7946 0958"), ("phone", "030/12345678")]),
+        (f"then use AKIA{'FAKE' * 4} here", [("secret", f"AKIA{'FAKE' * 4}")]),
+        (f"the secret_key = {'/'.join(['Fak3' * 3] * 3)} is old", [("secret", "/".join(["Fak3" * 3] * 3))]),
         (f"On 2024-02-27 we shipped order 4111111111111112 in commit {'0a1b2c3d4e' * 4}.", []),
     ],
 )
