@@ -8,11 +8,16 @@ import ahocorasick
 
 from tapemill.llm.words import Folding, plain_character
 
+
+def _with_plurals(nouns: str) -> list[str]:
+    return [form for noun in nouns.split() for form in (noun, noun + ("es" if noun.endswith(("s", "ch")) else "s"))]
+
+
 # Everyday English insults, weighted by how seldom they are meant harmlessly. Labels correct these weights.
 SEED_TERMS = {
-    **dict.fromkeys("asshole bastard bitch cretin dumbass idiot imbecile moron scumbag".split(), 0.9),
+    **dict.fromkeys(_with_plurals("asshole bastard bitch cretin dumbass idiot imbecile moron scumbag"), 0.9),
     **dict.fromkeys(("drop dead", "go to hell", "kill yourself", "piece of shit"), 0.9),
-    **dict.fromkeys("dumb freak jerk loser pathetic scum stupid worthless".split(), 0.5),
+    **dict.fromkeys(_with_plurals("freak jerk loser") + "dumb pathetic scum stupid worthless".split(), 0.5),
     **dict.fromkeys("clown disgusting filthy garbage trash ugly".split(), 0.3),
 }
 
@@ -43,6 +48,9 @@ _DIGITS = dict(zip("0134578", "oieastb"))
 _SYMBOLS = str.maketrans("@$!|", "asii")
 _SYMBOLS_IN_WORD = re.compile(r"[@$!|](?:(?<=\w.)[@$!|]*+(?=\w)|(?<=\$)(?=[^\W\d]))")
 
+# Shorter words, written letter by letter, cannot be told from initials.
+_LEAST_SPELLED_LETTERS = 4
+
 
 def _skeleton(character: str) -> str:
     """What a character looks like. Accents stay, as they tell words apart; l becomes i, since 1 stands for both."""
@@ -62,6 +70,13 @@ class Unmasking(Folding):
         return super().__call__(_SYMBOLS_IN_WORD.sub(lambda symbols: symbols[0].translate(_SYMBOLS), text))
 
 
+def with_spelled_out(weights: Mapping[str, float]) -> dict[str, float]:
+    """The terms, and at the same weight each whole word with its letters apart, as in "j.e.r.k" or "j e r k"."""
+    words = {term[1:-1]: weight for term, weight in weights.items() if term.endswith(" ") and term[1:-1].isalpha()}
+    spelled = {f" {' '.join(word)} ": weight for word, weight in words.items() if len(word) >= _LEAST_SPELLED_LETTERS}
+    return {**spelled, **weights}
+
+
 class TermMatcher:
     """One Aho-Corasick automaton over all terms and exception phrases.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm.batches import annotate_texts, chunks, spark_schema
-from tapemill.llm.toxic_terms import EXCEPTIONS, SEED_TERMS, TermMatcher, Unmasking
+from tapemill.llm.toxic_terms import EXCEPTIONS, SEED_TERMS, TermMatcher, Unmasking, with_spelled_out
 from tapemill.operators.staging import broadcast_if_small, stage
 
 REJECT_SCORE = 0.7
@@ -50,7 +50,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     A null or empty text scores 0. Every row is scored on its own and kept, repeated ones too; columns with one of
     the three names are replaced, and no rows give no rows.
     """
-    fold, matcher = Unmasking(), TermMatcher(lexicon.weights, lexicon.exceptions)
+    fold, matcher = Unmasking(), TermMatcher(with_spelled_out(lexicon.weights), lexicon.exceptions)
 
     def rate(text: str) -> tuple[float, list[str]]:
         matches = matcher.matches(folded := fold(text))

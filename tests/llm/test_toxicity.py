@@ -6,7 +6,7 @@ import pytest
 
 from tapemill.llm.queries import document_toxicity
 from tapemill.llm.tables import read_corpus_table
-from tapemill.llm.toxic_terms import EXCEPTIONS, TermMatcher, Unmasking
+from tapemill.llm.toxic_terms import EXCEPTIONS, TermMatcher, Unmasking, with_spelled_out
 from tapemill.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity, unmasked
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -24,13 +24,16 @@ def labels(spark, rows):
         ("іdіоt ｉｄｉｏｔ id​iot id!ot", [0.9] * 4),
         ("$tupid a$$hole p@thetic scum$$$", [0.5, 0.9, 0.5, 0.5]),
         ("go\n to   HELL", [0.9]),
+        ("idiots, dumbasses and l0sers", [0.9, 0.9, 0.5]),
+        ("you i.d.1.o.t, you J E R K", [0.9, 0.5]),
+        ("J. E. R. Kent", []),
         ("an oxymoron, idiotically", []),
         ("an idiot-proof trash can", []),
         ("trash can trash", [0.3]),
     ],
 )
 def test_disguised_terms_count_and_excused_ones_do_not(text, weights):
-    found = TermMatcher(Lexicon().weights, EXCEPTIONS).matches(Unmasking()(text))
+    found = TermMatcher(with_spelled_out(Lexicon().weights), EXCEPTIONS).matches(Unmasking()(text))
     assert sorted(weight for weight, _ in found) == sorted(weights)
 
 
@@ -52,7 +55,7 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     toxic = [prose(rng, 60) + rng.choices(("gronk", "snerd"), k=3) for _ in range(30)] + [copied + ["gronk"] * 3] * 40
     docs = documents(spark, enumerate(map(" ".join, clean + toxic)))
     lexicon = learn_lexicon(docs, labels(spark, enumerate([0] * len(clean) + [1] * len(toxic))))
-    fresh = documents(spark, [(1, " ".join(copied)), (2, "a gr0nk and a SNERD")])
+    fresh = documents(spark, [(1, " ".join(copied)), (2, "a gr0nk and a SNERD"), (3, "g-r-o-n-k, s n e r d")])
     assert [row.doc_id for row in drop_toxic(fresh, lexicon).collect()] == [1]
 
 
