@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tapemill.operators.staging import broadcast_if_small, stage
 
 _SEPARATOR = "-"
+# Lexicon terms stand for a text only if it has this many, and if they are at least one in so many of its terms.
+_LEAST_TERMS = 5
+_ONE_IN = 5
 
 
 def _terms() -> Column:
@@ -22,14 +25,16 @@ def _terms() -> Column:
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (2.0, 10.0)) -> DataFrame:
-    """Each ``term`` of two or more documents whose ``idf``, the natural logarithm of all documents over those with
-    the term, lies in the band.
+    """Each ``term`` of two or more distinct texts whose ``idf``, the natural logarithm of all distinct texts over
+    those with the term, lies in the band.
 
     The upper end bounds the lexicon by the terms of an average document times its exponential, whatever the size
-    of the corpus. Null texts count as documents without terms, and repeated rows count each time.
+    of the corpus. A null text is empty, and the copies of a text count once, so they cannot move its terms out.
     """
-    counts = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count().where("count > 1")
-    rated = counts.select("term", F.log(F.lit(docs.count()) / F.col("count")).alias("idf"))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    total = texts.select(F.xxhash64("text")).distinct().count()
+    counts = texts.distinct().select(F.explode(_terms()).alias("term")).groupBy("term").count().where("count > 1")
+    rated = counts.select("term", F.log(F.lit(total) / F.col("count")).alias("idf"))
     return stage(rated.where(F.col("idf").between(*idf_band)), "lexicon")
 
 
@@ -41,6 +46,12 @@ def _random_quarter(codes: str, seed: int) -> Column:
     return F.filter(codes, lambda code: F.hash(code, F.lit(seed)) >= 2**30).alias(codes)
 
 
+def _telling_codes(strictness: float = 1.0) -> Column:
+    """A text's lexicon terms if it has ``strictness`` times as many as it needs, and else all its terms."""
+    needed = F.greatest(F.lit(_LEAST_TERMS), F.size("all_codes") / _ONE_IN)
+    return F.when(F.size("codes") >= needed * strictness, F.col("codes")).otherwise(F.col("all_codes"))
+
+
 def fingerprint_texts(
     docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), draws: int = 16, steps: int = 5
 ) -> DataFrame:
@@ -48,7 +59,12 @@ def fingerprint_texts(
 
     The first covers the whole lexicon and is the classic key for finding copies. Each of ``draws`` then quarters the
     lexicon at random ``steps`` times, with a signature for each subset, which is empty if the text has no term of
-    it. A text without any lexicon term is signed as a whole instead, so it is like no text but itself.
+    it.
+
+    A crowd of near copies makes their terms too frequent for the lexicon, which leaves only those that edits bring in.
+    So a text with fewer than five, or less than a fifth, of its terms in the lexicon is signed by all its terms. Each
+    draw makes that change at a somewhat lower limit than the one before, so that texts on both sides of a limit
+    stay alike. Only a text without any term is signed by its bytes.
 
     A null text is empty. Rows that are equal in ``keys`` and text give one row; null keys are passed on. Other
     columns are ignored, and no rows give no rows.
@@ -58,11 +74,15 @@ def fingerprint_texts(
     rows = rows.withColumn("whole", F.xxhash64("text"))
     terms = rows.select(*own, "whole", F.explode_outer(_terms()).alias("term"))
     known = terms.join(broadcast_if_small(lexicon.select("term", F.hash("term").alias("code"))), "term", "left")
-    coded = known.groupBy("whole", *own).agg(F.sort_array(F.collect_set("code")).alias("codes"))
+    coded = known.groupBy("whole", *own).agg(
+        F.sort_array(F.collect_set("code")).alias("codes"),
+        F.sort_array(F.collect_set(F.when(F.col("term").isNotNull(), F.hash("term")))).alias("all_codes"),
+    )
 
-    first = _hex(F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("whole")), 16)
+    first = _hex(F.when(F.size("all_codes") > 0, F.xxhash64(_telling_codes())).otherwise(F.col("whole")), 16)
     subsets = [f"subset_{draw}" for draw in range(draws)]
-    signed = coded.select(*own, first.alias("fingerprint"), *(F.col("codes").alias(name) for name in subsets))
+    drawn_from = (_telling_codes(1 - draw / (2 * draws)).alias(name) for draw, name in enumerate(subsets))
+    signed = coded.select(*own, first.alias("fingerprint"), *drawn_from)
     for step in range(steps):
         quarters = (_random_quarter(name, step * draws + draw) for draw, name in enumerate(subsets))
         signatures = (F.when(F.size(name) > 0, _hex(F.xxhash64(name), 8)).otherwise("") for name in subsets)

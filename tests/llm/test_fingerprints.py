@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapemill.llm.fingerprints import build_lexicon, fingerprint_texts, likeness
@@ -17,14 +18,18 @@ def test_fingerprints_are_equal_just_where_the_terms_in_the_band_are(spark, medi
     docs = read_corpus_table(spark, medium_dir, "documents")
     texts = dict(docs.select("doc_id", "text").collect())
     terms = {doc_id: frozenset(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in texts.items()}
-    counts = Counter(term for own in terms.values() for term in own)
-    idfs = {term: math.log(len(texts) / count) for term, count in counts.items() if count > 1}
+    distinct = {text: terms[doc_id] for doc_id, text in texts.items()}
+    counts = Counter(term for own in distinct.values() for term in own)
+    idfs = {term: math.log(len(distinct) / count) for term, count in counts.items() if count > 1}
     band = {term: idf for term, idf in idfs.items() if 2 <= idf <= 5}
     lexicon = build_lexicon(docs, (2.0, 5.0))
     assert_rows(lexicon, band.items())
 
+    def telling(own):
+        return listed if len(listed := own.intersection(band)) >= max(5, len(own) / 5) else own
+
     prints = fingerprint_texts(docs, lexicon)
-    pairs = {(signed, terms[doc_id].intersection(band) or texts[doc_id]) for doc_id, signed in prints.collect()}
+    pairs = {(signed, telling(terms[doc_id]) or texts[doc_id]) for doc_id, signed in prints.collect()}
     assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1] for pair in pairs}) < len(texts)
     assert not re.search("Python|Arrow|Pandas", prints._jdf.queryExecution().executedPlan().toString())
 
@@ -40,6 +45,39 @@ def test_likeness_falls_with_the_share_of_terms_that_changed(spark):
     assert 1 == same == reordered > retouched > 0.5 > spliced > unrelated == 0
 
 
+def likeness_to_first(spark, texts, lexicon):
+    prints = fingerprint_texts(documents(spark, enumerate(texts)), lexicon).orderBy("doc_id")
+    return [row[0] for row in prints.select(likeness("fingerprint", F.lit(prints.first().fingerprint))).collect()]
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    rng = random.Random(3)
+    texts = [" ".join(prose(rng, 60)) for _ in range(100)]
+    crowded = build_lexicon(documents(spark, enumerate(texts + texts[:1] * 50)))
+    assert_rows(crowded, build_lexicon(documents(spark, enumerate(texts))))
+
+
+@pytest.mark.parametrize("own_words", [0, 1], ids=["copies", "near copies"])
+def test_a_text_that_fills_a_third_of_the_rows_stays_like_its_edits(spark, own_words):
+    rng = random.Random(4)
+    hot = prose(rng, 80)
+    others = [prose(rng, 80) + ["middling"] * (number < 10) for number in range(200)]
+    crowd = [hot + prose(rng, own_words) for _ in range(100)]
+    lexicon = build_lexicon(documents(spark, enumerate(map(" ".join, others + crowd))))
+    assert lexicon.where("term = 'middling'").count() == 1
+    versions = [hot, [f"{word.upper()}," for word in hot], ["unlisted", *hot[1:]], ["middling", *hot[1:]], others[0]]
+    _, restyled, unlisted_edit, listed_edit, unrelated = likeness_to_first(spark, map(" ".join, versions), lexicon)
+    assert restyled == 1 and min(unlisted_edit, listed_edit) > 0.7 and unrelated < 0.1
+
+
+def test_texts_on_both_sides_of_having_enough_lexicon_terms_stay_alike(spark):
+    words = list(dict.fromkeys(prose(random.Random(5), 200)))[:101]
+    lexicon = spark.createDataFrame([(word,) for word in words[:20]], "term string")
+    texts = [" ".join(words[:100]), " ".join(words[1:])]
+    across, on_one_side = (likeness_to_first(spark, texts, terms)[1] for terms in (lexicon, lexicon.limit(0)))
+    assert across > 0.5 and across == pytest.approx(on_one_side, abs=0.1)
+
+
 def test_odd_rows_get_one_fingerprint_for_each_distinct_row(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     prints = fingerprint_texts(docs, build_lexicon(documents(spark, []))).collect()
