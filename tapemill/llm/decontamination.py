@@ -2,7 +2,8 @@
 
 A tile is made of *seeds*: runs of ``min_match`` words that a document shares with an item. A bitmap of fixed
 size first reduces each document to the stretches that may hold seeds. Those are joined with the items' seeds,
-and only the pairs with enough of them are tiled. The benchmark stays in Spark and can be of any size.
+and only the pairs with enough of them, in all or in a row, are tiled. The benchmark stays in Spark and can be of
+any size.
 """
 
 from collections.abc import Iterator
@@ -102,6 +103,20 @@ def _promising_pairs(stretches: DataFrame, items: DataFrame, min_match: int) ->
     return pairs.where("covered + coalesce(granted, 0) >= needs").select("row_key", "item_key")
 
 
+def _pairs_with_long_run(stretches: DataFrame, items: DataFrame, seeds_in_row: int) -> DataFrame:
+    """The documents and items that share so many consecutive seeds.
+
+    Whole runs are joined, so the shorter phrases that many items have in common pair nothing.
+    """
+    starts = F.sequence(F.lit(1), F.size("seeds") - seeds_in_row + 1)
+    runs = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice("seeds", start, seeds_in_row))))
+    found, wanted = (
+        rows.where(F.size("seeds") >= seeds_in_row).select(key, F.explode(runs).alias("run"))
+        for rows, key in ((stretches, "row_key"), (items, "item_key"))
+    )
+    return found.join(wanted, "run").select("row_key", "item_key")
+
+
 def _tile(item_words: list[int], places: list[int], words: list[int], min_match: int) -> list[tuple[int, int, int]]:
     """Tile an item with a document's stretches, which a None keeps apart."""
     text, origins = [], []
@@ -113,12 +128,18 @@ def _tile(item_words: list[int], places: list[int], words: list[int], min_match:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_match: int = 4, min_words: int = 10
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_coverage: float = 0.5,
+    min_match: int = 4,
+    min_words: int = 10,
+    long_match: int = 13,
 ) -> DataFrame:
     """The pairs of a document and a ``benchmark`` item (``item_id``, ``text``) that it gives away.
 
     Words are runs of letters and digits, in any case. Tiles of at least ``min_match`` words must cover
-    ``min_coverage`` of the item's words, and at least ``min_words`` of them or else all.
+    ``min_coverage`` of the item's words, and at least ``min_words`` of them or else all. One tile of
+    ``long_match`` words is enough by itself, however long the item is.
 
     Returns ``doc_id``, ``item_id``, ``coverage``, ``tiles`` (word numbers from 0) and ``row_key``, a hash of the
     document's id and text. Null and empty texts, and items of fewer than ``min_match`` words, match nothing. Null
@@ -139,10 +160,12 @@ def find_leaks(
         pairs = zip(item_words, places, words)
         return pa.array([_tile(*(part.values.tolist() for part in pair), min_match) for pair in pairs], pa.list_(_TILE))
 
-    pairs = _promising_pairs(stretches, items, min_match).join(items, "item_key").join(stretches, "row_key")
+    quoting = _pairs_with_long_run(stretches, items, max(long_match - min_match + 1, 1))
+    pairs = _promising_pairs(stretches, items, min_match).union(quoting).distinct()
+    pairs = pairs.join(items, "item_key").join(stretches, "row_key")
     tiled = pairs.withColumn("tiles", tile.asNondeterministic()("item_words", "places", "words"))
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    leaks = tiled.where(covered >= F.col("needs"))
+    leaks = tiled.where((covered >= F.col("needs")) | (F.array_max("tiles.length") >= long_match))
     return leaks.select("doc_id", "item_id", (covered / size).alias("coverage"), "tiles", "row_key")
 
 

@@ -64,7 +64,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document gives away half or more of a benchmark item, and which item it covers best."""
+    """Whether each document gives away half of a benchmark item or 13 words in a row, and which it covers best."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return flag_contaminated(docs, benchmark)
 

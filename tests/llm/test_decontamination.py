@@ -53,8 +53,8 @@ def test_the_search_finds_what_tiling_every_pair_finds(spark):
     expected = []
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
-            covered = sum(length for _, _, length in plain_tiles(item, text, 4))
-            if covered >= max(math.ceil(len(item) / 2), min(len(item), 10)):
+            covered = sum(lengths := [length for _, _, length in plain_tiles(item, text, 4)])
+            if covered >= max(math.ceil(len(item) / 2), min(len(item), 10)) or max(lengths, default=0) >= 13:
                 expected.append((doc_id, item_id, covered / len(item), plain_tiles(item, text, 4)))
     docs = documents(spark, enumerate(map(" ".join, texts)))
     leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))))
@@ -62,6 +62,16 @@ def test_the_search_finds_what_tiling_every_pair_finds(spark):
     assert 30 < len({leak[0] for leak in expected}) < len(texts)
 
 
+def test_one_long_quote_gives_away_an_item_of_any_length(spark):
+    rng = random.Random(4)
+    short, long = prose(rng, 59), prose(rng, 400)
+    quotes = [short[:29], long[100:299], long[-13:], long[-12:], [*long[:12], "and", *long[9:21]]]
+    docs = documents(spark, enumerate(" ".join(prose(rng, 5) + quote + prose(rng, 5)) for quote in quotes))
+    flags = flag_contaminated(docs, benchmark(spark, enumerate(map(" ".join, (short, long)))))
+    leaks = flags.where("contaminated").select("doc_id", "item_id", "coverage")
+    assert_rows(leaks, [(0, 0, 29 / 59), (1, 1, 199 / 400), (2, 1, 13 / 400)])
+
+
 def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     item = prose(random.Random(3), 24)
     disguised = "“" + ", ".join(item[16:] + item[8:16] + item[:8]).upper() + "”!"
