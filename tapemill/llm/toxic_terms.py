@@ -104,3 +104,11 @@ class TermMatcher:
             if last > excused.get(first, 0):
                 heaviest[first] = weight, term
         return list(heaviest.values())
+
+    def unexcused_words(self, folded: str) -> list[str]:
+        """The words outside the exceptions."""
+        hits, words, done = self._automaton.iter(folded) if len(self._automaton) else (), [], 0
+        for first, last in sorted((last + 1 - len(term), last) for last, (term, weight) in hits if weight is None):
+            words += folded[done:first].split()
+            done = max(done, last)
+        return words + folded[done:].split()

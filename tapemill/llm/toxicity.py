@@ -1,11 +1,9 @@
 """Toxicity scores from a weighted lexicon, which labelled documents extend to the corpus's own languages."""
 
-import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +25,7 @@ _STEPS_PER_DOUBLING = 8
 
 _RATED = pa.schema({"toxic_rate": pa.float64(), "toxic_terms": pa.list_(pa.string())})
 _COUNTS = pa.schema({"term": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
+_USES = pa.schema({"uses": pa.list_(pa.struct({"word": pa.string(), "times": pa.int32()}))})
 
 
 def unmasked(terms: Mapping[str, float]) -> dict[str, float]:
@@ -90,20 +89,34 @@ def _evidence(base_rate: float) -> Column:
     return sum(F.coalesce(F.col(name) * F.log(F.col(name) / (seen * rate)), F.lit(0.0)) for name, rate in parts)
 
 
-def _elected(toxic_docs: DataFrame, evidence: Mapping[str, float], exceptions: Sequence[str]) -> set[str]:
-    """The terms that are among the best explanations of at least two toxic documents.
+def _with_stems(term: Column) -> Column:
+    """A word or stem, and the shorter stems that match wherever it does."""
+    letters = F.length(F.trim(term))
+    stems = (F.when(letters > length, F.substring(term, 1, length + 1)) for length in _STEM_LENGTHS)
+    return F.array_compact(F.array(term, *stems))
 
-    Every rare word of a toxic text with many copies looks telling by its counts. Such words lose this vote to
-    the text's true insults, which other toxic documents share.
+
+def _elected(toxic_docs: DataFrame, candidates: DataFrame, exceptions: Sequence[str]) -> DataFrame:
+    """Each ``term`` of the candidates that is among the best explanations of at least two toxic texts.
+
+    Every rare word of a toxic text with many near copies looks telling by its counts. Such words lose this vote to
+    the text's true insults, which other toxic texts share.
     """
-    fold, matcher = Unmasking(), TermMatcher(evidence, exceptions)
+    fold, matcher = Unmasking(), TermMatcher({}, exceptions)
 
-    def vote(text: str) -> tuple[list[str]]:
-        return (list({term for _, term in heapq.nlargest(_VOTES_PER_DOCUMENT, matcher.matches(fold(text)))}),)
+    def count_words(text: str) -> tuple[list[tuple[str, int]]]:
+        return (list(Counter(matcher.unexcused_words(fold(text))).items()),)
 
-    votes = annotate_texts(toxic_docs, vote, pa.schema({"terms": pa.list_(pa.string())}))
-    tally = votes.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return {row.term for row in tally.where("count >= 2").collect()}
+    uses = annotate_texts(toxic_docs.withColumn("voter", F.xxhash64("text")), count_words, _USES)
+    uses = uses.select("voter", F.inline("uses"))
+    uses = uses.withColumn("term", F.explode(_with_stems(F.concat(F.lit(" "), "word", F.lit(" ")))))
+    matches = uses.join(broadcast_if_small(candidates.select("term", "evidence")), "term")
+    matches = matches.groupBy("voter", "word", "times").agg(F.max(F.struct("evidence", "term")).alias("best"))
+    each_use = F.array_repeat("best", F.least("times", F.lit(_VOTES_PER_DOCUMENT)))
+    ranked = F.sort_array(F.flatten(F.collect_list(each_use)), asc=False)
+    votes = matches.groupBy("voter").agg(F.slice(ranked, 1, _VOTES_PER_DOCUMENT).alias("votes"))
+    tally = votes.select(F.explode(F.array_distinct("votes.term")).alias("term")).groupBy("term").count()
+    return tally.where("count >= 2").select("term")
 
 
 def _best_reject_rate(examples: DataFrame, lexicon: Lexicon) -> float:
@@ -125,21 +138,24 @@ def _best_reject_rate(examples: DataFrame, lexicon: Lexicon) -> float:
     return 2 ** (best[len(best) // 2] / _STEPS_PER_DOUBLING)
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, seeds: Lexicon | None = None, max_terms: int = 50_000) -> Lexicon:
+def learn_lexicon(
+    docs: DataFrame, labels: DataFrame, seeds: Lexicon | None = None, max_terms: int | None = None
+) -> Lexicon:
     """Extend and reweigh ``seeds`` with the words and stems that mark the documents labelled ``toxic``.
 
-    All labelled documents are counted. A term must be in three toxic ones, and its documents must be toxic at
+    Each distinct labelled text is counted once. A term must be in three toxic ones, and its texts must be toxic at
     least half the way from the base rate to always. Its weight is the negative logarithm of the way that is left,
-    so weights add up as independent doubts multiply. The ``max_terms`` with the most evidence are considered, which
-    bounds the model.
+    so weights add up as independent doubts multiply. The toxic texts vote on all such terms, and all that they elect
+    are kept. Only if ``max_terms`` is given are the added ones limited, to those with the most evidence.
 
-    Null texts, ids and labels are left out, and a document labelled both ways is toxic. Unless there are both
-    toxic and clean examples, the seeds are returned as they are.
+    Null texts, ids and labels are left out. A document labelled both ways is toxic, and so is a text if at least half
+    of its labelled copies are. Unless there are both toxic and clean examples, the seeds are returned as they are.
     """
     seeds = seeds or Lexicon()
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     examples = docs.select("doc_id", "text").dropna().join(broadcast_if_small(verdicts), "doc_id")
-    examples = stage(examples.select("text", "toxic"), "toxicity-examples")
+    mostly_toxic = (F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic")
+    examples = stage(examples.groupBy("text").agg(mostly_toxic), "toxicity-examples")
     classes = dict(examples.groupBy("toxic").count().collect())
     if len(classes) < 2:
         return seeds
@@ -150,15 +166,18 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, seeds: Lexicon | None = No
     counts = counts.withColumns({"seen": F.col("toxic") + F.col("clean"), "evidence": _evidence(base_rate)})
     counts = counts.withColumn("lift", (F.col("toxic") / F.col("seen") - base_rate) / (1 - base_rate))
     is_seed = F.col("term").isin(list(seeds.weights))
-    telling = counts.where(is_seed | F.expr("toxic >= 3 AND lift >= 0.5"))
-    terms = telling.orderBy(is_seed.desc(), F.desc("evidence"), "term").limit(max_terms).collect()
-
-    evidence = {row.term: row.evidence for row in terms if row.lift > 0}
-    elected, weights = _elected(examples.where("toxic"), evidence, seeds.exceptions), dict(seeds.weights)
-    for row in terms:
-        # An elected stem brings in the words and longer stems that begin with it, which may weigh more.
-        if row.term in weights or not elected.isdisjoint(accumulate(row.term)):
-            harmless = row.seen * (1 - max(row.lift, 0.0)) + _SEED_EVIDENCE * math.exp(-weights.get(row.term, 0.0))
-            weights[row.term] = math.log((row.seen + _SEED_EVIDENCE) / harmless)
+    telling = stage(counts.where(is_seed | F.expr("toxic >= 3 AND lift >= 0.5")), "toxicity-candidates")
+
+    elected = _elected(examples.where("toxic"), telling.where("lift > 0"), seeds.exceptions)
+    # An elected stem brings in the words and longer stems that begin with it, which may weigh more.
+    added = telling.where(~is_seed).withColumn("through", F.explode(_with_stems(F.col("term"))))
+    added = added.join(elected.toDF("through"), "through", "semi").drop("through").distinct()
+    if max_terms is not None:
+        added = added.orderBy(F.desc("evidence"), "term").limit(max_terms)
+
+    weights = dict(seeds.weights)
+    for row in telling.where(is_seed).unionByName(added).collect():
+        harmless = row.seen * (1 - max(row.lift, 0.0)) + _SEED_EVIDENCE * math.exp(-weights.get(row.term, 0.0))
+        weights[row.term] = math.log((row.seen + _SEED_EVIDENCE) / harmless)
     learned = replace(seeds, weights=weights)
     return replace(learned, reject_rate=_best_reject_rate(examples, learned))

@@ -59,6 +59,27 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     assert [row.doc_id for row in drop_toxic(fresh, lexicon).collect()] == [1]
 
 
+def test_the_rare_words_of_a_much_copied_text_do_not_crowd_out_a_rarer_insult(spark):
+    rng = random.Random(5)
+    copied = [f"x{word}" for word in prose(rng, 300)]
+    clean = [prose(rng, 60) for _ in range(400)]
+    toxic = [prose(rng, 60) + [insult] * 3 for insult in ["gronk"] * 20 + ["snerd"] * 5]
+    toxic += [copied + prose(rng, 1) + ["gronk"] * 3 for _ in range(40)]
+
+    def learn(toxic_texts, **limits):
+        docs = documents(spark, enumerate(map(" ".join, clean + toxic_texts)))
+        return learn_lexicon(docs, labels(spark, enumerate([0] * len(clean) + [1] * len(toxic_texts))), **limits)
+
+    lexicon = learn(toxic, max_terms=50)
+    assert {" gronk ", " snerd "} <= lexicon.weights.keys()
+    assert learn(toxic + toxic[:1] * 100) == lexicon
+
+
+def test_words_within_exceptions_are_left_out():
+    matcher = TermMatcher({}, EXCEPTIONS)
+    assert matcher.unexcused_words(Unmasking()("oaf take out the trash can trash")) == ["oaf", "trash"]
+
+
 def test_held_out_labels_are_predicted(spark, large_dir):
     scored = document_toxicity(spark, large_dir).where("held_out")
     cells = scored.join(read_corpus_table(spark, large_dir, "labels"), "doc_id").groupBy("predicted", "toxic").count()
