@@ -1,8 +1,8 @@
 """Finding and redacting personal data with a semi-Markov conditional random field.
 
 Patterns find plain e-mail addresses, IP addresses, card and phone numbers. The model adds what needs context:
-disguised addresses, national phone formats, numbers that run into each other, accounts, secrets, titled names and
-street addresses. Its candidates are all spans of a few tokens that touch a cue, such as a run of digits.
+disguised addresses, national phone formats, numbers that run into each other, accounts, secrets, names and street
+addresses. Its candidates are all spans of a few tokens that touch a cue, such as a run of digits or capitalised words.
 """
 
 import ipaddress
@@ -17,12 +17,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tapemill.llm.batches import annotate
-from tapemill.llm.pii_examples import KEY_PREFIXES, STREETS, TITLES, generated_examples
+from tapemill.llm.pii_examples import (
+    GIVEN_NAMES,
+    KEY_PREFIXES,
+    STREET_ENDINGS,
+    STREET_OPENERS,
+    STREETS,
+    TITLES,
+    generated_examples,
+)
 from tapemill.llm.pii_patterns import BASE_KINDS, HINT, Span, base_spans, iban_remainder, is_card_number
 from tapemill.llm.semi_crf import BLOCK_TOKENS, MAX_TOKENS, Segment, SemiCrf, train
 
 KINDS = (*BASE_KINDS, "iban", "ssn", "secret", "name", "address")
 
+# Spelled out, as Python and Arrow have no common name for the letters of one case.
+_UPPER, _LOWER = ("".join(filter(in_case, map(chr, range(2**16)))) for in_case in (str.istitle, str.islower))
+_CAPITALISED = f"[{_UPPER}][{_LOWER}\u0300-\u036f]+"
 _KEY = re.compile(rf"\b(?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9]{{16}}")
 _CUE = re.compile(
     "|".join(
@@ -33,8 +44,11 @@ _CUE = re.compile(
             r"[0-9A-Fa-f]::?[0-9A-Fa-f]{1,4}:",
             r"(?i:password|secret|token|key)[\"']? ?[:=] ?[\"']?\w",
             _KEY.pattern,
-            rf"\b(?:{'|'.join(TITLES)}|name is)\.? [A-Z]",
-            rf"\d (?:[A-Z][a-z]+ ){{1,3}}(?:{'|'.join(STREETS)})\b",
+            rf"\b(?:{'|'.join(TITLES)}|name is)\.? [{_UPPER}]",
+            rf"{_CAPITALISED}(?: (?:[{_UPPER}](?:\. |['’]))?{_CAPITALISED})+",
+            rf"\d (?:{_CAPITALISED} ){{1,3}}(?:{'|'.join(STREETS)})\b",
+            rf"(?:{'|'.join((*STREET_ENDINGS, *map(str.title, STREET_ENDINGS)))})\.? \d",
+            rf"\b(?:{'|'.join(STREET_OPENERS)}) (?:[a-z]{{1,5}}[ '’]){{0,2}}[{_UPPER}]",
         )
     ),
     re.ASCII,
@@ -58,6 +72,12 @@ def _shape(token: str) -> str:
         return token.lower()
     if token in STREETS or token in TITLES:
         return "street" if token in STREETS else "title"
+    if token in STREET_OPENERS:
+        return "street opener"
+    if token.istitle() and token in GIVEN_NAMES:
+        return "given name"
+    if token.istitle() and token.lower().endswith(STREET_ENDINGS):
+        return "street ending"
     return "upper" if token.isupper() else "capitalised" if token.istitle() else "lower"
 
 

@@ -13,11 +13,24 @@ from tapemill.llm.pii_patterns import Span, digits_of, iban_remainder, is_card_n
 # Words before a name, and words that end a street's name.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur", "Sra")
 STREETS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard")
+# In other languages a street's name ends in one of these, or begins with one of those.
+STREET_ENDINGS = tuple("straße strasse str weg gasse platz allee straat laan gracht gatan vägen vej gade".split())
+STREET_OPENERS = tuple("Rue rue Chemin Quai avenue boulevard Calle Avenida Paseo Plaza Via Viale Piazza Rua".split())
+# Without a title, it takes a known given name to tell a person from any other capitalised words.
+GIVEN_NAMES = tuple(
+    """Ahmed Alice Ali Ana Andrea Andreas Andrew Anna Anne Antonio Barbara Carlos Carmen Charles Chloé Claire Daniel
+    David Elena Elizabeth Emily Emma Émilie Fatima Francesco François George Giulia Giuseppe Hans Helen Isabel Ivan
+    James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Karl Klaus Laura Linda Lisa Lucía
+    Luis Manuel Marco Maria María Marie Mary Matthew Mehmet Michael Michel Miguel Mohammed Monika Nathalie Olga Olivia
+    Patricia Paul Pedro Peter Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William
+    Wolfgang Yuki""".split()
+)
 # How common cloud access keys and web tokens begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ")
 
 # In these formats # is a digit, ^ a hex digit, ? a capital, * a letter or digit and % a number up to 255. ~ is a word
-# and & a capitalised one. The part between < and > is the entity. A format listed twice is drawn twice as often.
+# and & a capitalised one. § is a given name, ¶ a street's ending and ¤ its opening word. The part between < and > is
+# the entity. A format listed twice is drawn twice as often.
 _FORMATS = {
     "email": (
         *("<~@~.com>", "<~.~@~.org>", "<~.##@~#.~.com>", "<~_~@~.~.net>", "mailto:<~##@~.de>"),
@@ -53,10 +66,16 @@ _FORMATS = {
         *(f"secret_access_key = <{'*' * 13}/{'*' * 7}/{'*' * 18}>", f"secret: <{'*' * 20}+{'*' * 19}>"),
     ),
     "name": (
-        *(f"{title}{stop} <{name}>" for title, stop, name in product(TITLES, ("", "."), ("&", "& &"))),
-        *("my name is <& &>", "name is <&>") * 4,
+        *(f"{title}{stop} <{name}>" for title, stop, name in product(TITLES, ("", "."), ("&", "& &", "§ &"))),
+        *("my name is <& &>", "name is <&>", "name is <§>", "Dr. <§>") * 4,
+        *("<§ &>", "<§ &>", "<§ &>", "<§ §>", "<§ § &>", "<§ ?. &>", "<§ &-&>") * 6,
+    ),
+    "address": (
+        *(f"<{no} {name} {street}>" for street, no, name in product(STREETS, ("#", "%", "####"), ("&", "& &"))),
+        *("<% § Street>", "<% § & Road>", "<% ¤ § &>", "<¤ § & %>", "<§-&-Straße %>", "<& Straße %>") * 3,
+        *(f"<{no} ¤ {name}>" for no, name in product(("#", "##", "%") * 2, ("&", "de &", "de la &"))),
+        *(f"<{name} {no}>" for no, name in product(("#", "##", "%") * 2, ("&¶", "&¶", "&str.", "¤ &", "¤ de &"))),
     ),
-    "address": tuple(f"<{no} {name} {street}>" for street, no, name in product(STREETS, ("%", "####"), ("&", "& &"))),
 }
 _LOOK_ALIKES = (
     *("20##-0#-1#", "1#/0#/19##", "2#.0#.20##", "20##-0#-2# 1#:3#:0#", "1#:2#:3#", "19##-20##", "19## 19## 20##"),
@@ -66,6 +85,7 @@ _LOOK_ALIKES = (
     *("#### #### #### ####", "####-####-####-####"),
     *(f"commit {'^' * 40}", f"sha256 {'^' * 64}", "^" * 32, "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^"),
     *("~~20##", "the dot ~", "at the dot", "name is ~", "9##.%.3##.%"),
+    *("& &", "& & &", "& & %"),
 )
 _COMMON_WORDS = "a and at by de der for from in is la of on or the to und was with".split()
 _GAPS = [" "] * 14 + [", ", ", ", ". ", ".\n", "\n", "; ", " | ", "! ", " - ", "* "]
@@ -84,6 +104,9 @@ def _fill(rng: random.Random, pattern: str) -> str:
         "%": lambda: str(rng.randrange(256)),
         "~": lambda: _word(rng),
         "&": lambda: _word(rng).title(),
+        "§": lambda: rng.choice(GIVEN_NAMES),
+        "¶": lambda: rng.choice(STREET_ENDINGS),
+        "¤": lambda: rng.choice(STREET_OPENERS),
     }
     return "".join(makers[mark]() if mark in makers else mark for mark in pattern)
 
@@ -110,7 +133,7 @@ def _filler(rng: random.Random) -> str:
 
 def generated_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Sentences with the spans of their personal data. About a third of their values are only look-alikes."""
-    rng, kinds = random.Random(seed), [*_FORMATS, "email", "phone", "secret", "secret", *[None] * 6]
+    rng, kinds = random.Random(seed), [*_FORMATS, "email", "phone", "secret", "secret", "name", "address", *[None] * 7]
     for _ in range(count):
         text, spans = _filler(rng), []
         for kind in rng.choices(kinds, k=rng.choice((1, 1, 1, 2))):

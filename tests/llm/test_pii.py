@@ -12,9 +12,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tapemill.llm.pii import default_model, find_personal_data, model_spans, redact_personal_data
+from tapemill.llm.pii import default_model, find_personal_data, model_spans, redact_personal_data, train_model
 from tapemill.llm.pii_examples import generated_examples
-from tapemill.llm.pii_patterns import base_spans
+from tapemill.llm.pii_patterns import Span, base_spans
 from tapemill.llm.queries import personal_data
 from tapemill.llm.semi_crf import Lattice, Segment, SemiCrf
 from tapemill.llm.tables import read_corpus_table
@@ -92,6 +92,9 @@ def test_decoding_and_the_gradient_agree_with_listing_every_segmentation(seed):
         ("paid 4111111111111111 5500000000000004 twice", [("card", "4111111111111111"), ("card", "5500000000000004")]),
         ("so +1 (212) 555-0147 192.0.2.17 then", [("phone", "+1 (212) 555-0147"), ("ip", "192.0.2.17")]),
         ("Send it to 42 Quarry Hill Road before noon.", [("address", "42 Quarry Hill Road")]),
+        ("We met Jane Miller in New York.", [("name", "Jane Miller")]),
+        ("Heute kommt Herr Özil zur Hauptstraße 12 zurück.", [("name", "Özil"), ("address", "Hauptstraße 12")]),
+        ("au 8 rue de la Paix ou Calle Mayor 5, merci", [("address", "8 rue de la Paix"), ("address", "Calle Mayor 5")]),
         ("account DE89 3704 0044 0532 0130 00 please", [("iban", "DE89 3704 0044 0532 0130 00")]),
         (f'set token = "{"0a1b2c3d4e" * 4}" first', [("secret", "0a1b2c3d4e" * 4)]),
         ("compte FR14 2004 1010 0505 0001 3M02 606 merci", [("iban", "FR14 2004 1010 0505 0001 3M02 606")]),
@@ -105,6 +108,12 @@ def test_the_model_chooses_boundaries_and_kinds_by_context(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in model_spans(text, default_model())] == expected
 
 
+def test_names_without_a_title_can_be_learned_from_labels():
+    names = ["Ōta Ünal", "Иван Петров", "Tavo Brill"] * 100
+    model = train_model((f"signed by {name} today", [Span("name", 10, 10 + len(name))]) for name in names)
+    assert list(model_spans("signed by Żaneta Łuk today", model)) == [Span("name", 10, 20)]
+
+
 def test_held_out_sentences_are_labelled_exactly():
     pairs = [(set(model_spans(text, default_model())), set(spans)) for text, spans in generated_examples(600, seed=1)]
     right = sum(len(found & true) for found, true in pairs)
@@ -147,6 +156,7 @@ def test_redaction_changes_only_the_spans(spark):
     long = "é " * 50_000 + "9" * 5000 + ".1.1.1 " + "x" * 100_000 + "@ "
     changed = [
         (1, "😀 a@example.com, 192.0.2.1@example.org!", "😀 <EMAIL>, <EMAIL>!"),
+        (3, "bei Herr Özil klingeln", "bei Herr <NAME> klingeln"),
         (2, f"{long}is 192.0.2.1", f"{long}is <IP>"),
     ]
     docs = with_clashing_columns(documents(spark, odd_rows() + [row[:2] for row in changed]))
