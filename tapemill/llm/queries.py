@@ -32,9 +32,9 @@ def _listed(spans: str) -> Column:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of linked documents, where a link is 90 percent of the 3-word shingles in common."""
+    """Each document's class and number of links, where a link is 90 percent of the 3-word shingles in common."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return near_duplicate_classes(docs, shingle_words=3, threshold=0.9).drop("text_hash")
+    return near_duplicate_classes(docs, shingle_words=3, threshold=0.9, count_links=True).drop("text_hash")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Each document's 3-word shingles, and the least id that links of 90 percent similarity lead to.
+-- Each document's 3-word shingles, the least id that links of 90 percent similarity lead to, and its number of links.
 WITH RECURSIVE split AS (
   SELECT doc_id, regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
@@ -19,5 +19,6 @@ reach AS (
   SELECT doc_id, doc_id AS reached FROM documents
   UNION SELECT r.doc_id, l.other FROM reach r JOIN links l ON l.doc_id = r.reached)
 SELECT doc_id, n_shingles,
-  (SELECT min(reached) FROM reach r WHERE r.doc_id = s.doc_id) AS component_id
+  (SELECT min(reached) FROM reach r WHERE r.doc_id = s.doc_id) AS component_id,
+  (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
 FROM sizes s

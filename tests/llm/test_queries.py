@@ -28,6 +28,13 @@ def test_empty_tables_give_no_rows(result):
     assert result.num_rows == 0
 
 
+def test_similar_documents_tells_the_number_of_links(spark, tmp_path):
+    text = " ".join(f"word{number}" for number in range(40))
+    folder = write_corpus(tmp_path, documents=list(enumerate([text, text, f"{text} more", "something else"])))
+    links = queries.similar_documents(spark, folder).select("doc_id", "component_id", "n_links")
+    assert_rows(links, [(0, 0, 2), (1, 0, 2), (2, 0, 2), (3, 3, 0)])
+
+
 def test_a_query_can_be_run_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["document_licenses", small_dir, str(tmp_path)])
