@@ -94,7 +94,10 @@ def test_decoding_and_the_gradient_agree_with_listing_every_segmentation(seed):
         ("Send it to 42 Quarry Hill Road before noon.", [("address", "42 Quarry Hill Road")]),
         ("We met Jane Miller in New York.", [("name", "Jane Miller")]),
         ("Heute kommt Herr Özil zur Hauptstraße 12 zurück.", [("name", "Özil"), ("address", "Hauptstraße 12")]),
-        ("au 8 rue de la Paix ou Calle Mayor 5, merci", [("address", "8 rue de la Paix"), ("address", "Calle Mayor 5")]),
+        (
+            "au 8 rue de la Paix ou Calle Mayor 5, merci",
+            [("address", "8 rue de la Paix"), ("address", "Calle Mayor 5")],
+        ),
         ("account DE89 3704 0044 0532 0130 00 please", [("iban", "DE89 3704 0044 0532 0130 00")]),
         (f'set token = "{"0a1b2c3d4e" * 4}" first', [("secret", "0a1b2c3d4e" * 4)]),
         ("compte FR14 2004 1010 0505 0001 3M02 606 merci", [("iban", "FR14 2004 1010 0505 0001 3M02 606")]),
