@@ -4,9 +4,12 @@ An execution algorithm sends the same amount to the same side at a steady pace.
 low tier, so the tier series credit small traders with the flow of a large one.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,6 +25,8 @@ from tapemill.operators.trades import MARKET, usable_trades
 from tapemill.surveillance.rhythm import Pacing, paced_runs
 
 _ALIKE = ("amount", *MARKET, "side")
+_GROUP = (*_ALIKE, SEGMENT)
+_PRINTS_PER_SEARCH = 2**17
 
 # The part of a run within one segment. If the run goes on, ``next_us`` is its next slice and ``beats`` counts up to it.
 _FRAGMENTS = pa.schema(
@@ -32,13 +37,32 @@ _FRAGMENTS = pa.schema(
 )
 
 
-def _fragments(prints: pa.Table, span: int, pacing: Pacing) -> pa.Table:
-    """The runs among the equal prints of a segment and its margins, cut to the segment."""
-    prints = prints.sort_by("time_us")
-    (group,), times, prices = prints[:1].to_pylist(), prints["time_us"].to_numpy(), prints["price"].to_numpy()
-    offsets, fragments = (times - times[0]).astype(float), []
-    for slices, beats in paced_runs(offsets, pacing):
-        rows = np.searchsorted(offsets, slices)
+def _group_starts(prints: pa.Table) -> np.ndarray:
+    """The rows of sorted prints at which a group begins."""
+    differs = [pc.not_equal(prints[name][1:], prints[name][:-1]).to_numpy() for name in _GROUP]
+    return np.flatnonzero(np.append(True, np.any(differs, axis=0)))
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted prints as tables of a size that is worth a search, with no group divided between two."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (count := count + len(batch)) >= _PRINTS_PER_SEARCH:
+            prints = pa.Table.from_batches(held).combine_chunks()
+            if cut := _group_starts(prints)[-1]:
+                yield prints[:cut]
+            held, count = prints[cut:].to_batches(), 0
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _fragments(prints: pa.Table, span: int, pacing: Pacing) -> pa.RecordBatch:
+    """The runs in each group of sorted prints, the equal ones of a segment and its margins, cut to the segment."""
+    starts, times, prices = _group_starts(prints), prints["time_us"].to_numpy(), prints["price"].to_numpy()
+    numbers, fragments = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(prints))), []
+    for rows, beats in paced_runs((times - times[starts][numbers]).astype(float), numbers, pacing):
+        (group,) = prints.slice(rows[0], 1).to_pylist()
         if len(own := np.flatnonzero(times[rows] // span == group[SEGMENT])):
             first, last, goes_on = rows[own[0]], rows[own[-1]], own[-1] + 1 < len(rows)
             fragment = {
@@ -51,7 +75,7 @@ def _fragments(prints: pa.Table, span: int, pacing: Pacing) -> pa.Table:
                 "end_price": prices[last],
             }
             fragments.append(group | fragment)
-    return pa.Table.from_pylist(fragments, _FRAGMENTS)
+    return pa.RecordBatch.from_pylist(fragments, _FRAGMENTS)
 
 
 def _whole_runs(fragments: DataFrame) -> DataFrame:
@@ -73,19 +97,25 @@ def find_parent_orders(trades: DataFrame, pacing: Pacing = Pacing()) -> DataFram
     ``slice_tier`` is the tier in which its slices were counted and ``order_tier`` the one of the whole.
     ``price_move_bps`` is how far the price went against it from first slice to last.
 
-    Equal trades within a tenth of the fastest pace count as one print. A task searches one day of a market's prints
-    of one side and amount, with margins, so the calendar bounds its rows however dense the tape is.
+    Equal trades within a tenth of the fastest pace count as one print. A group is one day of a market's prints of
+    one side and amount, with margins, so the calendar bounds its rows however dense the tape is. A task streams
+    through its groups and searches many small ones at a time.
     """
     sided = usable_trades(trades).where(has_plain_side())
-    prints = sided.groupBy(period_index("timestamp", pacing.fastest // 10).alias("cell"), *_ALIKE).agg(
+    celled = sided.withColumn("cell", period_index("timestamp", pacing.fastest // 10))
+    # Most trades are a print of their own, so merging them before the shuffle would hold a whole split in memory.
+    prints = celled.repartition("cell", *_ALIKE).groupBy("cell", *_ALIKE).agg(
         floor_time(F.min("timestamp"), MILLISECOND).alias("time_us"), F.min("price").alias("price")
     )
     margin = pacing.min_slices * pacing.slowest
-    series, group = Series(_ALIKE, span=max(DAY, 4 * margin)), [*_ALIKE, SEGMENT]
+    series = Series(_ALIKE, span=max(DAY, 4 * margin))
     lent = lend(prints.dropna(subset="time_us").drop("cell"), series, behind=margin, ahead=margin)
-    recurring = lent.withColumn("prints", F.count("*").over(Window.partitionBy(group)))
-    searched = recurring.where(F.col("prints") >= pacing.min_slices).groupBy(group)
-    fragments = searched.applyInArrow(lambda own: _fragments(own, series.span, pacing), from_arrow_schema(_FRAGMENTS))
+    ordered = lent.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "time_us")
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_fragments(groups, series.span, pacing) for groups in _whole_groups(batches))
+
+    fragments = ordered.mapInArrow(search, from_arrow_schema(_FRAGMENTS))
 
     total = F.col("amount") * F.col("slice_count")
     return _whole_runs(materialize(fragments)).where(F.col("slice_count") >= pacing.min_slices).select(

@@ -1,13 +1,17 @@
-"""Evenly paced runs among the times of one market's equal trades.
+"""Evenly paced runs among the times of groups of equal trades.
 
-Paces are searched octave by octave, fastest first. The times are counted into cells as wide as the pace's tolerance,
-and the autocorrelation of those counts proposes the paces, so the calendar bounds the work and no times are paired.
+Paces are searched octave by octave, fastest first. The times are put into cells as wide as the pace's tolerance, and
+the distances between occupied cells propose the paces, which takes a bounded number of steps for each time.
 A run is then followed by looking up the time of its next beat, whatever lies in between.
+
+Nearly all proposals are chance. So those of many groups are first followed side by side in arrays, and only a group in
+which one holds is gone through run by run, since every run takes its times away from the later ones.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,6 +25,8 @@ _PEAK_EVIDENCE = 6.0
 _DISTINCT_PACES = 1000
 # The next beat is predicted from at most this many of the latest slices.
 _MEMORY = 6
+# About how many times are worked on at once.
+_CHUNK = 2**17
 
 
 @dataclass(frozen=True)
@@ -41,35 +47,196 @@ class Pacing:
     min_slices: int = 6
     false_alarms: float = 1e-3
 
-    def tolerance(self, pace: float) -> float:
+    def tolerance(self, pace: float | np.ndarray) -> float | np.ndarray:
         """How far a slice may be from its beat."""
-        return min(self.jitter + self.drift * pace, pace / 4)
+        return np.minimum(self.jitter + self.drift * pace, pace / 4)
+
+
+class _Groups:
+    """The ascending whole-number ``times`` of one group after another, with the number of each one's ``group``."""
+
+    def __init__(self, times: np.ndarray, group: np.ndarray):
+        self.times, self.group, self.sizes = times, group, np.bincount(group)
+        self.ends = np.cumsum(self.sizes)
+        self.starts, self._stride = self.ends - self.sizes, int(times.max()) + 2
+        self._keys = group * self._stride + times.astype(np.int64)
+
+    def search(self, group: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The first row of each group that is not before its target."""
+        within = np.ceil(targets).clip(0, self._stride - 1).astype(np.int64)
+        return np.searchsorted(self._keys, group * self._stride + within)
+
+    def nearest(self, group: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The time of each group that is nearest to its target."""
+        rows = self.search(group, targets).clip(self.starts[group] + 1, self.ends[group] - 1)
+        before, after = self.times[rows - 1], self.times[rows]
+        return np.where(targets - before <= after - targets, before, after)
+
+
+class _Proposals(NamedTuple):
+    """Windows, as the rows from ``first`` up to ``end``, each with a pace that it suggests."""
+
+    first: np.ndarray
+    end: np.ndarray
+    pace: np.ndarray
+
+
+class _Ends(NamedTuple):
+    """One end of each of many runs, and how many slices the run has."""
+
+    beat: np.ndarray
+    time: np.ndarray
+    slices: np.ndarray
+
+
+def _changes(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The rows at which a new group or value begins."""
+    is_new = np.ones(len(group), bool)
+    is_new[1:] = (group[1:] != group[:-1]) | (values[1:] != values[:-1])
+    return np.flatnonzero(is_new)
+
+
+def _chunks(sizes: np.ndarray) -> list[np.ndarray]:
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK)) + 1)
+
+
+def _members(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all rows of all windows, the number of the window and of the row."""
+    window = np.repeat(np.arange(len(first)), end - first)
+    return window, np.arange(len(window)) + (end - np.cumsum(end - first))[window]
+
+
+def _windows(groups: _Groups, octave: float, pacing: Pacing) -> tuple[np.ndarray, np.ndarray]:
+    """The first and end rows of the windows that could hold a run."""
+    slots, steps = (groups.times / (octave / 2)).astype(np.int64), pacing.min_slices - 1
+    distinct = _changes(groups.group, slots)
+    group, slots = groups.group[distinct], slots[distinct]
+    is_close = slots[steps:] - slots[:-steps] <= 4 * (steps + pacing.max_missed) + 1
+    crowded = np.flatnonzero(is_close & (group[steps:] == group[:-steps]))
+    opening = crowded[_changes(group[crowded], slots[crowded] // _WINDOW_BEATS)]
+    group, window = group[opening], slots[opening] // _WINDOW_BEATS
+    return tuple(groups.search(group, (window + step) * _WINDOW_BEATS * octave / 2) for step in (0, 2))
+
+
+def _recurrences(times: np.ndarray, first: np.ndarray, end: np.ndarray, width: float, reach: int) -> np.ndarray:
+    """Per window and distance below ``reach``, the number of pairs of occupied cells that lie so far apart."""
+    window, rows = _members(first, end)
+    cells = ((times[rows] - times[first][window]) / width).astype(np.int64)
+    occupied, stride = _changes(window, cells), cells.max(initial=0) + reach
+    window = window[occupied]
+    cells = np.append(window * stride + cells[occupied], len(first) * stride)
+    counts, left = np.zeros(len(first) * reach, np.int64), np.arange(len(window))
+    for step in range(1, reach):
+        distance = cells[left + step] - cells[left]
+        if not len(near := np.flatnonzero(distance < reach)):
+            break
+        left = left[near]
+        np.add.at(counts, window[left] * reach + distance[near], 1)
+    return counts.reshape(-1, reach)
 
 
-def _peaks(times: np.ndarray, octave: float, pacing: Pacing) -> Iterator[float]:
-    """The lags of about one to two ``octave`` at which the times recur more often than at others, strongest first."""
-    width = pacing.tolerance(octave)
-    cells = ((times - times[0]) / width).astype(int)
+def _proposals(groups: _Groups, octave: float, pacing: Pacing) -> _Proposals:
+    """Per window, the lags of about one to two ``octave`` at which times recur unusually often, strongest first."""
+    width, (first, end) = pacing.tolerance(octave), _windows(groups, octave, pacing)
     lags = np.arange(int(octave / width) - 1, int(2 * octave / width) + 2)
-    occupied = np.zeros(1 << int(cells[-1] + lags[-1] + 1).bit_length())
-    occupied[cells] = 1
-    recurrences = np.fft.irfft(np.abs(np.fft.rfft(occupied)) ** 2).round()
-    before, own, after = (recurrences[lags + step] for step in (-1, 0, 1))
-    counts = before + own + after
-    usual = max(np.median(counts), 0.25)
-    evidence = counts * np.log(np.maximum(counts / usual, 1)) - np.maximum(counts - usual, 0)
-    while evidence[peak := evidence.argmax()] >= _PEAK_EVIDENCE:
-        yield width * (lags[peak] + (after[peak] - before[peak]) / counts[peak])
-        evidence[max(peak - 2, 0) : peak + 3] = 0
-
-
-def _proposals(times: np.ndarray, octave: float, pacing: Pacing) -> Iterator[tuple[np.ndarray, float]]:
-    """The times of each window that could hold a run, with each pace that they suggest."""
-    slots, steps = np.unique(times // (octave / 2)), pacing.min_slices - 1
-    crowded = slots[:-steps][slots[steps:] - slots[:-steps] <= 4 * (steps + pacing.max_missed) + 1]
-    for window in np.unique(crowded // _WINDOW_BEATS):
-        first, end = np.searchsorted(times, np.array([window, window + 2]) * _WINDOW_BEATS * octave / 2)
-        yield from ((times[first:end], pace) for pace in _peaks(times[first:end], octave, pacing))
+    windows, paces = [np.empty(0, np.int64)], [np.empty(0)]
+    for chunk in _chunks(end - first + len(lags)):
+        recurrences = _recurrences(groups.times, first[chunk], end[chunk], width, lags[-1] + 2)
+        before, own, after = (recurrences[:, lags[0] + step : lags[-1] + step + 1] for step in (-1, 0, 1))
+        counts = before + own + after
+        usual = np.maximum(np.median(counts, axis=1, keepdims=True), 0.25)
+        evidence = counts * np.log(np.maximum(counts / usual, 1)) - np.maximum(counts - usual, 0)
+        left = np.arange(len(chunk))
+        while len(left := left[evidence[left].max(axis=1) >= _PEAK_EVIDENCE]):
+            peak = evidence[left].argmax(axis=1)
+            windows.append(chunk[left])
+            paces.append(width * (lags[peak] + (after[left, peak] - before[left, peak]) / counts[left, peak]))
+            evidence[left[:, None], (peak[:, None] + np.arange(-2, 3)).clip(0, len(lags) - 1)] = 0
+    windows = np.concatenate(windows)
+    order = np.argsort(windows, kind="stable")
+    return _Proposals(first[windows[order]], end[windows[order]], np.concatenate(paces)[order])
+
+
+def _follow(
+    groups: _Groups, group: np.ndarray, beats: np.ndarray, times: np.ndarray, far: _Ends, direction: int, pacing: Pacing
+) -> tuple[_Ends, np.ndarray, np.ndarray]:
+    """Extend many runs away from their ``far`` ends, each as ``_extend`` would.
+
+    ``beats`` and ``times`` hold a column of latest slices for each run, after zeros if it has few. Returns the new
+    ends, and in that form the slices from which each run is followed the other way.
+    """
+    ends = _Ends(beats[-1].copy(), times[-1].copy(), far.slices.copy())
+    known = (2 * _MEMORY - 1 - np.arange(_MEMORY)[:, None] - np.minimum(far.slices, _MEMORY)) % _MEMORY
+    back_beats, back_times = np.take_along_axis(beats, known, 0), np.take_along_axis(times, known, 0)
+    run, slices = np.arange(len(group)), far.slices
+    while len(run):
+        pace = (times[-1] - far.time[run]) / (beats[-1] - far.beat[run])
+        phase, tolerance = (times - beats * pace).sum(axis=0) / np.minimum(slices, _MEMORY), pacing.tolerance(pace)
+        step, time, missing = np.zeros(len(run), np.int64), np.zeros(len(run)), np.arange(len(run))
+        for ahead in direction * np.arange(1, pacing.max_missed + 2):
+            due = phase[missing] + (beats[-1][missing] + ahead) * pace[missing]
+            found = groups.nearest(group[run[missing]], due)
+            on_beat = (np.abs(found - due) <= tolerance[missing]) & (found != times[-1][missing])
+            step[missing], time[missing], missing = ahead * on_beat, found, missing[~on_beat]
+        going = np.flatnonzero(step)
+        run, slices, step = run[going], slices[going] + 1, step[going]
+        beats = np.vstack([beats[1:].take(going, axis=1), beats[-1][going] + step])
+        times = np.vstack([times[1:].take(going, axis=1), time[going]])
+        sure, early = np.flatnonzero(step == direction), np.flatnonzero(slices <= _MEMORY)
+        for values, latest in zip(ends, (beats[-1], times[-1], slices)):
+            values[run[sure]] = latest[sure]
+        place = _MEMORY - slices[early], run[early]
+        back_beats[place], back_times[place] = beats[-1][early], times[-1][early]
+    is_kept = np.arange(_MEMORY)[:, None] >= _MEMORY - ends.slices
+    return ends, back_beats * is_kept, back_times * is_kept
+
+
+def _are_significant(
+    length: np.ndarray, beats: np.ndarray, slices: np.ndarray, count_near: Callable, total: np.ndarray, pacing: Pacing
+) -> np.ndarray:
+    """Whether strangers, at their rate around each run, would hardly ever hit so many of its beats.
+
+    ``count_near`` counts the times from so long before the first slice to just under so long after the last one.
+    """
+    hits, tries = slices - 2, beats - 1
+    margin = np.maximum(length / 4, _WINDOW_BEATS / 8 * length / beats)
+    strangers, between = count_near(margin) - slices, count_near(0) + 1 - slices
+    rate = np.maximum((strangers + 0.5) / (length + 2 * margin), between / length)
+    log_miss = -2 * pacing.tolerance(length / beats) * rate
+    chance, misses = -np.expm1(log_miss), tries - hits
+    evidence = hits * np.log(hits / tries / chance) + misses * (np.log(np.maximum(misses, 1) / tries) - log_miss)
+    is_rare = evidence >= np.log(total * _DISTINCT_PACES / pacing.false_alarms)
+    return (slices >= pacing.min_slices) & (hits > chance * tries) & is_rare
+
+
+def _seeds(groups: _Groups, proposals: _Proposals, pacing: Pacing) -> tuple[np.ndarray, np.ndarray]:
+    """All triples of times at a proposed pace: the number of the proposal, and a column of the times."""
+    proposal, rows = _members(proposals.first, proposals.end)
+    times = groups.times[None, rows]
+    for beat in (1, 2):
+        pace = proposals.pace[proposal]
+        due = times[0] + beat * pace
+        found = groups.nearest(groups.group[proposals.first][proposal], due)
+        on_beat = np.flatnonzero(np.abs(found - due) <= pacing.tolerance(pace))
+        proposal, times = proposal[on_beat], np.vstack([times.take(on_beat, axis=1), found[on_beat]])
+    return proposal, times
+
+
+def _holding(groups: _Groups, proposals: _Proposals, pacing: Pacing) -> np.ndarray:
+    """The numbers of the proposals that lead to a significant run while no times are taken away."""
+    proposal, triples = _seeds(groups, proposals, pacing)
+    group = groups.group[proposals.first][proposal]
+    beats, times = np.zeros((_MEMORY, len(group)), np.int64), np.zeros((_MEMORY, len(group)))
+    beats[-3:], times[-3:] = np.arange(3)[:, None], triples
+    last, beats, times = _follow(groups, group, beats, times, _Ends(beats[-3], times[-3], beats[-1] + 1), 1, pacing)
+    first, _, _ = _follow(groups, group, beats, times, last, -1, pacing)
+
+    def count_near(margin: np.ndarray) -> np.ndarray:
+        return groups.search(group, last.time + margin) - groups.search(group, first.time - margin)
+
+    length, total = last.time - first.time, groups.sizes[group]
+    holds = _are_significant(length, last.beat - first.beat, first.slices, count_near, total, pacing)
+    return np.unique(proposal[holds])
 
 
 def _nearest(times: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -95,35 +262,58 @@ def _extend(times: np.ndarray, run: dict[int, float], direction: int, pacing: Pa
 
 
 def _is_significant(times: np.ndarray, slices: np.ndarray, beats: int, pacing: Pacing) -> bool:
-    """Whether strangers, at their rate around the run, would hardly ever hit so many of its beats."""
-    length, hits, tries = slices[-1] - slices[0], len(slices) - 2, beats - 1
-    margin = max(length / 4, _WINDOW_BEATS / 8 * length / beats)
-    first, end = np.searchsorted(times, [slices[0] - margin, slices[-1] + margin])
-    strangers = np.setdiff1d(times[first:end], slices, assume_unique=True)
-    between = np.count_nonzero((strangers > slices[0]) & (strangers < slices[-1]))
-    rate = max((len(strangers) + 0.5) / (length + 2 * margin), between / length)
-    log_miss = -2 * pacing.tolerance(length / beats) * rate
-    chance, misses = -math.expm1(log_miss), tries - hits
-    evidence = hits * math.log(hits / tries / chance) + misses * (math.log(max(misses, 1) / tries) - log_miss)
-    return hits > chance * tries and evidence >= math.log(len(times) * _DISTINCT_PACES / pacing.false_alarms)
+    def count_near(margin: float) -> int:
+        return np.searchsorted(times, slices[-1] + margin) - np.searchsorted(times, slices[0] - margin)
 
+    return _are_significant(slices[-1] - slices[0], beats, len(slices), count_near, len(times), pacing)
 
-def paced_runs(times: np.ndarray, pacing: Pacing) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The times and beat numbers of each run among the ascending, distinct times. No time is in two runs."""
+
+def _take_runs(
+    times: np.ndarray, proposals: Iterable[tuple[np.ndarray, float]], pacing: Pacing
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The times and beat numbers of each run to which one group's windows and paces lead. No time is in two runs."""
+    for window, pace in proposals:
+        if len(times) < pacing.min_slices:
+            return
+        due = window[:, None] + np.arange(3) * pace
+        triples, tried = _nearest(times, due), set()
+        errors = np.abs(triples - due).max(axis=1)
+        for triple in triples[np.argsort(errors)[: np.count_nonzero(errors <= pacing.tolerance(pace))]].tolist():
+            if tried.isdisjoint(triple):
+                run = dict(enumerate(triple))
+                _extend(times, run, 1, pacing)
+                _extend(times, run, -1, pacing)
+                tried.update(run.values())
+                beats, slices = map(np.array, zip(*sorted(run.items())))
+                if len(run) >= pacing.min_slices and _is_significant(times, slices, beats[-1] - beats[0], pacing):
+                    yield slices, beats
+                    times = np.delete(times, np.searchsorted(times, slices))
+
+
+def paced_runs(times: np.ndarray, group: np.ndarray, pacing: Pacing) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and beat numbers of each run. No row is in two runs.
+
+    ``group`` numbers the groups in ascending order. Within each, the ``times`` are whole numbers that ascend from 0.
+    """
+    is_free = np.ones(len(times), bool)
     for octave in pacing.fastest * 2.0 ** np.arange(math.log2(pacing.slowest / pacing.fastest)):
-        for window, pace in _proposals(times, octave, pacing):
-            if len(times) < pacing.min_slices:
-                return
-            due = window[:, None] + np.arange(3) * pace
-            triples, tried = _nearest(times, due), set()
-            errors = np.abs(triples - due).max(axis=1)
-            for triple in triples[np.argsort(errors)[: np.count_nonzero(errors <= pacing.tolerance(pace))]].tolist():
-                if tried.isdisjoint(triple):
-                    run = dict(enumerate(triple))
-                    _extend(times, run, 1, pacing)
-                    _extend(times, run, -1, pacing)
-                    tried.update(run.values())
-                    beats, slices = map(np.array, zip(*sorted(run.items())))
-                    if len(run) >= pacing.min_slices and _is_significant(times, slices, beats[-1] - beats[0], pacing):
-                        yield slices, beats
-                        times = np.delete(times, np.searchsorted(times, slices))
+        is_free &= np.bincount(group, is_free)[group] >= pacing.min_slices
+        if not len(rows := np.flatnonzero(is_free)):
+            return
+        groups = _Groups(times[rows], group[rows])
+        proposals = _proposals(groups, octave, pacing)
+        holding = np.concatenate(
+            [
+                chunk[_holding(groups, _Proposals(*(values[chunk] for values in proposals)), pacing)]
+                for chunk in _chunks(proposals.end - proposals.first)
+            ]
+        )
+        owners = groups.group[proposals.first]
+        for owner, earliest in zip(*np.unique(owners[holding], return_index=True)):
+            own = slice(groups.starts[owner], groups.ends[owner])
+            rest = zip(*(values[holding[earliest] : np.searchsorted(owners, owner, "right")] for values in proposals))
+            windows = ((groups.times[first:end], pace) for first, end, pace in rest)
+            for slices, beats in _take_runs(groups.times[own], windows, pacing):
+                taken = rows[own][np.searchsorted(groups.times[own], slices)]
+                is_free[taken] = False
+                yield taken, beats

@@ -1,11 +1,16 @@
 """The detectors find patterns planted in a made-up tape of chance trades, and nothing else."""
 
 from random import Random
+from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
+from tapemill.operators.series import SEGMENT
+from tapemill.surveillance import parent_orders, rhythm
 from tapemill.surveillance.parent_orders import find_parent_orders
 from tapemill.surveillance.wash_trades import score_wash_trading
 from tests.compare import assert_rows
@@ -74,6 +79,43 @@ def test_fast_slow_endless_and_simultaneous_orders_are_each_one_row(spark):
     assert_rows(orders.select("pace_s", "slice_amount", "slice_count"), expected)
 
 
+def chance_times(seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, HOUR // MILLISECOND, 5 + 40 * seed) * MILLISECOND
+
+
+def runs_among(groups: list[np.ndarray]) -> list[tuple]:
+    times = [np.unique(own - own.min()).astype(float) for own in groups]
+    numbers = np.repeat(np.arange(len(times)), list(map(len, times)))
+    runs = rhythm.paced_runs(np.concatenate(times), numbers, rhythm.Pacing())
+    return sorted((rows.tolist(), beats.tolist()) for rows, beats in runs)
+
+
+def test_chance_runs_are_not_followed_one_by_one():
+    with patch.object(rhythm, "_extend", wraps=rhythm._extend) as extend:
+        assert runs_among([chance_times(seed) for seed in range(60)]) == []
+    assert extend.call_count == 0
+
+
+def test_following_runs_side_by_side_loses_none():
+    random, groups = np.random.default_rng(1), []
+    for seed in range(450):
+        beats = np.flatnonzero(random.random(random.integers(6, 25)) < 0.8)
+        order = beats * random.integers(600, 90_000) + random.integers(0, 250, len(beats))
+        groups.append(np.append(chance_times(seed % 20), order * MILLISECOND))
+    with patch.object(rhythm, "_holding", lambda _, proposals, pacing: np.arange(len(proposals.pace))):
+        one_by_one = runs_among(groups)
+    assert 50 < len(one_by_one) < len(groups) and runs_among(groups) == one_by_one
+
+
+def test_groups_are_searched_together_and_never_divided():
+    amounts = [1.0] * 2 + [2.0] * 3 + [3.0] * 25 + [4.0] * 4
+    alike = {"exchange": "north", "symbol": "AAA", "side": "buy", SEGMENT: 0}
+    batches = pa.Table.from_pylist([alike | {"amount": amount} for amount in amounts]).to_batches(4)
+    with patch.object(parent_orders, "_PRINTS_PER_SEARCH", 8):
+        searched = [table["amount"].to_pylist() for table in parent_orders._whole_groups(batches)]
+    assert searched == [amounts[:5], amounts[5:30], amounts[30:]]
+
+
 def back_and_forth(start: int, legs: int, pause: int = 200 * MILLISECOND, price_step: float = 0.0) -> list[Trade]:
     return [Trade(start + n * pause, ("buy", "sell")[n % 2], 77.7, 100.0 + n * price_step) for n in range(legs)]
 
