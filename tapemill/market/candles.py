@@ -1,10 +1,11 @@
 """Time candles and the volatility of their closes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tapemill.functions.clock import MINUTE, SECOND, floor_time, utc_day
 from tapemill.functions.sides import is_buy
@@ -21,6 +22,8 @@ _MERGES = {
     "buy_volume": F.sum,
     "notional": F.sum,
 }
+# The microseconds of a minute and the low part of an id, which together fill a non-negative 64-bit integer.
+_TIME_BITS, _ID_BITS = 26, 37
 
 
 def merge_candles(candles: DataFrame, keys: Sequence[str] = ("start_us", *MARKET)) -> DataFrame:
@@ -45,6 +48,47 @@ def single_trade_candles(trades: DataFrame, width: int) -> DataFrame:
     )
 
 
+def partial_candles(trades: DataFrame, width: int) -> DataFrame:
+    """The usable trades as candles of ``width``, each in one or a few parts that are ready to be merged.
+
+    To find the least ``tape_position``, a struct, Spark would sort all trades of a task. Here the position is packed
+    into one number, so a task only holds a row per candle. What does not fit, the high bits of time and id and the
+    binary exponent of the price, divides a candle into its parts; so the order is exact for all values. Ids that are
+    text cannot be packed, and each of their trades is a part of its own.
+    """
+    if not isinstance(trades.schema["id"].dataType, IntegralType):
+        return single_trade_candles(trades, width)
+    offset, exponent = F.pmod("timestamp", F.lit(width)), F.rint(F.log2("price")) - 1
+    low_time, low_id = offset.bitwiseAND(2**_TIME_BITS - 1), F.coalesce("id", F.lit(0)).bitwiseAND(2**_ID_BITS - 1)
+    placed = usable_trades(trades).withColumns(
+        {
+            "start_us": floor_time("timestamp", width),
+            "high_time": F.shiftright(offset, _TIME_BITS),
+            "high_id": F.col("id") - low_id,
+            "exponent": exponent,
+            "place": low_time * 2**_ID_BITS + low_id,
+        }
+    )
+    digits = (F.try_divide("price", F.pow(2.0, "exponent")) * 2.0**52).try_cast("long")
+    ranked = placed.withColumn("rank", F.col("place").cast("decimal(19,0)") * 2**54 + F.coalesce(digits, F.lit(0)))
+
+    def end_trade(extreme: Callable, extreme_by: Callable) -> Column:
+        time, number, price = extreme("timestamp"), extreme_by("id", "place"), extreme_by("price", "rank")
+        return F.struct(time.alias("timestamp"), number.alias("id"), price.alias("price"))
+
+    parts = ranked.groupBy("start_us", *MARKET, "high_time", "high_id", "exponent").agg(
+        end_trade(F.min, F.min_by).alias("first_trade"),
+        end_trade(F.max, F.max_by).alias("last_trade"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.count("*").alias("trade_count"),
+        F.sum("amount").alias("volume"),
+        F.sum(F.when(is_buy(), F.col("amount")).otherwise(0.0)).alias("buy_volume"),
+        F.sum(notional()).alias("notional"),
+    )
+    return parts.select("start_us", *MARKET, *_MERGES)
+
+
 def finish_candles(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mergeable candles as ``keys``, open, high, low and close, counts, volumes and volume-weighted price."""
     return candles.select(
@@ -62,7 +106,7 @@ def finish_candles(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def candles(trades: DataFrame, widths_s: Sequence[int] = (60, 3600, 86400)) -> DataFrame:
     """Each market's candles at several widths. The tape is aggregated once; wider candles merge narrow ones."""
-    narrow = merge_candles(single_trade_candles(trades, gcd(*widths_s) * SECOND))
+    narrow = merge_candles(partial_candles(trades, gcd(*widths_s) * SECOND))
     starts = [
         F.struct(F.lit(width).alias("width_s"), floor_time("start_us", width * SECOND).alias("start_us"))
         for width in widths_s
@@ -76,7 +120,7 @@ def daily_volatility(trades: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
 
     Intervals without a trade are skipped, and no return crosses midnight.
     """
-    closes = merge_candles(single_trade_candles(trades, width)).withColumn("day", utc_day("start_us"))
+    closes = merge_candles(partial_candles(trades, width)).withColumn("day", utc_day("start_us"))
     close = F.col("last_trade.price")
     previous = F.lag(close).over(Window.partitionBy(*MARKET_DAY).orderBy("start_us"))
     return closes.withColumn("move", F.log(close / previous)).groupBy(*MARKET_DAY).agg(

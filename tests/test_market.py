@@ -2,13 +2,14 @@
 
 import math
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapemill.catalog import plain_sql
-from tapemill.functions.clock import DAY, HOUR, SECOND
-from tapemill.market import cross_rates, net_flow, queries, slices
+from tapemill.functions.clock import DAY, HOUR, MINUTE, SECOND
+from tapemill.market import candles, cross_rates, net_flow, queries, slices
 from tapemill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_quantile, assert_rows
 from tests.tapes import T0, Trade, bars_of, frame, grouped, stored_trades, usable_by
@@ -137,3 +138,27 @@ def test_the_index_is_the_median_of_the_undated_dollar_markets(spark):
     fills += [("F", 1.0, 1.0), ("E", 1.0, 1.0)]
     trades = frame(spark, "trades", [Trade(symbol=name, amount=amount, price=price) for name, amount, price in fills])
     assert_rows(cross_rates.index_prices(trades, listings), [("A", T0, 3, 103.0, 1e4 * math.log(2), 715.0)])
+
+
+@pytest.mark.parametrize("width_s", [60, 86400])
+def test_open_and_close_follow_time_id_and_the_last_bit_of_the_price(spark, width_s):
+    random, trades = Random(1), []
+    times = [T0, T0 + 1, T0 + MINUTE - 1, T0 + 2**26, T0 + DAY - 1, -1, -MINUTE]
+    ids = [None, -(2**63), -1, 0, 1, 2**37 - 1, 2**37, 2**63 - 1]
+    for symbol in map(str, range(600)):
+        own_times, own_ids = random.sample(times, 2), random.sample(ids, 2)
+        levels = random.choices([5e-324, 1e-310, 0.1, math.sqrt(2), math.nextafter(2, 0), 100.0, 1.7e308], k=2)
+        for _ in range(12):
+            price = math.nextafter(random.choice(levels), math.inf, steps=random.randrange(3))
+            trades.append(Trade(random.choice(own_times), price=price, id=random.choice(own_ids), symbol=symbol))
+    found = candles.candles(frame(spark, "trades", trades), [width_s]).collect()
+    in_order = sorted(trades, key=lambda trade: trade.place)
+    members = grouped(in_order, lambda trade: (trade.symbol, trade.timestamp - trade.timestamp % (width_s * SECOND)))
+    expected = {key: (own[0].price, own[-1].price) for key, own in members.items()}
+    assert {(row.symbol, row.start_us): (row.open_price, row.close_price) for row in found} == expected
+
+
+def test_candles_take_ids_that_are_text(spark):
+    trades = frame(spark, "trades", [Trade(id=9, price=1.0), Trade(id=10, price=2.0)])
+    found = candles.candles(trades.withColumn("id", F.concat(F.lit("t"), "id")), [60])
+    assert_rows(found.select("open_price", "close_price"), [(2.0, 1.0)])

@@ -74,6 +74,12 @@ def test_far_too_many_partitions_are_merged_and_give_the_same_series(spark, smal
     assert series.rdd.getNumPartitions() == 1
 
 
+@pytest.mark.parametrize("job", [candles.candles, candles.daily_volatility])
+def test_candles_are_built_without_sorting_the_trades(spark, small_dir, capsys, job):
+    scanning = final_plan(job(read_table(spark, small_dir, "trades")), capsys).split("Exchange")[-1]
+    assert "HashAggregate" in scanning and "Sort" not in scanning
+
+
 def test_a_line_is_parsed_once_whatever_filters_follow(spark, small_dir, capsys):
     trades = parse_trades(read_table(spark, small_dir, "tape_lines")).where(all_present(*MARKET, "timestamp"))
     plan = final_plan(trades, capsys)
