@@ -45,7 +45,7 @@ def stage_tape_folder(spark: SparkSession, folder: str, output: str) -> DataFram
     """
     trades = parse_trades(read_tape_folder(spark, folder))
     staged = trades.select(*TAPE_FIELDS, millisecond_text("timestamp").alias("time"), "path")
-    return write_csv(staged, output, "staged")
+    return write_csv(staged, output, "staged", single_line=staged.columns)
 
 
 def _holds_days(spark: SparkSession, archive: str) -> bool:

@@ -75,8 +75,11 @@ def tier_series(trades: DataFrame, settings: CvdSettings = STANDARD) -> DataFram
     return scored.select(*series.keys, "time_us", *_BAR_COLUMNS, *_SERIES_COLUMNS)
 
 
-def _write_divided(series: DataFrame, output: str, folders: Sequence[str], settings: CvdSettings) -> DataFrame:
-    return write_csv(series.orderBy(*folders, "time_us") if settings.ordered else series, output, "tiers", folders)
+def _write_divided(
+    series: DataFrame, output: str, folders: Sequence[str], settings: CvdSettings, single_line: Sequence[str] = ()
+) -> DataFrame:
+    rows = series.orderBy(*folders, "time_us") if settings.ordered else series
+    return write_csv(rows, output, "tiers", folders, single_line)
 
 
 def write_tier_folders(series: DataFrame, output: str, tiers: Tiers, clock: str = "time_us") -> DataFrame:
@@ -150,4 +153,4 @@ def run_per_file(
         raise
     series = tier_series(staged, replace(settings, keys=("path", *settings.keys)))
     folder = F.concat_ws("-", F.substring_index("path", "/", -1), F.md5("path"))
-    return _write_divided(series.withColumn("file", folder), output, ["file", "tier"], settings).drop("file")
+    return _write_divided(series.withColumn("file", folder), output, ["file", "tier"], settings, ["path"]).drop("file")

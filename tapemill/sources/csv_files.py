@@ -1,7 +1,7 @@
 """CSV outputs with a header that read back exactly as written, and the staged CSV tape."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -27,17 +27,21 @@ def _read_csv(spark: SparkSession, source: str, schema: StructType, **options) -
     return reader.csv(source, mode="PERMISSIVE")
 
 
-def write_csv(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_csv(
+    rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = (), single_line: Collection[str] = ()
+) -> DataFrame:
     """Write the rows as the folder ``name`` of ``output``, replacing it, and read them back.
 
     Text may hold line breaks, which keeps Spark from splitting a file when it reads one; files are
-    limited to ``ROWS_PER_FILE`` rows for that reason.
+    limited to ``ROWS_PER_FILE`` rows for that reason. ``single_line`` names the columns that never hold
+    one. If that covers all text in the files, they are read back in splits, however large they are.
     """
     folder = f"{output}/{name}"
     writer = rows.write.options(**_DIALECT, partitionOverwriteMode="static", maxRecordsPerFile=ROWS_PER_FILE)
     writer.partitionBy(*partition_by).csv(folder, mode="overwrite", lineSep="\n")
-    has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)
-    stored = _read_csv(rows.sparkSession, literal_path(folder), rows.schema, multiLine=has_text, lineSep="\n")
+    texts = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
+    may_break = bool(texts.difference(single_line, partition_by))
+    stored = _read_csv(rows.sparkSession, literal_path(folder), rows.schema, multiLine=may_break, lineSep="\n")
     return stored.select(*rows.columns)
 
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY
 from tapemill.plans import ingest
@@ -13,6 +14,16 @@ from tests.stops import stop_before_commit
 from tests.tapes import T0, Trade, frame, tape_line, write_tape_file
 
 
+def test_one_long_staged_file_is_read_back_by_many_tasks(spark, tmp_path, settings):
+    symbols = ["AAA", '"A', 'A"" ', " #\\", "\u2028\x85"]
+    expected = [(T0 + number, symbols[number % len(symbols)]) for number in range(1000)]
+    write_tape_file(tmp_path / "in" / "a\nb.csv.gz", [tape_line(time, symbol=symbol) for time, symbol in expected])
+    settings({"spark.sql.files.maxPartitionBytes": 10_000})
+    staged = ingest.stage_tape_folder(spark, f"{tmp_path}/in", str(tmp_path))
+    assert_rows(staged.select("timestamp", "symbol"), expected)
+    assert max(rows for _, rows in staged.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def test_a_rerun_replaces_the_staged_copy(spark, tmp_path):
     write_tape_file(tmp_path / "old" / "day.csv.gz", [tape_line(T0)])
     write_tape_file(tmp_path / "new" / "day.csv.gz", [tape_line(-1), tape_line("x")])
