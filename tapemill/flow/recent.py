@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.clock import HOUR, MINUTE
 from tapemill.functions.numeric import or_zero
 from tapemill.operators.bars import tier_bars
-from tapemill.operators.series import SEGMENT, Series, running_totals
+from tapemill.operators.series import SEGMENT, Placement, Series, running_totals
 
 MIN_DEVIATION = 1e-6
 
@@ -31,12 +31,13 @@ def trailing_zscore(trades: DataFrame, width: int = HOUR) -> DataFrame:
     segments as long as the window, a window is the head of the bar's own segment and the tail of the one
     before. So every bar is echoed one ``width`` later; one pass forward gives the moments of all heads,
     one pass backward those of all tails. Both measure the CVD from the start of the segment, so that a
-    large total costs no precision.
+    large total costs no precision. A task holds every bar twice in each of two sorts, so the segments are
+    spread over all shuffle partitions.
     """
     echo, flow = F.col("is_echo"), F.col("flow")
     doubled = tier_bars(trades).select("tier", "time_us", "flow", F.explode(F.lit([False, True])).alias("is_echo"))
     doubled = doubled.withColumn("time_us", F.try_add("time_us", echo.cast("long") * width))
-    series = Series(["tier"], span=width)
+    series = Series(["tier"], span=width, placement=Placement.SPREAD)
     rows = running_totals(doubled.where(F.col("time_us").isNotNull()), series, {"cvd": F.when(~echo, flow)})
 
     forward = series.in_segment

@@ -8,6 +8,7 @@ and no broadcast, and null keys need no special care.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,17 @@ SEGMENT = "_segment"
 _MAX_GATHERED_PARTITIONS_PER_CORE = 8
 
 
+class Placement(Enum):
+    """How the segments are dealt to the tasks of a series' last pass.
+
+    ``ADAPTIVE`` lets Spark merge partitions by their compressed size. ``SPREAD`` keeps all shuffle partitions
+    apart, for a pass that needs many times that size in memory.
+    """
+
+    ADAPTIVE = auto()
+    SPREAD = auto()
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows with equal ``keys``, ordered by the non-null integer ``position`` and cut every ``span``.
@@ -33,6 +45,7 @@ class Series:
     keys: Sequence[str]
     position: str = "time_us"
     span: int = HOUR
+    placement: Placement = Placement.ADAPTIVE
 
     def segment(self) -> Column:
         """The number of the segment that a row's position falls in."""
@@ -94,12 +107,18 @@ class Series:
             if field.name not in taken and isinstance(field.dataType, NumericType | BooleanType | DateType)
         ]
 
+    def _place(self, rows: DataFrame) -> DataFrame:
+        if self.placement is Placement.SPREAD:
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return rows.repartition(partitions, SEGMENT, *self.keys)
+        return rows
+
     def resume(self, rows: DataFrame, openings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add window ``columns`` to rows that are cut, with each segment's opening row in front of it.
 
         An opening row has no position, which sorts it first and tells it from the real rows.
         """
-        scanned = rows.unionByName(openings, allowMissingColumns=True).withColumns(dict(columns))
+        scanned = self._place(rows.unionByName(openings, allowMissingColumns=True)).withColumns(dict(columns))
         names = dict.fromkeys([*rows.columns, *columns])
         return scanned.where(F.col(self.position).isNotNull()).select(*names)
 

@@ -8,6 +8,7 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapemill.catalog import plain_sql
 from tapemill.flow import backtest, extremes, lead_lag, queries, recent, variants
@@ -118,3 +119,10 @@ def test_quantile_tiers_hold_their_shares_of_the_bars(spark, medium_dir):
     counts = dict(queries.quantile_tier_cvd(spark, medium_dir).groupBy("tier").count().collect())
     shares = {tier: count / sum(counts.values()) for tier, count in counts.items()}
     assert shares == pytest.approx({1: 0.5, 2: 0.4, 3: 0.09, 4: 0.01}, abs=0.01)
+
+
+def test_the_hours_of_a_trailing_score_are_not_merged_into_few_tasks(spark):
+    trades = frame(spark, "trades", [Trade(time) for time in range(T0, T0 + 8 * DAY, 5 * MINUTE)])
+    scores = recent.trailing_zscore(trades).withColumn("task", F.spark_partition_id()).collect()
+    loads = [len(rows) for rows in grouped(scores, lambda row: row.task).values()]
+    assert len(loads) == 8 and max(loads) < sum(loads) / 4
