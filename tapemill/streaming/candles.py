@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tapemill.functions.clock import MINUTE
-from tapemill.market.candles import finish_candles, merge_candles, single_trade_candles
+from tapemill.market.candles import finish_candles, merge_candles, partial_candles
 from tapemill.operators.trades import MARKET
 from tapemill.sources.store import Table, TableStore
 
@@ -12,7 +12,7 @@ CANDLES = Table("candles", clock="start_us", combine=merge_candles)
 
 def add_trades(store: TableStore, trades: DataFrame) -> None:
     """Upsert the batch's candles by storing its share of each. Open and close go by the tape, not by arrival."""
-    store.append(CANDLES, merge_candles(single_trade_candles(trades, MINUTE)))
+    store.append(CANDLES, merge_candles(partial_candles(trades, MINUTE)))
 
 
 def current_candles(store: TableStore) -> DataFrame:
