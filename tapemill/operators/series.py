@@ -26,11 +26,13 @@ class Placement(Enum):
     """How the segments are dealt to the tasks of a series' last pass.
 
     ``ADAPTIVE`` lets Spark merge partitions by their compressed size. ``SPREAD`` keeps all shuffle partitions
-    apart, for a pass that needs many times that size in memory.
+    apart, for a pass that needs many times that size in memory. ``ORDERED`` gives each task a range of
+    segments, so the partitions follow each other; it reads the rows several times, so they should be stored.
     """
 
     ADAPTIVE = auto()
     SPREAD = auto()
+    ORDERED = auto()
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,10 @@ class Series:
 
         Since version 4.1, Spark keeps this partitioning through a union of two gathered frames, but it then
         merges no small partitions. So a session with far more partitions than cores leaves the rows as they
-        are, and each step shuffles for itself.
+        are, and each step shuffles for itself. So does a series that places its last pass itself.
         """
+        if self.placement is not Placement.ADAPTIVE:
+            return rows
         spark = rows.sparkSession
         per_core = int(spark.conf.get("spark.sql.shuffle.partitions")) / spark.sparkContext.defaultParallelism
         return rows if per_core > _MAX_GATHERED_PARTITIONS_PER_CORE else rows.repartition(SEGMENT, *self.keys)
@@ -98,8 +102,11 @@ class Series:
         """Aggregates that fill an opening row's remaining columns with any value from its segment.
 
         The values are never used. They make the summaries read the same columns as the rows do, which
-        lets Spark share one shuffle between the two instead of scanning the source twice.
+        lets Spark share one shuffle between the two instead of scanning the source twice. The stored rows
+        of an ordered series need none.
         """
+        if self.placement is Placement.ORDERED:
+            return []
         taken = {SEGMENT, self.position, *self.keys, *besides}
         return [
             F.first(field.name).alias(field.name)
@@ -111,6 +118,8 @@ class Series:
         if self.placement is Placement.SPREAD:
             partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             return rows.repartition(partitions, SEGMENT, *self.keys)
+        if self.placement is Placement.ORDERED:
+            return rows.repartitionByRange(SEGMENT, *self.keys)
         return rows
 
     def resume(self, rows: DataFrame, openings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

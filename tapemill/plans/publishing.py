@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tapemill.functions.clock import utc_day
 from tapemill.operators.staging import materialize
-from tapemill.plans.tier_cvd import STANDARD, CvdSettings, tier_series, write_tier_folders
+from tapemill.plans.tier_cvd import STANDARD, CvdSettings, write_tier_folders
 from tapemill.sources.csv_files import read_csv_fields
 from tapemill.sources.folders import literal_path
 from tapemill.sources.releases import Release, current_release
@@ -17,7 +17,7 @@ from tapemill.sources.releases import Release, current_release
 def prepare_release(spark: SparkSession, source: str, output: str, settings: CvdSettings = STANDARD) -> Release:
     """Write the series of the Parquet trades at ``source`` as a release of ``output`` that no reader sees yet."""
     release = Release(spark, output)
-    write_tier_folders(tier_series(spark.read.parquet(source), settings), release.folder, settings.tiers)
+    write_tier_folders(spark.read.parquet(source), release.folder, settings)
     return release
 
 

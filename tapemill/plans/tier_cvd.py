@@ -5,7 +5,7 @@ so that the pressure of small and of large orders can be read apart. The tape is
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -19,7 +19,7 @@ from tapemill.functions.sides import SideRule
 from tapemill.functions.tiers import SIZE_TIERS, Tiers
 from tapemill.operators.bars import millisecond_bars, only_tiered
 from tapemill.operators.scores import scored_totals
-from tapemill.operators.series import Series
+from tapemill.operators.series import Placement, Series
 from tapemill.operators.staging import stage
 from tapemill.operators.trades import trades_from_staged_text
 from tapemill.sources.csv_files import read_staged_tape, write_csv
@@ -66,10 +66,13 @@ def tier_series(trades: DataFrame, settings: CvdSettings = STANDARD) -> DataFram
     totals the sizes, ``cum_sum_cvd`` the weighted sizes, and ``cum_sum_cvd_normalized`` is the z-score
     of the latter over the whole series: null if the series has one bar or never moves.
     """
-    bars = only_tiered(labelled_bars(trades, settings))
+    return _series_of(only_tiered(labelled_bars(trades, settings)), settings)
+
+
+def _series_of(bars: DataFrame, settings: CvdSettings, placement: Placement = Placement.ADAPTIVE) -> DataFrame:
     bars = bars.withColumn("side_new", settings.side_rule.weight(F.col("sum_side")))
     bars = bars.withColumn("size_new", F.col("side_new") * F.col("sum_size"))
-    series = Series([*settings.keys, "tier"], span=settings.span)
+    series = Series([*settings.keys, "tier"], span=settings.span, placement=placement)
     scored = scored_totals(bars, series, {"cum_sum": "sum_size", "cum_sum_cvd": "size_new"}, "cum_sum_cvd")
     scored = scored.withColumnRenamed("z", "cum_sum_cvd_normalized")
     return scored.select(*series.keys, "time_us", *_BAR_COLUMNS, *_SERIES_COLUMNS)
@@ -82,19 +85,34 @@ def _write_divided(
     return write_csv(rows, output, "tiers", folders, single_line)
 
 
-def write_tier_folders(series: DataFrame, output: str, tiers: Tiers, clock: str = "time_us") -> DataFrame:
-    """Write the CSV folders ``<output>/vol_tier_<n>``, whose files follow each other in time, and read them back.
+def _series_in_time_order(bars: DataFrame, settings: CvdSettings) -> DataFrame:
+    """The series of one tier's stored bars. A single one is computed in order, so its wide rows are never shuffled."""
+    if settings.keys:
+        return _series_of(bars, settings).orderBy("time_us")
+    return _series_of(bars, settings, Placement.ORDERED).sortWithinPartitions("time_us")
+
+
+def write_tier_folders(
+    trades: DataFrame,
+    output: str,
+    settings: CvdSettings = STANDARD,
+    layout: Callable[[DataFrame], DataFrame] = lambda series: series,
+) -> DataFrame:
+    """Write the series of the trades as the CSV folders ``<output>/vol_tier_<n>``, and read them back.
 
-    An empty tier gets only a header. The series is staged by tier, so each folder reads and sorts only its own rows.
+    A folder's files follow each other in time, and ``layout`` chooses their columns. An empty tier gets only a header.
+    The bars are staged by tier, so the tape is scanned once and each folder reads only its own bars.
     """
-    staged = stage(series, "tier-series", ["tier"])
+    spark = trades.sparkSession
+    staged = stage(only_tiered(labelled_bars(trades, settings)).drop("trade_count"), "tier-bars", ["tier"])
 
     def write_tier(tier: int) -> DataFrame:
-        stored = write_csv(staged.where(F.col("tier") == tier).drop("tier").orderBy(clock), output, f"vol_tier_{tier}")
+        series = _series_in_time_order(staged.where(F.col("tier") == tier), settings)
+        stored = write_csv(layout(series.drop("tier")), output, f"vol_tier_{tier}")
         return stored.select(F.lit(tier).alias("tier"), "*")
 
     with ThreadPoolExecutor() as writers:
-        written = [writers.submit(inheritable_thread_target(series.sparkSession)(write_tier), n) for n in tiers.numbers]
+        written = [writers.submit(inheritable_thread_target(spark)(write_tier), n) for n in settings.tiers.numbers]
     return reduce(DataFrame.unionByName, [folder.result() for folder in written])
 
 
@@ -122,15 +140,9 @@ def run_on_staged_csv(
     rows as read back, with their tier.
     """
     trades = trades_from_staged_text(read_staged_tape(spark, source, multiline))
-    series = tier_series(trades, settings).select(
-        "tier",
-        *settings.keys,
-        F.timestamp_micros("time_us").alias("time2"),
-        *_BAR_COLUMNS,
-        F.lit(0).alias("tempCol"),
-        *_SERIES_COLUMNS,
-    )
-    return write_tier_folders(series, output, settings.tiers, "time2")
+    time, constant = F.timestamp_micros("time_us").alias("time2"), F.lit(0).alias("tempCol")
+    columns = [*settings.keys, time, *_BAR_COLUMNS, constant, *_SERIES_COLUMNS]
+    return write_tier_folders(trades, output, settings, lambda series: series.select(columns))
 
 
 def run_per_file(

@@ -11,6 +11,7 @@ from tapemill.plans import publishing
 from tapemill.plans.tier_cvd import CvdSettings, write_series
 from tapemill.sources import releases
 from tests.compare import assert_rows
+from tests.plans import written_plans
 from tests.tapes import T0, Trade, frame
 
 TIMES = range(T0, T0 + 2 * DAY, 7 * MINUTE)
@@ -35,6 +36,23 @@ def test_files_follow_each_other_in_time_and_the_index_counts_through_them(spark
     assert_rows(publishing.release_index(spark, str(tmp_path)).drop("day"), expected)
 
 
+def test_finished_series_are_written_once_and_never_shuffled(spark, tmp_path):
+    trades = source(spark, tmp_path, 2.0)
+    with written_plans(spark) as plans:
+        publishing.publish_release(spark, trades, str(tmp_path))
+    of_series = [plan for plan in plans if "cum_sum_cvd_normalized" in plan]
+    assert len(of_series) == 4
+    assert not any("cum_sum_cvd_normalized" in plan.partition("Exchange")[2] for plan in of_series)
+
+
+def test_a_release_with_a_series_per_market_is_in_time_order_too(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    trades = [Trade(time, symbol="ABC"[number % 3]) for number, time in enumerate(TIMES)]
+    frame(spark, "trades", trades).write.parquet(f"{tmp_path}/trades")
+    folder = publishing.publish_release(spark, f"{tmp_path}/trades", str(tmp_path), CvdSettings(keys=["symbol"]))
+    assert times_in(Path(folder, "vol_tier_2")) == list(TIMES)
+
+
 def test_the_main_job_can_write_in_time_order_too(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     write_series(spark.read.parquet(source(spark, tmp_path, 2.0)), str(tmp_path), CvdSettings(ordered=True))
