Document fingerprints: regroup only unlisted terms

Symptom: The document fingerprints query (op3) spilled three times its input to disk while signing texts.
Evidence: On 0.51 GB all 1,529 MB of spill came from the stage that collects each text's terms into sets, where Spark sorts one wide row per term.
Fix: A text's first term now carries the hashes of all its terms, and of the others only those missing from the lexicon are collected. Fingerprints do not change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1222 -> 1090 s, shuffle 1.86 -> 1.86 GB, spill 3.39 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 69 -> 56 s, peak JVM execution memory of a task 213 -> 213 MB; at 6 GB of input CPU 8158 -> 7670 s, shuffle 18.87 -> 18.87 GB, spill 28.14 -> 0.00 GB, read 24.15 -> 24.15 GB, longest task 61 -> 58 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 650 -> 630 s, shuffle 0.72 -> 0.72 GB, spill 1.42 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 112 -> 112 MB.

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.functions.numeric import or_zero
 from tapemill.operators.staging import broadcast_if_small, stage
 
 _SEPARATOR = "-"
@@ -38,6 +39,29 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (2.0, 10.0))
     return stage(rated.where(F.col("idf").between(*idf_band)), "lexicon")
 
 
+def _term_codes(rows: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per text, which ``keys`` identify: the sorted hashes of its lexicon terms, ``codes``, and of all, ``all_codes``.
+
+    Spark sorts the rows that it collects into sets, and a row per term takes many times the size of the text. So a
+    text's first term carries the hashes of all, and of the others only those that the lexicon lacks are collected.
+    They go by position, since a listed and an unlisted term can share a hash.
+    """
+    split = rows.select(*keys, _terms().alias("terms"))
+    hashed = split.withColumn("hashes", F.transform("terms", lambda term: F.hash(term)))
+    terms = hashed.select(*keys, "hashes", F.posexplode_outer("terms").alias("position", "term"))
+    terms = terms.withColumn("hashes", F.when(or_zero("position") == 0, F.col("hashes")))
+
+    known = terms.join(broadcast_if_small(lexicon.select("term", F.lit(True).alias("listed"))), "term", "left")
+    marked = known.select(*keys, "hashes", F.when(F.isnull("listed"), F.col("position")).alias("unlisted"))
+    texts = marked.where(F.isnotnull("hashes") | F.isnotnull("unlisted")).groupBy(*keys).agg(
+        F.first("hashes", ignorenulls=True).alias("hashes"), F.collect_set("unlisted").alias("unlisted")
+    )
+
+    listed = F.array_except(F.transform("hashes", lambda _, position: position), "unlisted")
+    codes = {"codes": F.transform(listed, lambda position: F.get("hashes", position)), "all_codes": "hashes"}
+    return texts.select(*keys, *(F.sort_array(F.array_distinct(own)).alias(name) for name, own in codes.items()))
+
+
 def _hex(number: Column, digits: int) -> Column:
     return F.lower(F.lpad(F.hex(F.shiftrightunsigned(number, 64 - 4 * digits)), digits, "0"))
 
@@ -71,13 +95,7 @@ def fingerprint_texts(
     """
     own = [f"key_{number}" for number in range(len(keys))]
     rows = docs.select(*map(Column.alias, map(F.col, keys), own), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("whole", F.xxhash64("text"))
-    terms = rows.select(*own, "whole", F.explode_outer(_terms()).alias("term"))
-    known = terms.join(broadcast_if_small(lexicon.select("term", F.hash("term").alias("code"))), "term", "left")
-    coded = known.groupBy("whole", *own).agg(
-        F.sort_array(F.collect_set("code")).alias("codes"),
-        F.sort_array(F.collect_set(F.when(F.col("term").isNotNull(), F.hash("term")))).alias("all_codes"),
-    )
+    coded = _term_codes(rows.withColumn("whole", F.xxhash64("text")), lexicon, ["whole", *own])
 
     first = _hex(F.when(F.size("all_codes") > 0, F.xxhash64(_telling_codes())).otherwise(F.col("whole")), 16)
     subsets = [f"subset_{draw}" for draw in range(draws)]

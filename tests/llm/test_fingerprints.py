@@ -12,6 +12,7 @@ from tapemill.llm.fingerprints import build_lexicon, fingerprint_texts, likeness
 from tapemill.llm.tables import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.plans import rows_entering
 
 
 def test_fingerprints_are_equal_just_where_the_terms_in_the_band_are(spark, medium_dir):
@@ -88,3 +89,37 @@ def test_odd_rows_get_one_fingerprint_for_each_distinct_row(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert fingerprint_texts(documents(spark, []), build_lexicon(documents(spark, odd_rows()))).collect() == []
+
+
+def test_a_text_is_put_together_from_one_row_and_its_unlisted_terms(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    words = list(dict.fromkeys(prose(random.Random(8), 300)))[:200]
+    lexicon = spark.createDataFrame([(word,) for word in words[:190]], "term string")
+    prints = fingerprint_texts(documents(spark, enumerate([" ".join(words)] * 5)), lexicon)
+    assert rows_entering(prints, "ObjectHashAggregate") == 5 * (1 + 10)
+
+
+@pytest.mark.parametrize("join", ["broadcast", "merge"])
+def test_odd_rows_and_terms_of_equal_hash_are_signed_by_their_telling_terms(spark, monkeypatch, join):
+    monkeypatch.setattr("tapemill.llm.fingerprints.broadcast_if_small", lambda rows: rows.hint(join))
+    by_hash = spark.range(400_000).selectExpr("'term' || id AS term").groupBy(F.hash("term"))
+    twin, unlisted_twin = by_hash.agg(F.collect_set("term").alias("terms")).where("size(terms) = 2").first().terms
+    common = [f"common{number}" for number in range(6)]
+    edges = [[twin], [unlisted_twin], [twin, unlisted_twin], [unlisted_twin, twin]]
+    rows = [*odd_rows(), *enumerate(" ".join(edge + common) for edge in edges)]
+    terms = {row: set(re.findall(r"[\w\u0300-\u036f]+", (row[1] or "").lower())) for row in rows}
+    every = sorted(set().union(*terms.values()))
+    listed = {*every[::2], *common, twin} - {unlisted_twin}
+    code_of = dict(spark.createDataFrame(every, "string").select("value", F.hash("value")).collect())
+
+    def telling_codes(own):
+        codes, all_codes = ({code_of[term] for term in some} for some in (own & listed, own))
+        return sorted(codes if len(codes) >= max(5, len(all_codes) / 5) else all_codes)
+
+    plain = [(doc_id, text or "", telling_codes(own)) for (doc_id, text), own in terms.items()]
+    expected = spark.createDataFrame(plain, "doc_id long, text string, codes array<int>").selectExpr(
+        "doc_id", "format_string('%016x', if(size(codes) > 0, xxhash64(codes), xxhash64(text)))"
+    )
+    lexicon = spark.createDataFrame([(term,) for term in (*listed, twin, None)], "term string")
+    prints = fingerprint_texts(documents(spark, rows), lexicon)
+    assert_rows(prints.select("doc_id", F.substring_index("fingerprint", "-", 1)), expected)

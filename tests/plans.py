@@ -1,4 +1,4 @@
-"""The plans of the writes that a job makes on its way."""
+"""What a job does on its way: the plans of its writes, and the rows that its steps take in."""
 
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -20,3 +20,14 @@ def written_plans(spark):
 
     with patch.object(kind, "write", property(explain_and_write)):
         yield plans
+
+
+def rows_entering(rows, step):
+    """Compute a DataFrame without adaptive execution, and count the input of the first ``step`` on its main path."""
+    rows.collect()
+    path = [rows._jdf.queryExecution().executedPlan()]
+    while path[-1].children().nonEmpty():
+        path.append(path[-1].children().head())
+    below = path[max(depth for depth, node in enumerate(path) if node.nodeName() == step) + 1 :]
+    counted = next(node.metrics() for node in below if node.metrics().contains("numOutputRows"))
+    return counted.apply("numOutputRows").value()
