stream_trade_book_reaction: look up earlier events once

Symptom: Every batch was read back from storage six times to find and recount the shocks it concerns.
Evidence: On 5.2 million input rows the batches read 19.5 million rows and shuffled 285 MB. Two sets of time cells were each computed twice, and the batch was joined with its own cells.
Fix: The batch and one table of cells are computed once and kept on local disk until the batch ends. Only earlier events are joined with the cells, in one join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1746 -> 1045 s, shuffle 2.48 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.54 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 302 -> 202 MB; at 6 GB of input CPU 6672 -> 4610 s, shuffle 11.89 -> 8.39 GB, spill 0.10 -> 0.00 GB, read 25.16 -> 26.58 GB, longest task 238 -> 119 s, peak JVM execution memory of a task 1007 -> 839 MB; with hot keys, at 1 GB of input CPU 1640 -> 1247 s, shuffle 2.47 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.52 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -23,6 +24,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Have the enclosed actions share one computation of the rows, kept on the executors' disks until they end.
+
+    The lineage stays, so the share of a lost executor is computed again. Rows that are already cached stay so.
+    """
+    was_cached = rows.storageLevel.useDisk or rows.storageLevel.useMemory
+    try:
+        yield rows if was_cached else rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        if not was_cached:
+            rows.unpersist()
+
+
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete a query's shuffle files as it ends, and not whenever its plan is collected as garbage."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapemill.book.history import ASK, BID, usable_updates
 from tapemill.functions.clock import SECOND, period_index
 from tapemill.operators.series import SEGMENT, Series
-from tapemill.operators.staging import broadcast_if_small
+from tapemill.operators.staging import broadcast_if_small, computed_once
 from tapemill.operators.surroundings import through, with_surroundings
 from tapemill.operators.trades import MARKET, all_present
 from tapemill.sources.store import Table, TableStore, time_ranges
@@ -63,21 +63,35 @@ def count_answers(events: DataFrame) -> DataFrame:
     return answered.where(F.col("is_shock") & has_updates).select(*MARKET, "timestamp", *answers)
 
 
-def _near(rows: DataFrame, events: DataFrame, steps: tuple[int, ...]) -> DataFrame:
-    """The rows that lie so many ``steps`` after an event of their market, in cells as long as the reaction time."""
-    cell = period_index("timestamp", REACTION_TIME)
-    cells = events.select(F.explode(F.array(*[cell + step for step in steps])).alias("cell"), *MARKET).distinct()
-    return rows.withColumn("cell", cell).join(broadcast_if_small(cells), _MARKET_CELL, "left_semi").drop("cell")
+def _cells_around(events: DataFrame) -> DataFrame:
+    """Per market, the cells of the events and those next to them; a cell is as long as the reaction time.
+
+    The shocks to ``recount`` lie in an event's cell or the one before, and their answers in their own cell or the next.
+    """
+    steps = events.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    cells = steps.withColumn("cell", period_index("timestamp", REACTION_TIME) + F.col("step"))
+    return cells.groupBy(_MARKET_CELL).agg(F.bool_or(F.col("step") <= 0).alias("recount"))
+
+
+def _near(stored: DataFrame, cells: DataFrame) -> DataFrame:
+    """Of the stored events in the cells, the shocks to recount and all updates."""
+    near = stored.withColumn("cell", period_index("timestamp", REACTION_TIME))
+    near = near.join(broadcast_if_small(cells), _MARKET_CELL)
+    return near.where(F.col("recount") | F.isnotnull("side")).select(*stored.columns)
 
 
 def add_events(store: TableStore, events: DataFrame) -> None:
     """Store a batch of events, and count anew the shocks that they may concern.
 
-    Those lie in an event's cell or the one before, and their answers in their own cell or the next.
+    All of the batch's own events take part in that, so only earlier ones are looked up, before it is stored.
     """
-    added = store.append(EVENTS, events).rows
-    stored = store.read_ranges(EVENTS, time_ranges(added, "timestamp", reach=2 * REACTION_TIME))
-    store.append(REACTIONS, _near(count_answers(_near(stored, added, (-1, 0, 1))), added, (-1, 0)))
+    with computed_once(events), computed_once(_cells_around(events)) as cells:
+        concerned = events
+        if store.has_table(EVENTS):
+            earlier = store.read_ranges(EVENTS, time_ranges(events, "timestamp", reach=2 * REACTION_TIME))
+            concerned = events.unionByName(_near(earlier, cells))
+        store.append(EVENTS, events)
+        store.append(REACTIONS, count_answers(concerned))
 
 
 def current_reactions(store: TableStore) -> DataFrame:
