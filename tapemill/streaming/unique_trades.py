@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.staging import fits_broadcast
+from tapemill.operators.staging import computed_once, fits_broadcast
 from tapemill.sources.store import Table, TableStore, time_ranges
 
 UNIQUE_TRADES = Table("unique_trades", clock="timestamp")
@@ -11,21 +11,33 @@ UNIQUE_TRADES = Table("unique_trades", clock="timestamp")
 _IDENTITY = ("exchange", "symbol", "timestamp", "id", "side", "price", "amount")
 
 
+def _possible_copies(store: TableStore, keys: DataFrame) -> DataFrame:
+    """The stored trades that may be copies of those whose ``timestamp`` and ``id`` are given."""
+    timed = store.read_ranges(UNIQUE_TRADES, time_ranges(keys, "timestamp"))
+    untimed = store.read(UNIQUE_TRADES, {None})
+    if fits_broadcast(keys.select("id")):
+        has_time = F.col("timestamp").isNotNull()
+        timed = timed.join(F.broadcast(keys.where(has_time).select("id")), "id", "left_semi")
+        untimed = untimed.join(F.broadcast(keys.where(~has_time).select("id")), "id", "left_semi")
+    return timed.unionByName(untimed)
+
+
 def add_trades(store: TableStore, trades: DataFrame) -> None:
     """Append the trades not seen before. Rows without an id cannot be recognized, and all pass.
 
     Copies agree in everything but their arrival time. So they share the trade's own time, and the table
     is searched only around the batch's times, however long ago the first copy came. If the batch
     is small, as in live running, only the stored trades with one of its ids are shuffled.
+
+    Spark reads a stream's batch whole for every use, so the steps of that search share one copy of its times and ids.
     """
     trades, has_id = trades.select(*_IDENTITY), F.col("id").isNotNull()
-    stored = store.read_ranges(UNIQUE_TRADES, time_ranges(trades, "timestamp"), like=trades)
-    stored = stored.unionByName(store.read(UNIQUE_TRADES, {None}, like=trades))
-    if store.has_table(UNIQUE_TRADES) and fits_broadcast(ids := trades.select("id")):
-        stored = stored.join(F.broadcast(ids), "id", "left_semi")
-    both = trades.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))
-    sightings = both.where(has_id).groupBy(*_IDENTITY).agg(F.bool_or("seen").alias("seen"))
-    store.append(UNIQUE_TRADES, sightings.where(~F.col("seen")).drop("seen").unionByName(trades.where(~has_id)))
+    with computed_once(trades.where(has_id).select("timestamp", "id")) as keys:
+        both = trades.withColumn("seen", F.lit(False))
+        if store.has_table(UNIQUE_TRADES):
+            both = both.unionByName(_possible_copies(store, keys).withColumn("seen", F.lit(True)))
+        sightings = both.where(has_id).groupBy(*_IDENTITY).agg(F.bool_or("seen").alias("seen"))
+        store.append(UNIQUE_TRADES, sightings.where(~F.col("seen")).drop("seen").unionByName(trades.where(~has_id)))
 
 
 def passed_trades(store: TableStore) -> DataFrame:
